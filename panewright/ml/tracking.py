@@ -81,10 +81,10 @@ class Run:
         self.metrics += [{"name": n, "value": None if value is None else float(value)} for n, value in metrics.items()]
 
     def log_pipeline(self, pipeline: PipelineModel) -> None:
-        """Record every setting of every stage, defaults included, as ``<Stage>.<setting>``."""
-        for stage in pipeline.stages:
-            settings = {f"{type(stage).__name__}.{param.name}": value for param, value in stage.extractParamMap().items()}
-            self.log_params(dict(sorted(settings.items())))
+        """Record every setting of every stage, defaults included, as ``<position>.<Stage>.<setting>``."""
+        for position, stage in enumerate(pipeline.stages):
+            settings = {param.name: value for param, value in stage.extractParamMap().items()}
+            self.log_params({f"{position}.{type(stage).__name__}.{name}": settings[name] for name in sorted(settings)})
 
     def log_model(self, model: Model) -> str:
         """Save ``model`` with the run, record its settings and return its path."""

@@ -128,11 +128,12 @@ def _learn_categories(examples: DataFrame, features: Features, limit: int) -> Mo
 
 
 def _indexers(model: Model) -> list[Transformer]:
-    if not model.categories or not all(model.categories.values()):
-        return []
-    names = list(model.categories)
-    encoded = [model.features.encoded(name) for name in names]
-    return [StringIndexerModel.from_arrays_of_labels(list(model.categories.values()), names, encoded, "keep")]
+    """One per column: PySpark would pad the label lists of a multi-column indexer to the same length."""
+    return [
+        StringIndexerModel.from_labels(known, name, model.features.encoded(name), "keep")
+        for name, known in model.categories.items()
+        if known
+    ]
 
 
 def _with_indexes(examples: DataFrame, model: Model) -> DataFrame:

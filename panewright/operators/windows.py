@@ -1,6 +1,6 @@
 """Aggregates per key over event-time windows.
 
-Windows are aligned to the Unix epoch, exclude their end and are named after it: ``ts`` is the end in Unix seconds.
+Windows start at multiples of their slide, exclude their end and are named after it: ``ts`` is the end in Unix seconds.
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ def spread_panes(panes: DataFrame, length: Duration, slide: Duration) -> DataFra
     """Copy each pane into every window that covers it: ``ts`` turns from the pane's end into the window's."""
     length_seconds, slide_seconds = to_seconds(length), to_seconds(slide)
     offsets = F.sequence(F.lit(0), F.lit(length_seconds - 1), F.lit(slide_seconds))
-    ahead = F.pmod(-F.col("ts"), F.lit(slide_seconds)) + F.col("_offset")
+    ahead = F.pmod(length_seconds - F.col("ts"), F.lit(slide_seconds)) + F.col("_offset")
     return (
         panes.withColumn("_offset", F.explode(offsets))
         .where(ahead < length_seconds)

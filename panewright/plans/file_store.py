@@ -21,7 +21,7 @@ def list_tree(listing: DataFrame, root: str = "") -> DataFrame:
     )
 
 
-def list_folder(listing: DataFrame, folder: str) -> DataFrame:
+def list_folder(listing: DataFrame, folder: str = "") -> DataFrame:
     """The files and subfolders directly in ``folder``. Subfolders have size 0 and no modification time."""
     inside = paths.relative_to("file_path", folder)
     is_dir = inside.contains("/")

@@ -109,8 +109,8 @@ def inspect_run(database: Database, run: Run) -> DataFrame:
 def repeat_run(calls: DataFrame, database: Database, run_id: str) -> Run:
     """Train again with the settings of a logged run. An equal ``data_fingerprint`` shows that the input was the same."""
     recorded = Experiment(database, EXPERIMENT).runs().where(F.col("run_id") == run_id)
-    settings = recorded.select(final_param("seed"), final_param("max_depth")).dropna().first()
-    if settings is None:
+    settings = recorded.select(final_param("seed"), final_param("max_depth")).first()
+    if settings is None or None in tuple(settings):
         raise LookupError(f"no run {run_id} with a seed and a depth in {database.name}")
     return run_logged_training(calls, database, *map(int, settings))
 

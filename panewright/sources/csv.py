@@ -151,9 +151,11 @@ def infer_file_schemas(lines: DataFrame, file_keys: Sequence[str] = ("file_name"
 
 
 def as_files(lines: DataFrame, names: Sequence[str]) -> str:
-    """The path of a new scratch folder into which the line table has been written by :func:`unpack_lines`."""
+    """A new scratch folder with the line table's files (see :func:`unpack_lines`), or else one lone header."""
     folder = scratch_folder(lines.sparkSession, "csv")
     unpack_lines(lines, folder.uri, names)
+    if not (folder / "csv_file=*").matches_anything():
+        (folder / "header.csv").write_text(",".join(names))
     return folder.uri
 
 

@@ -1,4 +1,4 @@
-"""Comparing Spark's results with DuckDB's, and looking at query plans."""
+"""Building small frames, comparing results, and looking at plans and stored files."""
 
 from __future__ import annotations
 
@@ -10,7 +10,29 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from panewright.sources.tables import from_records
+from panewright.storage.database import Database
+
+
+def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of literal rows."""
+    names = StructType.fromDDL(ddl).names
+    return from_records(spark, [dict(zip(names, row)) for row in rows], ddl)
+
+
+def reopened(database: Database) -> Database:
+    """The database as a new process without a metastore finds it: the files are there, the catalog is blank."""
+    for (table,) in database.spark.sql(f"SHOW TABLES IN {database.name}").where("NOT isTemporary")[["tableName"]].collect():
+        database.spark.sql(f"DROP TABLE {database.qualified(table)}")
+    return Database(database.spark, database.name, database.folder.uri)
+
+
+def data_files(database: Database, folder: str = "") -> set[Path]:
+    """The Parquet files below a folder of the database. A rewritten file never keeps its name."""
+    return set(Path(database.folder.uri.removeprefix("file:"), folder).rglob("*.parquet"))
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
