@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from panewright.functions.columns import ColumnOrName, as_column
 
 _RANGE = r"\A([A-Za-z]{1,3})([0-9]+):([A-Za-z]{1,3})([0-9]*)\z"
+_CELL = r"\A([A-Za-z]{1,3})([1-9][0-9]{0,17})\z"
 _NO_LAST_ROW = 2**63 - 1
 
 
 def used_cells(cells: ColumnOrName, first_column: Column | int, last_column: Column | int) -> Column:
     """The cells between two columns (from 1, inclusive), with nulls as empty text and no empty cells at the end."""
-    cut = F.transform(F.slice(cells, first_column, last_column - first_column + 1), lambda cell: F.nvl(cell, F.lit("")))
+    cut = F.slice(cells, first_column, last_column - first_column + 1)
     last_used = F.array_max(F.transform(cut, lambda cell, index: F.when(cell != "", index + 1)))
-    return F.slice(cut, 1, F.coalesce(last_used, F.lit(0)))
+    return F.transform(F.slice(cut, 1, F.zeroifnull(last_used)), lambda cell: F.coalesce(cell, F.lit("")))
 
 
 def cell_at(cells: ColumnOrName, index: Column | int) -> Column:
@@ -49,7 +50,17 @@ def parse_range(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_RANGE) & (first_column <= last_column) & (first_row <= last_row), bounds)
 
 
+def parse_cell(text: ColumnOrName) -> Column:
+    """A cell like ``B2`` or ``aa10`` as ``<row_no, column_no>``; other text gives null."""
+    text = as_column(text)
+    place = F.struct(
+        F.regexp_extract(text, _CELL, 2).try_cast("bigint").alias("row_no"),
+        _column_number(F.regexp_extract(text, _CELL, 1)).alias("column_no"),
+    )
+    return F.when(text.rlike(_CELL), place)
+
+
 def _column_number(letters: Column) -> Column:
     """A is 1 and AA is 27. In either case, the low five bits of a letter's code are its place in the alphabet."""
     base = len(string.ascii_uppercase)
-    return F.aggregate(F.split(letters, ""), F.lit(0), lambda total, letter: total * base + F.ascii(letter).bitwiseAND(31))
+    return F.aggregate(F.split(letters, ""), F.lit(0), lambda n, letter: n * base + F.ascii(letter).bitwiseAND(31))

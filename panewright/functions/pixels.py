@@ -41,9 +41,9 @@ def colour_features(data: pa.Array, width: pa.Array, channels: pa.Array) -> pa.A
 
 
 @arrow_udf(BooleanType())
-def jpeg_is_complete(content: pa.Array) -> pa.Array:
-    """Whether an end marker follows the picture data. The headers are skipped, as a thumbnail has one of its own."""
-    return pa.array([_has_end_marker(jpeg.as_py()) for jpeg in content], pa.bool_())
+def jpeg_is_cut_off(content: pa.Array) -> pa.Array:
+    """True if no end marker follows the picture data, false for null. A thumbnail's end marker does not count."""
+    return pa.array([jpeg.is_valid and not _has_end_marker(jpeg.as_py()) for jpeg in content], pa.bool_())
 
 
 def _rgb(data: pa.BinaryScalar, width: pa.Int32Scalar, channels: pa.Int32Scalar) -> np.ndarray:

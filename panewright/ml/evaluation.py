@@ -41,7 +41,9 @@ def regression_errors(scored: DataFrame, actual: str, predicted: str) -> dict[st
     """The number of ``tested_rows`` with their mean absolute error and root mean squared error."""
     error = F.col(predicted) - F.col(actual)
     measures = scored.agg(
-        F.count(error).alias("tested_rows"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse")
+        F.count(error).alias("tested_rows"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
     )
     return measures.first().asDict()
 

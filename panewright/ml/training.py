@@ -6,17 +6,14 @@ learning run over the distinct examples, whose number grows far more slowly than
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panewright.ml.model import LABEL, WEIGHT, Features, Model
@@ -29,11 +26,7 @@ from panewright.storage.scratch import staged, staging
 MAX_CATEGORIES = 512
 
 _MIN_BINS = 64
-_EXAMPLES_PER_PARTITION = 250_000
-_PARALLEL_FITS = 8
-
-Item = TypeVar("Item")
-Result = TypeVar("Result")
+_EXAMPLES_PER_PARTITION = 50_000
 
 
 @dataclass(frozen=True)
@@ -104,13 +97,6 @@ def condense(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns).agg(F.sum(row_weight(rows)).alias(WEIGHT))
 
 
-def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run independent trials side by side, since one tree level rarely fills a cluster."""
-    with ThreadPoolExecutor(_PARALLEL_FITS) as pool:
-        trials = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [trial.result() for trial in trials]
-
-
 def _learn_categories(examples: DataFrame, features: Features, limit: int) -> Model:
     categories: dict[str, list[str]] = {name: [] for name in features.categorical}
     if not categories:
@@ -141,7 +127,8 @@ def _with_indexes(examples: DataFrame, model: Model) -> DataFrame:
     indexed = PipelineModel(_indexers(model)).transform(examples)
     for name, known in model.categories.items():
         if known:
-            indexed = indexed.withMetadata(model.features.encoded(name), _nominal(len(known) + (model.rare is not None)))
+            indexes_in_use = len(known) if model.rare is None else len(known) + 1
+            indexed = indexed.withMetadata(model.features.encoded(name), _nominal(indexes_in_use))
     return indexed
 
 

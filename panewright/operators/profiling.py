@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panewright.functions.columns import ColumnOrName, all_present, as_column, first_match, quoted
-from panewright.functions.text import VALUE_SHAPES, parse_as
+from panewright.functions.text import VALUE_SHAPES, matches, parse_as
 from panewright.operators.rollups import distinct_sketch
 
 # A set of types is a bit mask, so the types that fit a whole column are the bitwise AND over its values.
 _TYPE_BITS = {data_type: 1 << position for position, data_type in enumerate(VALUE_SHAPES)}
-_WIDER_TYPES = {"int": ("bigint", "double"), "bigint": ("double",)}
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -32,11 +31,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 def inferred_type(text: ColumnOrName) -> Column:
     """An aggregate: the narrowest type that every non-null ``text`` fits; ``string`` if none does or there is none."""
-    fitting = F.when(F.isnull(text), None)
-    for data_type in VALUE_SHAPES:
-        bits = sum(_TYPE_BITS[name] for name in (data_type, *_WIDER_TYPES.get(data_type, ())))
-        fitting = fitting.when(parse_as(as_column(text), data_type).isNotNull(), bits)
-    shared = F.bit_and(fitting.otherwise(0))
+    shared = F.bit_and(_fitting_types(as_column(text)))
     narrowest = first_match(**{name: shared.bitwiseAND(bit) != 0 for name, bit in _TYPE_BITS.items()})
     return F.coalesce(narrowest, F.lit("string"))
 
@@ -67,3 +62,22 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         .withColumn("problem", problem)
         .where(F.isnotnull("problem"))
     )
+
+
+def _fitting_types(text: Column) -> Column:
+    """The mask of the types that ``text`` fits. The tests are ordered so that few values meet over two patterns."""
+    is_whole = matches(text, VALUE_SHAPES["int"])
+    whole_types = (
+        F.when(text.try_cast("int").isNotNull(), _TYPE_BITS["int"] | _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
+        .when(text.try_cast("bigint").isNotNull(), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
+        .otherwise(_TYPE_BITS["double"])
+    )
+    return (
+        F.when(text.isNull(), None)
+        .when(is_whole, whole_types)
+        .when(matches(text, VALUE_SHAPES["double"]), _TYPE_BITS["double"])
+        .when(F.octet_length(text) > len("yyyy-MM-dd"), 0)
+        .when(parse_as(text, "date").isNotNull(), _TYPE_BITS["date"])
+        .when(matches(text, VALUE_SHAPES["boolean"]), _TYPE_BITS["boolean"])
+        .otherwise(0)
+    )

@@ -82,9 +82,9 @@ def summarize_families(runs: DataFrame) -> DataFrame:
 
 def itemize_runs(runs: DataFrame) -> DataFrame:
     """Everything that was logged for ``runs``, one item per row: its ``kind``, ``name`` and ``value`` as text."""
-    kinds = {"param": "params", "metric": "metrics"}
-    lists = [f"transform({name}, e -> struct('{kind}', e.name, string(e.value) AS value))" for kind, name in kinds.items()]
-    return runs.selectExpr("run_name", f"inline(concat({', '.join(lists)})) AS (kind, name, value)")
+    params = runs.select("run_name", F.lit("param").alias("kind"), F.inline("params"))
+    metrics = runs.select("run_name", F.lit("metric").alias("kind"), F.inline("metrics"))
+    return params.unionByName(metrics.withColumn("value", F.col("value").cast("string")))
 
 
 def with_experiment_names(rows: DataFrame, experiments: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reports on a listing of files, as :mod:`panewright.sources.files` makes from a folder tree or a file table."""
+"""Exporting a file store, and reports on its listing; see :mod:`panewright.sources.files` for both forms."""
 
 from __future__ import annotations
 
@@ -6,6 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panewright.functions import paths
+from panewright.sources.files import original_path, read_files, unpack_files
+from panewright.storage.filesystem import SharedPath
+
+
+def export_files(files: DataFrame, folder: str) -> DataFrame:
+    """Put a file table into ``folder``, replacing files of the same name, and return the folder's manifest.
+
+    The ``file_size`` and ``sha256`` of each file are read back from the storage, so they prove what has arrived.
+    """
+    SharedPath(files.sparkSession, folder).make_folder()
+    unpack_files(files, folder)
+    return read_files(files.sparkSession, folder).select(
+        original_path("file_path").alias("file_path"),
+        F.length("content").cast("bigint").alias("file_size"),
+        F.sha2("content", 256).alias("sha256"),
+    )
 
 
 def list_tree(listing: DataFrame, root: str = "") -> DataFrame:

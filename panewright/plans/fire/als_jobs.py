@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewright import __version__
-from panewright.functions import paths
 from panewright.functions.clock import Moment
 from panewright.functions.logged import final_metric, final_param
 from panewright.ml.evaluation import accuracy
@@ -20,7 +19,7 @@ from panewright.plans.experiments import itemize_runs
 from panewright.plans.fire.als_data import FEATURES, is_training, training_frame
 from panewright.plans.fire.layout import LAYOUT, RECEIVED
 from panewright.sources.csv import read_csv
-from panewright.sources.files import list_files
+from panewright.sources.files import list_data_files
 from panewright.storage.database import Database
 from panewright.storage.scratch import staging
 
@@ -95,9 +94,8 @@ def run_logged_training(calls: DataFrame, database: Database, seed: int = SEED,
 
 
 def inspect_run(database: Database, run: Run) -> DataFrame:
-    """What is stored about a logged run, item by item: its params, its metrics, and its model files with their sizes."""
-    files = list_files(database.spark, run.model_folder.uri).where(~paths.file_name("file_path").startswith("."))
-    model_files = files.select(
+    """What is stored about a logged run, item by item: params, metrics, and model files with their sizes."""
+    model_files = list_data_files(database.spark, run.model_folder.uri).select(
         F.lit(run.run_name).alias("run_name"),
         F.lit("model_file").alias("kind"),
         F.col("file_path").alias("name"),
@@ -107,7 +105,7 @@ def inspect_run(database: Database, run: Run) -> DataFrame:
 
 
 def repeat_run(calls: DataFrame, database: Database, run_id: str) -> Run:
-    """Train again with the settings of a logged run. An equal ``data_fingerprint`` shows that the input was the same."""
+    """Train again with the settings of a logged run. An equal ``data_fingerprint`` shows that the input is the same."""
     recorded = Experiment(database, EXPERIMENT).runs().where(F.col("run_id") == run_id)
     settings = recorded.select(final_param("seed"), final_param("max_depth")).first()
     if settings is None or None in tuple(settings):

@@ -13,13 +13,14 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panewright.concurrency import in_parallel
 from panewright.functions.clock import Moment, month_key
 from panewright.functions.logged import final_metric, final_param, metric_history
 from panewright.ml.evaluation import accuracy, boosting_progress, confusion, majority_baselines
 from panewright.ml.model import LABEL, Features
 from panewright.ml.rules import tree_rules
 from panewright.ml.tracking import Experiment, Run
-from panewright.ml.training import TrainingSet, condense, decision_tree, in_parallel, train_tree, training_set
+from panewright.ml.training import TrainingSet, condense, decision_tree, train_tree, training_set
 from panewright.operators.projections import computed_once
 from panewright.operators.splits import SEED
 from panewright.plans.fire.als_data import FEATURES, is_training, training_frame
@@ -63,7 +64,9 @@ def explain_tree(calls: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     return tree_rules(train_tree(examples, FEATURES, max_depth), examples)
 
 
-def search_depth(calls: DataFrame, database: Database, depths: Sequence[int] = (1, 3, 5, 8), folds: int = 3) -> DataFrame:
+def search_depth(
+    calls: DataFrame, database: Database, depths: Sequence[int] = (1, 3, 5, 8), folds: int = 3
+) -> DataFrame:
     """Cross-validate tree depths. The units of one call share a fold, and of equally good depths the smallest wins."""
     experiment = Experiment(database, EXPERIMENT)
     fold_of_call = F.pmod(F.zeroifnull("call_number"), F.lit(folds)).alias("fold")

@@ -18,6 +18,7 @@ from panewright.sources.sheets import (
     in_requested_range,
     tabulate_sheets,
     with_bounds,
+    write_cells,
 )
 from panewright.storage.database import Database
 
@@ -102,5 +103,12 @@ def load_report(sheets: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     return report.fillna(0)
 
 
+def write_back_status(sheets: DataFrame, sheet_rows: DataFrame, cell: str) -> DataFrame:
+    """The rows of all sheets after telling the owner of each requested one, in ``cell``, how its load went."""
+    message = F.format_string("%s: %s rows, %s too long", "status", "data_rows", "long_rows")
+    updates = load_report(sheets, sheet_rows).select("sheet_id", F.lit(cell).alias("cell"), message.alias("value"))
+    return write_cells(sheet_rows, updates)
+
+
 def _long_rows(table: str, tables: Tabulated) -> Dataset:
     return Dataset(f"{table}_too_long", "Spreadsheet rows with more cells than their header", lambda: tables.long_rows)

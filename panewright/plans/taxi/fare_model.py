@@ -37,9 +37,8 @@ def model_inputs(trips: DataFrame) -> DataFrame:
     """The trips with a usable distance and fare, each with the features that were known at its pickup time."""
     is_usable = all_of(is_finite(name) & (F.col(name) > 0) for name in ("trip_distance", FARE))
     rows = trips.where(is_usable & F.isnotnull(PICKUP_TIME))
-    for group in GROUPS:
-        rows = with_features(rows, group, group.compute(trips), PICKUP_TIME)
-    return rows.select(*dict.fromkeys(_KEPT_COLUMNS + INPUTS))
+    features = {group: group.compute(trips) for group in GROUPS}
+    return with_features(rows, features, PICKUP_TIME).select(*dict.fromkeys(_KEPT_COLUMNS + INPUTS))
 
 
 def run_fare_model(trips: DataFrame, database: Database, train_until: Moment) -> DataFrame:
@@ -59,8 +58,8 @@ def run_fare_model(trips: DataFrame, database: Database, train_until: Moment) ->
 def _train(rows: DataFrame) -> PipelineModel:
     """Least squares takes a single pass but is thrown by a few absurd fares, so all values are tamed first."""
     columns = (FARE, *INPUTS)
-    finite = [F.when(is_finite(name), F.col(name).cast("double")) for name in columns]
-    quantiles = dict(zip(columns, rows.agg(*(F.percentile_approx(value, _QUANTILES, 2000) for value in finite)).first()))
+    finite = rows.withColumns({name: F.when(is_finite(name), F.col(name).cast("double")) for name in columns})
+    quantiles = finite.agg(*(F.percentile_approx(name, _QUANTILES, 2000).alias(name) for name in columns)).first()
     if quantiles[FARE] is None:
         raise ValueError("there are no trips to train on")
     tamed = {name: _tamed(name, *(quantiles[name] or (0.0, 0.0, 0.0))) for name in columns}

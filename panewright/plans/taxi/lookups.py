@@ -2,32 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panewright.concurrency import in_parallel
 from panewright.functions.clock import epoch_seconds, floor_seconds, to_seconds
-from panewright.operators.joins import as_of_join, lookup_join
+from panewright.operators.joins import as_of_join, lookup_side
 from panewright.plans.taxi.features import FeatureGroup
 
 _SEARCH_BLOCK = "4 weeks"
 
 
-def with_features(trips: DataFrame, group: FeatureGroup, features: DataFrame, time: str | None = None) -> DataFrame:
-    """Add the ``features`` of the window that ended last before ``time``, by default the group's own time column.
+def with_features(trips: DataFrame, features: Mapping[FeatureGroup, DataFrame], time: str | None = None) -> DataFrame:
+    """Add each group's ``features`` of the window that ended last before ``time``, by default the group's own time.
 
     They are null if that window holds no trip.
     """
-    keyed = features.select(F.col("zip").alias(group.zip_column), F.col("ts").alias("_ts"), *group.columns())
-    timed = trips.withColumn("_ts", floor_seconds(time or group.time_column, group.slide))
-    return lookup_join(timed, keyed, [group.zip_column, "_ts"]).select(*trips.columns, *group.columns())
+
+    def by_key(group: FeatureGroup) -> DataFrame:
+        return lookup_side(features[group].select(*_join_keys(group), *group.columns()))
+
+    for group, lookup in zip(features, in_parallel(trips.sparkSession, by_key, features)):
+        timed = trips.withColumn("_ts", floor_seconds(time or group.time_column, group.slide))
+        trips = timed.join(lookup, [group.zip_column, "_ts"], "left").select(*trips.columns, *group.columns())
+    return trips
 
 
 def with_latest_features(trips: DataFrame, group: FeatureGroup, features: DataFrame) -> DataFrame:
     """Add the newest ``features`` the trip's zip had at the trip's time, their ``feature_ts`` and ``age_seconds``."""
-    history = features.select(
-        F.col("zip").alias(group.zip_column), F.col("ts").alias("_ts"), F.col("ts").alias("feature_ts"), *group.columns()
-    )
+    history = features.select(*_join_keys(group), F.col("ts").alias("feature_ts"), *group.columns())
     timed = trips.withColumn("_ts", floor_seconds(group.time_column, group.slide))
     age = epoch_seconds(group.time_column) - F.col("feature_ts")
     joined = as_of_join(timed, history, [group.zip_column], "_ts", to_seconds(_SEARCH_BLOCK))
     return joined.select(*trips.columns, "feature_ts", age.alias("age_seconds"), *group.columns())
+
+
+def _join_keys(group: FeatureGroup) -> list[Column]:
+    return [F.col("zip").alias(group.zip_column), F.col("ts").alias("_ts")]

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panewright.concurrency import in_parallel, side_by_side
 from panewright.functions.clock import Moment, clock_literal, epoch_seconds, month_key
 from panewright.plans.taxi.features import DROPOFF, DROPOFF_TIME, FARE, GROUPS, PICKUP, PICKUP_TIME, FeatureGroup
 from panewright.storage.database import BatchTable, Database
@@ -30,11 +31,12 @@ def run_feature_job(
 
     Windows across a bound hold only the trips inside it. Running again changes nothing, and completes a stopped run.
     """
+
+    def update(group: FeatureGroup) -> tuple[str, DataFrame]:
+        return group.table.name, _merge(database, group.table, group.compute(trips, start, end, ts_type))
+
     with database.exclusive(_FEATURE_LOCK):
-        return {
-            group.table.name: _merge(database, group.table, group.compute(trips, start, end, ts_type))
-            for group in GROUPS
-        }
+        return dict(in_parallel(database.spark, update, GROUPS))
 
 
 def merge_features(database: Database, spec: TableSpec, features: DataFrame) -> DataFrame:
@@ -51,16 +53,20 @@ def ensure_feature_tables(
     ts_type: str = "bigint",
     groups: Sequence[FeatureGroup] = GROUPS,
 ) -> dict[str, bool]:
-    """Create and fill the feature tables that are missing, leave the others alone, and say which were created."""
-    created = {}
+    """Create and fill the feature tables that are missing, and say which were created. Stored rows are left alone.
+
+    A table without any row is filled too, because that is what a run leaves that stops right after creating it.
+    """
+
+    def ensure(group: FeatureGroup) -> tuple[str, bool]:
+        features = group.compute(trips, start, end, ts_type)
+        table = KeyedTable(database, group.table, features.schema)
+        if table.created or table.read().isEmpty():
+            table.merge(features)
+        return group.table.name, table.created
+
     with database.exclusive(_FEATURE_LOCK):
-        for group in groups:
-            features = group.compute(trips, start, end, ts_type)
-            table = KeyedTable(database, group.table, features.schema)
-            if table.created:
-                table.merge(features)
-            created[group.table.name] = table.created
-    return created
+        return dict(in_parallel(database.spark, ensure, groups))
 
 
 def describe_feature_tables(database: Database, created: Mapping[str, bool]) -> DataFrame:
@@ -141,9 +147,12 @@ def upsert_trips(batch: DataFrame, database: Database, batch_id: int) -> DataFra
     keyed = batch.where(F.isnotnull("trip_id")).withColumn("yyyy_mm", month_key(PICKUP_TIME))
     with database.exclusive(CURRENT_TRIPS.name):
         set_aside = BatchTable(database, "trips_without_id", batch.schema, "Trips that cannot be merged by id")
-        set_aside.write(batch.where(F.isnull("trip_id")), batch_id)
         table = KeyedTable(database, CURRENT_TRIPS, keyed.schema)
-        table.merge_versions(keyed, VERSION_ORDER)
+        side_by_side(
+            database.spark,
+            lambda: table.merge_versions(keyed, VERSION_ORDER),
+            lambda: set_aside.write(batch.where(F.isnull("trip_id")), batch_id),
+        )
     return table.read()
 
 

@@ -80,7 +80,8 @@ def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions table after all calls have been streamed past a saved tree."""
     calls, database = _calls(spark, data_dir), _database(spark)
-    start_job = partial(start_scoring, database=database, model_path=als_jobs.train_and_save(calls, database, TRAIN_UNTIL))
+    model_path = als_jobs.train_and_save(calls, database, TRAIN_UNTIL)
+    start_job = partial(start_scoring, database=database, model_path=model_path)
     replay_rows(calls, CALL_TABLE_SCHEMA, by_key("record_id"), start_job)
     return database.read(STREAMED_PREDICTIONS).select("record_id", "status", LABEL, "prediction")
 

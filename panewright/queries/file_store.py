@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panewright.plans import file_store
 from panewright.sources.files import to_listing
 from panewright.sources.tables import read_table
+from panewright.storage.scratch import scratch_folder
 
 
 def store_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,5 +25,10 @@ def folder_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_store.measure_folders(_listing(spark, data_dir))
 
 
+def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all files out as a folder tree, and list that tree with the checksum of every file."""
+    return file_store.export_files(read_table(spark, data_dir, "stored_files"), scratch_folder(spark, "export").uri)
+
+
 def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_listing(read_table(spark, data_dir, "stored_files"))

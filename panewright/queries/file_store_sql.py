@@ -23,3 +23,5 @@ levels AS (SELECT *, unnest(range(1, len(parts))) AS level FROM split_paths)
 SELECT array_to_string(parts[:level], '/') AS folder, count(*) FILTER (level = len(parts) - 1) AS direct_files,
        count(*) AS total_files, sum(octet_length(content))::bigint AS total_bytes, max(modified_at) AS last_modified
 FROM levels WHERE folder <> '' GROUP BY folder"""
+
+MANIFEST = "SELECT file_path, octet_length(content) AS file_size, sha256(content) AS sha256 FROM stored_files"

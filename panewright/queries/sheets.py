@@ -29,6 +29,11 @@ def people_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.gather_people(_rows(spark, data_dir), _database(spark))
 
 
+def status_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheets with their load status written into the cell AA1, just beside the range that is read."""
+    return sheets.write_back_status(read_table(spark, data_dir, "sheets"), _rows(spark, data_dir), "AA1")
+
+
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sheet_rows")
 

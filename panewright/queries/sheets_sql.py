@@ -34,7 +34,8 @@ SELECT sheet_id, row_no, cells[first_column:last_column] AS cells
 FROM sheet_rows JOIN (
     SELECT sheet_id, {_column_number("r.c1")} AS first_column, {_column_number("r.c2")} AS last_column,
            try_cast(r.r1 AS double) AS first_row, coalesce(try_cast(r.r2 AS double), 'inf'::double) AS last_row
-    FROM (SELECT *, regexp_extract(coalesce(read_range, 'A1:Z'), '^([A-Za-z]{{1,3}})([0-9]+):([A-Za-z]{{1,3}})([0-9]*)$',
+    FROM (SELECT *, regexp_extract(coalesce(read_range, 'A1:Z'),
+                                   '^([A-Za-z]{{1,3}})([0-9]+):([A-Za-z]{{1,3}})([0-9]*)$',
                                    ['c1', 'r1', 'c2', 'r2']) AS r FROM sheets)) USING (sheet_id)
 WHERE first_column <= last_column AND row_no BETWEEN first_row AND last_row"""
 
@@ -64,3 +65,12 @@ SELECT sheet_id, row_no, {_named_cell("name")} AS name, {trimmed_int(_named_cell
 FROM (SELECT *, list_transform(header, lambda n: translate(trim(n, ' '), '{string.ascii_uppercase}',
                                                            '{string.ascii_lowercase}')) AS names FROM ({_ROWS}))
 WHERE is_data AND list_has_all(names, ['name', 'age', 'location']) AND len(cells) BETWEEN 1 AND len(header)"""
+
+ROWS_WITH_STATUS = f"""
+SELECT sheet_id, row_no,
+       CASE WHEN message IS NULL THEN cells
+            ELSE list_resize(coalesce(cells, []), 26, '') || [message] || coalesce(cells, [])[28:] END AS cells
+FROM sheet_rows FULL JOIN (
+    SELECT sheet_id, 1::bigint AS row_no,
+           status || ': ' || data_rows || ' rows, ' || long_rows || ' too long' AS message
+    FROM ({LOAD_REPORT})) USING (sheet_id, row_no)"""

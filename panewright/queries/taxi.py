@@ -105,9 +105,7 @@ def trip_feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with the features of the pickup and drop-off windows that had just ended."""
     trips = _trips(spark, data_dir)
     rows = trips.select("trip_id", PICKUP_TIME, DROPOFF_TIME, "pickup_zip", "dropoff_zip", FARE)
-    for group in GROUPS:
-        rows = lookups.with_features(rows, group, group.compute(trips))
-    return rows
+    return lookups.with_features(rows, {group: group.compute(trips) for group in GROUPS})
 
 
 def trip_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

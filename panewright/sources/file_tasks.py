@@ -53,16 +53,17 @@ def read_contents(root_uri: str, batches: Batches) -> Batches:
 
 
 def write_contents(root_uri: str, batches: Batches) -> Batches:
-    """Write each ``content`` to its ``file_path`` and count them. A retried task writes the same files again."""
+    """Write each ``content`` to its ``file_path`` and count the bytes. A retried task writes the same files again."""
     filesystem, root = _open(root_uri)
     for batch in batches:
         targets = [f"{root}/{path}" for path in batch["file_path"].to_pylist()]
         for folder in {posixpath.dirname(target) for target in targets}:
             filesystem.create_dir(folder)
+        written = 0
         for target, content in zip(targets, batch["content"]):
             with filesystem.open_output_stream(target, compression=None) as sink:
-                sink.write(content.as_buffer())
-        yield pa.record_batch({"written": pa.array([len(batch)], pa.int64())})
+                written += sink.write(content.as_buffer())
+        yield pa.record_batch({"bytes": pa.array([written], pa.int64())})
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:

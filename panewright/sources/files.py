@@ -11,7 +11,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panewright.functions.clock import utc_clock
 from panewright.functions.columns import ColumnOrName
+from panewright.functions.paths import relative_to
 from panewright.sources import file_tasks
 from panewright.storage.filesystem import SharedPath
 from panewright.storage.scratch import staged
@@ -22,10 +24,7 @@ _ENTRY_SCHEMA = "file_path string, is_dir boolean, file_size bigint, modified_at
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The listing of the tree below ``root``, made level by level with the folders spread over the executors.
-
-    Spark's ``binaryFile`` source would leave out empty files and names that start with ``_`` or ``.``.
-    """
+    """The listing of the tree below ``root``, made level by level with the folders spread over the executors."""
     list_folders = partial(file_tasks.list_folders, SharedPath(spark, root).uri)
     level = staged(spark.sql("SELECT '' AS file_path").mapInArrow(list_folders, _ENTRY_SCHEMA))
     entries = level
@@ -35,6 +34,14 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return entries.where("NOT is_dir").drop("is_dir")
 
 
+def list_data_files(spark: SparkSession, root: str) -> DataFrame:
+    """A quick listing of a small tree as Spark's sources see it, which is without empty and hidden files."""
+    folder = SharedPath(spark, root).uri
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    listing = files.select(relative_to("path", folder), "length", utc_clock("modificationTime"))
+    return listing.toDF("file_path", "file_size", "modified_at")
+
+
 def read_files(spark: SparkSession, root: str, where: Column | None = None) -> DataFrame:
     """The file table of the tree below ``root``. Only files whose listing row meets ``where`` are opened."""
     listing = list_files(spark, root)
@@ -48,11 +55,11 @@ def to_listing(files: DataFrame) -> DataFrame:
     return files.select("file_path", F.length("content").cast("bigint").alias("file_size"), "modified_at")
 
 
-def unpack_files(files: DataFrame, folder: str) -> None:
-    """Write a file table out below an empty ``folder``, under the names that :func:`visible_path` gives."""
+def unpack_files(files: DataFrame, folder: str) -> int:
+    """Write a file table out below ``folder``, under the names that :func:`visible_path` gives. Returns its bytes."""
     write_contents = partial(file_tasks.write_contents, SharedPath(files.sparkSession, folder).uri)
     renamed = files.select(visible_path("file_path").alias("file_path"), "content")
-    renamed.mapInArrow(write_contents, "written bigint").write.format("noop").mode("append").save()
+    return renamed.mapInArrow(write_contents, "bytes bigint").agg(F.zeroifnull(F.sum("bytes"))).first()[0]
 
 
 def visible_path(path: ColumnOrName) -> Column:

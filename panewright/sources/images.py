@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panewright.functions import paths
 from panewright.functions.columns import ColumnOrName, as_column, first_match
-from panewright.functions.pixels import END_OF_JPEG, jpeg_is_complete
+from panewright.functions.pixels import END_OF_JPEG, jpeg_is_cut_off
 from panewright.operators.joins import lookup_join
 from panewright.sources.files import unpack_files
 from panewright.storage.filesystem import SharedPath
@@ -28,7 +28,10 @@ UNDECODABLE = {"height": -1, "width": -1, "nChannels": -1, "mode": -1, "data": b
 DECODED_SCHEMA = (
     "origin string, image_format string, file_size bigint, height int, width int, n_channels int, mode int, data binary"
 )
+FILES_PER_SCAN = 1_000_000
 
+_FILES_PER_TASK = 1000
+_BYTES_PER_TASK = 16 * 2**20
 _LONGEST_NAME = 200
 
 
@@ -54,7 +57,7 @@ def read_images(spark: SparkSession, path: str, recursive: bool = False, drop_in
             files = files.where(paths.depth("_metadata.file_path") == location.uri.count("/"))
         return files.withColumn("uri", F.col("_metadata.file_path"))
 
-    cut_off = _cut_off_jpegs(scan("binaryFile")).select("uri", F.lit(True).alias("is_cut_off"))
+    cut_off = scan("binaryFile").where(_is_cut_off_jpeg("content")).select("uri", F.lit(True).alias("is_cut_off"))
     images = lookup_join(scan("image"), cut_off, ["uri"])
     is_valid = F.isnull("is_cut_off") & (F.col("image.height") >= 0)
     fields = [F.when(is_valid, F.col("image")[n]).otherwise(F.lit(value)).alias(n) for n, value in UNDECODABLE.items()]
@@ -62,20 +65,20 @@ def read_images(spark: SparkSession, path: str, recursive: bool = False, drop_in
     return (images.where(is_valid) if drop_invalid else images).select(image.alias("image"))
 
 
-def decode_images(files: DataFrame) -> DataFrame:
+def decode_images(files: DataFrame, files_per_scan: int = FILES_PER_SCAN) -> DataFrame:
     """The files of a file table whose content is a JPEG or PNG that decodes to its last pixel, whatever their name.
 
     The rows have the ``DECODED_SCHEMA``, in which ``origin`` is the ``file_path``. Spark decodes only files, so the
     candidates are copied to the shared scratch folder, where they stay until the Spark application ends.
     """
-    return _decode_in(scratch_folder(files.sparkSession, "images"), files)
+    return _decode_in(scratch_folder(files.sparkSession, "images"), files, files_per_scan)
 
 
 @contextmanager
 def decoding(files: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`decode_images`, but the copies are removed when the block ends."""
     with temporary_folder(files.sparkSession, "images") as folder:
-        yield _decode_in(folder, files)
+        yield _decode_in(folder, files, FILES_PER_SCAN)
 
 
 def image_format(content: ColumnOrName) -> Column:
@@ -83,20 +86,39 @@ def image_format(content: ColumnOrName) -> Column:
     return first_match(**{name: F.startswith(content, F.lit(start)) for name, start in SIGNATURES.items()})
 
 
-def _decode_in(folder: SharedPath, files: DataFrame) -> DataFrame:
-    """The names of the copies spell their format and origin, which spares a join and so any shuffle of pixels."""
+def _decode_in(folder: SharedPath, files: DataFrame, files_per_scan: int) -> DataFrame:
+    """Spark holds the listing of a scan in one place, so a large collection is decoded in several bounded scans."""
     spark = files.sparkSession
+    file_count = files.count()
+    scans = file_count // files_per_scan + 1
+    cores = spark.sparkContext.defaultParallelism
+    total_bytes = unpack_files(_named_copies(files, scans, cores), folder.uri)
+    # By default a task would get 32 small files at most, and leave as small a file in any table it writes.
+    tasks = max(cores, (file_count // _FILES_PER_TASK + total_bytes // _BYTES_PER_TASK) // scans)
+    if scans == 1:
+        return _read_copies(folder, 0).coalesce(tasks)
+    decoded = folder / "decoded"
+    for scan in range(scans):
+        _read_copies(folder, scan).coalesce(tasks).write.mode("append").parquet(decoded.uri)
+    return spark.read.schema(DECODED_SCHEMA).parquet(decoded.uri)
+
+
+def _named_copies(files: DataFrame, scans: int, subfolders: int) -> DataFrame:
+    """The files that may decode, under names that spell their origin and format, which spares a join of the pixels."""
     candidates = files.withColumn("image_format", image_format("content")).where(F.isnotnull("image_format"))
-    unchecked = _lacks_jpeg_ending("content")
-    complete = candidates.where(~unchecked).unionByName(candidates.where(unchecked).where(jpeg_is_complete("content")))
-    subfolder = F.pmod(F.xxhash64("file_path"), F.lit(spark.sparkContext.defaultParallelism))
+    draw = F.xxhash64("file_path")
     spelled = F.regexp_replace(F.hex("file_path"), f"(.{{{_LONGEST_NAME}}})(?=.)", "$1/")
-    name = F.format_string("%s/%s.%s", subfolder, spelled, "image_format")
-    unpack_files(complete.select(name.alias("file_path"), "content"), folder.uri)
+    places = F.pmod(draw, F.lit(scans)), F.pmod(F.xxhash64(draw), F.lit(subfolders))
+    name = F.format_string("%s/%s/%s.%s", *places, spelled, "image_format")
+    return candidates.where(~_is_cut_off_jpeg("content")).select(name.alias("file_path"), "content")
 
-    decoded = spark.read.format("image").options(recursiveFileLookup="true", dropInvalid="true").load(folder.uri)
+
+def _read_copies(folder: SharedPath, scan: int) -> DataFrame:
+    copies = folder / str(scan)
+    copies.make_folder()
+    decoded = folder.spark.read.format("image").options(recursiveFileLookup="true", dropInvalid="true").load(copies.uri)
     uri = F.col("_metadata.file_path")
-    origin = F.unhex(F.replace(F.regexp_extract(uri, rf"/{folder.name}/[0-9]+/([^.]*)", 1), F.lit("/")))
+    origin = F.unhex(F.replace(F.regexp_extract(uri, rf"/{folder.name}/{scan}/[0-9]+/([^.]*)", 1), F.lit("/")))
     return decoded.select(
         origin.cast("string").alias("origin"),
         paths.extension(uri).alias("image_format"),
@@ -109,12 +131,11 @@ def _decode_in(folder: SharedPath, files: DataFrame) -> DataFrame:
     )
 
 
-def _cut_off_jpegs(files: DataFrame) -> DataFrame:
-    """The JVM's decoder fills the missing part of such a file with grey and reports success."""
-    return files.where(_lacks_jpeg_ending("content")).where(~jpeg_is_complete("content"))
-
+def _is_cut_off_jpeg(content: ColumnOrName) -> Column:
+    """The JVM's decoder fills the missing part of such a file with grey and reports success.
 
-def _lacks_jpeg_ending(content: ColumnOrName) -> Column:
-    """True for the few JPEGs that need a closer look, because they are cut off or carry a trailer."""
+    Only the few JPEGs that do not close with an end marker go to Python, which tells a cut from a harmless trailer.
+    """
     content = as_column(content)
-    return F.startswith(content, F.lit(SIGNATURES["jpeg"])) & ~F.endswith(content, F.lit(END_OF_JPEG))
+    is_suspect = F.startswith(content, F.lit(SIGNATURES["jpeg"])) & ~F.endswith(content, F.lit(END_OF_JPEG))
+    return jpeg_is_cut_off(F.when(is_suspect, content))

@@ -1,4 +1,4 @@
-"""Tables from spreadsheet rows.
+"""Tables from spreadsheet rows, and values written back into them.
 
 Spreadsheet services return ragged rows, because they leave out empty cells at the end. Here such rows are a frame of
 ``sheet_id``, ``row_no`` and ``cells``. The top row of a sheet is its header and shorter rows are padded. Rows longer
@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panewright.functions.cells import cell_at, parse_range, used_cells
+from panewright.functions.cells import cell_at, padded, parse_cell, parse_range, used_cells
 from panewright.operators.joins import lookup_join
 
 DEFAULT_RANGE = "A1:Z"
@@ -35,7 +35,8 @@ def read_sheet(sheet_rows: DataFrame, sheet_id: int, read_range: str = DEFAULT_R
     bounds = sheet_rows.sparkSession.range(1).select(parse_range(F.lit(read_range))).first()[0]
     if bounds is None:
         raise ValueError(f"not a cell range: {read_range!r}")
-    rows = sheet_rows.where((F.col("sheet_id") == sheet_id) & F.col("row_no").between(bounds.first_row, bounds.last_row))
+    in_range = F.col("row_no").between(bounds.first_row, bounds.last_row)
+    rows = sheet_rows.where((F.col("sheet_id") == sheet_id) & in_range)
     return tabulate_rows(rows.withColumn("cells", used_cells("cells", bounds.first_column, bounds.last_column)))
 
 
@@ -97,3 +98,24 @@ def tabulate_sheets(rows: DataFrame, headers: DataFrame | None = None) -> Tabula
     body = under_headers(rows, find_headers(rows) if headers is None else headers)
     is_long = F.size("cells") > F.size("header")
     return Tabulated(body.where(~is_long), body.where(is_long).select("sheet_id", "row_no", "header", "cells"))
+
+
+def write_cells(sheet_rows: DataFrame, updates: DataFrame) -> DataFrame:
+    """The rows of all sheets after writing ``updates``: a ``sheet_id``, a ``cell`` like ``B2`` and its ``value``.
+
+    Short rows are padded up to the cell, missing rows are added, and a null value clears its cell. A malformed address
+    fails the job. Of several values for one cell, the greatest is written.
+    """
+    malformed = F.raise_error(F.format_string("not a cell address: %s", "cell"))
+    written = (
+        updates.select("sheet_id", F.coalesce(parse_cell("cell"), malformed).alias("place"), "value")
+        .groupBy("sheet_id", "place.row_no", "place.column_no")
+        .agg(F.coalesce(F.max("value"), F.lit("")).alias("value"))
+        .groupBy("sheet_id", "row_no")
+        .agg(F.map_from_entries(F.collect_list(F.struct("column_no", "value"))).alias("written"))
+    )
+    wide_enough = padded(F.coalesce("cells", F.array()), F.array_max(F.map_keys("written")))
+    cells = F.transform(wide_enough, lambda cell, index: F.coalesce(F.try_element_at("written", index + 1), cell))
+    return sheet_rows.join(written, ["sheet_id", "row_no"], "full").select(
+        "sheet_id", "row_no", F.when(F.isnull("written"), F.col("cells")).otherwise(cells).alias("cells")
+    )

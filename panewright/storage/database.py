@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Mapping, Sequence
@@ -20,6 +21,11 @@ from panewright.storage.scratch import scratch_root
 
 BATCH_ID = "batch_id"
 
+_STAGING = ".spark-staging-"
+_CONSULTED = "_CONSULTED"
+
+log = logging.getLogger(__name__)
+
 
 class Database:
     """The database ``name``, created if missing: at ``location``, or else in the session's warehouse.
@@ -109,6 +115,25 @@ class Database:
         in_table_order = [quoted(column["name"]) for column in facts["columns"]]
         rows.selectExpr(*in_table_order).write.insertInto(self.qualified(table), overwrite=True)
 
+    def restore_partitions(self, table: str) -> None:
+        """Bring back the partitions of ``table`` that a killed overwrite left out of place. No write may be running.
+
+        Spark swaps a partition by deleting the old folder and then moving the new one in from a staging folder. If the
+        application dies in between, the only copy of those rows is the staged one. Each staging folder is consulted
+        once, so it cannot bring back a partition that is removed on purpose later.
+        """
+        folder = self.folder / table
+        for leftover in [folder / name for name in folder.children() if name.startswith(_STAGING)]:
+            entries = leftover.children()
+            if _CONSULTED in entries:
+                continue
+            for partition in entries:
+                if "=" in partition and not (folder / partition).exists():
+                    log.warning("restoring %s of %s from %s", partition, self.qualified(table), leftover)
+                    (leftover / partition).move_to(folder / partition)
+            self.spark.catalog.recoverPartitions(self.qualified(table))
+            (leftover / _CONSULTED).write_text("")
+
     def empty_partition(self, table: str, column: str, value: object) -> None:
         """Leave the partition ``column = value`` of ``table`` without rows."""
         nulls = ", ".join("NULL" for name in self.read(table).columns if name != column)

@@ -69,31 +69,31 @@ class KeyedTable:
         than the table's raise :class:`RejectedUpdate`.
         """
         self._check_columns(updates)
-        stays = F.lit(True) if delete_where is None else ~delete_where.eqNullSafe(True)
         with staging(updates) as changes:
-            touched = self._check_keys(changes)
-            incoming = changes.where(stays)
-            filled = touched if delete_where is None else self.partitions_of(incoming)
-            if not self.spec.partition_follows_key:
-                touched = touched | self.partitions_of(self.read().join(changes, self._keys, "left_semi"))
-            vacated = touched - filled
-            if vacated:
-                vacated -= self.partitions_of(self.read(vacated).join(changes, self._keys, "left_anti"))
-            if touched:
-                self.overwrite(self.read(touched).join(changes, self._keys, "left_anti").unionByName(incoming))
-            for partition in vacated:
-                self.database.empty_partition(self.spec.name, self.spec.partition_by, partition)
+            self._check_keys(changes)
+            self.recover()
+            incoming = changes if delete_where is None else changes.where(~delete_where.eqNullSafe(True))
+            outgoing = changes if self.spec.partition_follows_key else self._stored_rows_of(changes)
+            self._exchange(outgoing, incoming)
 
     def merge_versions(self, versions: DataFrame, order_by: Sequence[str]) -> None:
         """Keep, per key, the row that is greatest by ``order_by`` among the stored one and ``versions``.
 
-        The outcome is the same however the versions are divided into batches, and in whatever order these arrive.
+        The outcome is the same however the versions are divided into batches, and in whatever order these arrive. A
+        batch that brings nothing newer rewrites nothing.
         """
         self._check_columns(versions)
-        offered = greatest_per_key(versions, self._keys, order_by).alias("offered")
-        same_key = all_of(F.col(f"stored.{key}") == F.col(f"offered.{key}") for key in self._keys)
-        stored_rank, offered_rank = (F.struct(*(f"{side}.{n}" for n in order_by)) for side in ("stored", "offered"))
-        self.merge(offered.join(self.read().alias("stored"), same_key & (stored_rank > offered_rank), "left_anti"))
+        self._check_keys(versions.where(~all_present(*self._keys)))
+        self.recover()
+        rank, home = F.struct(*order_by), F.struct(self.spec.partition_by)
+        rivals = self._stored_rows_of(versions).select(*self._keys, rank.alias("_rank"), home.alias("_home"))
+        winners = (
+            greatest_per_key(versions, self._keys, order_by)
+            .join(rivals, self._keys, "left")
+            .where(F.isnull("_rank") | (F.col("_rank") < rank))
+        )
+        with staging(winners.drop("_rank")) as changes:
+            self._exchange(changes.where(F.isnotnull("_home")).select(*self._keys, "_home.*"), changes.drop("_home"))
 
     def replace_partition(self, partition: object, rows: DataFrame) -> None:
         """Make ``rows``, which may be none, the whole content of one partition."""
@@ -101,9 +101,11 @@ class KeyedTable:
             raise ValueError("replacing a partition could repeat a key that is stored in another one")
         self._check_columns(rows)
         with staging(rows) as content:
-            filled = self._check_keys(content)
+            self._check_keys(content)
+            filled = self.partitions_of(content)
             if filled - {partition}:
                 raise RejectedUpdate(f"rows for partition {partition!r} fall in {filled - {partition}}")
+            self.recover()
             if filled:
                 self.overwrite(content)
             else:
@@ -116,28 +118,45 @@ class KeyedTable:
         """
         self.database.overwrite_partitions(self.spec.name, rows.hint("rebalance", self.spec.partition_by))
 
+    def recover(self) -> None:
+        """Make the table whole after a writer was killed. The next writer does this before it reads stored rows."""
+        self.database.restore_partitions(self.spec.name)
+
+    def _stored_rows_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a key with ``rows``. For a small batch the table is scanned but not shuffled."""
+        return self.read().join(rows.select(*self._keys).distinct(), self._keys, "left_semi")
+
+    def _exchange(self, outgoing: DataFrame, incoming: DataFrame) -> None:
+        """Take the keys of ``outgoing`` out of the partitions it names, and put ``incoming`` in."""
+        column = self.spec.partition_by
+        moves = incoming.select(column, F.lit(True).alias("fills")).union(outgoing.select(column, F.lit(False)))
+        touched = dict(moves.groupBy(column).agg(F.bool_or("fills")).collect())
+        if not touched:
+            return
+        kept = self.read(touched)
+        if kept.isEmpty():
+            self.overwrite(incoming)
+            return
+        kept = kept.join(outgoing, self._keys, "left_anti")
+        # Spark only replaces partitions that get rows, so those that lose their last one are emptied separately.
+        emptied = {partition for partition, fills in touched.items() if not fills}
+        if emptied:
+            emptied -= self.partitions_of(kept.where(is_among(column, emptied)))
+        self.overwrite(kept.unionByName(incoming))
+        for partition in emptied:
+            self.database.empty_partition(self.spec.name, column, partition)
+
     def _check_columns(self, updates: DataFrame) -> None:
         expected, given = sorted(self.read().dtypes), sorted(updates.dtypes)
         if given != expected:
             raise RejectedUpdate(f"{self.spec.name} has the columns {expected}, the update has {given}")
 
-    def _check_keys(self, updates: DataFrame) -> set[object]:
-        """Refuse null and repeated keys. The same pass finds the partitions of ``updates``, which are returned."""
-        report = (
-            updates.groupBy(*self._keys)
-            .agg(F.count("*").alias("_copies"), F.first(self.spec.partition_by).alias("_partition"))
-            .groupBy("_partition")
-            .agg(
-                F.count_if(~all_present(*self._keys)).alias("null_keys"),
-                F.count_if(F.col("_copies") > 1).alias("repeated_keys"),
-            )
-            .collect()
-        )
-        null_keys = sum(row.null_keys for row in report)
-        repeated_keys = sum(row.repeated_keys for row in report)
-        if null_keys or repeated_keys:
-            raise RejectedUpdate(f"update of {self.spec.name} has {null_keys} null and {repeated_keys} repeated keys")
-        return {row["_partition"] for row in report}
+    def _check_keys(self, updates: DataFrame) -> None:
+        counted = updates.groupBy(*self._keys).agg(F.count("*").alias("_rows"))
+        faulty = counted.where(~all_present(*self._keys) | (F.col("_rows") > 1))
+        if worst := faulty.orderBy(F.desc("_rows")).first():
+            key = {name: worst[name] for name in self._keys}
+            raise RejectedUpdate(f"null or repeated keys for {self.spec.name}, such as {key} in {worst['_rows']} rows")
 
 
 def stored_spec(database: Database, name: str) -> TableSpec:

@@ -40,10 +40,11 @@ class RunningTotals:
 
     def add(self, increments: DataFrame, run: int) -> None:
         """Add ``increments``, one row per key. Run numbers must rise, and a repeated run must bring the same rows."""
+        self._table.recover()
         with staging(increments.withColumn(LAST_RUN, F.lit(run).cast("bigint"))) as new:
             partitions = self._table.partitions_of(new)
             if partitions:
-                self._table.overwrite(self._sum(self._table.read(partitions), new).withColumns(self._derived))
+                self._table.overwrite(self._combine(self._table.read(partitions), new))
 
     def changes(self, run: int | None) -> DataFrame:
         """The stored rows with a ``change_type``: what the latest run, ``run``, did to each. ``None`` is no run."""
@@ -51,16 +52,17 @@ class RunningTotals:
         change = F.when(~by_run, "unchanged").when(F.isnull(PREVIOUS_ROW_COUNT), "inserted").otherwise("updated")
         return self.read().withColumn("change_type", change)
 
-    def _sum(self, old: DataFrame, new: DataFrame) -> DataFrame:
+    def _combine(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """Unlike one full outer join, these joins let Spark send a small run to the stored rows where they lie."""
+        if old.isEmpty():
+            return new.withColumns({PREVIOUS_ROW_COUNT: F.lit(None).cast("bigint"), **self._derived})
+        old, new = old.alias("old"), new.alias("new")
         same_key = all_of(F.expr(f"old.{name} <=> new.{name}") for name in self._table.spec.primary_keys)
         is_due = f"new.{LAST_RUN} > coalesce(old.{LAST_RUN}, -1)"
         after = {name: f"coalesce(old.{name} + new.{name}, old.{name}, new.{name})" for name in self._totals}
         after |= {PREVIOUS_ROW_COUNT: f"old.{ROW_COUNT}", LAST_RUN: f"new.{LAST_RUN}"}
-        return (
-            old.alias("old")
-            .join(new.alias("new"), same_key, "full")
-            .selectExpr(
-                *(f"coalesce(old.{name}, new.{name}) AS {name}" for name in self._groups),
-                *(f"if({is_due}, {value}, old.{name}) AS {name}" for name, value in after.items()),
-            )
+        summed = new.join(old.join(new, same_key, "left_semi"), same_key, "left").selectExpr(
+            *(f"new.{name}" for name in self._groups),
+            *(f"if({is_due}, {value}, old.{name}) AS {name}" for name, value in after.items()),
         )
+        return old.join(new, same_key, "left_anti").unionByName(summed.withColumns(self._derived))

@@ -27,7 +27,7 @@ VERSION = ("loaded_at", FARE, PICKUP_TIME, "pickup_zip")
 def start_corrected_pickup_features(trips: DataFrame, database: Database, every: str | None = None) -> StreamingQuery:
     """Keep the pickup features of each trip's latest version. Trips without an id cannot be corrected and all count."""
     versions = trips.select("trip_id", *VERSION)
-    journal = BatchTable(database, JOURNAL, _signed(versions, 1).schema, "Trip versions as they start and stop counting")
+    journal = BatchTable(database, JOURNAL, _signed(versions, 1).schema, "Trip versions that start and stop counting")
     table = KeyedTable(database, PICKUP.table, PICKUP.compute(versions).schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:

@@ -13,7 +13,11 @@ from panewright.storage.keyed_table import KeyedTable, TableSpec
 from panewright.streaming.runner import start_batches
 
 LATEST_RUNS = TableSpec(
-    "latest_runs", ("experiment_id",), "bucket", "Each experiment's latest run and run counts", partition_follows_key=True
+    "latest_runs",
+    ("experiment_id",),
+    "bucket",
+    "Each experiment's latest run and run counts",
+    partition_follows_key=True,
 )
 
 _BUCKETS = 4

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from panewright.concurrency import side_by_side
 from panewright.functions.clock import Duration, floor_seconds, from_epoch_seconds, to_seconds
 from panewright.plans.taxi.features import DROPOFF, PICKUP
 from panewright.plans.taxi.store import running_features
@@ -44,7 +45,10 @@ def start_dropoff_features(
     is_late = (F.col("loaded_at") > final_at).eqNullSafe(True)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        late_trips.write(batch.where(is_late), batch_id)
-        table.add(DROPOFF.totals(batch.where(~is_late)), batch_id)
+        side_by_side(
+            database.spark,
+            lambda: table.add(DROPOFF.totals(batch.where(~is_late)), batch_id),
+            lambda: late_trips.write(batch.where(is_late), batch_id),
+        )
 
     return start_batches(trips, database, DROPOFF.table.name, add_batch, every)

@@ -176,8 +176,10 @@ def fire_csv_lines() -> list[tuple]:
     return as_lines("a.csv", [header, *map(export_line, calls())]) + as_lines("é (2)+%.csv", [" ", *restated])
 
 
-def run(run_id, parent=None, accuracy=(), params=(), experiment=1, status="FINISHED", start="2023-03-12 02:30") -> tuple:
-    metrics = None if accuracy is None else [(None, 1.0), *(("accuracy", value) for value in accuracy), ("Accuracy", 1.0)]
+def run(
+    run_id, parent=None, accuracy=(), params=(), experiment=1, status="FINISHED", start="2023-03-12 02:30"
+) -> tuple:
+    metrics = None if accuracy is None else [(None, 1.0), *(("accuracy", a) for a in accuracy), ("Accuracy", 1.0)]
     return run_id, experiment, parent, None, status, at(start), at("2023-03-12 03:30:00.25"), params, metrics
 
 
@@ -228,7 +230,8 @@ def stored_files() -> list[tuple]:
 
 
 def sheets() -> list[tuple]:
-    ranges = [None, "b2:aB4", "A1:AD", "A2:B", "D1:B", "A3:C2", "A1:Z ", "AAAA1:AAAB", "A1:C99999999999999999999", "H1:K"]
+    ranges = [None, "b2:aB4", "A1:AD", "A2:B", "D1:B", "A3:C2", "A1:Z ", "AAAA1:AAAB"]
+    ranges += ["A1:C99999999999999999999", "H1:K"]
     return [(number, None, text) for number, text in enumerate([*ranges, "A1:Z", "A1:Z"], start=1)]
 
 

@@ -25,8 +25,8 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
 
 def reopened(database: Database) -> Database:
     """The database as a new process without a metastore finds it: the files are there, the catalog is blank."""
-    for (table,) in database.spark.sql(f"SHOW TABLES IN {database.name}").where("NOT isTemporary")[["tableName"]].collect():
-        database.spark.sql(f"DROP TABLE {database.qualified(table)}")
+    for table in database.spark.sql(f"SHOW TABLES IN {database.name}").where("NOT isTemporary").collect():
+        database.spark.sql(f"DROP TABLE {database.qualified(table.tableName)}")
     return Database(database.spark, database.name, database.folder.uri)
 
 

@@ -89,7 +89,8 @@ def test_random_split(spark, data_dir):
 
 def test_keyed_split(spark, data_dir):
     rows = als.keyed_split(spark, data_dir).collect()
-    assert sorted(row[:2] for row in rows) == run_sql(data_dir, "SELECT record_id, call_number FROM fire_calls ORDER BY 1")[1]
+    _, calls = run_sql(data_dir, "SELECT record_id, call_number FROM fire_calls ORDER BY 1")
+    assert sorted(row[:2] for row in rows) == calls
     sides = {row.call_number: row.split for row in rows}
     assert all(row.split == sides[row.call_number] for row in rows)
     check_shares_in_every_tenth([sides[number] for number in sorted(sides.keys() - {None})])

@@ -32,7 +32,8 @@ def test_weekend_follows_new_york_over_both_changes_of_summer_time(evaluate):
     starts = (datetime(2024, 3, 8), datetime(2024, 11, 1))
     times = [start + timedelta(minutes=30 * step) for start in starts for step in range(193)]
     local = [time.replace(tzinfo=timezone.utc).astimezone(ZoneInfo("America/New_York")) for time in times]
-    assert evaluate(clock.is_weekend, "timestamp_ntz", [*times, None]) == [*(int(t.weekday() >= 5) for t in local), None]
+    expected = [int(time.weekday() >= 5) for time in local]
+    assert evaluate(clock.is_weekend, "timestamp_ntz", [*times, None]) == [*expected, None]
 
 
 def test_unix_seconds_and_months_ignore_the_session_zone(evaluate):
@@ -40,7 +41,8 @@ def test_unix_seconds_and_months_ignore_the_session_zone(evaluate):
     times += [datetime(1969, 12, 31, 23, 59, 59, 500_000)]
     seconds = [(time - EPOCH) // timedelta(seconds=1) for time in times]
     assert evaluate(clock.epoch_seconds, "timestamp_ntz", times) == seconds
-    assert evaluate(lambda t: clock.floor_seconds(t, "15 minutes"), "timestamp_ntz", times) == [s - s % 900 for s in seconds]
+    quarters = [second - second % 900 for second in seconds]
+    assert evaluate(lambda time: clock.floor_seconds(time, "15 minutes"), "timestamp_ntz", times) == quarters
     assert evaluate(clock.from_epoch_seconds, "bigint", seconds) == [time.replace(microsecond=0) for time in times]
     assert evaluate(clock.month_key, "timestamp_ntz", times) == ["2024-02", "2024-03", "2041-01", "1969-12"]
 
@@ -93,7 +95,8 @@ def test_safe_int_trims_only_spaces(evaluate):
 
 def test_cell_ranges(evaluate):
     ranges = ["B2:D40", "aa1:ZZZ1", "A1:A", "D1:B", "A2:B1", "A:B", "A1:B\n", "everything", "", None]
-    assert evaluate(parse_range, "string", ranges) == [(2, 2, 4, 40), (27, 1, 18278, 1), (1, 1, 1, 2**63 - 1), *[None] * 7]
+    readable = [(2, 2, 4, 40), (27, 1, 18278, 1), (1, 1, 1, 2**63 - 1)]
+    assert evaluate(parse_range, "string", ranges) == [*readable, *[None] * 7]
 
 
 def test_used_cells(evaluate):

@@ -11,6 +11,7 @@ from panewright.plans.images import profile_folders
 from panewright.queries import images
 from panewright.sources.files import FILE_SCHEMA
 from panewright.sources.images import decode_images, read_images
+from panewright.sources.tables import read_table
 from tests.pictures import PNG_SIGNATURE, decode_png, grey_jpeg, noise, png, shape_of, stored_order
 from tests.support import assert_same_rows, frame, run_sql
 
@@ -42,7 +43,8 @@ def test_recursive_validation(spark, data_dir):
     for path, content in contents(data_dir, r"(?i).*\.(jpg|jpeg|png)").items():
         is_png = content.startswith(PNG_SIGNATURE)
         if shape := shape_of(content):
-            expected.append((path, "valid", "png" if is_png else "jpeg", *shape, is_png != path.lower().endswith("png")))
+            is_misnamed = is_png != path.lower().endswith("png")
+            expected.append((path, "valid", "png" if is_png else "jpeg", *shape, is_misnamed))
         else:
             expected.append((path, "undecodable" if content else "empty", *[None] * 5))
     assert_same_rows(images.recursive_validation(spark, data_dir), expected)
@@ -85,6 +87,13 @@ def test_mean_colours_weigh_every_pixel_alike(spark):
     assert profile_folders(decode_images(rows)).first()[-3:] == pytest.approx(tuple(expected))
 
 
+def test_a_large_collection_is_decoded_in_several_scans(spark, odd_dir):
+    files = read_table(spark, odd_dir, "stored_files")
+    in_one, in_several = decode_images(files), decode_images(files, files_per_scan=6)
+    assert in_several.dtypes == in_one.dtypes
+    assert_same_rows(in_several, in_one)
+
+
 def test_preview(spark, data_dir, capsys):
     photos = {path for path, content in contents(data_dir, images.PHOTO_REGEX).items() if content}
     origins = [row.origin for row in images.origin_preview(spark, data_dir).collect()]

@@ -26,7 +26,7 @@ def steps(df) -> list[str]:
 
 def skewed(spark):
     """Half of the rows have the key 0."""
-    return spark.range(0, 40_000, 1, 8).select("id", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key"))
+    return spark.range(0, 40_000, 1, 8).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
 
 
 def test_date_bounds_and_columns_reach_the_scan(spark, sample_dir):

@@ -1,5 +1,6 @@
 """Jobs that are stopped after any of their writes and started again end up as if nothing had happened."""
 
+import threading
 from functools import partial
 from itertools import count
 
@@ -36,15 +37,19 @@ class Stopped(Exception):
 def with_stops(monkeypatch):
     """Run a job so that it stops after its first write, then after its second, and so on until it gets through."""
     writes_left = [None]
+    one_at_a_time = threading.Lock()
 
     def stopping(write):
         def write_then_stop(*args, **kwargs):
-            result = write(*args, **kwargs)
-            if writes_left[0] is not None:
-                writes_left[0] -= 1
-                if not writes_left[0]:
+            with one_at_a_time:
+                if writes_left[0] == 0:
                     raise Stopped
-            return result
+                result = write(*args, **kwargs)
+                if writes_left[0] is not None:
+                    writes_left[0] -= 1
+                    if not writes_left[0]:
+                        raise Stopped
+                return result
 
         return write_then_stop
 
@@ -177,7 +182,8 @@ def test_bike_stream(unsteady, odd_dir, rental_lines, database):
 def test_latest_run_stream(spark, unsteady, odd_dir, database):
     start_job = partial(start_latest_runs, experiments=read_table(spark, odd_dir, "experiments"))
     replay_rows(read_table(spark, odd_dir, "experiment_runs"), RUN_SCHEMA, by_key("run_id", 2), unsteady(start_job))
-    assert_matches_sql(database.read(LATEST_RUNS.name).drop("bucket"), odd_dir, experiments_sql.LATEST_RUN_PER_EXPERIMENT)
+    stored = database.read(LATEST_RUNS.name).drop("bucket")
+    assert_matches_sql(stored, odd_dir, experiments_sql.LATEST_RUN_PER_EXPERIMENT)
 
 
 def test_image_stream(spark, unsteady, odd_dir, database):

@@ -15,6 +15,7 @@ from panewright.plans.taxi.features import PICKUP
 from panewright.queries import experiments
 from panewright.sources.csv import data_lines
 from panewright.sources.tables import read_table
+from panewright.storage.keyed_table import KeyedTable
 from tests.support import assert_same_rows, data_files
 
 
@@ -61,6 +62,16 @@ def test_rebuilding_a_month_touches_no_other_and_can_empty_it(spark, odd_dir, da
     assert data_files(database, f"{PICKUP.table.name}/yyyy_mm=2016-01") == january
 
 
+def test_a_feature_table_that_a_stopped_run_left_empty_is_filled_once(spark, odd_dir, database):
+    trips = read_table(spark, odd_dir, "taxi_trips")
+    KeyedTable(database, PICKUP.table, PICKUP.compute(trips).schema)
+    assert store.ensure_feature_tables(trips, database, None, None, groups=[PICKUP]) == {PICKUP.table.name: False}
+    assert_same_rows(database.read(PICKUP.table.name).select(*PICKUP.output), PICKUP.compute(trips))
+    written = data_files(database)
+    store.ensure_feature_tables(trips, database, None, None, groups=[PICKUP])
+    assert data_files(database) == written
+
+
 def test_a_window_end_beyond_2038_never_wraps_around(spark, configure, odd_dir):
     configure({"spark.sql.ansi.enabled": "false"})
     with pytest.raises(PySparkException, match="bigint"):
@@ -74,7 +85,8 @@ def test_long_rows_and_malformed_ranges_are_stored(spark, odd_dir, database):
     too_long = database.read(f"{sheets.CELLS}_too_long").select("sheet_id", "row_no")
     assert_same_rows(too_long, [*((sheet, 5) for sheet in (*range(1, 11), 99)), (98, 7)])
     assert_same_rows(database.read(sheets.MALFORMED_RANGES).select("sheet_id"), [(5,), (6,), (7,), (8,)])
-    assert_same_rows(database.read(f"{sheets.RANGE_ROWS}_too_long").where("sheet_id = 3").select("row_no"), [(5,), (6,)])
+    too_long_in_range = database.read(f"{sheets.RANGE_ROWS}_too_long")
+    assert_same_rows(too_long_in_range.where("sheet_id = 3").select("row_no"), [(5,), (6,)])
 
 
 def test_runs_are_offered_to_sql(spark, odd_dir):

@@ -4,11 +4,12 @@ import logging
 from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.errors import PySparkException
 
 from panewright.plans import bike
 from panewright.sources.csv import read_csv, unpack_lines
-from panewright.sources.files import list_files, original_path, read_files, unpack_files
-from panewright.sources.sheets import EmptySheet, read_sheet, tabulate_rows
+from panewright.sources.files import list_data_files, list_files, original_path, read_files, unpack_files
+from panewright.sources.sheets import EmptySheet, read_sheet, tabulate_rows, write_cells
 from panewright.sources.tables import read_path, read_table
 from tests.odd_tables import LINE_SCHEMA, as_lines, rental
 from tests.support import assert_same_rows, frame
@@ -63,17 +64,19 @@ def test_a_file_table_survives_being_unpacked_and_read_again(spark, odd_dir, tmp
     files = read_table(spark, odd_dir, "stored_files")
     root = tmp_path / "a root with 100% odd name"
     unpack_files(files, str(root))
-    assert_same_rows(read_files(spark, str(root)).select(original_path("file_path"), "content"), files.drop("modified_at"))
+    read_back = read_files(spark, str(root)).select(original_path("file_path"), "content")
+    assert_same_rows(read_back, files.drop("modified_at"))
 
 
 def test_listing_shows_empty_and_hidden_files(spark, tmp_path):
-    sizes = {"top.txt": 3, "_meta/_DONE": 0, "a b/é/.hidden": 1}
+    sizes = {"top.txt": 3, "_meta/_DONE": 0, "a b/é/.hidden": 1, "a b/é+%.txt": 2}
     for name, size in sizes.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(bytes(size))
     (tmp_path / "empty folder").mkdir()
     listing = list_files(spark, str(tmp_path)).collect()
     assert {row.file_path: row.file_size for row in listing} == sizes
+    assert_same_rows(list_data_files(spark, str(tmp_path)).drop("modified_at"), [("top.txt", 3), ("a b/é+%.txt", 2)])
     for row in listing:
         modified = row.modified_at.replace(tzinfo=timezone.utc).timestamp()
         assert modified == pytest.approx((tmp_path / row.file_path).stat().st_mtime, abs=0.001)
@@ -110,3 +113,13 @@ def test_sheets_without_data(sheet_rows):
 def test_long_rows_can_be_an_error(sheet_rows):
     with pytest.raises(ValueError, match="more than"):
         tabulate_rows(sheet_rows.where("sheet_id = 1"), strict=True)
+
+
+def test_written_cells_replace_pad_and_add_rows(spark, sheet_rows):
+    schema = "sheet_id bigint, cell string, value string"
+    updates = [(1, "A4", "new"), (1, "c4", None), (1, "C3", "far"), (1, "C3", "farther"), (3, "B7", "first")]
+    written = write_cells(sheet_rows, frame(spark, schema, updates))
+    changed = [(1, 4, ["new", "2", ""]), (1, 3, ["x", "", "farther"]), (3, 7, ["", "first"])]
+    assert_same_rows(written, [*changed, *sheet_rows.where("row_no NOT IN (3, 4)").collect()])
+    with pytest.raises(PySparkException, match="not a cell address: A0"):
+        write_cells(sheet_rows, frame(spark, schema, [(1, "A0", "x")])).collect()

@@ -1,6 +1,7 @@
 """Databases, keyed tables, running totals, locks and scratch space."""
 
 import os
+import shutil
 import socket
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -91,6 +92,34 @@ def test_repeating_a_half_done_move_completes_it(filled, rows):
     assert_same_rows(table.read().where("id = 3"), [(3, "z", "06")])
 
 
+def test_a_batch_without_newer_versions_rewrites_nothing(database, filled, rows):
+    table = filled(MOVING)
+    written = data_files(database)
+    table.merge_versions(rows(*STORED, (2, "a", "05")), ["value"])
+    with pytest.raises(RejectedUpdate, match="'id': None"):
+        table.merge_versions(rows((1, "z", "01"), (None, "x", "01")), ["value"])
+    assert data_files(database) == written
+
+
+@pytest.mark.parametrize("spec", [MOVING, FIXED], ids=["moving", "fixed"])
+def test_a_writer_killed_in_the_middle_of_a_swap_loses_no_partition(database, filled, rows, spec):
+    filled(spec)
+    staging_folder = database.folder / "things/.spark-staging-1"
+    staging_folder.make_folder()
+    (database.folder / "things/month=01").move_to(staging_folder / "month=01")
+    table = KeyedTable(reopened(database), spec, rows().schema)
+    table.merge(rows((1, "new", "01")))
+    assert_same_rows(table.read(), [(1, "new", "01"), *STORED[1:]])
+
+
+def test_what_a_killed_writer_left_never_comes_back_into_an_emptied_partition(filled, rows, tmp_path):
+    table = filled(FIXED)
+    shutil.copytree(tmp_path / "database/things/month=02", tmp_path / "database/things/.spark-staging-1/month=02")
+    table.replace_partition("02", rows())
+    table.merge(rows(STORED[0]))
+    assert_same_rows(table.read(), [*STORED[:2], STORED[3]])
+
+
 def test_replace_partition(filled, rows):
     table = filled(FIXED)
     table.replace_partition("01", rows((2, "new", "01")))
