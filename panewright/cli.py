@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from typing import Literal, get_args, get_origin
 
@@ -12,14 +13,15 @@ from pyspark.sql import SparkSession
 
 from panewright.ml.tracking import Experiment
 from panewright.operators.splits import SEED
-from panewright.plans import bike, file_store, images
-from panewright.plans.fire import als_jobs, layout
+from panewright.plans import bike, file_store, images, sheets
+from panewright.plans.fire import als_jobs, layout, loading
 from panewright.plans.taxi import store
 from panewright.plans.taxi.features import DROPOFF, PICKUP, TRIP_SCHEMA
 from panewright.session import get_session
 from panewright.sources import files
-from panewright.sources.csv import stream_csv
+from panewright.sources.csv import read_csv, stream_csv
 from panewright.sources.images import read_images
+from panewright.sources.lines import infer_file_schemas, read_lines
 from panewright.sources.sheets import DEFAULT_RANGE, read_sheet
 from panewright.sources.tables import read_path, stream_parquet
 from panewright.storage.database import Database
@@ -77,11 +79,31 @@ def bike_tables(database: Database, source: str) -> None:
     bike.refresh_tables(bike.read_rentals(database.spark, source), database)
 
 
+def bike_validate(database: Database, source: str) -> None:
+    """Rebuild the bike tables from CSV files, with invalid and repeated lines in a quarantine table."""
+    bike.refresh_validated(read_lines(database.spark, source), database)
+
+
 def bike_stream(database: Database, source: str, every: str | None = None) -> None:
     """Add the CSV files that arrive in a folder to the hourly and daily bike tables."""
     start_bike_tables(stream_csv(database.spark, source, bike.LAYOUT), database, every).awaitTermination()
 
 
+def fire_daily(database: Database, source: str) -> None:
+    """Rebuild the typed fire calls and their daily summary from export files."""
+    loading.refresh_daily_calls(read_csv(database.spark, source, layout.LAYOUT), database)
+
+
+def fire_validate(database: Database, source: str) -> None:
+    """Store the sound lines of export files as typed rows, and quarantine the others."""
+    loading.validate_export(read_lines(database.spark, source), database)
+
+
+def fire_upsert(database: Database, source: str, delivery: int) -> None:
+    """Merge one delivery of export files into the table of current fire calls."""
+    loading.upsert_delivery(read_lines(database.spark, source), database, delivery)
+
+
 def fire_stream(database: Database, source: str, every: str | None = None) -> None:
     """Append the export files that arrive in a folder to the table of fire calls."""
     start_call_table(stream_csv(database.spark, source, layout.LAYOUT), database, every).awaitTermination()
@@ -109,6 +131,16 @@ def load_images(database: Database, source: str) -> None:
     images.validate_images(files.read_files(database.spark, source, images.has_image_name()), database)
 
 
+def load_sheets(database: Database, requests: str, source: str) -> None:
+    """Load the range that a table of requests names for each spreadsheet, from a table of their rows."""
+    sheets.load_ranges(read_path(database.spark, requests), read_path(database.spark, source), database)
+
+
+def csv_types(spark: SparkSession, source: str, rows: int = 100) -> None:
+    """Show the column types that the values of each CSV file suggest."""
+    infer_file_schemas(read_lines(spark, source)).orderBy("file_name", "column_no").show(rows, truncate=False)
+
+
 def preview_images(spark: SparkSession, pattern: str, rows: int = 5) -> None:
     """Show the schema and a few origins of the images that a path pattern matches."""
     images.preview(read_images(spark, pattern), rows).show(rows, truncate=False)
@@ -127,6 +159,15 @@ def show_sheet(spark: SparkSession, source: str, sheet_id: int, cells: str = DEF
     read_sheet(read_path(spark, source), sheet_id, cells).rows.show(rows, truncate=False)
 
 
+def query(spark: SparkSession, name: str, tables: str, output: str | None = None, rows: int = 20) -> None:
+    """Run a query such as taxi.trip_daily_rollup on a folder of tables; show its result or save it in a new folder."""
+    result = pkgutil.resolve_name(f"panewright.queries.{name}")(spark, tables)
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(rows, truncate=False)
+
+
 COMMANDS = (
     taxi_features,
     taxi_catch_up,
@@ -134,15 +175,22 @@ COMMANDS = (
     taxi_upsert,
     taxi_stream,
     bike_tables,
+    bike_validate,
     bike_stream,
+    fire_daily,
+    fire_validate,
+    fire_upsert,
     fire_stream,
     als_train,
     als_score,
     latest_run,
     load_images,
+    load_sheets,
+    csv_types,
     preview_images,
     list_files,
     show_sheet,
+    query,
 )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -14,6 +14,7 @@ from panewright.storage.scratch import staged
 BROADCAST_LIMIT_SETTING = "spark.panewright.broadcastLimitBytes"
 
 _DEFAULT_BROADCAST_LIMIT = 192 * 2**20
+_SHARE_OF_HEAP = 0.05
 _ROW_OVERHEAD_BYTES = 32
 _VARIABLE_WIDTH = (ArrayType, BinaryType, MapType, StringType, StructType)
 
@@ -26,8 +27,8 @@ def lookup_side(lookup: DataFrame) -> DataFrame:
     lookup is then a plain shuffle input, which adaptive execution needs in order to split a hot key over many tasks.
     """
     stored = staged(lookup)
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(stored) if _uncompressed_bytes(stored) <= limit else stored.hint("merge")
+    is_small = _uncompressed_bytes(stored) <= _broadcast_limit(lookup.sparkSession)
+    return F.broadcast(stored) if is_small else stored.hint("merge")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -70,6 +71,13 @@ def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], time: s
     return lookup_join(rows, answers, [*keys, time])
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    """Unless it is configured, the limit also depends on the heap in which a broadcast is built."""
+    heap = spark._jvm.Runtime.getRuntime().maxMemory()
+    default = min(_DEFAULT_BROADCAST_LIMIT, int(heap * _SHARE_OF_HEAP))
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(default)))
+
+
 def _uncompressed_bytes(df: DataFrame) -> int:
     """Roughly what ``df`` takes in a hash table. File sizes can be a thousand times smaller and prove nothing."""
     row_bytes = str(_ROW_OVERHEAD_BYTES + 8 * len(df.columns))

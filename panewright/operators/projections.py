@@ -1,4 +1,4 @@
-"""Row-by-row steps: time filters and parsed columns."""
+"""Row-by-row steps: time filters, parsed columns, and hints on how to run them."""
 
 from __future__ import annotations
 
@@ -50,3 +50,8 @@ def computed_once(df: DataFrame) -> DataFrame:
     It also stops column pruning: select what is needed first.
     """
     return df.selectExpr("inline(array(struct(*)))")
+
+
+def in_few_files(df: DataFrame) -> DataFrame:
+    """Gather rows that are thinly spread, such as rejects, so that writing them leaves no tiny file per task."""
+    return df.hint("rebalance")

@@ -17,11 +17,12 @@ from panewright.ml.tracking import Experiment
 from panewright.ml.training import training_set
 from panewright.operators.joins import lookup_join
 from panewright.operators.profiling import infer_types
-from panewright.operators.projections import computed_once, filter_time_range
+from panewright.operators.projections import computed_once, filter_time_range, in_few_files
 from panewright.operators.rollups import daily_rollup, mean_from_totals, totals
 from panewright.operators.splits import SEED
 from panewright.plans.chain import Dataset, refresh
-from panewright.sources.csv import CsvLayout, parse_lines, read_csv_text, read_header
+from panewright.sources.csv import CsvLayout, read_csv_text, read_header
+from panewright.sources.lines import parse_lines
 from panewright.storage.database import BatchTable, Database
 from panewright.storage.keyed_table import TableSpec
 from panewright.storage.ledger import IncrementalJob
@@ -110,7 +111,7 @@ def refresh_validated(lines: DataFrame, database: Database) -> dict[str, DataFra
     with staging(computed_once(parse_lines(lines, LAYOUT)).withColumn("fault", _fault())) as checked:
         judged = _with_reasons(checked)
         kept = judged.where(F.isnull("reason")).select(*LAYOUT.names)
-        rejected = judged.where(F.isnotnull("reason")).select(*lines.columns, "dteday", "reason")
+        rejected = in_few_files(judged.where(F.isnotnull("reason")).select(*lines.columns, "dteday", "reason"))
         datasets = [
             Dataset(HOURLY, _HOURLY_COMMENT, lambda: to_hourly(kept)),
             Dataset(QUARANTINE, "Rental lines that are invalid or repeated, with the reason", lambda: rejected),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panewright.functions.cells import cell_at, padded
 from panewright.functions.columns import first_match
 from panewright.functions.text import ascii_lower, safe_int
+from panewright.operators.projections import in_few_files
 from panewright.plans.chain import Dataset, refresh
 from panewright.sources.sheets import (
     Tabulated,
@@ -111,4 +112,5 @@ def write_back_status(sheets: DataFrame, sheet_rows: DataFrame, cell: str) -> Da
 
 
 def _long_rows(table: str, tables: Tabulated) -> Dataset:
-    return Dataset(f"{table}_too_long", "Spreadsheet rows with more cells than their header", lambda: tables.long_rows)
+    comment = "Spreadsheet rows with more cells than their header"
+    return Dataset(f"{table}_too_long", comment, lambda: in_few_files(tables.long_rows))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,7 +66,7 @@ def _train(rows: DataFrame) -> PipelineModel:
     stages = [
         SQLTransformer(statement=f"SELECT *, {', '.join(f'{tamed[n]} AS tamed_{n}' for n in INPUTS)} FROM __THIS__"),
         VectorAssembler(inputCols=[f"tamed_{name}" for name in INPUTS], outputCol="features"),
-        LinearRegression(solver="normal", regParam=1e-6, predictionCol="predicted_fare"),
+        GeneralizedLinearRegression(family="gaussian", regParam=1e-6, predictionCol="predicted_fare"),
     ]
     return Pipeline(stages=stages).fit(rows.withColumn("label", F.expr(tamed[FARE])))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from panewright.concurrency import in_parallel, side_by_side
 from panewright.functions.clock import Moment, clock_literal, epoch_seconds, month_key
+from panewright.operators.projections import in_few_files
 from panewright.plans.taxi.features import DROPOFF, DROPOFF_TIME, FARE, GROUPS, PICKUP, PICKUP_TIME, FeatureGroup
 from panewright.storage.database import BatchTable, Database
 from panewright.storage.keyed_table import KeyedTable, TableSpec, stored_spec
@@ -151,7 +152,7 @@ def upsert_trips(batch: DataFrame, database: Database, batch_id: int) -> DataFra
         side_by_side(
             database.spark,
             lambda: table.merge_versions(keyed, VERSION_ORDER),
-            lambda: set_aside.write(batch.where(F.isnull("trip_id")), batch_id),
+            lambda: set_aside.write(in_few_files(batch.where(F.isnull("trip_id"))), batch_id),
         )
     return table.read()
 

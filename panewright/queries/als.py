@@ -11,7 +11,7 @@ from panewright.operators.categories import learn_category_index
 from panewright.operators.splits import report_split, split
 from panewright.plans.fire import als_data, als_jobs, als_studies
 from panewright.plans.fire.layout import CALL_TABLE_SCHEMA, DISPATCHED, LAYOUT
-from panewright.sources.csv import as_files
+from panewright.sources.lines import as_files
 from panewright.sources.tables import read_table
 from panewright.storage.database import Database
 from panewright.streaming.fire import STREAMED_PREDICTIONS, start_scoring

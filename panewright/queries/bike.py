@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from panewright.plans import bike
-from panewright.sources.csv import as_files, parse_lines, read_csv
+from panewright.sources.csv import read_csv
+from panewright.sources.lines import as_files, parse_lines
 from panewright.sources.tables import read_table
 from panewright.storage.database import Database
 from panewright.streaming.bike import start_bike_tables

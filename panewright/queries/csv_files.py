@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panewright.sources.csv import as_files, infer_file_schemas, read_csv
+from panewright.functions.columns import quoted
+from panewright.sources.csv import read_csv
+from panewright.sources.lines import as_files, infer_file_schemas
 from panewright.sources.tables import read_table
 
 LINE_TABLES = ("bike_csv_lines", "people_csv_lines", "fire_csv_lines")
@@ -15,9 +17,9 @@ PEOPLE_FIELDS = ("name", "age", "location")
 
 
 def people_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the people files by the names in their header, keeping every value as text."""
-    folder = as_files(read_table(spark, data_dir, "people_csv_lines"), PEOPLE_FIELDS)
-    return read_csv(spark, folder).select(*PEOPLE_FIELDS)
+    """Read the people files with every value as text, and give their header's three columns one fixed spelling."""
+    people = read_csv(spark, as_files(read_table(spark, data_dir, "people_csv_lines"), PEOPLE_FIELDS))
+    return people.select(*map(quoted, people.columns[: len(PEOPLE_FIELDS)])).toDF(*PEOPLE_FIELDS)
 
 
 def inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every run or micro-batch repeats the same plans. These two let it reuse the code that was compiled for them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -1,10 +1,8 @@
-"""CSV, from files or from a table of lines.
+"""CSV files, read at once or as a stream.
 
 Fields are separated by commas and may stand in double quotes, with inner quotes doubled. A record never spans lines,
 nothing is trimmed, blank lines are skipped and surplus fields are ignored. Empty, missing and unreadable fields are
 null and never cost the rest of their row.
-
-A *line table* holds CSV files as rows of ``file_name``, ``line_no`` (1 is the header) and ``raw_line``.
 """
 
 from __future__ import annotations
@@ -19,18 +17,14 @@ from pyspark.sql.types import StructType
 
 from panewright.functions import paths
 from panewright.functions.clock import parse_datetime
-from panewright.functions.columns import ColumnOrName, as_column, quoted
-from panewright.functions.text import matches, parse_as
-from panewright.operators.profiling import infer_types, inferred_type
-from panewright.operators.projections import computed_once
+from panewright.functions.columns import quoted
+from panewright.functions.text import parse_as
+from panewright.operators.profiling import infer_types
 from panewright.sources.tables import FILE_STREAM_OPTIONS
-from panewright.storage.scratch import scratch_folder
 
-LINES_PER_PART = 500_000
+DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
-_DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-_FILE_OPTIONS = {**_DIALECT, "header": "true", "recursiveFileLookup": "true"}
-_INSIDE_QUOTES = '(?:[^"]++|"")*+'
+_FILE_OPTIONS = {**DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
 
 @dataclass(frozen=True)
@@ -80,7 +74,7 @@ def read_csv(spark: SparkSession, path: str, schema: CsvLayout | str | None = No
 
 def read_csv_text(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     """The fields of the files at ``path`` as text, under ``names`` by position."""
-    return spark.read.options(**_FILE_OPTIONS).schema(_text_schema(names)).csv(path)
+    return spark.read.options(**_FILE_OPTIONS).schema(text_schema(names)).csv(path)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -97,116 +91,17 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 def stream_csv(spark: SparkSession, folder: str, layout: CsvLayout) -> DataFrame:
     """A stream of the typed rows of the files arriving below ``folder``, each with its ``file_name``."""
     reader = spark.readStream.options(**_FILE_OPTIONS).options(**FILE_STREAM_OPTIONS)
-    text_rows = reader.schema(_text_schema(layout.names)).csv(folder)
+    text_rows = reader.schema(text_schema(layout.names)).csv(folder)
     return layout.typed(text_rows.select(_source_file_name().alias("file_name"), "*"))
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """The rows of a line table that are neither a header nor blank."""
-    return lines.where("line_no != 1 AND trim(raw_line) != ''")
-
-
-def split_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The data lines of a line table, with their fields added as the text columns ``names``."""
-    fields = F.from_csv("raw_line", _text_schema(names), _DIALECT)
-    return computed_once(data_lines(lines).withColumn("_fields", fields)).select(*lines.columns, "_fields.*")
-
-
-def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """The data lines of a line table, with their typed fields added."""
-    return layout.typed(split_lines(lines, layout.names))
-
-
-def raw_fields(line: ColumnOrName) -> Column:
-    """All fields of a line, however many, with their quotes still on."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f',((?:"{_INSIDE_QUOTES})?+[^,]*+)'), 1)
-
-
-def infer_file_schemas(lines: DataFrame, file_keys: Sequence[str] = ("file_name",)) -> DataFrame:
-    """For each header field of each file in a line table, the type that all its values fit, and their number.
-
-    Header and data lines go through one aggregation, so a large file is spread over all tasks and needs no join.
-    """
-    is_header = F.col("line_no") == 1
-    fields = lines.where(is_header | (F.trim("raw_line") != "")).select(
-        *file_keys, "line_no", F.posexplode(raw_fields("raw_line")).alias("position", "raw")
-    )
-    texts = fields.withColumn("text", _unquote("raw")).select(
-        *file_keys,
-        (F.col("position") + 1).alias("column_no"),
-        F.when(is_header, F.col("text")).alias("name"),
-        F.when(~is_header & (F.col("text") != ""), F.col("text")).alias("value"),
-    )
-    return (
-        texts.groupBy(*file_keys, "column_no", "name")
-        .agg(inferred_type("value").alias("type"), F.count("value").alias("values"))
-        .groupBy(*file_keys, "column_no")
-        .agg(
-            F.max("name").alias("column_name"),
-            F.max_by("type", "values").alias("inferred_type"),
-            F.sum("values").alias("value_count"),
-        )
-        .where(F.isnotnull("column_name"))
-    )
-
-
-def as_files(lines: DataFrame, names: Sequence[str]) -> str:
-    """A new scratch folder with the line table's files (see :func:`unpack_lines`), or else one lone header."""
-    folder = scratch_folder(lines.sparkSession, "csv")
-    unpack_lines(lines, folder.uri, names)
-    if not (folder / "csv_file=*").matches_anything():
-        (folder / "header.csv").write_text(",".join(names))
-    return folder.uri
-
-
-def unpack_lines(
-    lines: DataFrame,
-    folder: str,
-    names: Sequence[str],
-    subfolder: str | None = None,
-    lines_per_part: int = LINES_PER_PART,
-) -> None:
-    """Write a line table out as CSV files in an empty ``folder``, grouped by the column ``subfolder`` if given.
-
-    A file becomes a folder ``csv_file=<name>`` of parts that each begin with its header, so no task writes more than
-    ``lines_per_part`` lines of one file. A file without a header gets ``names``, lest a reader skip a data line.
-    """
-    file_keys = [subfolder, "csv_file"] if subfolder else ["csv_file"]
-    lines = lines.withColumns({"csv_file": F.url_encode("file_name"), "part": F.expr(f"line_no div {lines_per_part}")})
-    # Spark's reader would skip a line of only tabs or other control characters as blank, so it goes in quotes.
-    only_controls = matches("raw_line", r"[\x00-\x20]+")
-    text = F.when(only_controls, F.concat(F.lit('"'), "raw_line", F.lit('"'))).otherwise(F.col("raw_line"))
-    body = data_lines(lines).select(*file_keys, "part", "line_no", text.alias("text"))
-    own_header = F.max(F.when((F.col("line_no") == 1) & (F.trim("raw_line") != ""), text))
-    headers = (
-        lines.groupBy("csv_file")
-        .agg(own_header.alias("header"), F.collect_set(F.struct(*file_keys, "part")).alias("parts"))
-        .select(F.inline("parts"), F.coalesce("header", F.lit(",".join(names))).alias("text"))
-    )
-    (
-        body.unionByName(headers, allowMissingColumns=True)
-        .repartition(*file_keys, "part")
-        .sortWithinPartitions(*file_keys, "part", F.asc_nulls_first("line_no"))
-        .drop("line_no")
-        .write.mode("append")
-        .partitionBy(*file_keys, "part")
-        .text(folder)
-    )
-
-
-def _text_schema(names: Sequence[str]) -> str:
+def text_schema(names: Sequence[str]) -> str:
+    """A schema of only text columns, as DDL."""
     return ", ".join(f"{quoted(name)} STRING" for name in names)
 
 
-def _unquote(raw: ColumnOrName) -> Column:
-    raw = as_column(raw)
-    inside = F.regexp_extract(raw, f'\\A"({_INSIDE_QUOTES})', 1)
-    is_quoted = raw.startswith('"') & matches(raw, f'"{_INSIDE_QUOTES}(?:" *)?')
-    return F.when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(raw)
-
-
 def _source_file_name() -> Column:
-    """The name of the file a row was read from; for a part made by :func:`unpack_lines`, that of the whole file."""
+    """The name of the file a row was read from; for a part of an unpacked line table, that of the whole file."""
     path = paths.unescape("_metadata.file_path")
     unpacked = F.regexp_extract(path, "/csv_file=([^/]+)/part=", 1)
     return F.when(unpacked != "", F.url_decode(paths.unescape(unpacked))).otherwise(paths.file_name(path))

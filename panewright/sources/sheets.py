@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panewright.functions.cells import cell_at, padded, parse_cell, parse_range, used_cells
 from panewright.operators.joins import lookup_join
+from panewright.operators.projections import computed_once
 
 DEFAULT_RANGE = "A1:Z"
 DEFAULT_LAST_COLUMN = 26
@@ -72,11 +73,9 @@ def in_requested_range(sheet_rows: DataFrame, sheets: DataFrame) -> DataFrame:
     """The rows and cells within each sheet's own ``read_range``. Unlisted sheets and malformed ranges give none."""
     ranges = with_bounds(sheets).where(F.isnotnull("bounds")).select("sheet_id", "bounds.*")
     cells = used_cells("cells", F.col("first_column"), F.col("last_column"))
-    return (
-        lookup_join(sheet_rows, ranges, ["sheet_id"], "inner")
-        .where("row_no BETWEEN first_row AND last_row")
-        .select("sheet_id", "row_no", cells.alias("cells"))
-    )
+    rows = lookup_join(sheet_rows, ranges, ["sheet_id"], "inner").where("row_no BETWEEN first_row AND last_row")
+    # Spark would not split a long sheet in this join if later steps by sheet could count on its partitioning.
+    return computed_once(rows.select("sheet_id", "row_no", cells.alias("cells")))
 
 
 def find_headers(rows: DataFrame) -> DataFrame:

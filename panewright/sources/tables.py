@@ -12,8 +12,13 @@ from pyspark.sql.types import StructType
 
 from panewright.operators.projections import with_utc_clocks
 
-# Left to itself, a file stream ignores for good any file that is a week older than the newest one.
-FILE_STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+FILE_STREAM_OPTIONS = {
+    "recursiveFileLookup": "true",
+    # Left to itself, a file stream ignores for good any file that is a week older than the newest one.
+    "maxFileAge": "36500d",
+    # A large backlog is worked off a terabyte at a time, so that a stop loses only the last step.
+    "maxBytesPerTrigger": str(2**40),
+}
 
 
 def read_path(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:

@@ -64,10 +64,11 @@ class Database:
         """Whether ``table`` exists; if so, the session's catalog knows it afterwards."""
         if self.spark.catalog.tableExists(self.qualified(table)):
             return True
-        definition = self._definition_file(table)
-        if not definition.exists():
+        definition = self._stored_definition(table)
+        if definition is None:
             return False
-        self._register(table, **json.loads(definition.read_text()))
+        self._register(table, **definition)
+        # A folder that a file sink has written is registered without partitions; its commit log has them.
         if self.describe(table).get("partition_columns") and (self.folder / table).exists():
             self.spark.catalog.recoverPartitions(self.qualified(table))
         return True
@@ -96,14 +97,21 @@ class Database:
             return False
         if (self.folder / table).children():
             raise FileExistsError(f"{self.folder / table} holds files that belong to no table")
-        self._define(table, schema, comment, partition_by, properties or {})
+        self._define(table, _definition(schema, comment, partition_by, properties or {}))
         return True
 
     def materialize(self, table: str, rows: DataFrame, comment: str) -> DataFrame:
-        """Replace ``table``, schema and comment included, by ``rows`` and return the stored rows."""
+        """Replace ``table``, schema and comment included, by ``rows`` and return the stored rows.
+
+        A table that someone else made, or that a job keeps up partition by partition, is refused.
+        """
         if not self.ensure(table, rows.schema, comment):
-            self.spark.sql(f"DROP TABLE {self.qualified(table)}")
-            self._define(table, rows.schema, comment, (), {})
+            stored, wanted = self._stored_definition(table), _definition(rows.schema, comment, (), {})
+            if stored is None or stored["partition_by"]:
+                raise ValueError(f"{self.qualified(table)} exists and is not a table that is rebuilt whole")
+            if stored != wanted:
+                self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+                self._define(table, wanted)
         rows.write.insertInto(self.qualified(table), overwrite=True)
         return self.read(table)
 
@@ -156,23 +164,22 @@ class Database:
         finally:
             draft.remove()
 
-    def _define(
-        self, table: str, schema: StructType, comment: str, partition_by: Sequence[str], properties: Mapping[str, str]
-    ) -> None:
-        definition = {
-            "schema": schema.toNullable().jsonValue(),
-            "comment": comment,
-            "partition_by": list(partition_by),
-            "properties": dict(properties),
-        }
+    def _define(self, table: str, definition: dict[str, Any]) -> None:
         self._definition_file(table).write_text(json.dumps(definition))
         (self.folder / table).make_folder()
         self._register(table, **definition)
 
+    def _stored_definition(self, table: str) -> dict[str, Any] | None:
+        """An empty file, as a run leaves it that is killed while writing it, counts as none."""
+        file = self._definition_file(table)
+        text = file.read_text() if file.exists() else ""
+        return json.loads(text) if text else None
+
     def _register(
         self, table: str, schema: dict[str, Any], comment: str, partition_by: list[str], properties: dict[str, str]
     ) -> None:
-        clauses = [f"CREATE TABLE {self.qualified(table)} ({StructType.fromJson(schema).toDDL()}) USING parquet"]
+        columns = StructType.fromJson(schema).toDDL()
+        clauses = [f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns}) USING parquet"]
         if partition_by:
             clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
             clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
@@ -203,6 +210,17 @@ class BatchTable:
         return self.database.read(self.name)
 
 
+def _definition(
+    schema: StructType, comment: str, partition_by: Sequence[str], properties: Mapping[str, str]
+) -> dict[str, Any]:
+    return {
+        "schema": schema.toNullable().jsonValue(),
+        "comment": comment,
+        "partition_by": list(partition_by),
+        "properties": dict(properties),
+    }
+
+
 def _plain_name(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
         raise ValueError(f"{name!r} must start with a letter and hold only letters, digits and underscores")

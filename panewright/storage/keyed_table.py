@@ -7,6 +7,7 @@ at a time, and an interrupted merge is completed by running it again.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -14,11 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panewright.functions.columns import all_of, all_present, is_among
+from panewright.functions.columns import all_present, is_among
 from panewright.operators.ranking import greatest_per_key
 from panewright.storage.database import Database
 from panewright.storage.scratch import staging
 
+log = logging.getLogger(__name__)
+
 
 class RejectedUpdate(ValueError):
     """An update would break the table's key or schema. Nothing was written."""
@@ -85,15 +88,15 @@ class KeyedTable:
         self._check_columns(versions)
         self._check_keys(versions.where(~all_present(*self._keys)))
         self.recover()
-        rank, home = F.struct(*order_by), F.struct(self.spec.partition_by)
-        rivals = self._stored_rows_of(versions).select(*self._keys, rank.alias("_rank"), home.alias("_home"))
-        winners = (
-            greatest_per_key(versions, self._keys, order_by)
-            .join(rivals, self._keys, "left")
-            .where(F.isnull("_rank") | (F.col("_rank") < rank))
-        )
-        with staging(winners.drop("_rank")) as changes:
-            self._exchange(changes.where(F.isnotnull("_home")).select(*self._keys, "_home.*"), changes.drop("_home"))
+        rank = F.struct(*order_by)
+        # A key has two homes if a merge stopped after writing its new partition and before rewriting the old one.
+        homes = F.collect_list(F.struct(self.spec.partition_by))
+        rivals = self._stored_rows_of(versions).groupBy(*self._keys).agg(F.max(rank), homes)
+        offered = greatest_per_key(versions, self._keys, order_by).withColumn("_rank", rank)
+        compared = offered.join(rivals.toDF(*self._keys, "_to_beat", "_homes"), self._keys, "left")
+        winners = compared.where("_to_beat IS NULL OR _rank > _to_beat OR (_rank = _to_beat AND size(_homes) > 1)")
+        with staging(winners.drop("_rank", "_to_beat")) as changes:
+            self._exchange(changes.select(*self._keys, F.inline("_homes")), changes.drop("_homes"))
 
     def replace_partition(self, partition: object, rows: DataFrame) -> None:
         """Make ``rows``, which may be none, the whole content of one partition."""
@@ -133,6 +136,7 @@ class KeyedTable:
         touched = dict(moves.groupBy(column).agg(F.bool_or("fills")).collect())
         if not touched:
             return
+        log.info("merging into %d partitions of %s", len(touched), self.database.qualified(self.spec.name))
         kept = self.read(touched)
         if kept.isEmpty():
             self.overwrite(incoming)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
@@ -18,6 +19,8 @@ from panewright.storage.database import Database
 
 _SCHEMA = "number bigint, since timestamp_ntz, cutoff timestamp_ntz, completed boolean"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Load:
@@ -81,6 +84,7 @@ class IncrementalJob(ABC):
     def complete(self, load: Load) -> None:
         """Record that ``load`` is done."""
         self._record(load, completed=True)
+        log.info("run %d of %s has loaded all that arrived before %s", load.number, self._name, load.cutoff)
 
     def history(self) -> DataFrame:
         """One row for the start and one for the completion of every run."""

@@ -15,6 +15,8 @@ from panewright.storage.filesystem import OwnPath, SharedPath
 
 LEASE_SECONDS = 300.0
 
+_PROCESS_NAMESPACE = "/proc/self/ns/pid"
+
 log = logging.getLogger(__name__)
 
 
@@ -30,7 +32,7 @@ def exclusive(folder: SharedPath, lease_seconds: float = LEASE_SECONDS) -> Itera
     backs off. That needs no atomic create and works on object stores. The holder keeps renewing its ticket. The ticket
     of a killed run stops counting when its lease is over, or at once if its process is known to be gone.
     """
-    ticket = OwnPath(folder, f"{socket.gethostname()}@{os.getpid()}@run")
+    ticket = OwnPath(folder, f"{machine_name()}@{os.getpid()}@run")
     ticket.write_text("")
     try:
         tickets = folder.children()
@@ -44,6 +46,12 @@ def exclusive(folder: SharedPath, lease_seconds: float = LEASE_SECONDS) -> Itera
         ticket.remove()
 
 
+def machine_name() -> str:
+    """Where this process's id has a meaning. Containers can share a host name without seeing each other's processes."""
+    namespace = os.stat(_PROCESS_NAMESPACE).st_ino if os.path.exists(_PROCESS_NAMESPACE) else 0
+    return f"{socket.gethostname()}-{namespace}"
+
+
 @contextmanager
 def _renewing(ticket: SharedPath, interval: float) -> Iterator[None]:
     released = threading.Event()
@@ -65,7 +73,7 @@ def _renewing(ticket: SharedPath, interval: float) -> Iterator[None]:
 
 
 def _may_be_alive(ticket_name: str) -> bool:
-    host, _, rest = ticket_name.partition("@")
-    if host != socket.gethostname() or not os.path.isdir("/proc/self"):
+    machine, _, rest = ticket_name.partition("@")
+    if machine != machine_name() or not os.path.exists(_PROCESS_NAMESPACE):
         return True
     return os.path.isdir(f"/proc/{rest.partition('@')[0]}")

@@ -1,7 +1,7 @@
 """Pickup features in which a resent trip counts once and a correction replaces what was counted before.
 
 The versions are kept in an append-only journal: one enters with sign +1 when it starts to count, and again with -1
-when a newer one displaces it. A batch thus writes in proportion to its own size and never rewrites stored trips.
+when a newer one displaces it. A batch scans the journal for its trips and windows, but never rewrites it.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panewright.functions.clock import floor_seconds, to_seconds
-from panewright.operators.ranking import greatest_per_key
 from panewright.operators.rollups import ROW_COUNT
 from panewright.operators.windows import sum_panes, window_month
 from panewright.plans.taxi.features import FARE, PICKUP, PICKUP_COUNT, PICKUP_TIME
@@ -44,12 +43,13 @@ def _signed(versions: DataFrame, sign: int) -> DataFrame:
 
 def _journal_entries(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     """What ``batch`` adds to the journal. The version that counts so far is the greatest that ever entered it."""
-    offered = greatest_per_key(batch.where(F.isnotnull("trip_id")), ["trip_id"], VERSION)
-    entered = earlier.where("sign = 1").join(offered, "trip_id", "left_semi")
-    counting = greatest_per_key(entered, ["trip_id"], VERSION)
+    offered = batch.where(F.isnotnull("trip_id"))
+    entered = earlier.where("sign = 1").join(offered.select("trip_id").distinct(), "trip_id", "left_semi")
     changes = (
         offered.select("trip_id", F.struct(*VERSION).alias("new"))
-        .join(counting.select("trip_id", F.struct(*VERSION).alias("old")), "trip_id", "left")
+        .unionByName(entered.select("trip_id", F.struct(*VERSION).alias("old")), allowMissingColumns=True)
+        .groupBy("trip_id")
+        .agg(F.max("new").alias("new"), F.max("old").alias("old"))
         .where("old IS NULL OR new > old")
         .selectExpr("trip_id", "stack(2, new, 1, old, -1) AS (version, sign)")
         .where(F.isnotnull("version"))

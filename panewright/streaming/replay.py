@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panewright.functions.clock import Moment, clock_literal
 from panewright.operators.splits import uniform_draw
-from panewright.sources.csv import CsvLayout, stream_csv, unpack_lines
+from panewright.sources.csv import CsvLayout, stream_csv
+from panewright.sources.lines import unpack_lines
 from panewright.sources.tables import stream_parquet
 from panewright.storage.filesystem import SharedPath
 from panewright.storage.scratch import scratch_folder

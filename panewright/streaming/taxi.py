@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panewright.concurrency import side_by_side
 from panewright.functions.clock import Duration, floor_seconds, from_epoch_seconds, to_seconds
+from panewright.operators.projections import in_few_files
 from panewright.plans.taxi.features import DROPOFF, PICKUP
 from panewright.plans.taxi.store import running_features
 from panewright.storage.database import BatchTable, Database
@@ -48,7 +49,7 @@ def start_dropoff_features(
         side_by_side(
             database.spark,
             lambda: table.add(DROPOFF.totals(batch.where(~is_late)), batch_id),
-            lambda: late_trips.write(batch.where(is_late), batch_id),
+            lambda: late_trips.write(in_few_files(batch.where(is_late)), batch_id),
         )
 
     return start_batches(trips, database, DROPOFF.table.name, add_batch, every)

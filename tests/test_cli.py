@@ -8,8 +8,8 @@ from panewright.ml.tracking import Experiment
 from panewright.plans import bike
 from panewright.plans.fire import als_jobs
 from panewright.plans.fire.layout import LAYOUT
-from panewright.sources.csv import as_files
 from panewright.sources.files import unpack_files
+from panewright.sources.lines import as_files
 from panewright.sources.tables import read_table
 
 
@@ -42,6 +42,10 @@ def sources(spark, odd_dir, tmp_path_factory):
         ("taxi-upsert", "trips", {"batch_id": 1}, "current_trips"),
         ("taxi-stream", "trips", {"kind": "pickup"}, "trip_pickup_features"),
         ("bike-tables", "rentals", {}, "bike_sharing_daily"),
+        ("bike-validate", "rentals", {}, "bike_sharing_quarantine"),
+        ("fire-daily", "export", {}, "fire_calls_daily"),
+        ("fire-validate", "export", {}, "fire_lines_rejected"),
+        ("fire-upsert", "export", {"delivery": 1}, "fire_calls_current"),
         ("bike-stream", "rentals", {}, "bike_sharing_daily"),
         ("fire-stream", "export", {}, "fire_calls_streamed"),
         ("load-images", "tree", {}, "images"),
@@ -68,9 +72,16 @@ def test_train_show_and_score(run, database, sources, odd_dir, capsys):
     assert not database.read(als_jobs.PREDICTIONS).where("status = 'scored'").isEmpty()
 
 
+def test_load_sheets(run, database, odd_dir):
+    run("load-sheets", requests=f"{odd_dir}/sheets.parquet", source=f"{odd_dir}/sheet_rows.parquet")
+    assert not database.read("sheet_range_rows").isEmpty()
+
+
 def test_commands_that_only_show(sources, odd_dir, capsys):
     cli.main(["list-files", "--root", sources["tree"], "--view", "sizes"])
     cli.main(["preview-images", "--pattern", f"{sources['tree']}/*.png"])
     cli.main(["show-sheet", "--source", f"{odd_dir}/sheet_rows.parquet", "--sheet-id", "1"])
+    cli.main(["csv-types", "--source", sources["rentals"]])
+    cli.main(["query", "--name", "taxi.trip_daily_rollup", "--tables", odd_dir])
     shown = capsys.readouterr().out
-    assert all(text in shown for text in ("store/exports/1", "top.png", "LOCATION"))
+    assert all(text in shown for text in ("store/exports/1", "top.png", "LOCATION", "windspeed", "total_fare"))

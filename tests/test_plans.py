@@ -8,6 +8,7 @@ from panewright.operators.joins import BROADCAST_LIMIT_SETTING, lookup_join
 from panewright.operators.ranking import greatest_per_key
 from panewright.plans.fire.als_data import training_frame
 from panewright.queries import bike, experiments, taxi
+from panewright.sources.sheets import in_requested_range, tabulate_sheets
 from panewright.sources.tables import read_table
 from panewright.storage.keyed_table import KeyedTable, TableSpec
 from tests.support import plan_of
@@ -72,6 +73,15 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, con
     assert len({row.task for row in joined if row.key == 0}) >= 4
 
 
+def test_a_long_sheet_is_split_in_both_joins_when_nothing_can_be_broadcast(spark, configure):
+    configure(SMALL_PARTITIONS | {BROADCAST_LIMIT_SETTING: "0", "spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
+    rows = skewed(spark).selectExpr("key AS sheet_id", "id + 1 AS row_no", "array(string(id)) AS cells")
+    requests = spark.range(40_000).selectExpr("id AS sheet_id", "'A1:Z' AS read_range")
+    table = tabulate_sheets(in_requested_range(rows, requests)).rows
+    assert len(table.collect()) == 19_999
+    assert len(re.findall(r"^\(\d+\) SortMergeJoin\(skew=true\)", plan_of(table), re.MULTILINE)) == 2
+
+
 def test_a_large_partition_is_written_by_many_tasks(spark, configure, database):
     configure(SMALL_PARTITIONS)
     rows = spark.range(0, 40_000, 1, 8).withColumn("month", F.lit("2016-01"))

@@ -14,9 +14,10 @@ from panewright.plans.fire.layout import LAYOUT
 from panewright.plans.taxi import store
 from panewright.plans.taxi.features import DROPOFF, PICKUP, TRIP_SCHEMA
 from panewright.queries import bike_sql, experiments_sql, taxi_sql
-from panewright.sources.csv import as_files, data_lines, parse_lines, stream_csv
+from panewright.sources.csv import stream_csv
 from panewright.sources.files import FILE_SCHEMA
-from panewright.sources.tables import read_table
+from panewright.sources.lines import as_files, data_lines, parse_lines
+from panewright.sources.tables import read_table, stream_parquet
 from panewright.storage.database import Database
 from panewright.storage.lock import AlreadyRunning
 from panewright.streaming.bike import start_bike_tables
@@ -98,17 +99,17 @@ def test_feature_job(with_stops, trips, database):
         assert_same_rows(tables[group.table.name].select(*group.output), group.compute(trips))
 
 
-def test_jobs_refuse_to_run_twice_at_once(monkeypatch, trips, rental_lines, database):
-    jobs = [
-        lambda: store.run_feature_job(trips, database, None, None),
-        lambda: bike.refresh_tables(parse_lines(rental_lines, bike.LAYOUT), database),
-        lambda: store.IncrementalFeatures(trips, database, DROPOFF).run(),
-    ]
-    for job in jobs:
-        for write in ("overwrite_partitions", "materialize"):
-            monkeypatch.setattr(Database, write, lambda *_, second_run=job, **__: second_run())
-        with pytest.raises(AlreadyRunning):
-            job()
+@pytest.mark.parametrize("name", ["features", "chain", "incremental"])
+def test_jobs_refuse_to_run_twice_at_once(monkeypatch, trips, rental_lines, database, name):
+    job = {
+        "features": lambda: store.run_feature_job(trips, database, None, None),
+        "chain": lambda: bike.refresh_tables(parse_lines(rental_lines, bike.LAYOUT), database),
+        "incremental": lambda: store.IncrementalFeatures(trips, database, DROPOFF).run(),
+    }[name]
+    for write in ("overwrite_partitions", "materialize"):
+        monkeypatch.setattr(Database, write, lambda *_, **__: job())
+    with pytest.raises(AlreadyRunning):
+        job()
 
 
 def test_incremental_features(with_stops, odd_dir, trips, database):
@@ -173,6 +174,27 @@ def test_trip_streams(unsteady, odd_dir, trips, database, start_job, group, expe
         assert_same_rows(database.read(LATE_TRIPS).select("trip_id"), zip([2, 3, 5, 5, 7, 12, 13, None]))
 
 
+@pytest.mark.parametrize(
+    ("start_job", "expected"),
+    [
+        (start_pickup_features, taxi_sql.PICKUP_FEATURES),
+        (start_corrected_pickup_features, taxi_sql.CORRECTED_PICKUP_FEATURES),
+    ],
+    ids=["pickup", "corrected"],
+)
+def test_a_stream_that_keeps_running_sees_its_own_writes(odd_dir, trips, database, tmp_path, start_job, expected):
+    (tmp_path / "inbox").mkdir()
+    query = start_job(stream_parquet(database.spark, f"{tmp_path}/inbox", TRIP_SCHEMA), database, "100 milliseconds")
+    try:
+        for number in range(3):
+            trips.where(by_time("loaded_at", ["2016-02-03", "2016-03-01"]) == number).write.parquet(f"{tmp_path}/next")
+            (tmp_path / "next").rename(tmp_path / "inbox" / str(number))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(database.read(PICKUP.table.name).select(*PICKUP.output), odd_dir, expected)
+
+
 def test_bike_stream(unsteady, odd_dir, rental_lines, database):
     replay_csv_files(rental_lines, bike.LAYOUT, -by_file_order(rental_lines, 2), unsteady(start_bike_tables))
     assert_matches_sql(database.read(bike.HOURLY).drop("batch_id"), odd_dir, bike_sql.HOURLY)

@@ -13,7 +13,7 @@ from panewright.plans.fire.layout import LAYOUT
 from panewright.plans.taxi import store
 from panewright.plans.taxi.features import PICKUP
 from panewright.queries import experiments
-from panewright.sources.csv import data_lines
+from panewright.sources.lines import data_lines
 from panewright.sources.tables import read_table
 from panewright.storage.keyed_table import KeyedTable
 from tests.support import assert_same_rows, data_files

@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from panewright.plans import bike
-from panewright.sources.csv import read_csv, unpack_lines
+from panewright.sources.csv import read_csv
 from panewright.sources.files import list_data_files, list_files, original_path, read_files, unpack_files
+from panewright.sources.lines import read_lines, unpack_lines
 from panewright.sources.sheets import EmptySheet, read_sheet, tabulate_rows, write_cells
 from panewright.sources.tables import read_path, read_table
 from tests.odd_tables import LINE_SCHEMA, as_lines, rental
@@ -46,6 +47,17 @@ def test_a_long_file_is_unpacked_in_parts_that_each_have_the_header(spark, tmp_p
     assert [int(line) for part in parts for line in part[1:]] == list(range(95))
 
 
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"})
+    files = {"long.csv": [str(n) * (n % 5) for n in range(900)], "a b+%/long.csv": ["é", "", "last"]}
+    for name, lines in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes("\r\n".join(lines).encode())
+    expected = [line for name, lines in files.items() for line in as_lines(name, lines)]
+    assert_same_rows(read_lines(spark, str(tmp_path)).drop("landed_at"), expected)
+    assert_same_rows(read_lines(spark, str(tmp_path / "long.csv")).drop("landed_at"), expected[:900])
+
+
 def test_rentals_keep_promised_types_and_infer_added_columns(spark, tmp_path, caplog):
     lines = [",".join([*bike.LAYOUT.names, "docks"]), rental() + ",12", rental(cnt="many") + ",3"]
     (tmp_path / "hours.csv").write_text("\n".join(lines))

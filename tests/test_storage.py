@@ -1,8 +1,8 @@
 """Databases, keyed tables, running totals, locks and scratch space."""
 
 import os
+import random
 import shutil
-import socket
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from panewright.storage.database import BatchTable, Database
 from panewright.storage.filesystem import SharedPath
 from panewright.storage.keyed_table import KeyedTable, RejectedUpdate, TableSpec, stored_spec
-from panewright.storage.lock import AlreadyRunning, exclusive
+from panewright.storage.lock import AlreadyRunning, exclusive, machine_name
 from panewright.storage.running_totals import RunningTotals
 from panewright.storage.scratch import scratch_root, staging
 from tests.support import assert_same_rows, data_files, frame, reopened
@@ -85,11 +85,27 @@ def test_an_older_version_never_replaces_a_newer_one(filled, rows):
     assert_same_rows(table.read(), [(1, "z", "06"), *STORED[1:]])
 
 
-def test_repeating_a_half_done_move_completes_it(filled, rows):
+@pytest.mark.parametrize("version", [(3, "z", "06"), (3, "zz", "07")], ids=["same", "newer"])
+def test_the_next_version_completes_a_half_done_move(filled, rows, version):
     table = filled(MOVING)
     table.overwrite(rows((3, "z", "06")))
-    table.merge_versions(rows((3, "z", "06")), ["value"])
-    assert_same_rows(table.read().where("id = 3"), [(3, "z", "06")])
+    table.merge_versions(rows(version), ["value"])
+    assert_same_rows(table.read().where("id = 3"), [version])
+
+
+def test_random_merges_agree_with_a_dictionary(filled, rows):
+    table, expected, draw = filled(MOVING), {row[0]: row for row in STORED}, random.Random(7)
+    for step in range(8):
+        keys = draw.sample(range(7), 4)
+        batch = [(key, f"{draw.choice('abxy')}{step}", draw.choice(["01", "02", "03", "04", None])) for key in keys]
+        if step % 2:
+            table.merge(rows(*batch), delete_where=F.col("value").startswith("x"))
+            expected = {key: row for key, row in expected.items() if key not in keys}
+            expected |= {row[0]: row for row in batch if not row[1].startswith("x")}
+        else:
+            table.merge_versions(rows(*batch), ["value"])
+            expected |= {row[0]: row for row in batch if row[1] >= expected.get(row[0], row)[1]}
+        assert_same_rows(table.read(), expected.values())
 
 
 def test_a_batch_without_newer_versions_rewrites_nothing(database, filled, rows):
@@ -184,9 +200,18 @@ def test_foreign_files_and_tables_are_never_overwritten(spark, database, rows):
     rows(*STORED).write.partitionBy("month").saveAsTable(database.qualified("foreign"))
     with pytest.raises(ValueError):
         database.overwrite_partitions("foreign", rows(STORED[0]))
+    with pytest.raises(ValueError):
+        database.materialize("foreign", rows(), "")
     assert database.read("foreign").count() == len(STORED)
 
 
+def test_a_table_that_grows_by_merges_is_never_rebuilt_by_accident(database, filled, rows):
+    table = filled(FIXED)
+    with pytest.raises(ValueError, match="rebuilt whole"):
+        database.materialize(FIXED.name, rows(), "")
+    assert_same_rows(table.read(), STORED)
+
+
 def test_names_and_locations_are_checked(spark, database, tmp_path):
     with pytest.raises(ValueError):
         Database(spark, "a; DROP DATABASE b")
@@ -229,7 +254,7 @@ def test_tickets_of_killed_runs_stop_counting_but_are_left_in_place(spark, tmp_p
         pass
     os.utime(remote, (0, 0))
     if os.path.isdir("/proc/self"):
-        (tmp_path / f"{socket.gethostname()}@999999999@run-2").touch()
+        (tmp_path / f"{machine_name()}@999999999@run-2").touch()
     with exclusive(folder):
         assert remote.exists()
 
