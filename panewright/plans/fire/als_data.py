@@ -17,6 +17,8 @@ from panewright.storage.scratch import staged
 FEATURES = Features(
     categorical=("call_type", "unit_type"), numeric=("station_area", "final_priority", "response_seconds")
 )
+# The fields of a call that the features and the label are made from.
+INPUT_FIELDS = (*FEATURES.categorical, "station_area", "final_priority", RECEIVED, DISPATCHED, "als_unit")
 
 
 def training_frame(calls: DataFrame, *keep: str) -> DataFrame:

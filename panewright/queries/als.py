@@ -82,7 +82,7 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     calls, database = _calls(spark, data_dir), _database(spark)
     model_path = als_jobs.train_and_save(calls, database, TRAIN_UNTIL)
     start_job = partial(start_scoring, database=database, model_path=model_path)
-    replay_rows(calls, CALL_TABLE_SCHEMA, by_key("record_id"), start_job)
+    replay_rows(calls.select("record_id", *als_data.INPUT_FIELDS), CALL_TABLE_SCHEMA, by_key("record_id"), start_job)
     return database.read(STREAMED_PREDICTIONS).select("record_id", "status", LABEL, "prediction")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panewright.functions.columns import quoted
 from panewright.sources.csv import read_csv
 from panewright.sources.lines import as_files, infer_file_schemas
-from panewright.sources.tables import read_table
+from panewright.sources.tables import read_table, spread_out
 
 LINE_TABLES = ("bike_csv_lines", "people_csv_lines", "fire_csv_lines")
 PEOPLE_FIELDS = ("name", "age", "location")
@@ -24,8 +24,9 @@ def people_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of every CSV file, which shows where a schema drifts from file to file."""
+    columns = ("file_name", "line_no", "raw_line")
     tables = [
-        read_table(spark, data_dir, name).select(F.lit(name).alias("source_table"), "file_name", "line_no", "raw_line")
+        spread_out(read_table(spark, data_dir, name)).select(F.lit(name).alias("source_table"), *columns)
         for name in LINE_TABLES
     ]
     return infer_file_schemas(reduce(DataFrame.unionByName, tables), ["source_table", "file_name"])

@@ -17,6 +17,7 @@ from panewright.functions import paths
 from panewright.functions.columns import ColumnOrName, as_column, first_match
 from panewright.functions.pixels import END_OF_JPEG, jpeg_is_cut_off
 from panewright.operators.joins import lookup_join
+from panewright.operators.projections import computed_once
 from panewright.sources.files import unpack_files
 from panewright.storage.filesystem import SharedPath
 from panewright.storage.scratch import scratch_folder, temporary_folder
@@ -32,6 +33,7 @@ FILES_PER_SCAN = 1_000_000
 
 _FILES_PER_TASK = 1000
 _BYTES_PER_TASK = 16 * 2**20
+_SPLITS_PER_CHECK = 16
 _LONGEST_NAME = 200
 
 
@@ -57,8 +59,7 @@ def read_images(spark: SparkSession, path: str, recursive: bool = False, drop_in
             files = files.where(paths.depth("_metadata.file_path") == location.uri.count("/"))
         return files.withColumn("uri", F.col("_metadata.file_path"))
 
-    cut_off = scan("binaryFile").where(_is_cut_off_jpeg("content")).select("uri", F.lit(True).alias("is_cut_off"))
-    images = lookup_join(scan("image"), cut_off, ["uri"])
+    images = lookup_join(scan("image"), _cut_off_files(scan("binaryFile")), ["uri"])
     is_valid = F.isnull("is_cut_off") & (F.col("image.height") >= 0)
     fields = [F.when(is_valid, F.col("image")[n]).otherwise(F.lit(value)).alias(n) for n, value in UNDECODABLE.items()]
     image = F.struct(paths.unescape("uri").alias("origin"), *fields)
@@ -131,6 +132,13 @@ def _read_copies(folder: SharedPath, scan: int) -> DataFrame:
     )
 
 
+def _cut_off_files(files: DataFrame) -> DataFrame:
+    """The check is so cheap that calling Python for each of Spark's small splits would take most of its time."""
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SPLITS_PER_CHECK)
+    marked = files.coalesce(tasks).select("uri", _is_cut_off_jpeg("content").alias("is_cut_off"))
+    return computed_once(marked).where("is_cut_off")
+
+
 def _is_cut_off_jpeg(content: ColumnOrName) -> Column:
     """The JVM's decoder fills the missing part of such a file with grey and reports success.
 

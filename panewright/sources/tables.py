@@ -7,6 +7,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,6 +32,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_path(spark, f"{folder}/{name}.parquet")
 
 
+def spread_out(table: DataFrame, rows_per_task: int = 5_000) -> DataFrame:
+    """Share out the rows of a ``table`` that was just read, if they would leave most cores idle during costly work.
+
+    A Parquet file cannot be split within a row group, so a few megabytes of compressed text can keep one task parsing
+    for a long time. A table with more splits than there are cores is returned as it is, and is never shuffled.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if table.rdd.getNumPartitions() > cores:
+        return table
+    splits = [row["count"] for row in table.select(F.spark_partition_id().alias("id")).groupBy("id").count().collect()]
+    tasks = min(cores, sum(splits) // rows_per_task)
+    is_lopsided = max(splits, default=0) * tasks > 2 * sum(splits)
+    return table.repartition(tasks) if is_lopsided else table
+
+
 def stream_parquet(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """A stream of the rows in the Parquet files that arrive anywhere below ``folder``."""
     return spark.readStream.options(**FILE_STREAM_OPTIONS).schema(schema).parquet(folder)

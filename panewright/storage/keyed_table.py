@@ -20,6 +20,8 @@ from panewright.operators.ranking import greatest_per_key
 from panewright.storage.database import Database
 from panewright.storage.scratch import staging
 
+_SLICES = 4
+
 log = logging.getLogger(__name__)
 
 
@@ -117,9 +119,13 @@ class KeyedTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, without checks.
 
-        Rebalancing, unlike repartitioning, splits a large partition over many tasks and still avoids tiny files.
+        Rebalancing, unlike repartitioning, splits a large partition over many tasks and still avoids tiny files. The
+        slices keep a few tasks busy on a medium-sized one, and sorting lets readers skip pages when they seek a key.
         """
-        self.database.overwrite_partitions(self.spec.name, rows.hint("rebalance", self.spec.partition_by))
+        column = self.spec.partition_by
+        sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(*self._keys), F.lit(_SLICES)))
+        balanced = sliced.hint("rebalance", column, "_slice").drop("_slice")
+        self.database.overwrite_partitions(self.spec.name, balanced.sortWithinPartitions(column, *self._keys))
 
     def recover(self) -> None:
         """Make the table whole after a writer was killed. The next writer does this before it reads stored rows."""

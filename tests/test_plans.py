@@ -9,7 +9,7 @@ from panewright.operators.ranking import greatest_per_key
 from panewright.plans.fire.als_data import training_frame
 from panewright.queries import bike, experiments, taxi
 from panewright.sources.sheets import in_requested_range, tabulate_sheets
-from panewright.sources.tables import read_table
+from panewright.sources.tables import read_table, spread_out
 from panewright.storage.keyed_table import KeyedTable, TableSpec
 from tests.support import plan_of
 
@@ -57,6 +57,13 @@ def test_filters_do_not_parse_text_again(spark, sample_dir):
     assert steps(complete).index("Generate") < steps(complete).index("Filter")
 
 
+def test_only_a_table_in_too_few_splits_is_spread_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for table in (spark.range(0), spark.range(0, 100, 1, 1), spark.range(10**6), spark.range(0, 10**6, 1, cores + 1)):
+        assert spread_out(table) is table
+    assert spread_out(spark.range(0, 10**6, 1, 1), 100).rdd.getNumPartitions() == (cores if cores > 2 else 1)
+
+
 def test_lookup_is_broadcast_by_its_size_in_memory(spark, configure):
     configure({BROADCAST_LIMIT_SETTING: "100000"})
     keys = spark.range(100).select(F.col("id").alias("key"))
