@@ -49,17 +49,17 @@ def taxi_features(
     source_format: str = "parquet",
 ) -> None:
     """Merge the features of the trips in a date range into the pickup and drop-off tables."""
-    store.run_feature_job(read_path(database.spark, source, source_format), database, start, end, ts_type)
+    store.run_feature_job(database.spark.read.load(source, source_format), database, start, end, ts_type)
 
 
 def taxi_catch_up(database: Database, source: str, side: Side, cutoff: str | None = None) -> None:
     """Add the trips loaded since the last run to one feature table."""
-    store.IncrementalFeatures(read_path(database.spark, source), database, _GROUPS[side]).run(cutoff)
+    store.IncrementalFeatures(database.spark.read.parquet(source), database, _GROUPS[side]).run(cutoff)
 
 
 def taxi_backfill(database: Database, source: str, side: Side, month: str, where: str = "true") -> None:
     """Rebuild one month of a feature table from the trips that meet a SQL condition."""
-    store.rebuild_month(read_path(database.spark, source).where(where), database, _GROUPS[side], month)
+    store.rebuild_month(database.spark.read.parquet(source).where(where), database, _GROUPS[side], month)
 
 
 def taxi_upsert(database: Database, source: str, batch_id: int) -> None:

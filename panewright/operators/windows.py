@@ -15,6 +15,8 @@ from panewright.functions.clock import Duration, Moment, epoch_seconds, from_epo
 from panewright.operators.projections import filter_time_range, with_utc_clocks
 from panewright.operators.rollups import totals
 
+_WINDOWS_PER_BLOCK = 32
+
 
 def sliding_features(
     df: DataFrame,
@@ -63,23 +65,39 @@ def aggregate_panes(
     return with_utc_clocks(df).groupBy(*keys, pane_end).agg(*aggregates).withColumn("ts", epoch_seconds("ts"))
 
 
-def spread_panes(panes: DataFrame, length: Duration, slide: Duration) -> DataFrame:
-    """Copy each pane into every window that covers it: ``ts`` turns from the pane's end into the window's."""
+def aggregate_windows(
+    panes: DataFrame, keys: Sequence[str], length: Duration, slide: Duration, aggregates: Sequence[Column]
+) -> DataFrame:
+    """``keys``, ``ts`` and any ``aggregates`` over the ``panes`` that each sliding window covers.
+
+    A key's panes are gathered in blocks of time and only then copied into their windows, so the copies are never
+    shuffled. The panes at the end of a block also go to the next one, in which some of their windows end.
+    """
     length_seconds, slide_seconds = to_seconds(length), to_seconds(slide)
+    ts = F.col("ts")
+
+    def block_of(seconds: Column) -> Column:
+        return F.floor(seconds / (length_seconds * _WINDOWS_PER_BLOCK))
+
+    blocks = F.sequence(block_of(ts), block_of(ts + length_seconds - 1))
     offsets = F.sequence(F.lit(0), F.lit(length_seconds - 1), F.lit(slide_seconds))
-    ahead = F.pmod(length_seconds - F.col("ts"), F.lit(slide_seconds)) + F.col("_offset")
+    ahead = F.pmod(length_seconds - ts, F.lit(slide_seconds)) + F.col("_offset")
     return (
-        panes.withColumn("_offset", F.explode(offsets))
-        .where(ahead < length_seconds)
-        .withColumn("ts", F.col("ts") + ahead)
-        .drop("_offset")
+        panes.withColumn("_block", F.explode(blocks))
+        .repartition(*keys, "_block")
+        .withColumn("_offset", F.explode(offsets))
+        .where((ahead < length_seconds) & (block_of(ts + ahead) == F.col("_block")))
+        .withColumn("ts", ts + ahead)
+        .groupBy(*keys, "_block", "ts")
+        .agg(*aggregates)
+        .drop("_block")
     )
 
 
 def sum_panes(panes: DataFrame, keys: Sequence[str], length: Duration, slide: Duration) -> DataFrame:
     """Add up every column of ``panes`` other than ``keys`` and ``ts`` over sliding windows."""
     sums = [F.sum(name).alias(name) for name in panes.columns if name not in (*keys, "ts")]
-    return spread_panes(panes, length, slide).groupBy(*keys, "ts").agg(*sums)
+    return aggregate_windows(panes, keys, length, slide, sums)
 
 
 def window_month() -> Column:

@@ -21,7 +21,7 @@ from panewright.functions.clock import (
 )
 from panewright.functions.columns import is_finite
 from panewright.operators.rollups import ROW_COUNT, distinct_sketch, quantile_rollup, totals
-from panewright.operators.windows import aggregate_panes, spread_panes, tumbling_features, window_month
+from panewright.operators.windows import aggregate_panes, aggregate_windows, tumbling_features, window_month
 from panewright.plans.taxi.features import DROPOFF, FARE, PICKUP, PICKUP_TIME
 
 _HOUR = to_seconds("1 hour")
@@ -49,7 +49,7 @@ def zero_filled_dropoffs(trips: DataFrame, start: Moment, end: Moment, ts_type:
 def trailing_pickups(trips: DataFrame, hours: Sequence[int] = (1, 6, 24)) -> DataFrame:
     """At every full hour, each zip's pickup count and mean fare over several trailing spans side by side."""
     panes = tumbling_features(PICKUP.located(trips), ["zip"], PICKUP_TIME, [FARE], "1 hour")
-    spread = spread_panes(panes.withColumn("pane_end", F.col("ts")), f"{max(hours)} hours", "1 hour")
+    panes = panes.withColumn("pane_end", F.col("ts"))
     counts, means = [], []
     for span in hours:
         is_within = F.col("ts") - F.col("pane_end") < span * _HOUR
@@ -58,7 +58,7 @@ def trailing_pickups(trips: DataFrame, hours: Sequence[int] = (1, 6, 24)) -> Dat
         )
         counts.append(F.zeroifnull(trips_in).cast("int").alias(f"count_trips_{span}h"))
         means.append(F.try_divide(fare_sum, fare_count).cast("float").alias(f"mean_fare_{span}h"))
-    return spread.groupBy("zip", "ts").agg(*counts, *means)
+    return aggregate_windows(panes, ["zip"], f"{max(hours)} hours", "1 hour", [*counts, *means])
 
 
 def trips_per_local_day(trips: DataFrame, zone: str = NEW_YORK) -> DataFrame:
@@ -95,4 +95,4 @@ def distinct_pickups(trips: DataFrame, length: Duration = "7 days") -> DataFrame
     sketches = [distinct_sketch(column).alias(name) for name, column in counted.items()]
     days = aggregate_panes(PICKUP.located(trips), ["zip"], PICKUP_TIME, "1 day", [*totals(), *sketches])
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
-    return spread_panes(days, length, "1 day").groupBy("zip", "ts").agg(F.sum(ROW_COUNT).alias(ROW_COUNT), *estimates)
+    return aggregate_windows(days, ["zip"], length, "1 day", [F.sum(ROW_COUNT).alias(ROW_COUNT), *estimates])

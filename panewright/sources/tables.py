@@ -23,7 +23,11 @@ FILE_STREAM_OPTIONS = {
 
 
 def read_path(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """The table stored at ``path`` in any format the session can read, with its times as UTC clock readings."""
+    """The table stored at ``path`` in any format the session can read, with its times as UTC clock readings.
+
+    A filter on a converted time does not reach the scan. The window operators filter first and convert afterwards, so
+    they are better given a table of zoned times as it is.
+    """
     return with_utc_clocks(spark.read.format(file_format).load(path))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from panewright.functions.columns import quoted
 from panewright.storage.filesystem import OwnPath, SharedPath
 from panewright.storage.lock import exclusive
-from panewright.storage.scratch import scratch_root
+from panewright.storage.scratch import scratch_folder
 
 BATCH_ID = "batch_id"
 
@@ -48,9 +48,8 @@ class Database:
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Database:
-        """A new database with a unique name in the session's shared scratch folder."""
-        name = f"{purpose}_{uuid.uuid4().hex[:12]}"
-        return cls(spark, name, (scratch_root(spark) / name).uri)
+        """A new database with a unique name, whose files last until the Spark application ends."""
+        return cls(spark, f"{purpose}_{uuid.uuid4().hex[:12]}", scratch_folder(spark, purpose).uri)
 
     def qualified(self, table: str) -> str:
         """The name by which SQL knows ``table``."""

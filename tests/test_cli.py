@@ -1,16 +1,20 @@
 """Every command runs from its arguments."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from panewright import cli
+from panewright.functions.clock import epoch_seconds
 from panewright.functions.logged import final_param
 from panewright.ml.tracking import Experiment
 from panewright.plans import bike
 from panewright.plans.fire import als_jobs
 from panewright.plans.fire.layout import LAYOUT
+from panewright.plans.taxi.features import PICKUP
 from panewright.sources.files import unpack_files
 from panewright.sources.lines import as_files
 from panewright.sources.tables import read_table
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -63,6 +67,15 @@ def test_features_and_backfill(run, database, sources):
     assert [row.zip for row in zips.collect()] == [4]
 
 
+def test_zoned_trips_give_the_same_features(spark, run, database, sources, tmp_path):
+    trips = spark.read.parquet(sources["trips"])
+    instants = {name: F.timestamp_seconds(epoch_seconds(name)) for name in (PICKUP.time_column, "loaded_at")}
+    trips.withColumns(instants).write.parquet(f"{tmp_path}/zoned")
+    run("taxi-catch-up", source=f"{tmp_path}/zoned", side="pickup", cutoff="2016-02-01")
+    run("taxi-catch-up", source=f"{tmp_path}/zoned", side="pickup")
+    assert_same_rows(database.read(PICKUP.table.name).select(*PICKUP.output), PICKUP.compute(trips))
+
+
 def test_train_show_and_score(run, database, sources, odd_dir, capsys):
     run("als-train", source=sources["export"], run_name="nightly", seed=3)
     run("latest-run")

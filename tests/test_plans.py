@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from panewright.operators.joins import BROADCAST_LIMIT_SETTING, lookup_join
 from panewright.operators.ranking import greatest_per_key
 from panewright.plans.fire.als_data import training_frame
+from panewright.plans.taxi.features import PICKUP, PICKUP_TIME
 from panewright.queries import bike, experiments, taxi
 from panewright.sources.sheets import in_requested_range, tabulate_sheets
 from panewright.sources.tables import read_table, spread_out
@@ -36,10 +37,18 @@ def test_date_bounds_and_columns_reach_the_scan(spark, sample_dir):
     assert "ReadSchema: struct<tpep_dropoff_datetime:timestamp_ntz,dropoff_zip:bigint>" in plan
 
 
+def test_date_bounds_on_zoned_times_reach_the_scan(spark, odd_dir, tmp_path):
+    trips = read_table(spark, odd_dir, "taxi_trips")
+    trips.withColumn(PICKUP_TIME, F.col(PICKUP_TIME).cast("timestamp")).write.parquet(f"{tmp_path}/zoned")
+    features = PICKUP.compute(spark.read.parquet(f"{tmp_path}/zoned"), start="2016-02-01")
+    assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\({PICKUP_TIME}", plan_of(features))
+
+
 def test_trips_are_summed_before_they_are_shuffled_or_copied(spark, sample_dir):
     order = steps(taxi.pickup_features_all_time(spark, sample_dir))
     assert order.index("HashAggregate") < order.index("Exchange") < order.index("Generate")
     assert "Expand" not in order
+    assert order[::-1].index("Generate") < order[::-1].index("Exchange")
 
 
 def test_only_the_best_version_of_a_key_leaves_each_task(spark):
