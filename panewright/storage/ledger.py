@@ -57,25 +57,15 @@ class IncrementalJob(ABC):
         No row may appear later with an arrival time before the cutoff. Without one, all that has arrived is taken.
         """
         with self._database.exclusive(self._name):
-            number = None
-            while load := self.begin(cutoff):
-                self.apply(load)
-                self.complete(load)
-                number = load.number
-            return number
+            last, is_unfinished = self._last_load()
+            number = self._finish(last) if is_unfinished else None
+            load = self._begin_after(last, cutoff)
+            return self._finish(load) if load else number
 
     def begin(self, cutoff: Moment | None = None) -> Load | None:
         """The run that is due: an unfinished one, else a new one up to ``cutoff``, or ``None`` if all is loaded."""
-        last = latest(self.history(), "number", tie_break=F.desc("completed")).first()
-        if last and not last.completed:
-            return Load(last.number, last.since, last.cutoff)
-        since = last.cutoff if last else None
-        until = self._end_of_source(since) if cutoff is None else to_utc(cutoff)
-        if until is None or (since is not None and until <= since):
-            return None
-        load = Load(last.number + 1 if last else 1, since, until)
-        self._record(load, completed=False)
-        return load
+        last, is_unfinished = self._last_load()
+        return last if is_unfinished else self._begin_after(last, cutoff)
 
     def apply(self, load: Load) -> None:
         """Write the rows within the bounds of ``load``."""
@@ -90,6 +80,25 @@ class IncrementalJob(ABC):
         """One row for the start and one for the completion of every run."""
         return self._database.read(self._ledger)
 
+    def _last_load(self) -> tuple[Load | None, bool]:
+        """The run that began last, if any, and whether it is unfinished."""
+        row = latest(self.history(), "number", tie_break=F.desc("completed")).first()
+        return (Load(row.number, row.since, row.cutoff), not row.completed) if row else (None, False)
+
+    def _begin_after(self, last: Load | None, cutoff: Moment | None) -> Load | None:
+        since = last.cutoff if last else None
+        until = self._end_of_source(since) if cutoff is None else to_utc(cutoff)
+        if until is None or (since is not None and until <= since):
+            return None
+        load = Load(last.number + 1 if last else 1, since, until)
+        self._record(load, completed=False)
+        return load
+
+    def _finish(self, load: Load) -> int:
+        self.apply(load)
+        self.complete(load)
+        return load.number
+
     def _end_of_source(self, since: datetime | None) -> datetime | None:
         waiting = with_utc_clocks(filter_time_range(self._source, self._arrival_column, since))
         newest = waiting.agg(F.max(self._arrival_column)).first()[0]
