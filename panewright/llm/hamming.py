@@ -15,6 +15,8 @@ from panewright.llm.arrays import binary_parts, list_array, matrix_parts, mix
 from panewright.llm.execution import Workspace, arrow_function
 from panewright.llm.tiles import PairTest, link_within_groups
 
+_KEYS_PER_TASK = 2**20
+
 
 @dataclass(frozen=True)
 class HammingIndex:
@@ -45,14 +47,15 @@ class HammingIndex:
         """How the symbols of a signature are stored in its bytes."""
         return np.dtype("u1" if self.bits <= 8 else "<u2")
 
+    def kept_places(self) -> list[list[int]]:
+        """For each key, the places of the symbols that it is made of."""
+        chunks = np.array_split(np.arange(self.length), self.chunks)
+        return [list(kept) for chunk in chunks for kept in combinations(chunk, len(chunk) - self.chunk_errors)]
+
     def keys(self, signatures: pa.Array) -> pa.Array:
         """The list of keys of each signature."""
         placed = mix(self._symbols(signatures).T + (np.arange(self.length, dtype=np.uint64)[:, None] << 16))
-        keys = [
-            placed[list(kept)].sum(axis=0)
-            for chunk in np.array_split(np.arange(self.length), self.chunks)
-            for kept in combinations(chunk, len(chunk) - self.chunk_errors)
-        ]
+        keys = [placed[kept].sum(axis=0) for kept in self.kept_places()]
         return list_array(*matrix_parts(np.stack(keys, axis=1)))
 
     def within_radius(self, rows: pa.RecordBatch) -> PairTest:
@@ -68,11 +71,15 @@ def hamming_links(signatures: DataFrame, index: HammingIndex, block_rows: int, w
     """Links (``id``, ``root``) that connect any two ``signatures`` within the radius, and nothing else.
 
     ``signatures`` is a stored table with a unique ``id`` and a binary ``signature``. Only the keys are shuffled in
-    full: a signature follows a key only if another one shares it, and keys with the same members count as one.
+    full. All buckets that have the same smallest id then become one group, so a signature travels a few times however
+    many keys it shares with its copies.
     """
-    keys = signatures.select("id", F.explode(arrow_function(index.keys, "array<long>")("signature")).alias("group"))
-    facts = [F.count("*").alias("size"), F.min("id").alias("pivot"), F.bit_xor(F.xxhash64("id")).alias("content")]
-    shared = keys.groupBy("group").agg(*facts).where("size > 1")
-    buckets = work.store(shared.groupBy("size", "pivot", "content").agg(F.min("group").alias("group")).drop("content"))
-    members = work.store(keys.join(buckets, "group")).withColumn("capacity", F.lit(block_rows))
-    return link_within_groups(members, signatures.select("id", "signature"), index.within_radius, work)
+    # A task's keys must fit its hash table, and they take many times the bytes by which Spark would size the task.
+    tasks = signatures.count() * len(index.kept_places()) // _KEYS_PER_TASK + 1
+    spread = signatures.select("id", "signature").repartition(tasks)
+    keys = spread.select("id", F.explode(arrow_function(index.keys, "array<long>")("signature")).alias("key"))
+    counted = keys.groupBy("key").agg(F.count("*").alias("size"), F.min("id").alias("group"))
+    buckets = work.store(counted.where("size > 1").drop("size"))
+    members = work.store(keys.join(buckets.hint("merge"), "key").select("group", "id").distinct())
+    payload = signatures.select("id", "signature")
+    return link_within_groups(members, F.lit(block_rows), payload, index.within_radius, work)

@@ -173,8 +173,7 @@ def drop_near_duplicates(
 def _confirmed_links(texts: DataFrame, candidates: DataFrame, method: MinHash, work: Workspace) -> DataFrame:
     """The longer the documents of a neighbourhood, the fewer of them make a block."""
     capacity = F.least(F.ceil(_SHINGLES_PER_BLOCK / F.max("n_shingles")), F.lit(method.block_rows))
-    sizes = work.store(candidates.groupBy("root").agg(F.count("*").alias("size"), capacity.alias("capacity")))
-    members = candidates.join(sizes, "root").selectExpr("root AS group", "id", "size", "root AS pivot", "capacity")
+    members = candidates.withColumnRenamed("root", "group")
     wanted = lookup_side(candidates.select("id", "version"))
     payload = texts.join(wanted, ["id", "version"], "left_semi").groupBy("id").agg(F.min("text").alias("text"))
-    return link_within_groups(members, payload, method.similar_enough, work)
+    return link_within_groups(members, capacity, payload, method.similar_enough, work)

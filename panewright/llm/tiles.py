@@ -55,29 +55,35 @@ def map_tiles(dealt: DataFrame, kernel: Callable[[Iterator[Tiles]], Iterator[Col
 
 
 def link_within_groups(
-    members: DataFrame, payload: DataFrame, prepare: Callable[[pa.RecordBatch], PairTest], work: Workspace
+    members: DataFrame,
+    capacity: Column,
+    payload: DataFrame,
+    prepare: Callable[[pa.RecordBatch], PairTest],
+    work: Workspace,
 ) -> DataFrame:
     """Links (``id``, ``root``) that connect just what testing all pairs within each group would connect.
 
-    ``members`` has a ``group`` and an ``id``, with the group's ``size``, its ``pivot`` (the smallest id) and the
-    ``capacity`` of its blocks. ``payload`` has one row per ``id``. ``prepare`` gets rows with their payload and returns
-    the test, which takes two arrays of row numbers.
+    ``members`` is a stored table of ``id`` and ``group``, which is the group's smallest id, its *pivot*. ``capacity``
+    is an aggregate that says how many of a group's members make a block. ``payload`` has one row per ``id``.
+    ``prepare`` gets rows with their payload and returns the test, which takes two arrays of row numbers.
 
     First each block is connected on its own, with the pivot as a guest. Members that reach the pivot need not meet
     again, so a large group of copies costs linear work. Only the *loose* members are then tested against all others.
     """
     kernel = partial(_link, prepare)
+    sizes = work.store(members.groupBy("group").agg(F.count("*").alias("size"), capacity.alias("capacity")))
+    members = members.select("group", "id")
     blocks = F.ceil(F.col("size") / F.col("capacity"))
-    homes = F.when(F.col("id") == F.col("pivot"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(block_of(blocks)))
-    alone = members.join(payload, "id").withColumn("block", F.explode(homes))
+    homes = F.when(F.col("id") == F.col("group"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(block_of(blocks)))
+    alone = members.join(sizes, "group").join(payload, "id").withColumn("block", F.explode(homes))
     alone = alone.withColumns({"low_block": F.col("block"), "high_block": F.col("block"), "may_be_loose": blocks > 1})
-    found = work.store(map_tiles(alone.drop("size", "pivot", "capacity"), kernel, _LINK_OR_LOOSE))
+    found = work.store(map_tiles(alone.drop("size", "capacity"), kernel, _LINK_OR_LOOSE))
     links = found.where("root IS NOT NULL").select("id", "root")
     loose = found.where("root IS NULL").select("group", "id", F.lit(True).alias("is_loose"))
     if loose.isEmpty():
         return links
 
-    counts = work.store(loose.groupBy("group").agg(F.count("*").alias("loose")))
+    counts = work.store(loose.groupBy("group").agg(F.count("*").alias("loose")).join(sizes, "group"))
     unsettled = members.join(counts, "group").join(loose, ["group", "id"], "left").join(payload, "id")
     loose_blocks = F.ceil(F.col("loose") / F.col("capacity"))
     other_blocks = F.ceil((F.col("size") - F.col("loose")) / F.col("capacity"))
