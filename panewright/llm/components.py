@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from panewright.llm.arrays import to_numpy
 from panewright.llm.execution import Batches, Columns, Workspace, map_batches
 
+_BATCHES_AT_ONCE = 50
+
 
 class Forest:
     """Disjoint sets over the rows of one batch, inside a task. Rows with the same id are in one set from the start."""
@@ -46,9 +49,10 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     aggregated, or joined in a way that adaptive execution can split.
     """
     while True:
-        links = work.store(map_batches(links.select("id", "root").distinct(), _contract, "id long, root long"))
+        links = work.store(map_batches(links.select("id", "root"), _contract, "id long, root long"))
         ends = links.select("id", F.col("root").alias("parent")).union(links.select("root", F.lit(None)))
-        is_settled = (F.count("parent") == 0) | (F.count("*") == 1)
+        is_leaf = (F.count("parent") == F.count("*")) & (F.min("parent") == F.max("parent"))
+        is_settled = (F.count("parent") == 0) | is_leaf
         nodes = work.store(ends.groupBy("id").agg(F.min("parent").alias("parent"), is_settled.alias("is_settled")))
         parents = nodes.select("id", F.coalesce("parent", "id").alias("root"))
         if nodes.where("NOT is_settled").isEmpty():
@@ -64,8 +68,9 @@ def _move_up(links: DataFrame, parents: DataFrame) -> DataFrame:
 
 
 def _contract(batches: Batches) -> Iterator[Columns]:
-    """Settle what each batch of links can settle alone."""
-    for batch in batches:
-        forest = Forest(np.concatenate([to_numpy(batch["id"]), to_numpy(batch["root"])]))
-        forest.unite(*np.arange(2 * len(batch)).reshape(2, -1))
+    """Before any shuffle, settle what the links of a task can settle among themselves."""
+    while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+        ends = np.concatenate([to_numpy(batch[end]) for end in ("id", "root") for batch in chunk])
+        forest = Forest(ends)
+        forest.unite(*np.arange(len(ends)).reshape(2, -1))
         yield forest.links()
