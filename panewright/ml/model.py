@@ -10,8 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panewright.functions.columns import all_present, any_of, first_match
-from panewright.operators.joins import lookup_side
+from panewright.functions.columns import all_present, first_match
+from panewright.operators.categories import CategoryIndex
 from panewright.storage.filesystem import SharedPath
 
 LABEL = "label"
@@ -41,16 +41,11 @@ class Features:
 
 @dataclass(frozen=True)
 class Model:
-    """A Spark ML pipeline with the ``categories`` it knows, in index order. Without training rows there is none.
-
-    The index after a column's last category is shared by all others. Of those, ``rare`` lists the ones that did occur
-    in training, as ``column_name`` and ``category``.
-    """
+    """A Spark ML pipeline with the ``index`` of all categories it knows. Without training rows there is neither."""
 
     features: Features
-    categories: dict[str, list[str]]
-    pipeline: PipelineModel | None
-    rare: DataFrame | None = None
+    index: CategoryIndex | None = None
+    pipeline: PipelineModel | None = None
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``status``, ``prediction`` and, for classifiers, the ``probability`` of label 1. No row is dropped.
@@ -73,36 +68,31 @@ class Model:
         if not self.pipeline:
             status = first_match(null_feature=~self.features.complete(), unseen_category=F.lit(True))
             return rows.withColumn("status", status)
-        encoded = PipelineModel(self.pipeline.stages[:-1]).transform(rows)
-        unseen = {name: F.col(self.features.encoded(name)) == len(known) for name, known in self.categories.items()}
-        if self.rare is not None:
-            rare = lookup_side(self.rare)
-            for name in unseen:
-                own = rare.where(F.col("column_name") == name).select("category", F.lit(True))
-                encoded = encoded.join(own.toDF(name, f"_{name}_is_rare"), name, "left")
-                unseen[name] &= F.isnull(f"_{name}_is_rare")
-        status = first_match(
-            null_feature=~self.features.complete(), unseen_category=any_of(unseen.values()), scored=F.lit(True)
-        )
+        encoded = self.pipeline.stages[0].transform(self.with_indexes(rows))
+        is_seen = all_present(*map(self.features.encoded, self.features.categorical))
+        status = first_match(null_feature=~self.features.complete(), unseen_category=~is_seen, scored=F.lit(True))
         return encoded.select(*rows.columns, status.alias("status"), "features")
 
+    def with_indexes(self, rows: DataFrame) -> DataFrame:
+        """Add the index of each categorical input."""
+        return self.index.apply(rows, self.features.categorical) if self.index else rows
+
     def save(self, folder: SharedPath) -> None:
-        """Write the model with its category indexes into a new folder."""
+        """Write the model with its table of categories into a new folder."""
         if self.pipeline:
             self.pipeline.save((folder / "pipeline").uri)
-        if self.rare is not None:
-            self.rare.write.parquet((folder / "rare_categories").uri)
-        (folder / "inputs.json").write_text(json.dumps({**asdict(self.features), "categories": self.categories}))
+        if self.index:
+            self.index.table.write.parquet((folder / "categories").uri)
+        (folder / "inputs.json").write_text(json.dumps(asdict(self.features)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Model:
         """Read a model that :meth:`save` wrote."""
         folder = SharedPath(spark, path)
         inputs = json.loads((folder / "inputs.json").read_text())
-        pipeline, rare = folder / "pipeline", folder / "rare_categories"
+        pipeline, categories = folder / "pipeline", folder / "categories"
         return cls(
             Features(tuple(inputs["categorical"]), tuple(inputs["numeric"])),
-            inputs["categories"],
+            CategoryIndex(spark.read.parquet(categories.uri)) if categories.exists() else None,
             PipelineModel.load(pipeline.uri) if pipeline.exists() else None,
-            spark.read.parquet(rare.uri) if rare.exists() else None,
         )

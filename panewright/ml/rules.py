@@ -7,12 +7,12 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from panewright.ml.model import LABEL, Model
+from panewright.ml.model import LABEL, Features, Model
 from panewright.ml.training import row_weight
 from panewright.sources.tables import from_records
 from panewright.storage.scratch import scratch_folder
 
-_NODE_SCHEMA = "node_id int, feature string, threshold double, left_categories array<string>"
+_NODE_SCHEMA = "node_id int, feature string, threshold double, left_indexes array<int>"
 
 
 @dataclass(frozen=True)
@@ -20,7 +20,7 @@ class _Node:
     node_id: int
     feature: str | None = None
     threshold: float | None = None
-    left_categories: list[str] | None = None
+    left_indexes: list[int] | None = None
 
 
 def tree_rules(model: Model, rows: DataFrame) -> DataFrame:
@@ -32,8 +32,8 @@ def tree_rules(model: Model, rows: DataFrame) -> DataFrame:
     nodes = _read_nodes(rows.sparkSession, model)
     weight = row_weight(rows)
     leaves = (
-        rows.dropna(subset=[*model.features.names, LABEL])
-        .groupBy(_leaf_reached(nodes, 1).alias("leaf"))
+        model.with_indexes(rows.dropna(subset=[*model.features.names, LABEL]))
+        .groupBy(_leaf_reached(nodes, 1, model.features).alias("leaf"))
         .agg(F.sum(weight).alias("rows"), F.sum(weight * F.col(LABEL)).alias("positives"))
     )
     path_to_root = F.array(*(F.shiftright("leaf", level) for level in range(max(nodes).bit_length())))
@@ -42,8 +42,9 @@ def tree_rules(model: Model, rows: DataFrame) -> DataFrame:
         .groupBy("node_id")
         .agg(F.sum("rows").alias("row_count"), F.sum("positives").alias("positive_count"))
     )
+    splits = from_records(rows.sparkSession, [asdict(node) for node in nodes.values()], _NODE_SCHEMA)
     return (
-        from_records(rows.sparkSession, [asdict(node) for node in nodes.values()], _NODE_SCHEMA)
+        _with_category_names(splits, model)
         .join(counts, "node_id", "left")
         .fillna(0, ["row_count", "positive_count"])
         .withColumn("prediction", (2 * F.col("positive_count") > F.col("row_count")).cast("int"))
@@ -54,7 +55,7 @@ def _read_nodes(spark: SparkSession, model: Model) -> dict[int, _Node]:
     """Spark shows a tree's structure only in its saved form, which has one row per node."""
     if not model.pipeline:
         return {1: _Node(1)}
-    *_, assembler, tree = model.pipeline.stages
+    assembler, tree = model.pipeline.stages
     saved = scratch_folder(spark, "tree") / "model"
     tree.save(saved.uri)
     stored = {row.id: row for row in spark.read.parquet((saved / "data").uri).collect()}
@@ -65,30 +66,36 @@ def _read_nodes(spark: SparkSession, model: Model) -> dict[int, _Node]:
     waiting = [(1, stored[0])]
     while waiting:
         node_id, row = waiting.pop()
-        nodes[node_id], children = _describe(node_id, row, inputs, model.categories)
-        waiting += [(2 * node_id + side, stored[child]) for side, child in enumerate(children)]
+        nodes[node_id] = _describe(node_id, row, inputs, model.features)
+        if row.leftChild >= 0:
+            waiting += [(2 * node_id, stored[row.leftChild]), (2 * node_id + 1, stored[row.rightChild])]
     return nodes
 
 
-def _describe(node_id: int, row: Row, inputs: list[str], categories: dict[str, list[str]]) -> tuple[_Node, list[int]]:
-    """A stored node in readable terms, and the stored ids of its left and right child."""
+def _describe(node_id: int, row: Row, inputs: list[str], features: Features) -> _Node:
     if row.leftChild < 0:
-        return _Node(node_id), []
+        return _Node(node_id)
     feature, left_values = inputs[row.split.featureIndex], row.split.leftCategoriesOrThreshold
-    children = [row.leftChild, row.rightChild]
-    if feature not in categories:
-        return _Node(node_id, feature, threshold=left_values[0]), children
-    known = categories[feature]
-    # Rare categories share an index and cannot be listed, so the side that has them becomes the right one.
-    is_mirrored = len(known) in left_values
-    listed = [name for index, name in enumerate(known) if (index in left_values) != is_mirrored]
-    return _Node(node_id, feature, left_categories=sorted(listed)), children[::-1] if is_mirrored else children
+    if feature in features.categorical:
+        return _Node(node_id, feature, left_indexes=[int(value) for value in left_values])
+    return _Node(node_id, feature, threshold=left_values[0])
 
 
-def _leaf_reached(nodes: dict[int, _Node], node_id: int) -> Column:
+def _with_category_names(splits: DataFrame, model: Model) -> DataFrame:
+    """Replace ``left_indexes`` by the sorted ``left_categories``."""
+    if not model.index:
+        return splits.withColumn("left_categories", F.lit(None).cast("array<string>")).drop("left_indexes")
+    listed = splits.selectExpr("node_id", "feature AS column_name", "explode(left_indexes) AS category_index")
+    named = listed.join(model.index.table, ["column_name", "category_index"])
+    lists = named.groupBy("node_id").agg(F.sort_array(F.collect_list("category")).alias("left_categories"))
+    return splits.join(lists, "node_id", "left").drop("left_indexes")
+
+
+def _leaf_reached(nodes: dict[int, _Node], node_id: int, features: Features) -> Column:
     node = nodes[node_id]
     if node.feature is None:
         return F.lit(node_id)
-    value = F.col(node.feature)
-    goes_left = value <= node.threshold if node.left_categories is None else value.isin(node.left_categories)
-    return F.when(goes_left, _leaf_reached(nodes, 2 * node_id)).otherwise(_leaf_reached(nodes, 2 * node_id + 1))
+    value = F.col(features.encoded(node.feature))
+    goes_left = value <= node.threshold if node.left_indexes is None else value.isin(node.left_indexes)
+    left, right = (_leaf_reached(nodes, 2 * node_id + side, features) for side in (0, 1))
+    return F.when(goes_left, left).otherwise(right)

@@ -10,20 +10,16 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panewright.ml.model import LABEL, WEIGHT, Features, Model
-from panewright.operators.categories import category_counts, frequency_order
-from panewright.operators.ranking import top_per_key
+from panewright.operators.categories import CategoryIndex, learn_category_index
 from panewright.operators.splits import SEED
-from panewright.storage.scratch import staged, staging
-
-# So many categories of a column get an index of their own. It bounds the size of a model, which every task receives.
-MAX_CATEGORIES = 512
+from panewright.storage.scratch import staging
 
 _MIN_BINS = 64
 _EXAMPLES_PER_PARTITION = 50_000
@@ -36,6 +32,7 @@ class TrainingSet:
     examples: DataFrame
     row_count: int
     untrained: Model
+    bins: int
 
     def fit(self, learner: Estimator, inputs: Sequence[str] | None = None) -> Model:
         """Fit one of Spark's tree learners on the features named in ``inputs``, or on all."""
@@ -47,31 +44,34 @@ class TrainingSet:
             outputCol="features",
             handleInvalid="keep",
         )
-        bins = max([_MIN_BINS, *(len(known) + 1 for known in model.categories.values())])
-        fitted = learner.fit(assembler.transform(self.examples), {learner.weightCol: WEIGHT, learner.maxBins: bins})
-        return replace(model, pipeline=PipelineModel([*_indexers(model), assembler, fitted]))
+        settings = {learner.weightCol: WEIGHT, learner.maxBins: self.bins}
+        fitted = learner.fit(assembler.transform(self.examples), settings)
+        return replace(model, pipeline=PipelineModel([assembler, fitted]))
 
 
 @contextmanager
-def training_set(
-    rows: DataFrame, features: Features, classes: int | None = 2, max_categories: int = MAX_CATEGORIES
-) -> Iterator[TrainingSet]:
+def training_set(rows: DataFrame, features: Features, classes: int | None = 2) -> Iterator[TrainingSet]:
     """Prepare those ``rows`` that have all ``features`` and a ``label``: one of ``classes``, or any number if ``None``.
 
     The examples are laid out by their values alone. The same rows therefore give the same model, however the table
-    they came from is partitioned and whatever else it holds.
+    they came from is partitioned and whatever else it holds. Every category gets an index, and a bin, of its own.
     """
     columns = [*features.names, LABEL]
     with staging(condense(rows.dropna(subset=columns), columns)) as distinct:
         example_count, row_count = distinct.agg(F.count("*"), F.zeroifnull(F.sum(WEIGHT))).first()
-        untrained = _learn_categories(distinct, features, max_categories)
-        examples = distinct.repartition(example_count // _EXAMPLES_PER_PARTITION + 1, *columns)
-        examples = _with_indexes(examples.sortWithinPartitions(*columns), untrained)
+        is_indexed = row_count and features.categorical
+        index = CategoryIndex(learn_category_index(distinct, features.categorical, WEIGHT)) if is_indexed else None
+        sizes, untrained = index.sizes() if index else {}, Model(features, index)
+        examples = untrained.with_indexes(distinct).repartition(example_count // _EXAMPLES_PER_PARTITION + 1, *columns)
+        examples = examples.sortWithinPartitions(*columns)
+        for name, size in sizes.items():
+            encoded = features.encoded(name)
+            examples = examples.withColumn(encoded, F.col(encoded).cast("double")).withMetadata(encoded, _nominal(size))
         if classes:
             examples = examples.withMetadata(LABEL, _nominal(classes))
         examples.persist()
         try:
-            yield TrainingSet(examples, row_count, untrained)
+            yield TrainingSet(examples, row_count, untrained, max([_MIN_BINS, *sizes.values()]))
         finally:
             examples.unpersist()
 
@@ -97,40 +97,5 @@ def condense(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns).agg(F.sum(row_weight(rows)).alias(WEIGHT))
 
 
-def _learn_categories(examples: DataFrame, features: Features, limit: int) -> Model:
-    categories: dict[str, list[str]] = {name: [] for name in features.categorical}
-    if not categories:
-        return Model(features, categories, None)
-    counts = category_counts(examples, features.categorical, WEIGHT)
-    leading = top_per_key(counts, ["column_name"], frequency_order(), limit + 1)
-    ranked = sorted(leading.collect(), key=lambda row: row.place)
-    for row in ranked:
-        if row.place <= limit:
-            categories[row.column_name].append(row.category)
-    if not ranked or ranked[-1].place <= limit:
-        return Model(features, categories, None)
-    rare = counts.join(leading.where(F.col("place") <= limit), ["column_name", "category"], "left_anti")
-    return Model(features, categories, None, staged(rare.drop("row_count")))
-
-
-def _indexers(model: Model) -> list[Transformer]:
-    """One per column: PySpark would pad the label lists of a multi-column indexer to the same length."""
-    return [
-        StringIndexerModel.from_labels(known, name, model.features.encoded(name), "keep")
-        for name, known in model.categories.items()
-        if known
-    ]
-
-
-def _with_indexes(examples: DataFrame, model: Model) -> DataFrame:
-    """The shared index is only declared if it is in use: Spark refuses more categories than there are examples."""
-    indexed = PipelineModel(_indexers(model)).transform(examples)
-    for name, known in model.categories.items():
-        if known:
-            indexes_in_use = len(known) if model.rare is None else len(known) + 1
-            indexed = indexed.withMetadata(model.features.encoded(name), _nominal(indexes_in_use))
-    return indexed
-
-
 def _nominal(values: int) -> dict[str, dict[str, object]]:
     return {"ml_attr": {"type": "nominal", "num_vals": values}}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panewright.operators.joins import lookup_side
@@ -22,21 +22,29 @@ def category_counts(df: DataFrame, columns: Sequence[str], weight: str | None =
     )
 
 
-def frequency_order() -> list[Column]:
-    """The order of :func:`category_counts` that indexes follow: most frequent first, ties by code point."""
-    return [F.desc("row_count"), F.asc("category")]
+def learn_category_index(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    """:func:`category_counts` with a ``category_index`` from 0 per column: most frequent first, ties by code point."""
+    order = [F.desc("row_count"), F.asc("category")]
+    numbered = number_rows(category_counts(df, columns, weight), ["column_name"], order, "category_index")
+    return numbered.withColumn("category_index", F.col("category_index").cast("int"))
 
 
-def learn_category_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """:func:`category_counts` with each column's categories numbered from 0 in ``category_index``."""
-    numbered = number_rows(category_counts(df, columns), ["column_name"], frequency_order(), "category_index")
-    return numbered.withColumn("category_index", F.col("category_index").cast("int"))
+class CategoryIndex:
+    """The ``table`` that :func:`learn_category_index` gives, stored and ready for any number of lookups."""
+
+    def __init__(self, table: DataFrame):
+        self.table = lookup_side(table)
+
+    def sizes(self) -> dict[str, int]:
+        """The number of categories of each column that has any."""
+        return dict(self.table.groupBy("column_name").count().collect())
 
+    def of(self, column: str) -> DataFrame:
+        """Each ``category`` of one column with its ``category_index``."""
+        return self.table.where(F.col("column_name") == column).select("category", "category_index")
 
-def index_categories(df: DataFrame, index: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_index`` from a learned ``index``; it is null for null and unseen categories."""
-    prepared = lookup_side(index)
-    for name in columns:
-        own = prepared.where(F.col("column_name") == name).select("category", "category_index")
-        df = df.join(own.toDF(name, f"{name}_index"), name, "left")
-    return df
+    def apply(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add ``<column>_index``, which is null for null and unseen categories. This works on streams as well."""
+        for name in columns:
+            df = df.join(self.of(name).toDF(name, f"{name}_index"), name, "left")
+        return df
