@@ -16,6 +16,8 @@ PERCENTS = (50, 90, 99)
 _QUANTILE_ACCURACY = 1000
 # 2^14 registers: a standard error of 0.8% in at most 16 KB per sketch.
 _SKETCH_BITS = 14
+# 2^13 hashes: exact up to that many values, and a standard error of 1.1% beyond.
+_KEPT_HASH_BITS = 13
 
 
 def totals(*values: str) -> list[Column]:
@@ -52,3 +54,17 @@ def quantile_rollup(df: DataFrame, keys: Sequence[str], value: str, percents: Se
 def distinct_sketch(value: ColumnOrName) -> Column:
     """A mergeable HyperLogLog sketch of the non-null values. Hashing first admits any type and the empty string."""
     return F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), _SKETCH_BITS)
+
+
+def smallest_hashes(value: ColumnOrName) -> Column:
+    """A theta sketch of the non-null values, for :func:`distinct_in_union`."""
+    return F.theta_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), _KEPT_HASH_BITS)
+
+
+def distinct_in_union(sketch: ColumnOrName) -> Column:
+    """An aggregate: the estimated number of distinct values behind all sketches.
+
+    A union keeps exactly the smallest hashes of all values. The estimate thus depends on the set of values alone, and
+    not on how often or in which order they came.
+    """
+    return F.theta_sketch_estimate(F.theta_union_agg(sketch, _KEPT_HASH_BITS))

@@ -10,11 +10,13 @@ from types import MappingProxyType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panewright.functions.columns import ColumnOrName, first_match
+from panewright.functions.columns import ColumnOrName, first_match, quoted
 
 TRAIN_TEST = MappingProxyType({"train": 0.8, "test": 0.2})
 SEED = 16
 
+_COPIES_PER_BLOCK = 10_000
+
 log = logging.getLogger(__name__)
 
 
@@ -29,12 +31,16 @@ def split(
     """Add the column ``split``, which names one of ``weights`` with a chance in proportion to its weight.
 
     Rows with the same ``key`` stay together, and their side survives any reordering of the data or change to other
-    rows. Without a key each row draws for itself, and the outcome repeats only if the partitioning does.
+    rows. Without a key each row draws for itself, by its values and its number among the rows that equal it. Either
+    way the partitioning has no effect.
     """
     total = sum(weights.values())
     if total <= 0 or min(weights.values()) < 0:
         raise ValueError(f"weights must not be negative, nor all zero: {dict(weights)}")
-    drawn = df.withColumn("_draw", F.rand(seed) if key is None else uniform_draw(key, seed))
+    if key is None:
+        drawn = _number_copies(df).withColumn("_draw", uniform_draw(F.to_json(F.struct("*")), seed)).drop("_copy")
+    else:
+        drawn = df.withColumn("_draw", uniform_draw(key, seed))
     limits = list(itertools.accumulate(weights.values()))
     sides = {name: F.col("_draw") < limit / limits[-1] for name, limit in zip(weights, limits)}
     return drawn.withColumn("split", first_match(**sides)).drop("_draw")
@@ -45,3 +51,13 @@ def report_split(df: DataFrame) -> dict[str, int]:
     counts = dict(df.groupBy("split").count().collect())
     log.info("rows per split: %s", counts)
     return counts
+
+
+def _number_copies(df: DataFrame) -> DataFrame:
+    """Add ``_copy``, from 0 among equal rows. These are counted and made anew in blocks, so many share the work."""
+    columns = [quoted(name) for name in df.columns]
+    counted = df.groupBy(*columns).agg((F.count("*") - 1).alias("_last"))
+    blocks = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), "_last", F.lit(_COPIES_PER_BLOCK))))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbers = F.sequence("_first", F.least("_last", F.col("_first") + _COPIES_PER_BLOCK - 1))
+    return blocks.repartition(tasks, *columns, "_first").select(*columns, F.explode(numbers).alias("_copy"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -29,8 +29,9 @@ from panewright.storage.scratch import staging
 INPUTS = ("trip_distance", PICKUP_MEAN_FARE, PICKUP_COUNT, DROPOFF_COUNT, DROPOFF_IS_WEEKEND)
 
 _KEPT_COLUMNS = ("trip_id", PICKUP_TIME, "trip_distance", FARE)
-# Values are held between the outer two of these training quantiles, and missing ones take the middle one.
-_QUANTILES = [0.002, 0.5, 0.998]
+# Huber's loss is quadratic in errors up to this many dollars, and linear beyond.
+_HUBER_DOLLARS = 3.0
+_REWEIGHTINGS = 4
 
 
 def model_inputs(trips: DataFrame) -> DataFrame:
@@ -56,20 +57,34 @@ def run_fare_model(trips: DataFrame, database: Database, train_until: Moment) ->
 
 
 def _train(rows: DataFrame) -> PipelineModel:
-    """Least squares takes a single pass but is thrown by a few absurd fares, so all values are tamed first."""
-    columns = (FARE, *INPUTS)
-    finite = rows.withColumns({name: F.when(is_finite(name), F.col(name).cast("double")) for name in columns})
-    quantiles = finite.agg(*(F.percentile_approx(name, _QUANTILES, 2000).alias(name) for name in columns)).first()
-    if quantiles[FARE] is None:
+    """A linear model under Huber's loss, by reweighted least squares, so that a few absurd fares cannot bend it.
+
+    The distance enters as it is. The features enter on a logarithmic scale, with the median for a missing one.
+    """
+    medians = [F.percentile_approx(F.when(is_finite(name), F.col(name)), 0.5, 2000).alias(name) for name in INPUTS]
+    rate = F.percentile_approx(F.col(FARE) / F.col("trip_distance"), 0.5, 2000).alias("rate")
+    typical = rows.agg(*medians, rate).first()
+    if typical.rate is None:
         raise ValueError("there are no trips to train on")
-    tamed = {name: _tamed(name, *(quantiles[name] or (0.0, 0.0, 0.0))) for name in columns}
+    scaled = {
+        f"scaled_{name}": f"asinh(if(abs({name}) < double('inf'), {name}, {float(typical[name] or 0)!r}D))"
+        for name in INPUTS[1:]
+    }
+    columns = ", ".join(f"{expression} AS {name}" for name, expression in scaled.items())
     stages = [
-        SQLTransformer(statement=f"SELECT *, {', '.join(f'{tamed[n]} AS tamed_{n}' for n in INPUTS)} FROM __THIS__"),
-        VectorAssembler(inputCols=[f"tamed_{name}" for name in INPUTS], outputCol="features"),
-        GeneralizedLinearRegression(family="gaussian", regParam=1e-6, predictionCol="predicted_fare"),
+        SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
+        VectorAssembler(inputCols=["trip_distance", *scaled], outputCol="features"),
     ]
-    return Pipeline(stages=stages).fit(rows.withColumn("label", F.expr(tamed[FARE])))
-
-
-def _tamed(name: str, low: float, median: float, high: float) -> str:
-    return f"least(greatest(coalesce(nanvl({name}, NULL), {median!r}D), {low!r}D), {high!r}D)"
+    examples = PipelineModel(stages).transform(rows)
+    learner = GeneralizedLinearRegression(
+        family="gaussian", regParam=1e-6, labelCol=FARE, weightCol="weight", predictionCol="predicted_fare"
+    )
+    # A wrong distance would pull the line through itself and so escape the loss. Far-out trips therefore weigh less.
+    nearness = F.least(F.lit(1.0), 10 * typical.trip_distance / F.col("trip_distance"))
+    error = F.abs(F.col(FARE) - F.col("predicted_fare"))
+    weight = nearness**2 * _HUBER_DOLLARS / F.greatest(error, F.lit(_HUBER_DOLLARS))
+    predicted = examples.withColumn("predicted_fare", typical.rate * F.col("trip_distance"))
+    for _ in range(_REWEIGHTINGS):
+        fitted = learner.fit(predicted.select("features", FARE, weight.alias("weight")).where("weight > 0"))
+        predicted = fitted.transform(examples)
+    return PipelineModel([*stages, fitted])

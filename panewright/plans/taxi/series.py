@@ -20,7 +20,7 @@ from panewright.functions.clock import (
     to_utc,
 )
 from panewright.functions.columns import is_finite
-from panewright.operators.rollups import ROW_COUNT, distinct_sketch, quantile_rollup, totals
+from panewright.operators.rollups import ROW_COUNT, distinct_in_union, quantile_rollup, smallest_hashes, totals
 from panewright.operators.windows import aggregate_panes, aggregate_windows, tumbling_features, window_month
 from panewright.plans.taxi.features import DROPOFF, FARE, PICKUP, PICKUP_TIME
 
@@ -92,7 +92,7 @@ def distinct_pickups(trips: DataFrame, length: Duration = "7 days") -> DataFrame
     if to_seconds(length) % _DAY:
         raise ValueError("the length must be a number of whole days")
     counted = {"distinct_trips": "trip_id", "distinct_destinations": "dropoff_zip"}
-    sketches = [distinct_sketch(column).alias(name) for name, column in counted.items()]
+    sketches = [smallest_hashes(column).alias(name) for name, column in counted.items()]
     days = aggregate_panes(PICKUP.located(trips), ["zip"], PICKUP_TIME, "1 day", [*totals(), *sketches])
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
+    estimates = [distinct_in_union(name).alias(name) for name in counted]
     return aggregate_windows(days, ["zip"], length, "1 day", [F.sum(ROW_COUNT).alias(ROW_COUNT), *estimates])

@@ -6,8 +6,9 @@ from collections import defaultdict
 import pytest
 
 from panewright.plans.fire.layout import LAYOUT
+from panewright.plans.taxi.series import distinct_pickups
 from panewright.queries import als, als_sql, fire, taxi
-from tests.support import run_sql
+from tests.support import assert_same_rows, run_sql
 
 
 @pytest.fixture(params=["large_sample_dir", "odd_dir", "empty_dir"])
@@ -94,3 +95,13 @@ def test_keyed_split(spark, data_dir):
     sides = {row.call_number: row.split for row in rows}
     assert all(row.split == sides[row.call_number] for row in rows)
     check_shares_in_every_tenth([sides[number] for number in sorted(sides.keys() - {None})])
+
+
+def test_distinct_trips_depend_only_on_the_set_of_rows(spark):
+    """Each zip has several times as many trips as a sketch keeps."""
+    pickup = "TIMESTAMP_NTZ '2016-01-01' + make_dt_interval(int(id % 9)) AS tpep_pickup_datetime"
+    trips = spark.range(300_000).selectExpr("id AS trip_id", pickup, "id % 2 AS pickup_zip", "id % 9000 AS dropoff_zip")
+    estimates = distinct_pickups(trips).collect()
+    assert all(row.distinct_trips == pytest.approx(row.row_count, rel=0.05) for row in estimates)
+    for same_set in (trips.union(trips), trips.union(trips.where("trip_id % 3 = 0")).repartition(37)):
+        assert_same_rows(distinct_pickups(same_set).drop("row_count"), [row[:2] + row[3:] for row in estimates])

@@ -78,6 +78,14 @@ def test_training_job(spark, data_dir):
     check_accuracy(run_accuracy, train, tested)
 
 
+def test_the_training_job_does_not_depend_on_the_file_layout(spark, configure, sample_dir):
+    results = []
+    for partitions in ("1", "40"):
+        configure({"spark.sql.files.minPartitionNum": partitions, "spark.sql.files.openCostInBytes": "1"})
+        results.append(als.training_job(spark, sample_dir).collect())
+    assert_same_rows(*results)
+
+
 def test_batch_scoring(spark, data_dir, calls):
     rows = als.batch_scoring(spark, data_dir).collect()
     train, tested = train_and_test(calls)
@@ -185,8 +193,8 @@ def test_boosting(spark, data_dir, calls):
 
 def test_autolog_captures_settings_metrics_and_files(spark, odd_dir):
     items = {(row.kind, row.name): row.value for row in als.run_autolog(spark, odd_dir).collect()}
-    assert items["param", "3.DecisionTreeClassificationModel.maxDepth"] == "3"
-    assert items["param", "3.DecisionTreeClassificationModel.impurity"] == "gini"
+    assert items["param", "1.DecisionTreeClassificationModel.maxDepth"] == "3"
+    assert items["param", "1.DecisionTreeClassificationModel.impurity"] == "gini"
     assert 0 <= float(items["metric", "accuracy"]) <= 1
     assert int(items["model_file", "inputs.json"]) > 0
     assert Model.load(spark, items["param", "model_path"]).features == FEATURES
@@ -214,6 +222,8 @@ def test_fare_model(spark, data_dir):
         mean_fare = fmean(trip[3] for trip in trips if trip[1].date() < date(2016, 3, 1))
         error = fmean(abs(row.predicted_fare - row.fare_amount) for row in rows)
         assert error <= 0.5 * fmean(abs(mean_fare - row.fare_amount) for row in rows)
+        long, longest = ([row.predicted_fare for row in rows if low < row.trip_distance < low + 2] for low in (12, 16))
+        assert min(longest) > max(long)
 
 
 def test_bike_demand_model(spark, data_dir):

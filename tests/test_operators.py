@@ -126,3 +126,10 @@ def test_one_misfit_changes_the_inferred_type(spark):
     }
     df = frame(spark, ", ".join(f"`{name}` string" for name in columns), zip(*columns.values()))
     assert infer_types(df) == {name: name for name in columns}
+
+
+def test_equal_rows_draw_separately_and_the_same_in_any_layout(spark):
+    rows = spark.range(50_000).selectExpr("id % 2 AS kind")
+    first, second = (split(df).groupBy("kind", "split").count().collect() for df in (rows, rows.repartition(5)))
+    assert_same_rows(first, second)
+    assert [row["count"] for row in first if row.split == "test"] == pytest.approx([5000, 5000], abs=250)
