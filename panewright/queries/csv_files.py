@@ -18,7 +18,8 @@ PEOPLE_FIELDS = ("name", "age", "location")
 
 def people_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the people files with every value as text, and give their header's three columns one fixed spelling."""
-    people = read_csv(spark, as_files(read_table(spark, data_dir, "people_csv_lines"), PEOPLE_FIELDS))
+    folder = as_files(read_table(spark, data_dir, "people_csv_lines"), PEOPLE_FIELDS)
+    people = read_csv(spark, folder, min_columns=len(PEOPLE_FIELDS))
     return people.select(*map(quoted, people.columns[: len(PEOPLE_FIELDS)])).toDF(*PEOPLE_FIELDS)
 
 

@@ -8,11 +8,11 @@ null and never cost the rest of their row.
 from __future__ import annotations
 
 import csv
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panewright.functions import paths
@@ -56,11 +56,14 @@ class CsvLayout:
         return text_rows.withColumns({name: self.value(name) for name in present})
 
 
-def read_csv(spark: SparkSession, path: str, schema: CsvLayout | str | None = None, infer: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: CsvLayout | str | None = None, infer: bool = False, min_columns: int = 0
+) -> DataFrame:
     """Read a CSV file, or all files below a folder, each with a header.
 
     With a ``schema`` (a layout or DDL) fields go by position and the headers are only skipped. Otherwise the names come
-    from the header, and values stay text unless ``infer`` is set.
+    from the header, and values stay text unless ``infer`` is set. At least ``min_columns`` fields are read, even if
+    that header names fewer.
     """
     if schema is not None:
         layout = CsvLayout.from_ddl(schema) if isinstance(schema, str) else schema
@@ -68,6 +71,7 @@ def read_csv(spark: SparkSession, path: str, schema: CsvLayout | str | None = No
     names = read_header(spark, path)
     if not names:
         raise ValueError(f"no CSV header found in {path}")
+    names += [f"_c{position}" for position in range(len(names), min_columns)]
     text_rows = read_csv_text(spark, path, names)
     return CsvLayout(infer_types(text_rows)).typed(text_rows) if infer else text_rows
 
@@ -83,25 +87,22 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     first = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''").first()
     names: list[str] = []
     for position, name in enumerate(next(csv.reader([first.value])) if first else []):
-        is_usable = name and name.lower() not in map(str.lower, names)
+        is_usable = not re.fullmatch("|_[cC][0-9]+", name) and name.lower() not in map(str.lower, names)
         names.append(name if is_usable else f"_c{position}")
     return names
 
 
-def stream_csv(spark: SparkSession, folder: str, layout: CsvLayout) -> DataFrame:
-    """A stream of the typed rows of the files arriving below ``folder``, each with its ``file_name``."""
+def stream_csv(spark: SparkSession, folder: str, layout: CsvLayout, name: Column | None = None) -> DataFrame:
+    """A stream of the typed rows of the files arriving below ``folder``, each with its ``file_name``.
+
+    That is the last part of the file's path, unless ``name`` derives another from ``_metadata``.
+    """
     reader = spark.readStream.options(**_FILE_OPTIONS).options(**FILE_STREAM_OPTIONS)
     text_rows = reader.schema(text_schema(layout.names)).csv(folder)
-    return layout.typed(text_rows.select(_source_file_name().alias("file_name"), "*"))
+    file_name = paths.file_name(paths.unescape("_metadata.file_path")) if name is None else name
+    return layout.typed(text_rows.select(file_name.alias("file_name"), "*"))
 
 
 def text_schema(names: Sequence[str]) -> str:
     """A schema of only text columns, as DDL."""
     return ", ".join(f"{quoted(name)} STRING" for name in names)
-
-
-def _source_file_name() -> Column:
-    """The name of the file a row was read from; for a part of an unpacked line table, that of the whole file."""
-    path = paths.unescape("_metadata.file_path")
-    unpacked = F.regexp_extract(path, "/csv_file=([^/]+)/part=", 1)
-    return F.when(unpacked != "", F.url_decode(paths.unescape(unpacked))).otherwise(paths.file_name(path))

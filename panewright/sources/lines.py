@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from panewright.functions import paths
 from panewright.functions.clock import utc_clock
-from panewright.functions.columns import ColumnOrName, as_column
+from panewright.functions.columns import ColumnOrName, as_column, quoted
 from panewright.functions.text import matches
 from panewright.operators.joins import lookup_join
 from panewright.operators.profiling import inferred_type
 from panewright.operators.projections import computed_once
-from panewright.sources.csv import DIALECT, CsvLayout, text_schema
+from panewright.sources.csv import DIALECT, CsvLayout, stream_csv, text_schema
 from panewright.storage.filesystem import SharedPath
 from panewright.storage.scratch import scratch_folder, staged
 
@@ -119,12 +119,13 @@ def unpack_lines(
 ) -> None:
     """Write a line table out as CSV files in an empty ``folder``, grouped by the column ``subfolder`` if given.
 
-    A file becomes a folder ``csv_file=<name>`` of parts that each begin with its header, so no task writes more than
-    ``lines_per_part`` lines of one file. A file without a header gets ``names``, lest a reader skip a data line.
+    A file becomes a folder ``csv_file=<digest of its name>``, which any file system accepts. Each part in it begins
+    with the header, so no task writes more than ``lines_per_part`` lines of one file. A file without a header gets
+    ``names``, lest a reader skip a data line.
     """
     lines_per_part = lines_per_part or _part_length(lines)
     file_keys = [subfolder, "csv_file"] if subfolder else ["csv_file"]
-    lines = lines.withColumns({"csv_file": F.url_encode("file_name"), "part": F.expr(f"line_no div {lines_per_part}")})
+    lines = lines.withColumns({"csv_file": _name_digest(), "part": F.expr(f"line_no div {lines_per_part}")})
     # Spark's reader would skip a line of only tabs or other control characters as blank, so it goes in quotes.
     only_controls = matches("raw_line", r"[\x00-\x20]+")
     text = F.when(only_controls, F.concat(F.lit('"'), "raw_line", F.lit('"'))).otherwise(F.col("raw_line"))
@@ -146,6 +147,18 @@ def unpack_lines(
     )
 
 
+def stream_unpacked(lines: DataFrame, folder: str, layout: CsvLayout) -> DataFrame:
+    """A stream of the unpacked files of ``lines`` that arrive below ``folder``, with their original ``file_name``."""
+    digest = F.regexp_extract("_metadata.file_path", "/csv_file=([0-9a-f]+)/part=", 1)
+    rows = stream_csv(lines.sparkSession, folder, layout, digest).withColumnRenamed("file_name", "csv_file")
+    names = lines.select("file_name").distinct().withColumn("csv_file", _name_digest())
+    return lookup_join(rows, names, ["csv_file"]).select("file_name", *map(quoted, layout.names))
+
+
+def _name_digest() -> Column:
+    return F.sha2("file_name", 256)
+
+
 def _unquote(raw: ColumnOrName) -> Column:
     raw = as_column(raw)
     inside = F.regexp_extract(raw, f'\\A"({_INSIDE_QUOTES})', 1)

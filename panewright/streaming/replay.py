@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panewright.functions.clock import Moment, clock_literal
 from panewright.operators.splits import uniform_draw
-from panewright.sources.csv import CsvLayout, stream_csv
-from panewright.sources.lines import unpack_lines
+from panewright.sources.csv import CsvLayout
+from panewright.sources.lines import stream_unpacked, unpack_lines
 from panewright.sources.tables import stream_parquet
 from panewright.storage.filesystem import SharedPath
 from panewright.storage.scratch import scratch_folder
@@ -55,7 +55,7 @@ def replay_csv_files(lines: DataFrame, layout: CsvLayout, delivery: Column, star
     """Stream the files of a line table to a job as CSV files."""
     waiting, inbox = scratch_folder(lines.sparkSession, "waiting"), scratch_folder(lines.sparkSession, "inbox")
     unpack_lines(lines.withColumn(_DELIVERY, delivery), waiting.uri, layout.names, _DELIVERY)
-    _deliver(waiting, inbox, stream_csv(lines.sparkSession, inbox.uri, layout), start_job)
+    _deliver(waiting, inbox, stream_unpacked(lines, inbox.uri, layout), start_job)
 
 
 def _borders_passed(value: Column, borders: Sequence[Column]) -> Column:
