@@ -26,7 +26,7 @@ from panewright.sources.lines import parse_lines
 from panewright.storage.database import BatchTable, Database
 from panewright.storage.keyed_table import TableSpec
 from panewright.storage.ledger import IncrementalJob
-from panewright.storage.running_totals import RunningTotals
+from panewright.storage.running_totals import CATCH_UP, RunningTotals
 from panewright.storage.scratch import staging
 
 # The fields of the rental files, in order.
@@ -61,7 +61,7 @@ HOURLY = "bike_sharing_hourly"
 DAILY = "bike_sharing_daily"
 QUARANTINE = "bike_sharing_quarantine"
 
-_CHAIN = "bike_sharing"
+CHAIN = "bike_sharing"
 _HOURLY_COMMENT = "Bike rentals and weather per area and hour"
 _DAILY_COMMENT = "Total bike rentals and mean weather per day"
 
@@ -92,14 +92,22 @@ def to_daily(hourly: DataFrame) -> DataFrame:
     return daily_rollup(hourly, "dteday", means=WEATHER, sums=["cnt"])
 
 
+def chain_datasets(rentals: DataFrame) -> list[Dataset]:
+    """The recipes of the hourly and the daily table."""
+    return [
+        Dataset(HOURLY, _HOURLY_COMMENT, lambda: to_hourly(rentals)),
+        Dataset(DAILY, _DAILY_COMMENT, to_daily, (HOURLY,)),
+    ]
+
+
 def refresh_hourly(rentals: DataFrame, database: Database) -> DataFrame:
     """Replace only the hourly table and return it."""
-    return refresh(database, _CHAIN, _datasets(rentals)[:1])[HOURLY]
+    return refresh(database, CHAIN, chain_datasets(rentals)[:1])[HOURLY]
 
 
-def refresh_tables(rentals: DataFrame, database: Database) -> dict[str, DataFrame]:
+def refresh_tables(rentals: DataFrame, database: Database, keep_history: bool = False) -> dict[str, DataFrame]:
     """Replace the hourly table and then the daily table, which is built from the stored hourly one."""
-    return refresh(database, _CHAIN, _datasets(rentals))
+    return refresh(database, CHAIN, chain_datasets(rentals), keep_history)
 
 
 def refresh_validated(lines: DataFrame, database: Database) -> dict[str, DataFrame]:
@@ -117,17 +125,17 @@ def refresh_validated(lines: DataFrame, database: Database) -> dict[str, DataFra
             Dataset(QUARANTINE, "Rental lines that are invalid or repeated, with the reason", lambda: rejected),
             Dataset(DAILY, _DAILY_COMMENT, _daily_with_line_counts, (HOURLY, QUARANTINE)),
         ]
-        return refresh(database, _CHAIN, datasets)
+        return refresh(database, CHAIN, datasets)
 
 
 class GrowingTables:
     """Hourly and daily tables that take rentals like ``template`` batch by batch. Late hours correct their day."""
 
-    def __init__(self, template: DataFrame, database: Database):
+    def __init__(self, template: DataFrame, database: Database, writer: str):
         spec = TableSpec(DAILY, ("dteday",), "year", _DAILY_COMMENT, partition_follows_key=True)
         measures = {name: mean_from_totals(name) for name in WEATHER} | {"cnt": F.col("cnt_sum")}
         self.hourly = BatchTable(database, HOURLY, to_hourly(template.select(*LAYOUT.names)).schema, _HOURLY_COMMENT)
-        self.daily = RunningTotals(database, spec, _daily_totals(template), measures)
+        self.daily = RunningTotals(database, spec, _daily_totals(template), measures, writer)
 
     def add(self, rentals: DataFrame, batch_id: int) -> None:
         """Append one batch to the hourly table and add it to its days. Repeating a batch changes nothing."""
@@ -139,8 +147,8 @@ class IncrementalRefresh(IncrementalJob):
     """Brings both tables up to date with those lines of a line table that have landed since the last run."""
 
     def __init__(self, lines: DataFrame, database: Database):
-        super().__init__(lines, "landed_at", database, _CHAIN)
-        self.tables = GrowingTables(parse_lines(lines, LAYOUT), database)
+        super().__init__(lines, "landed_at", database, CHAIN)
+        self.tables = GrowingTables(parse_lines(lines, LAYOUT), database, CATCH_UP)
 
     def write(self, rows: DataFrame, run: int) -> None:
         """Parse the new lines and add them to both tables."""
@@ -182,13 +190,6 @@ def run_demand_model(hourly: DataFrame, database: Database, train_until: Moment,
     return stored
 
 
-def _datasets(rentals: DataFrame) -> list[Dataset]:
-    return [
-        Dataset(HOURLY, _HOURLY_COMMENT, lambda: to_hourly(rentals)),
-        Dataset(DAILY, _DAILY_COMMENT, to_daily, (HOURLY,)),
-    ]
-
-
 def _daily_totals(hourly: DataFrame) -> DataFrame:
     return hourly.groupBy("dteday").agg(*totals(*WEATHER, "cnt")).withColumn("year", F.year("dteday"))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,7 @@ TRIP_SCHEMA = (
 
 PICKUP_MEAN_FARE = "mean_fare_window_1h_pickup_zip"
 PICKUP_COUNT = "count_trips_window_1h_pickup_zip"
+PICKUP_MEAN_DISTANCE = "mean_distance_window_1h_pickup_zip"
 DROPOFF_COUNT = "count_trips_window_30m_dropoff_zip"
 DROPOFF_IS_WEEKEND = "dropoff_is_weekend"
 
@@ -78,6 +79,10 @@ def _pickup_columns() -> dict[str, Column]:
     return {PICKUP_MEAN_FARE: mean_from_totals(FARE).cast("float"), PICKUP_COUNT: F.col(ROW_COUNT).cast("int")}
 
 
+def _distance_columns() -> dict[str, Column]:
+    return {PICKUP_MEAN_DISTANCE: mean_from_totals("trip_distance").cast("float")}
+
+
 def _dropoff_columns() -> dict[str, Column]:
     return {DROPOFF_COUNT: F.col(ROW_COUNT).cast("int"), DROPOFF_IS_WEEKEND: is_weekend(from_epoch_seconds("ts"))}
 
@@ -105,3 +110,5 @@ DROPOFF = FeatureGroup(
     columns=_dropoff_columns,
 )
 GROUPS = (PICKUP, DROPOFF)
+# A further feature for the pickup table, which can be merged into it alone.
+PICKUP_DISTANCE = replace(PICKUP, values=("trip_distance",), columns=_distance_columns)

@@ -14,9 +14,9 @@ from panewright.functions.clock import Moment, clock_literal, epoch_seconds, mon
 from panewright.operators.projections import in_few_files
 from panewright.plans.taxi.features import DROPOFF, DROPOFF_TIME, FARE, GROUPS, PICKUP, PICKUP_TIME, FeatureGroup
 from panewright.storage.database import BatchTable, Database
-from panewright.storage.keyed_table import KeyedTable, TableSpec, stored_spec
+from panewright.storage.keyed_table import KeyedTable, TableSpec, stored_spec, stored_writer
 from panewright.storage.ledger import IncrementalJob
-from panewright.storage.running_totals import RunningTotals
+from panewright.storage.running_totals import CATCH_UP, STREAM, RunningTotals
 
 CURRENT_TRIPS = TableSpec("current_trips", ("trip_id",), "yyyy_mm", "The latest version of every trip")
 # Of two versions of a trip, the one that is greater by these columns stands.
@@ -93,16 +93,36 @@ def describe_feature_tables(database: Database, created: Mapping[str, bool]) ->
 def rebuild_month(trips: DataFrame, database: Database, group: FeatureGroup, yyyy_mm: str) -> DataFrame:
     """Replace one month of a stored feature table by the features of ``trips`` and return the whole table.
 
-    A window belongs to the month it ends in, so the trips read begin one window length before the month does.
+    A window belongs to the month it ends in, so the trips read begin one window length before the month does. In a
+    table that catch-up runs keep, only the trips that these have loaded count. For one that a stream keeps, let the
+    stream catch up and stop, and pass the trips that it has read.
     """
     first_day = datetime.strptime(yyyy_mm, "%Y-%m")
     month = f"{first_day.year:04}-{first_day.month:02}"
     next_month = (first_day + timedelta(days=31)).replace(day=1)
+
+    def totals(counted: DataFrame) -> DataFrame:
+        return group.totals(counted, first_day - group.length, next_month).where(F.col("yyyy_mm") == month)
+
     with database.exclusive(_FEATURE_LOCK):
-        ts_type = dict(database.read(group.table.name).dtypes)["ts"]
-        features = group.compute(trips, first_day - group.length, next_month, ts_type)
-        table = KeyedTable(database, group.table, features.schema)
-        table.replace_partition(month, features.where(F.col("yyyy_mm") == month))
+        writer = stored_writer(database, group.table.name)
+        if writer == CATCH_UP:
+            job = IncrementalFeatures(trips, database, group)
+            with job.paused() as loaded:
+                job.table.replace_partition(month, totals(loaded))
+        elif writer == STREAM:
+            running_features(trips, database, group, STREAM).replace_partition(month, totals(trips))
+        else:
+            features = group.from_totals(totals(trips), dict(database.read(group.table.name).dtypes)["ts"])
+            KeyedTable(database, group.table, features.schema).replace_partitions([month], features)
+    return database.read(group.table.name)
+
+
+def add_features(database: Database, spec: TableSpec, features: DataFrame) -> DataFrame:
+    """Merge only the columns of ``features`` into a feature table, extending it if need be, and return the table."""
+    with database.exclusive(_FEATURE_LOCK):
+        table = KeyedTable(database, spec, features.schema)
+        table.merge_columns(features)
     return table.read()
 
 
@@ -115,16 +135,16 @@ class IncrementalFeatures(IncrementalJob):
     def __init__(self, trips: DataFrame, database: Database, group: FeatureGroup):
         super().__init__(trips, "loaded_at", database, group.table.name)
         self._group = group
-        self.table = running_features(trips, database, group)
+        self.table = running_features(trips, database, group, CATCH_UP)
 
     def write(self, rows: DataFrame, run: int) -> None:
         """Add the totals of the new trips to their windows."""
         self.table.add(self._group.totals(rows), run)
 
 
-def running_features(trips: DataFrame, database: Database, group: FeatureGroup) -> RunningTotals:
-    """A feature table that keeps its totals too, so that more rows like ``trips`` can be added to it."""
-    return RunningTotals(database, group.table, group.totals(trips), group.columns())
+def running_features(trips: DataFrame, database: Database, group: FeatureGroup, writer: str) -> RunningTotals:
+    """A feature table that keeps its totals too, so that ``writer`` can add more rows like ``trips`` to it."""
+    return RunningTotals(database, group.table, group.totals(trips), group.columns(), writer)
 
 
 def publish_latest_features(trips: DataFrame, database: Database, as_of: Moment) -> DataFrame:

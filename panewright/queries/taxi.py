@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from panewright.operators.projections import filter_time_range
 from panewright.plans.taxi import audits, lookups, series, store
 from panewright.plans.taxi.fare_model import run_fare_model
-from panewright.plans.taxi.features import DROPOFF, DROPOFF_TIME, FARE, GROUPS, PICKUP, PICKUP_TIME, TRIP_SCHEMA
+from panewright.plans.taxi.features import (
+    DROPOFF,
+    DROPOFF_TIME,
+    FARE,
+    GROUPS,
+    PICKUP,
+    PICKUP_DISTANCE,
+    PICKUP_TIME,
+    TRIP_SCHEMA,
+)
 from panewright.sources.tables import read_table
 from panewright.storage.database import Database
 from panewright.storage.running_totals import LAST_RUN, PREVIOUS_ROW_COUNT
@@ -49,6 +58,14 @@ def feature_range_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.read(PICKUP.table.name).select(*PICKUP.output, "run_no")
 
 
+def feature_column_add(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the pickup features until March, then merge in only the mean distance, from February on."""
+    trips, database = _trips(spark, data_dir), _database(spark)
+    store.merge_features(database, PICKUP.table, PICKUP.compute(trips, end="2016-03-01"))
+    extended = store.add_features(database, PICKUP.table, PICKUP_DISTANCE.compute(trips, start="2016-02-01"))
+    return extended.select(*PICKUP.output, *PICKUP_DISTANCE.columns())
+
+
 def feature_late_trip_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickup features that the trips loaded from March 20 on insert into, or update in, the stored table."""
     job = store.IncrementalFeatures(_trips(spark, data_dir), _database(spark), PICKUP)

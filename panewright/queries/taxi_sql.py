@@ -87,6 +87,13 @@ SELECT * REPLACE (ts::int AS ts) FROM (
     SELECT *, 2 FROM ({_pickup_features(_between(_PICKUP, "2016-01-16", "2016-02-15"))}))
 QUALIFY run_no = max(run_no) OVER (PARTITION BY zip, ts)"""
 
+FEATURES_WITH_DISTANCE = f"""
+SELECT * FROM ({_pickup_features(f"{_PICKUP} < TIMESTAMP '2016-03-01'")}) FULL JOIN (
+    SELECT pickup_zip AS zip, ts, {_WINDOW_MONTH}, avg(trip_distance)::float AS mean_distance_window_1h_pickup_zip
+    FROM (SELECT *, {_floor(_PICKUP, 900)} + unnest([900, 1800, 2700, 3600]) AS ts FROM taxi_trips)
+    WHERE pickup_zip IS NOT NULL AND {_PICKUP} >= TIMESTAMP '2016-02-01' GROUP BY pickup_zip, ts
+) USING (zip, ts, yyyy_mm)"""
+
 LATE_TRIP_CHANGES = f"""
 SELECT now.*, before.count_trips_window_1h_pickup_zip AS previous_count,
        CASE WHEN before.zip IS NULL THEN 'inserted' ELSE 'updated' END AS change_type

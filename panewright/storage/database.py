@@ -8,6 +8,7 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,23 @@ BATCH_ID = "batch_id"
 
 _STAGING = ".spark-staging-"
 _CONSULTED = "_CONSULTED"
+_SECOND = ".b"
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class _Definition:
+    """All that is needed to register a table. ``revision`` counts its changes; the rows lie in one of two folders."""
+
+    schema: dict[str, Any]
+    comment: str
+    partition_by: list[str]
+    properties: dict[str, str]
+    revision: int = 0
+    in_second_folder: bool = False
+
+
 class Database:
     """The database ``name``, created if missing: at ``location``, or else in the session's warehouse.
 
@@ -60,17 +74,14 @@ class Database:
         return exclusive(self.folder / f"_locks/{_plain_name(job)}")
 
     def exists(self, table: str) -> bool:
-        """Whether ``table`` exists; if so, the session's catalog knows it afterwards."""
-        if self.spark.catalog.tableExists(self.qualified(table)):
+        """Whether ``table`` exists; if so, the session's catalog has its latest definition afterwards."""
+        is_registered = self.spark.catalog.tableExists(self.qualified(table))
+        if is_registered and not self._definition_file(table, revision=1).exists():
             return True
         definition = self._stored_definition(table)
-        if definition is None:
-            return False
-        self._register(table, **definition)
-        # A folder that a file sink has written is registered without partitions; its commit log has them.
-        if self.describe(table).get("partition_columns") and (self.folder / table).exists():
-            self.spark.catalog.recoverPartitions(self.qualified(table))
-        return True
+        if definition and not (is_registered and self._registered_revision(table) == definition.revision):
+            self._register(table, definition)
+        return is_registered or definition is not None
 
     def read(self, table: str) -> DataFrame:
         """The rows of ``table`` as they are now, also after writes by other sessions."""
@@ -81,7 +92,7 @@ class Database:
     def describe(self, table: str) -> dict[str, Any]:
         """What the catalog says about ``table``: its ``comment``, ``table_properties``, ``partition_columns``..."""
         self.exists(table)
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON").first()[0])
+        return self._catalog_entry(table)
 
     def ensure(
         self,
@@ -94,26 +105,47 @@ class Database:
         """Create an empty ``table`` unless it exists, and say whether it was created."""
         if self.exists(table):
             return False
-        if (self.folder / table).children():
-            raise FileExistsError(f"{self.folder / table} holds files that belong to no table")
-        self._define(table, _definition(schema, comment, partition_by, properties or {}))
+        for folder in (self.folder / table, self.folder / f"{table}{_SECOND}"):
+            if folder.children():
+                raise FileExistsError(f"{folder} holds files that belong to no table")
+        (self.folder / table).make_folder()
+        self._define(table, _Definition(_as_json(schema), comment, list(partition_by), dict(properties or {})))
         return True
 
-    def materialize(self, table: str, rows: DataFrame, comment: str) -> DataFrame:
-        """Replace ``table``, schema and comment included, by ``rows`` and return the stored rows.
+    def materialize(
+        self, table: str, rows: DataFrame, comment: str, properties: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Replace ``table``, with its schema, comment and properties, by ``rows`` and return the stored rows.
+
+        The table alternates between two folders: the new rows are written to the one that is not in use, and only then
+        does the table move there. A write that fails or is killed thus changes nothing, and ``rows`` may read the
+        table. The previous rows take up space until the next rebuild.
 
         A table that someone else made, or that a job keeps up partition by partition, is refused.
         """
-        if not self.ensure(table, rows.schema, comment):
-            stored, wanted = self._stored_definition(table), _definition(rows.schema, comment, (), {})
-            if stored is None or stored["partition_by"]:
-                raise ValueError(f"{self.qualified(table)} exists and is not a table that is rebuilt whole")
-            if stored != wanted:
-                self.spark.sql(f"DROP TABLE {self.qualified(table)}")
-                self._define(table, wanted)
-        rows.write.insertInto(self.qualified(table), overwrite=True)
+        if self.ensure(table, rows.schema, comment, properties=properties):
+            rows.write.insertInto(self.qualified(table), overwrite=True)
+            return self.read(table)
+        stored = self._stored_definition(table)
+        if stored is None or stored.partition_by:
+            raise ValueError(f"{self.qualified(table)} exists and is not a table that is rebuilt whole")
+        rebuilt = _Definition(_as_json(rows.schema), comment, [], dict(properties or {}))
+        rebuilt = replace(rebuilt, revision=stored.revision + 1, in_second_folder=not stored.in_second_folder)
+        rows.write.parquet(self._rows_folder(table, rebuilt).uri, mode="overwrite")
+        self._define(table, rebuilt)
         return self.read(table)
 
+    def add_columns(self, table: str, columns: StructType) -> None:
+        """Extend ``table`` by those ``columns`` that it lacks. No file is rewritten: stored rows read them as null."""
+        present = self.read(table).columns
+        added = [column for column in columns if column.name not in present]
+        stored = self._stored_definition(table)
+        if stored is None:
+            raise ValueError(f"{self.qualified(table)} was made by someone else")
+        if added:
+            schema = StructType([*StructType.fromJson(stored.schema), *added])
+            self._define(table, replace(stored, schema=_as_json(schema), revision=stored.revision + 1))
+
     def overwrite_partitions(self, table: str, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in and leave the others alone. ``rows`` may read the table."""
         facts = self.describe(table)
@@ -163,32 +195,45 @@ class Database:
         finally:
             draft.remove()
 
-    def _define(self, table: str, definition: dict[str, Any]) -> None:
-        self._definition_file(table).write_text(json.dumps(definition))
-        (self.folder / table).make_folder()
-        self._register(table, **definition)
-
-    def _stored_definition(self, table: str) -> dict[str, Any] | None:
-        """An empty file, as a run leaves it that is killed while writing it, counts as none."""
-        file = self._definition_file(table)
-        text = file.read_text() if file.exists() else ""
-        return json.loads(text) if text else None
-
-    def _register(
-        self, table: str, schema: dict[str, Any], comment: str, partition_by: list[str], properties: dict[str, str]
-    ) -> None:
-        columns = StructType.fromJson(schema).toDDL()
-        clauses = [f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns}) USING parquet"]
-        if partition_by:
+    def _define(self, table: str, definition: _Definition) -> None:
+        self._definition_file(table, definition.revision).write_text(json.dumps(asdict(definition)))
+        self._register(table, definition)
+
+    def _stored_definition(self, table: str) -> _Definition | None:
+        """The newer of two files. An empty one, as a run leaves it that is killed while writing it, does not count."""
+        files = [self._definition_file(table, revision) for revision in (0, 1)]
+        texts = filter(None, (file.read_text() for file in files if file.exists()))
+        return max((_Definition(**json.loads(text)) for text in texts), key=lambda one: one.revision, default=None)
+
+    def _register(self, table: str, definition: _Definition) -> None:
+        """The tables are external, so dropping one from the catalog leaves its files alone."""
+        name, folder = self.qualified(table), self._rows_folder(table, definition)
+        properties = {**definition.properties, "revision": str(definition.revision)}
+        columns = StructType.fromJson(definition.schema).toDDL()
+        clauses = [f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet"]
+        if definition.partition_by:
             clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
-            clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
-        if properties:
-            clauses.append(f"TBLPROPERTIES ({', '.join(f'{name} = :{name}' for name in map(_plain_name, properties))})")
+            clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, definition.partition_by))})")
+        clauses.append(f"TBLPROPERTIES ({', '.join(f'{key} = :{key}' for key in map(_plain_name, properties))})")
         clauses.append("COMMENT :comment LOCATION :location")
-        self.spark.sql(" ".join(clauses), {**properties, "comment": comment, "location": (self.folder / table).uri})
+        if definition.revision:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(" ".join(clauses), {**properties, "comment": definition.comment, "location": folder.uri})
+        # A folder that a file sink has written is registered without partitions; its commit log has them.
+        if definition.partition_by and folder.children() and self._catalog_entry(table).get("partition_columns"):
+            self.spark.catalog.recoverPartitions(name)
+
+    def _catalog_entry(self, table: str) -> dict[str, Any]:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON").collect()[0][0])
+
+    def _registered_revision(self, table: str) -> int:
+        return int(self._catalog_entry(table).get("table_properties", {}).get("revision", 0))
+
+    def _definition_file(self, table: str, revision: int) -> SharedPath:
+        return self.folder / f"_definitions/{table}{_SECOND if revision % 2 else ''}.json"
 
-    def _definition_file(self, table: str) -> SharedPath:
-        return self.folder / f"_definitions/{table}.json"
+    def _rows_folder(self, table: str, definition: _Definition) -> SharedPath:
+        return self.folder / f"{table}{_SECOND if definition.in_second_folder else ''}"
 
 
 class BatchTable:
@@ -209,15 +254,8 @@ class BatchTable:
         return self.database.read(self.name)
 
 
-def _definition(
-    schema: StructType, comment: str, partition_by: Sequence[str], properties: Mapping[str, str]
-) -> dict[str, Any]:
-    return {
-        "schema": schema.toNullable().jsonValue(),
-        "comment": comment,
-        "partition_by": list(partition_by),
-        "properties": dict(properties),
-    }
+def _as_json(schema: StructType) -> dict[str, Any]:
+    return schema.toNullable().jsonValue()
 
 
 def _plain_name(name: str) -> str:

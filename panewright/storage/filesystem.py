@@ -32,6 +32,10 @@ class SharedPath:
         """Whether there is a file or folder at this path."""
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether there is a folder at this path."""
+        return self.exists() and self._fs.getFileStatus(self._path).isDirectory()
+
     def matches_anything(self) -> bool:
         """Whether this path, read as a glob pattern, has a match."""
         return bool(self._fs.globStatus(self._path))
@@ -55,9 +59,13 @@ class SharedPath:
 
     def write_text(self, text: str) -> None:
         """Write a small UTF-8 file, creating its folder if needed."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file, creating its folder if needed."""
         stream = self._fs.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -8,7 +8,7 @@ at a time, and an interrupted merge is completed by running it again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,13 +20,15 @@ from panewright.operators.ranking import greatest_per_key
 from panewright.storage.database import Database
 from panewright.storage.scratch import staging
 
+ANY_MERGE = "merge"
+
 _SLICES = 4
 
 log = logging.getLogger(__name__)
 
 
 class RejectedUpdate(ValueError):
-    """An update would break the table's key or schema. Nothing was written."""
+    """An update would break the table's key, schema or bookkeeping. Nothing was written."""
 
 
 @dataclass(frozen=True)
@@ -45,18 +47,23 @@ class TableSpec:
 
 
 class KeyedTable:
-    """The table that ``spec`` describes. It is created empty if missing, which ``created`` tells."""
+    """The table that ``spec`` describes. It is created empty if missing, which ``created`` tells.
+
+    A table that is created for a named ``writer`` cannot be opened for any other.
+    """
 
-    def __init__(self, database: Database, spec: TableSpec, schema: StructType):
+    def __init__(self, database: Database, spec: TableSpec, schema: StructType, writer: str = ANY_MERGE):
         self.database = database
         self.spec = spec
         self._keys = list(spec.primary_keys)
-        properties = {"primary_keys": ",".join(spec.primary_keys)}
+        properties = {"primary_keys": ",".join(spec.primary_keys), "writer": writer}
         self.created = database.ensure(spec.name, schema, spec.description, [spec.partition_by], properties)
         if not self.created:
             stored = stored_spec(database, spec.name)
             if (stored.primary_keys, stored.partition_by) != (spec.primary_keys, spec.partition_by):
                 raise ValueError(f"{spec.name} exists with another key or partition column: {stored}")
+            if (owner := stored_writer(database, spec.name)) != writer:
+                raise RejectedUpdate(f"{spec.name} is kept by {owner!r}; give {writer!r} a database of its own")
 
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of the given ones."""
@@ -75,45 +82,66 @@ class KeyedTable:
         """
         self._check_columns(updates)
         with staging(updates) as changes:
-            self._check_keys(changes)
+            stays = F.lit(True) if delete_where is None else ~delete_where.eqNullSafe(True)
+            touched = self._checked_partitions(changes, stays)
             self.recover()
-            incoming = changes if delete_where is None else changes.where(~delete_where.eqNullSafe(True))
-            outgoing = changes if self.spec.partition_follows_key else self._stored_rows_of(changes)
-            self._exchange(outgoing, incoming)
+            outgoing = changes
+            if not self.spec.partition_follows_key:
+                homes, outgoing = self._stored_rows_of(changes)
+                touched = dict.fromkeys(homes, False) | touched
+            self._exchange(touched, outgoing, changes.where(stays))
 
-    def merge_versions(self, versions: DataFrame, order_by: Sequence[str]) -> None:
+    def merge_columns(self, updates: DataFrame) -> None:
+        """Like :meth:`merge` for ``updates`` that have the key, the partition column and only some other columns.
+
+        Columns that the table lacks are added to it. A stored row keeps its other values, and a new one has none.
+        """
+        with staging(updates) as changes:
+            partitions = self._checked_partitions(changes)
+            self.recover()
+            self.database.add_columns(self.spec.name, changes.schema)
+            stored = self.read(partitions) if self.spec.partition_follows_key else self._stored_rows_of(changes)[1]
+            others = [name for name in stored.columns if name not in changes.columns]
+            self.merge(changes.join(stored.select(*self._keys, *others), self._keys, "left"))
+
+    def merge_versions(
+        self, versions: DataFrame, order_by: Sequence[str], announce: Callable[[set[object]], None] | None = None
+    ) -> None:
         """Keep, per key, the row that is greatest by ``order_by`` among the stored one and ``versions``.
 
         The outcome is the same however the versions are divided into batches, and in whatever order these arrive. A
-        batch that brings nothing newer rewrites nothing.
+        batch that brings nothing newer rewrites nothing. ``announce`` is told the partitions that are about to change.
         """
         self._check_columns(versions)
-        self._check_keys(versions.where(~all_present(*self._keys)))
         self.recover()
-        rank = F.struct(*order_by)
+        column, rank = self.spec.partition_by, F.struct(*order_by)
         # A key has two homes if a merge stopped after writing its new partition and before rewriting the old one.
-        homes = F.collect_list(F.struct(self.spec.partition_by))
-        rivals = self._stored_rows_of(versions).groupBy(*self._keys).agg(F.max(rank), homes)
+        homes = F.collect_list(F.struct(column))
+        rivals = self._stored_rows_of(versions)[1].groupBy(*self._keys).agg(F.max(rank), homes)
         offered = greatest_per_key(versions, self._keys, order_by).withColumn("_rank", rank)
         compared = offered.join(rivals.toDF(*self._keys, "_to_beat", "_homes"), self._keys, "left")
         winners = compared.where("_to_beat IS NULL OR _rank > _to_beat OR (_rank = _to_beat AND size(_homes) > 1)")
         with staging(winners.drop("_rank", "_to_beat")) as changes:
-            self._exchange(changes.select(*self._keys, F.inline("_homes")), changes.drop("_homes"))
-
-    def replace_partition(self, partition: object, rows: DataFrame) -> None:
-        """Make ``rows``, which may be none, the whole content of one partition."""
+            outgoing, incoming = changes.select(*self._keys, F.inline("_homes")), changes.drop("_homes")
+            moves = incoming.select(column, F.lit(True).alias("fills")).union(outgoing.select(column, F.lit(False)))
+            touched = dict(moves.groupBy(column).agg(F.bool_or("fills")).collect())
+            if announce:
+                announce(set(touched))
+            self._exchange(touched, outgoing, incoming)
+
+    def replace_partitions(self, partitions: Collection[object], rows: DataFrame) -> None:
+        """Make ``rows``, which may be none, the whole content of the given ``partitions``."""
         if not self.spec.partition_follows_key:
             raise ValueError("replacing a partition could repeat a key that is stored in another one")
         self._check_columns(rows)
         with staging(rows) as content:
-            self._check_keys(content)
-            filled = self.partitions_of(content)
-            if filled - {partition}:
-                raise RejectedUpdate(f"rows for partition {partition!r} fall in {filled - {partition}}")
+            filled = set(self._checked_partitions(content))
+            if stray := filled.difference(partitions):
+                raise RejectedUpdate(f"rows for the partitions {partitions} fall in {stray}")
             self.recover()
             if filled:
                 self.overwrite(content)
-            else:
+            for partition in set(partitions) - filled:
                 self.database.empty_partition(self.spec.name, self.spec.partition_by, partition)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -131,15 +159,28 @@ class KeyedTable:
         """Make the table whole after a writer was killed. The next writer does this before it reads stored rows."""
         self.database.restore_partitions(self.spec.name)
 
-    def _stored_rows_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a key with ``rows``. For a small batch the table is scanned but not shuffled."""
-        return self.read().join(rows.select(*self._keys).distinct(), self._keys, "left_semi")
+    def _stored_rows_of(self, rows: DataFrame) -> tuple[set[object], DataFrame]:
+        """The partitions that hold a key of ``rows``, and the stored rows with those keys.
+
+        Files are sorted by key, so the scan skips whatever lies outside the range of the keys. Within it, only keys and
+        partition values are read at first, and whole rows only where a key was found.
+        """
+        first = self._keys[0]
+        low, high, incomplete = rows.agg(F.min(first), F.max(first), F.count_if(~all_present(*self._keys))).first()
+        if incomplete:
+            self._checked_partitions(rows.where(~all_present(*self._keys)))
+        keys = rows.select(*self._keys).distinct()
+
+        def matching(stored: DataFrame) -> DataFrame:
+            in_range = stored.where(F.col(first).between(low, high)) if isinstance(low, int | str) else stored
+            return in_range.join(keys, self._keys, "left_semi")
+
+        partitions = self.partitions_of(matching(self.read()))
+        return partitions, matching(self.read(partitions))
 
-    def _exchange(self, outgoing: DataFrame, incoming: DataFrame) -> None:
-        """Take the keys of ``outgoing`` out of the partitions it names, and put ``incoming`` in."""
+    def _exchange(self, touched: Mapping[object, bool], outgoing: DataFrame, incoming: DataFrame) -> None:
+        """Take the keys of ``outgoing`` out of the ``touched`` partitions and put ``incoming`` into the true ones."""
         column = self.spec.partition_by
-        moves = incoming.select(column, F.lit(True).alias("fills")).union(outgoing.select(column, F.lit(False)))
-        touched = dict(moves.groupBy(column).agg(F.bool_or("fills")).collect())
         if not touched:
             return
         log.info("merging into %d partitions of %s", len(touched), self.database.qualified(self.spec.name))
@@ -161,12 +202,23 @@ class KeyedTable:
         if given != expected:
             raise RejectedUpdate(f"{self.spec.name} has the columns {expected}, the update has {given}")
 
-    def _check_keys(self, updates: DataFrame) -> None:
-        counted = updates.groupBy(*self._keys).agg(F.count("*").alias("_rows"))
-        faulty = counted.where(~all_present(*self._keys) | (F.col("_rows") > 1))
-        if worst := faulty.orderBy(F.desc("_rows")).first():
-            key = {name: worst[name] for name in self._keys}
-            raise RejectedUpdate(f"null or repeated keys for {self.spec.name}, such as {key} in {worst['_rows']} rows")
+    def _checked_partitions(self, updates: DataFrame, stays: Column | None = None) -> dict[object, bool]:
+        """Refuse null and repeated keys. The same pass finds the partitions, and whether a row ``stays`` in each."""
+        stays = F.lit(True) if stays is None else stays
+        marks = [F.first(self.spec.partition_by).alias("_partition"), F.bool_or(stays).alias("_stays")]
+        counted = updates.groupBy(*self._keys).agg(F.count("*").alias("_rows"), *marks)
+        fault = F.when(~all_present(*self._keys) | (F.col("_rows") > 1), F.struct("_rows", *self._keys))
+        found = counted.groupBy("_partition").agg(F.bool_or("_stays"), F.bool_or(fault.isNotNull())).collect()
+        if any(is_faulty for _, _, is_faulty in found):
+            rows, *values = counted.agg(F.max(fault)).first()[0]
+            key = dict(zip(self._keys, values))
+            raise RejectedUpdate(f"null or repeated keys for {self.spec.name}, such as {key} in {rows} rows")
+        return {partition: fills for partition, fills, _ in found}
+
+
+def stored_writer(database: Database, name: str) -> str:
+    """The writer that a keyed table was created for."""
+    return database.describe(name).get("table_properties", {}).get("writer", ANY_MERGE)
 
 
 def stored_spec(database: Database, name: str) -> TableSpec:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 
@@ -76,6 +78,16 @@ class IncrementalJob(ABC):
         self._record(load, completed=True)
         log.info("run %d of %s has loaded all that arrived before %s", load.number, self._name, load.cutoff)
 
+    @contextmanager
+    def paused(self) -> Iterator[DataFrame]:
+        """A block in which no run can start. It gets the rows of the source that the runs so far have loaded."""
+        with self._database.exclusive(self._name):
+            last, is_unfinished = self._last_load()
+            if is_unfinished:
+                raise RuntimeError(f"run {last.number} of {self._name} has to be completed first")
+            source = self._source
+            yield filter_time_range(source, self._arrival_column, end=last.cutoff) if last else source.where("false")
+
     def history(self) -> DataFrame:
         """One row for the start and one for the completion of every run."""
         return self._database.read(self._ledger)

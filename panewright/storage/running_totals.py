@@ -13,6 +13,8 @@ from panewright.storage.database import Database
 from panewright.storage.keyed_table import KeyedTable, TableSpec
 from panewright.storage.scratch import staging
 
+CATCH_UP = "catch-up"
+STREAM = "stream"
 LAST_RUN = "last_run"
 PREVIOUS_ROW_COUNT = "previous_row_count"
 
@@ -22,29 +24,39 @@ class RunningTotals:
 
     Apart from the key and the partition column, which must follow from the key, ``template`` holds only totals that
     add up, ``row_count`` among them. Null is a key like any other. Every row remembers the last run that added to it,
-    so repeating a run, even one that stopped between two partitions, counts nothing twice.
+    so repeating a run, even one that stopped between two partitions, counts nothing twice. Run numbers only mean
+    something to the ``writer`` that counts them, so the table is refused to any other.
     """
 
-    def __init__(self, database: Database, spec: TableSpec, template: DataFrame, derived: Mapping[str, Column]):
+    def __init__(
+        self, database: Database, spec: TableSpec, template: DataFrame, derived: Mapping[str, Column], writer: str
+    ):
         self._groups = [*spec.primary_keys, spec.partition_by]
         self._totals = [name for name in template.columns if name not in self._groups]
         self._derived = dict(derived)
-        history = dict.fromkeys((PREVIOUS_ROW_COUNT, LAST_RUN), F.lit(None).cast("bigint"))
-        self._table = KeyedTable(database, spec, template.withColumns({**history, **derived}).schema)
-        if LAST_RUN not in self.read().columns:
-            raise ValueError(f"{spec.name} exists but keeps no running totals")
+        self._table = KeyedTable(database, spec, self._as_new_rows(template, None).schema, writer)
 
     def read(self) -> DataFrame:
         """The stored rows."""
         return self._table.read()
 
-    def add(self, increments: DataFrame, run: int) -> None:
-        """Add ``increments``, one row per key. Run numbers must rise, and a repeated run must bring the same rows."""
+    def add(self, increments: DataFrame, run: int) -> set[object]:
+        """Add ``increments``, one row per key, and return the partitions they fall in.
+
+        Run numbers must rise, and a repeated run must bring the same rows.
+        """
         self._table.recover()
         with staging(increments.withColumn(LAST_RUN, F.lit(run).cast("bigint"))) as new:
             partitions = self._table.partitions_of(new)
             if partitions:
                 self._table.overwrite(self._combine(self._table.read(partitions), new))
+        return partitions
+
+    def replace_partition(self, partition: object, totals: DataFrame) -> None:
+        """Make ``totals``, counted anew from the input of all runs so far, the whole content of one partition."""
+        self._table.recover()
+        last_run = self.read().agg(F.max(LAST_RUN)).first()[0]
+        self._table.replace_partitions([partition], self._as_new_rows(totals, last_run))
 
     def changes(self, run: int | None) -> DataFrame:
         """The stored rows with a ``change_type``: what the latest run, ``run``, did to each. ``None`` is no run."""
@@ -52,6 +64,10 @@ class RunningTotals:
         change = F.when(~by_run, "unchanged").when(F.isnull(PREVIOUS_ROW_COUNT), "inserted").otherwise("updated")
         return self.read().withColumn("change_type", change)
 
+    def _as_new_rows(self, totals: DataFrame, run: int | None) -> DataFrame:
+        history = {PREVIOUS_ROW_COUNT: F.lit(None).cast("bigint"), LAST_RUN: F.lit(run).cast("bigint")}
+        return totals.withColumns(history | self._derived)
+
     def _combine(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """Unlike one full outer join, these joins let Spark send a small run to the stored rows where they lie."""
         if old.isEmpty():

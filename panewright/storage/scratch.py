@@ -64,4 +64,8 @@ def _store(df: DataFrame, folder: SharedPath) -> DataFrame:
 
 @cache
 def _single_machine_root() -> str:
-    return "file:" + tempfile.mkdtemp(prefix="panewright-")
+    """One new folder for this process, removed when it ends."""
+    root = OwnPath(SharedPath(SparkSession.active(), f"file:{tempfile.gettempdir()}"), "panewright")
+    root.make_folder()
+    root.remove_at_exit()
+    return root.uri

@@ -7,9 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panewright.plans.bike import GrowingTables
 from panewright.storage.database import Database
+from panewright.storage.running_totals import STREAM
 from panewright.streaming.runner import start_batches
 
 
 def start_bike_tables(rentals: DataFrame, database: Database, every: str | None = None) -> StreamingQuery:
     """Append arriving rentals to the hourly table and keep the daily table current after every batch."""
-    return start_batches(rentals, database, "bike_sharing", GrowingTables(rentals, database).add, every)
+    return start_batches(rentals, database, "bike_sharing", GrowingTables(rentals, database, STREAM).add, every)

@@ -1,91 +1,94 @@
 """Pickup features in which a resent trip counts once and a correction replaces what was counted before.
 
-The versions are kept in an append-only journal: one enters with sign +1 when it starts to count, and again with -1
-when a newer one displaces it. A batch scans the journal for its trips and windows, but never rewrites it.
+The current version of every trip is kept in a table by month. A batch is merged into it, and the features of the months
+that changed are computed anew. Its work thus follows the keys and months that it touches, not the length of the
+history. Nothing is ever subtracted, so a huge or infinite fare that was corrected leaves no trace.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-
-from panewright.functions.clock import floor_seconds, to_seconds
-from panewright.operators.rollups import ROW_COUNT
-from panewright.operators.windows import sum_panes, window_month
-from panewright.plans.taxi.features import FARE, PICKUP, PICKUP_COUNT, PICKUP_TIME
-from panewright.storage.database import BATCH_ID, BatchTable, Database
-from panewright.storage.keyed_table import KeyedTable
+from pyspark.sql.types import StructType
+
+from panewright.concurrency import side_by_side
+from panewright.functions.clock import month_key
+from panewright.functions.columns import is_among
+from panewright.plans.taxi.features import FARE, PICKUP, PICKUP_TIME
+from panewright.sources.tables import from_records
+from panewright.storage.database import BATCH_ID, Database
+from panewright.storage.keyed_table import KeyedTable, TableSpec
+from panewright.storage.running_totals import RunningTotals
 from panewright.streaming.runner import start_batches
 
-JOURNAL = "trip_version_journal"
+VERSIONS = TableSpec("pickup_versions", ("trip_id",), "window_months", "The current version of every trip's pickup")
+UNKEYED_TOTALS = TableSpec(
+    "pickups_without_id", ("zip", "ts"), "yyyy_mm", "Totals of the trips without an id", partition_follows_key=True
+)
+CHANGED_MONTHS = "pickup_changed_months"
 # All that the features need of a version. Of two versions of a trip, the one that is greater in this order counts.
 VERSION = ("loaded_at", FARE, PICKUP_TIME, "pickup_zip")
 
+_WRITER = "stream with corrections"
+_CHANGE_SCHEMA = f"{BATCH_ID} bigint, yyyy_mm string"
+
 
 def start_corrected_pickup_features(trips: DataFrame, database: Database, every: str | None = None) -> StreamingQuery:
     """Keep the pickup features of each trip's latest version. Trips without an id cannot be corrected and all count."""
     versions = trips.select("trip_id", *VERSION)
-    journal = BatchTable(database, JOURNAL, _signed(versions, 1).schema, "Trip versions that start and stop counting")
-    table = KeyedTable(database, PICKUP.table, PICKUP.compute(versions).schema)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = journal.read().where(F.col(BATCH_ID) < batch_id).drop(BATCH_ID)
-        entries = journal.write(_journal_entries(batch, earlier), batch_id)
-        table.merge(_touched_features(entries, earlier), delete_where=F.col(PICKUP_COUNT) == 0)
-
-    return start_batches(versions, database, "corrected_pickup_features", apply_batch, every)
-
-
-def _signed(versions: DataFrame, sign: int) -> DataFrame:
-    return versions.withColumn("sign", F.lit(sign))
-
+    tables = CorrectedPickups(versions, database)
+    return start_batches(versions, database, "corrected_pickup_features", tables.apply, every)
+
+
+class CorrectedPickups:
+    """The tables behind the stream, which take batches of ``trip_id`` and ``VERSION`` like ``template``."""
+
+    def __init__(self, template: DataFrame, database: Database):
+        self._database = database
+        self._features = KeyedTable(database, PICKUP.table, PICKUP.compute(template).schema, _WRITER)
+        self._versions = KeyedTable(database, VERSIONS, _with_window_months(template).schema, _WRITER)
+        self._unkeyed = RunningTotals(database, UNKEYED_TOTALS, PICKUP.totals(template), {}, _WRITER)
+        database.ensure(CHANGED_MONTHS, StructType.fromDDL(_CHANGE_SCHEMA), "The months that each batch has changed")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one batch. Doing so again, after a stop at any point, completes it.
+
+        A second attempt would find its versions merged already, so the months are recorded before the merge.
+        """
+        recorded = self._database.read(CHANGED_MONTHS).where(F.col(BATCH_ID) == batch_id)
+        months = {row.yyyy_mm for row in recorded.collect()}
+
+        def record(partitions: Iterable[str | None]) -> None:
+            changed = {month for partition in partitions if partition for month in partition.split("_")}
+            records = [{BATCH_ID: batch_id, "yyyy_mm": month} for month in changed]
+            self._database.append_records(CHANGED_MONTHS, from_records(self._database.spark, records, _CHANGE_SCHEMA))
+            months.update(changed)
+
+        keyed, unkeyed = batch.where(F.isnotnull("trip_id")), batch.where(F.isnull("trip_id"))
+        side_by_side(
+            self._database.spark,
+            lambda: self._versions.merge_versions(_with_window_months(keyed), VERSION, record),
+            lambda: months.update(self._unkeyed.add(PICKUP.totals(unkeyed), batch_id)),
+        )
+        if months:
+            self._features.replace_partitions(months, self._features_of(months))
 
-def _journal_entries(batch: DataFrame, earlier: DataFrame) -> DataFrame:
-    """What ``batch`` adds to the journal. The version that counts so far is the greatest that ever entered it."""
-    offered = batch.where(F.isnotnull("trip_id"))
-    entered = earlier.where("sign = 1").join(offered.select("trip_id").distinct(), "trip_id", "left_semi")
-    changes = (
-        offered.select("trip_id", F.struct(*VERSION).alias("new"))
-        .unionByName(entered.select("trip_id", F.struct(*VERSION).alias("old")), allowMissingColumns=True)
-        .groupBy("trip_id")
-        .agg(F.max("new").alias("new"), F.max("old").alias("old"))
-        .where("old IS NULL OR new > old")
-        .selectExpr("trip_id", "stack(2, new, 1, old, -1) AS (version, sign)")
-        .where(F.isnotnull("version"))
-        .select("trip_id", "version.*", "sign")
-    )
-    return changes.unionByName(_signed(batch.where(F.isnull("trip_id")), 1))
+    def _features_of(self, months: set[str]) -> DataFrame:
+        first, last = (F.substring_index(VERSIONS.partition_by, "_", end) for end in (1, -1))
+        keyed = PICKUP.totals(self._versions.read().where(first.isin(months) | last.isin(months)))
+        both = keyed.unionByName(self._unkeyed.read().select(*keyed.columns)).where(is_among("yyyy_mm", months))
+        window = ["zip", "ts", "yyyy_mm"]
+        sums = [F.sum(name).alias(name) for name in keyed.columns if name not in window]
+        return PICKUP.from_totals(both.groupBy(*window).agg(*sums))
 
 
-def _touched_features(entries: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The current features of every window that ``entries`` fall in, with a count of 0 where no trip is left.
+def _with_window_months(versions: DataFrame) -> DataFrame:
+    """Add the months of a trip's pickup and of its last window's end, like ``2016-01_2016-02``.
 
-    Signs are netted per fare before fares are summed. A huge or infinite fare that was corrected thus leaves no trace,
-    as it would if it were subtracted from a floating-point sum.
+    The trips of a month's last hour thus have a small partition of their own, which both months can read.
     """
-    pane_seconds = to_seconds(PICKUP.slide)
-    reach = to_seconds(PICKUP.length) - pane_seconds
-    new_rows = _in_panes(entries).withColumn("is_new", F.lit(1))
-    neighbours = F.explode(F.sequence(F.col("ts") - reach, F.col("ts") + reach, F.lit(pane_seconds)))
-    needed_panes = new_rows.select("zip", "ts").distinct().select("zip", neighbours.alias("ts"))
-    old_rows = _in_panes(earlier).join(needed_panes, ["zip", "ts"], "left_semi").withColumn("is_new", F.lit(0))
-    panes = (
-        new_rows.unionByName(old_rows)
-        .groupBy("zip", "ts", FARE)
-        .agg(F.sum("sign").alias("trips"), F.max("is_new").alias("is_new"))
-        .groupBy("zip", "ts")
-        .agg(
-            F.sum("trips").alias(ROW_COUNT),
-            F.sum(F.when(F.col("trips") > 0, F.col("trips") * F.col(FARE))).alias(f"{FARE}_sum"),
-            F.sum(F.when(F.isnotnull(FARE), F.col("trips"))).alias(f"{FARE}_count"),
-            F.max("is_new").alias("new_panes"),
-        )
-    )
-    windows = sum_panes(panes, ["zip"], PICKUP.length, PICKUP.slide).where("new_panes > 0")
-    return PICKUP.from_totals(windows.select("*", window_month()))
-
-
-def _in_panes(entries: DataFrame) -> DataFrame:
-    pane_end = floor_seconds(PICKUP_TIME, PICKUP.slide) + to_seconds(PICKUP.slide)
-    return PICKUP.located(entries).where(F.isnotnull(PICKUP_TIME)).select("zip", pane_end.alias("ts"), FARE, "sign")
+    months = [month_key(F.col(PICKUP_TIME)), F.lit("_"), month_key(F.col(PICKUP_TIME) + F.lit(PICKUP.length))]
+    return versions.withColumn(VERSIONS.partition_by, F.concat(*months))

@@ -17,6 +17,7 @@ from panewright.operators.projections import in_few_files
 from panewright.plans.taxi.features import DROPOFF, PICKUP
 from panewright.plans.taxi.store import running_features
 from panewright.storage.database import BatchTable, Database
+from panewright.storage.running_totals import STREAM
 from panewright.streaming.runner import start_batches
 
 LATE_TRIPS = "late_dropoff_trips"
@@ -24,7 +25,7 @@ LATE_TRIPS = "late_dropoff_trips"
 
 def start_pickup_features(trips: DataFrame, database: Database, every: str | None = None) -> StreamingQuery:
     """Keep the pickup feature table equal to a batch run over all trips so far, however late they come."""
-    table = running_features(trips, database, PICKUP)
+    table = running_features(trips, database, PICKUP, STREAM)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         table.add(PICKUP.totals(batch), batch_id)
@@ -39,7 +40,7 @@ def start_dropoff_features(
 
     A trip loaded later than that goes to ``late_dropoff_trips``. Only its own two times decide, not other trips.
     """
-    table = running_features(trips, database, DROPOFF)
+    table = running_features(trips, database, DROPOFF, STREAM)
     late_trips = BatchTable(database, LATE_TRIPS, trips.schema, "Trips that came after their window was final")
     window_start = floor_seconds(DROPOFF.time_column, DROPOFF.length)
     final_at = from_epoch_seconds(window_start + to_seconds(DROPOFF.length) + to_seconds(final_after))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 from pathlib import Path
 from typing import Any
@@ -73,6 +73,18 @@ def plan_of(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_moved(spark: SparkSession, job: Callable[[], object]) -> tuple[int, int]:
+    """How many rows the tasks of ``job`` read from files, and how many they shuffle."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    earlier = set(tracker.getJobIdsForGroup())
+    job()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = [context.statusStore().lastStageAttempt(stage) for stage in {n for each in jobs for n in each.stageIds}]
+    return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
     plain = [_plain(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]
     return sorted(plain, key=_sort_key)

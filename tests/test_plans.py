@@ -2,17 +2,21 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from panewright.operators.joins import BROADCAST_LIMIT_SETTING, lookup_join
 from panewright.operators.ranking import greatest_per_key
 from panewright.plans.fire.als_data import training_frame
 from panewright.plans.taxi.features import PICKUP, PICKUP_TIME
+from panewright.plans.taxi.store import upsert_trips
 from panewright.queries import bike, experiments, taxi
 from panewright.sources.sheets import in_requested_range, tabulate_sheets
 from panewright.sources.tables import read_table, spread_out
+from panewright.storage.database import Database
 from panewright.storage.keyed_table import KeyedTable, TableSpec
-from tests.support import plan_of
+from panewright.streaming.corrections import CorrectedPickups
+from tests.support import plan_of, rows_moved
 
 SMALL_PARTITIONS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -104,3 +108,29 @@ def test_a_large_partition_is_written_by_many_tasks(spark, configure, database):
     table = KeyedTable(database, TableSpec("rows", ("id",), "month", ""), rows.schema)
     table.merge(rows)
     assert table.read().select("_metadata.file_path").distinct().count() >= 4
+
+
+def trips_between(spark, first: int, last: int, fare: float):
+    """Trips that are numbered in order of time, 10,000 to a month."""
+    time = "TIMESTAMP_NTZ '2016-01-01' + make_dt_interval(0, 0, 0, id * 260)"
+    times = [f"{time} AS {name}" for name in (PICKUP_TIME, "tpep_dropoff_datetime", "loaded_at")]
+    others = [f"{fare}D AS fare_amount", "1D AS trip_distance", "id % 3 AS pickup_zip", "id % 3 AS dropoff_zip"]
+    return spark.range(first, last, 1, 2).selectExpr("id AS trip_id", *times, *others)
+
+
+@pytest.mark.parametrize(
+    "take_in",
+    [upsert_trips, lambda batch, database, batch_id: CorrectedPickups(batch, database).apply(batch, batch_id)],
+    ids=["upsert", "stream with corrections"],
+)
+def test_the_work_of_a_batch_does_not_grow_with_the_history(spark, configure, record_property, take_in):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def work_after(history: int) -> tuple[int, int]:
+        database = Database.scratch(spark, "history")
+        take_in(trips_between(spark, -history, 0, 5.0), database, 0)
+        return rows_moved(spark, lambda: take_in(trips_between(spark, -500, 1500, 6.0), database, 1))
+
+    short, long = work_after(30_000), work_after(300_000)
+    record_property("rows read and shuffled", (short, long))
+    assert long == pytest.approx(short, rel=0.1)

@@ -14,11 +14,11 @@ from panewright.plans.fire.layout import LAYOUT
 from panewright.plans.taxi import store
 from panewright.plans.taxi.features import DROPOFF, PICKUP, TRIP_SCHEMA
 from panewright.queries import bike_sql, experiments_sql, taxi_sql
-from panewright.sources.csv import stream_csv
 from panewright.sources.files import FILE_SCHEMA
-from panewright.sources.lines import as_files, data_lines, parse_lines
+from panewright.sources.lines import as_files, data_lines, parse_lines, stream_unpacked
 from panewright.sources.tables import read_table, stream_parquet
 from panewright.storage.database import Database
+from panewright.storage.keyed_table import RejectedUpdate
 from panewright.storage.lock import AlreadyRunning
 from panewright.streaming.bike import start_bike_tables
 from panewright.streaming.corrections import start_corrected_pickup_features
@@ -134,6 +134,30 @@ def test_months_without_new_trips_are_not_rewritten(trips, database):
     assert february and data_files(database, f"{PICKUP.table.name}/yyyy_mm=2016-02") == february
 
 
+def test_a_table_of_running_totals_refuses_another_writer(trips, database, tmp_path):
+    store.IncrementalFeatures(trips, database, PICKUP).run("2016-02-01")
+    for start_job in (start_pickup_features, start_corrected_pickup_features):
+        with pytest.raises(RejectedUpdate, match="kept by 'catch-up'"):
+            start_job(stream_parquet(database.spark, str(tmp_path), TRIP_SCHEMA), database)
+    with pytest.raises(RejectedUpdate, match="kept by 'catch-up'"):
+        store.merge_features(database, PICKUP.table, PICKUP.compute(trips))
+
+
+def test_a_month_of_running_totals_can_be_repaired_between_runs(trips, database):
+    lost = F.expr("loaded_at < TIMESTAMP_NTZ '2016-02-01' AND trip_id <=> 1")
+    store.IncrementalFeatures(trips.where(~lost), database, PICKUP).run("2016-02-01")
+    store.rebuild_month(trips, database, PICKUP, "2016-01")
+    store.IncrementalFeatures(trips, database, PICKUP).run()
+    assert_same_rows(database.read(PICKUP.table.name).select(*PICKUP.output), PICKUP.compute(trips))
+
+
+def test_a_month_of_a_streamed_table_can_be_repaired(trips, database):
+    start_job = partial(start_pickup_features, database=database)
+    replay_rows(trips.where("NOT trip_id <=> 1"), TRIP_SCHEMA, F.lit(0), start_job)
+    repaired = store.rebuild_month(trips, database, PICKUP, "2016-01")
+    assert_same_rows(repaired.select(*PICKUP.output), PICKUP.compute(trips))
+
+
 def test_trip_upsert_in_reverse_order(with_stops, odd_dir, trips, database):
     batch = by_time("loaded_at", ["2016-02-01", "2016-03-01"])
     for batch_id in (1, 0, 2):
@@ -217,7 +241,7 @@ def test_image_stream(spark, unsteady, odd_dir, database):
 
 def test_an_appending_stream_does_not_double_an_unconfirmed_batch(spark, odd_dir, database, tmp_path):
     lines = read_table(spark, odd_dir, "fire_csv_lines")
-    stream = stream_csv(spark, as_files(lines, LAYOUT.names), LAYOUT)
+    stream = stream_unpacked(lines, as_files(lines, LAYOUT.names), LAYOUT)
     start_call_table(stream, database).awaitTermination()
     for confirmation in (tmp_path / "database" / "_checkpoints" / STREAMED_CALLS / "commits").iterdir():
         confirmation.unlink()

@@ -9,6 +9,7 @@ from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -131,17 +132,17 @@ def test_a_writer_killed_in_the_middle_of_a_swap_loses_no_partition(database, fi
 def test_what_a_killed_writer_left_never_comes_back_into_an_emptied_partition(filled, rows, tmp_path):
     table = filled(FIXED)
     shutil.copytree(tmp_path / "database/things/month=02", tmp_path / "database/things/.spark-staging-1/month=02")
-    table.replace_partition("02", rows())
+    table.replace_partitions(["02"], rows())
     table.merge(rows(STORED[0]))
     assert_same_rows(table.read(), [*STORED[:2], STORED[3]])
 
 
 def test_replace_partition(filled, rows):
     table = filled(FIXED)
-    table.replace_partition("01", rows((2, "new", "01")))
-    table.replace_partition("02", rows())
+    table.replace_partitions(["01"], rows((2, "new", "01")))
+    table.replace_partitions(["02"], rows())
     with pytest.raises(RejectedUpdate):
-        table.replace_partition("01", rows((7, "elsewhere", "07")))
+        table.replace_partitions(["01"], rows((7, "elsewhere", "07")))
     assert_same_rows(table.read(), [(2, "new", "01"), (4, "d", None)])
 
 
@@ -160,7 +161,7 @@ def test_running_totals_count_each_run_once(spark, database):
     def increments(*values):
         return frame(spark, "id int, month string, row_count bigint, x_sum double", values)
 
-    table = RunningTotals(database, FIXED, increments(), {"twice": 2 * F.col("x_sum")})
+    table = RunningTotals(database, FIXED, increments(), {"twice": 2 * F.col("x_sum")}, "nightly")
     table.add(increments((1, "01", 1, None), (2, "01", 1, 1.0), (None, None, 1, 1.0)), run=0)
     second = [(1, "01", 2, 5.0), (3, "02", 1, None), (None, None, 3, 1.0)]
     table.add(increments(second[0]), run=1)
@@ -191,6 +192,34 @@ def test_materialize_replaces_rows_schema_and_comment(spark, database, rows):
     assert database.materialize("data", spark.range(0), "").count() == 0
 
 
+def test_a_failed_rebuild_keeps_the_previous_table(spark, database):
+    failing = spark.range(0, 100, 1, 4).selectExpr("if(id < 99, id, raise_error('made to fail')) AS other")
+    for size in (10, 20, 30):
+        database.materialize("data", spark.range(size), f"{size} rows")
+        with pytest.raises(PySparkException, match="made to fail"):
+            database.materialize("data", failing, "never")
+        assert spark.table(database.qualified("data")).count() == size
+        assert_same_rows(reopened(database).read("data"), zip(range(size)))
+        assert database.describe("data")["comment"] == f"{size} rows"
+
+
+def test_a_rebuild_may_read_its_table_and_is_seen_through_a_stale_catalog(spark, database, monkeypatch):
+    stored = database.materialize("data", spark.range(3), "")
+    with monkeypatch.context() as elsewhere:
+        elsewhere.setattr(Database, "_register", lambda *_: None)
+        database.materialize("data", stored.selectExpr("id * 2 AS twice"), "")
+    assert_same_rows(database.read("data").select("twice"), [(0,), (2,), (4,)])
+
+
+def test_merging_one_column_keeps_the_others_and_untouched_partitions(spark, database, filled):
+    table, untouched = filled(FIXED), data_files(database, "things/month=02")
+    for _ in range(2):
+        table.merge_columns(frame(spark, "id int, month string, size int", [(1, "01", 7), (9, "03", 8)]))
+        stored = reopened(database).read("things").select("id", "value", "month", "size")
+        assert_same_rows(stored, [(1, "a", "01", 7), *((*row, None) for row in STORED[1:]), (9, None, "03", 8)])
+    assert data_files(database, "things/month=02") == untouched and stored_spec(database, "things") == MOVING
+
+
 def test_foreign_files_and_tables_are_never_overwritten(spark, database, rows):
     (database.folder / "taken/precious.txt").write_text("keep")
     with pytest.raises(FileExistsError):
