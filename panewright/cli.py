@@ -75,8 +75,8 @@ def taxi_stream(
 
 
 def bike_tables(database: Database, source: str) -> None:
-    """Rebuild the hourly and daily bike tables from CSV files."""
-    bike.refresh_tables(bike.read_rentals(database.spark, source), database)
+    """Rebuild the hourly and daily bike tables from CSV files, and record how that went."""
+    bike.refresh_tables(bike.read_rentals(database.spark, source), database, keep_history=True)
 
 
 def bike_validate(database: Database, source: str) -> None:
@@ -128,7 +128,12 @@ def latest_run(database: Database, experiment: str = als_jobs.EXPERIMENT) -> Non
 
 def load_images(database: Database, source: str) -> None:
     """Store the valid images of a folder tree with their pixels, and quarantine the others."""
-    images.validate_images(files.read_files(database.spark, source, images.has_image_name()), database)
+    images.validate_folder(source, database)
+
+
+def make_thumbnails(database: Database, source: str, size: int = images.THUMBNAIL_SIZE) -> None:
+    """Store a small preview of every image in a folder tree."""
+    images.store_thumbnails(files.read_files(database.spark, source), database, size=size)
 
 
 def load_sheets(database: Database, requests: str, source: str) -> None:
@@ -143,14 +148,13 @@ def csv_types(spark: SparkSession, source: str, rows: int = 100) -> None:
 
 def preview_images(spark: SparkSession, pattern: str, rows: int = 5) -> None:
     """Show the schema and a few origins of the images that a path pattern matches."""
-    images.preview(read_images(spark, pattern), rows).show(rows, truncate=False)
+    images.preview(read_images(spark, pattern, limit=rows), rows).show(rows, truncate=False)
 
 
 def list_files(spark: SparkSession, root: str, view: Literal["top", "tree", "sizes"] = "top", rows: int = 100) -> None:
     """Show a folder's own entries, all files below it, or the sizes of its subfolders."""
-    listing = files.list_files(spark, root)
-    views = {"top": file_store.list_folder, "tree": file_store.list_tree, "sizes": file_store.measure_folders}
-    table = views[view](listing)
+    of_tree = {"tree": file_store.list_tree, "sizes": file_store.measure_folders}
+    table = of_tree[view](files.list_files(spark, root)) if view in of_tree else files.list_entries(spark, root)
     table.orderBy(table.columns[0]).show(rows, truncate=False)
 
 
@@ -185,6 +189,7 @@ COMMANDS = (
     als_score,
     latest_run,
     load_images,
+    make_thumbnails,
     load_sheets,
     csv_types,
     preview_images,

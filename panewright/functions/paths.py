@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from panewright.functions.columns import ColumnOrName, as_column
-from panewright.functions.text import ascii_lower
+from panewright.functions.text import ascii_lower, matches
+
+WILDCARD = re.compile(r"(\*|\?|\[[^]/]+\]|\{[^}/]*\})")
 
 
 def file_name(path: ColumnOrName) -> Column:
@@ -48,3 +52,22 @@ def folder_prefix(folder: str) -> str:
 def unescape(uri: ColumnOrName) -> Column:
     """Undo percent-escapes. Unlike in a web form, a plus sign stays a plus sign."""
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def matches_pattern(path: ColumnOrName, pattern: str) -> Column:
+    """True if ``path`` fits a pattern with ``*``, ``?``, ``[a-c]``, ``[!a-c]`` and ``{a,b}``. None matches a slash."""
+    return matches(path, _as_regex(pattern))
+
+
+def _as_regex(pattern: str) -> str:
+    def translate(wildcard: str) -> str:
+        inside = wildcard[1:-1]
+        if wildcard[0] == "{":
+            return f"(?:{'|'.join(map(_as_regex, inside.split(',')))})"
+        if wildcard[0] == "[":
+            is_negated = inside[0] in "!^" and len(inside) > 1
+            members = "-".join(map(re.escape, inside[is_negated:].split("-")))
+            return f"(?!/)[{'^' * is_negated}{members}]"
+        return "[^/]*" if wildcard == "*" else "[^/]"
+
+    return "".join(translate(part) if at % 2 else re.escape(part) for at, part in enumerate(WILDCARD.split(pattern)))

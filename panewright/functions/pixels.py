@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -17,9 +17,6 @@ REGIONS = ("whole", "centre")
 COLOUR_MEASURES = ("red", "green", "blue", "red_green", "green_blue", "blue_red")
 COLOUR_FEATURES = tuple(f"{region}_{measure}" for region in REGIONS for measure in COLOUR_MEASURES)
 
-_START_OF_SCAN = 0xDA
-END_OF_JPEG = b"\xff\xd9"
-
 
 @arrow_udf(ArrayType(LongType()))
 def colour_sums(data: pa.Array, width: pa.Array, channels: pa.Array) -> pa.Array:
@@ -40,10 +37,19 @@ def colour_features(data: pa.Array, width: pa.Array, channels: pa.Array) -> pa.A
     return pa.array(features, pa.list_(pa.float64()))
 
 
-@arrow_udf(BooleanType())
-def jpeg_is_cut_off(content: pa.Array) -> pa.Array:
-    """True if no end marker follows the picture data, false for null. A thumbnail's end marker does not count."""
-    return pa.array([jpeg.is_valid and not _has_end_marker(jpeg.as_py()) for jpeg in content], pa.bool_())
+@arrow_udf(ArrayType(IntegerType()))
+def shrunk(data: pa.Array, width: pa.Array, channels: pa.Array, new_height: pa.Array, new_width: pa.Array) -> pa.Array:
+    """Row by row, the mean blue, green and red of the pixels that each pixel of the smaller image covers."""
+    images = (_rgb(*image)[..., ::-1] for image in zip(data, width, channels))
+    means = map(_block_means, images, new_height.to_pylist(), new_width.to_pylist())
+    return pa.array([np.rint(image).astype(np.int32).ravel() for image in means], pa.list_(pa.int32()))
+
+
+def _block_means(pixels: np.ndarray, *sides: int) -> np.ndarray:
+    for axis, side in enumerate(sides):
+        borders = -(-np.arange(1, side) * pixels.shape[axis] // side)
+        pixels = np.stack([block.mean(axis) for block in np.split(pixels, borders, axis)], axis)
+    return pixels
 
 
 def _rgb(data: pa.BinaryScalar, width: pa.Int32Scalar, channels: pa.Int32Scalar) -> np.ndarray:
@@ -55,16 +61,3 @@ def _rgb(data: pa.BinaryScalar, width: pa.Int32Scalar, channels: pa.Int32Scalar)
 def _colour_measures(pixels: np.ndarray) -> np.ndarray:
     means = pixels.mean(axis=(0, 1))
     return np.concatenate([means, (means - np.roll(means, -1)) / max(means.sum(), 1.0)])
-
-
-def _has_end_marker(jpeg: bytes) -> bool:
-    position = 2
-    while position + 4 <= len(jpeg):
-        prefix, marker = jpeg[position : position + 2]
-        if prefix != 0xFF or marker == 0xFF:
-            position += 1
-        elif marker == _START_OF_SCAN:
-            return jpeg.find(END_OF_JPEG, position) >= 0
-        else:
-            position += 2 + int.from_bytes(jpeg[position + 2 : position + 4])
-    return False

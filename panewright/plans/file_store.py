@@ -6,22 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panewright.functions import paths
-from panewright.sources.files import original_path, read_files, unpack_files
-from panewright.storage.filesystem import SharedPath
+from panewright.sources.files import read_listed, unpack_files
 
 
 def export_files(files: DataFrame, folder: str) -> DataFrame:
-    """Put a file table into ``folder``, replacing files of the same name, and return the folder's manifest.
+    """Put a file table into ``folder`` (see :func:`unpack_files`) and return a manifest with each file's ``status``.
 
-    The ``file_size`` and ``sha256`` of each file are read back from the storage, so they prove what has arrived.
+    The ``file_size`` and ``sha256`` of the written files are read back from the storage, so they prove what arrived.
     """
-    SharedPath(files.sparkSession, folder).make_folder()
-    unpack_files(files, folder)
-    return read_files(files.sparkSession, folder).select(
-        original_path("file_path").alias("file_path"),
+    outcomes = unpack_files(files, folder)
+    arrived = read_listed(folder, outcomes.where("status = 'written'")).select(
+        "file_path",
+        "status",
         F.length("content").cast("bigint").alias("file_size"),
         F.sha2("content", 256).alias("sha256"),
     )
+    return arrived.unionByName(outcomes.where("status != 'written'"), allowMissingColumns=True)
 
 
 def list_tree(listing: DataFrame, root: str = "") -> DataFrame:

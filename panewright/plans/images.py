@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panewright.functions import paths
-from panewright.functions.pixels import COLOUR_FEATURES, colour_features, colour_sums
+from panewright.functions.decoding import image_format
+from panewright.functions.pixels import COLOUR_FEATURES, colour_features, colour_sums, shrunk
 from panewright.ml.evaluation import accuracy
 from panewright.ml.model import LABEL, Features
 from panewright.ml.tracking import Experiment
-from panewright.ml.training import MAX_CATEGORIES, train_tree
+from panewright.ml.training import train_tree
+from panewright.operators.categories import CategoryIndex, learn_category_index
 from panewright.operators.splits import SEED, split
-from panewright.sources.files import original_path, to_listing, unpack_files
-from panewright.sources.images import decoding, image_format, read_images
+from panewright.sources.files import list_files, read_listed, to_listing, writing_files
+from panewright.sources.images import decode_images, image_rows
 from panewright.storage.database import Database
 from panewright.storage.scratch import scratch_folder, staging
 
@@ -21,6 +23,8 @@ VALID_IMAGES = "images"
 QUARANTINE = "images_quarantine"
 VALID_COMMENT = "Decoded images with their pixels"
 QUARANTINE_COMMENT = "Image files that are empty or cannot be decoded"
+THUMBNAILS = "image_thumbnails"
+THUMBNAIL_SIZE = 16
 
 # Bit depth and colour type, as a PNG's header states them, of 8-bit grey, colour and colour with alpha.
 _PLAIN_PNG_KINDS = (b"\x08\x00", b"\x08\x02", b"\x08\x06")
@@ -33,12 +37,19 @@ def has_image_name() -> Column:
 
 
 def ingest_tree(files: DataFrame, pattern: str) -> DataFrame:
-    """Lay a file table out as a tree and read the images that match ``pattern``. Their origin is the ``file_path``."""
-    root = scratch_folder(files.sparkSession, "tree")
-    unpack_files(files, root.uri)
-    origin = original_path(F.substring_index("image.origin", f"/{root.name}/", -1))
-    images = read_images(files.sparkSession, f"{root.uri}/{pattern}")
-    return images.select(F.col("image").withField("origin", origin).alias("image"))
+    """Lay out the files of a file table that match ``pattern`` as a tree, and read that as image rows.
+
+    In the tree every name is replaced by its digest, so any path will do. The origins are the true ``file_path``.
+    """
+    spark, root = files.sparkSession, scratch_folder(files.sparkSession, "tree").uri
+    digests = F.array_join(F.transform(F.split("file_path", "/"), lambda name: F.sha2(name, 256)), "/")
+    chosen = files.where(paths.matches_pattern("file_path", pattern))
+    renamed = chosen.withColumns({"origin": F.col("file_path"), "file_path": digests})
+    if writing_files(renamed, root).where("NOT is_written").count():
+        raise OSError(f"could not lay out the files in {root}")
+    listing = list_files(spark, root, ["*"] * len(pattern.split("/")), recursive=False).where("file_size > 0")
+    named = listing.join(renamed.select("file_path", "origin"), "file_path")
+    return image_rows(read_listed(root, named), F.col("origin"))
 
 
 def preview(images: DataFrame, rows: int = 5) -> DataFrame:
@@ -47,11 +58,20 @@ def preview(images: DataFrame, rows: int = 5) -> DataFrame:
     return images.select("image.origin").limit(rows)
 
 
-def validate_images(files: DataFrame, database: Database) -> DataFrame:
-    """Store the valid images among the files named like one, quarantine the others, and report on each of them."""
-    candidates = files.where(has_image_name())
-    with database.exclusive(VALID_IMAGES), decoding(candidates) as decoded:
-        valid = database.materialize(VALID_IMAGES, decoded, VALID_COMMENT)
+def validate_folder(root: str, database: Database) -> DataFrame:
+    """Run :func:`validate_images` on the tree below ``root``. Each image file is opened once, and no other at all."""
+    listing = list_files(database.spark, root).where(has_image_name())
+    return validate_images(read_listed(root, listing), database, listing)
+
+
+def validate_images(files: DataFrame, database: Database, listing: DataFrame | None = None) -> DataFrame:
+    """Store the valid images among the files named like one, quarantine the others, and report on each of them.
+
+    If the ``listing`` of the files is at hand, their content is read only once.
+    """
+    candidates = (to_listing(files) if listing is None else listing).where(has_image_name())
+    with database.exclusive(VALID_IMAGES):
+        valid = database.materialize(VALID_IMAGES, decode_images(files.where(has_image_name())), VALID_COMMENT)
         rejected = database.materialize(QUARANTINE, not_decoded(candidates, valid), QUARANTINE_COMMENT)
     wrong_extension = (F.col("image_format") == "png") != (paths.extension("origin") == "png")
     report = valid.select(
@@ -66,22 +86,39 @@ def validate_images(files: DataFrame, database: Database) -> DataFrame:
     return report.unionByName(rejected.select("origin", "status"), allowMissingColumns=True)
 
 
-def not_decoded(files: DataFrame, images: DataFrame) -> DataFrame:
-    """The ``files`` that are not among the decoded ``images``, with the ``status`` ``empty`` or ``undecodable``."""
+def not_decoded(listing: DataFrame, images: DataFrame) -> DataFrame:
+    """The listed files that are not among the decoded ``images``, with the ``status`` ``empty`` or ``undecodable``."""
     status = F.when(F.col("file_size") == 0, "empty").otherwise("undecodable")
-    listing = to_listing(files).withColumnRenamed("file_path", "origin").withColumn("status", status)
-    return listing.join(images.select("origin"), "origin", "left_anti")
+    judged = listing.withColumnRenamed("file_path", "origin").withColumn("status", status)
+    return judged.join(images.select("origin"), "origin", "left_anti")
 
 
 def store_png_pixels(files: DataFrame, database: Database) -> DataFrame:
     """Replace the table of decoded 8-bit PNGs. Equal pixels have equal ``data_sha256``, however they were packed."""
     kind = F.substring("content", _PNG_KIND_POSITION, 2)
     plain_pngs = files.where((image_format("content") == "png") & kind.isin(*map(F.lit, _PLAIN_PNG_KINDS)))
-    with database.exclusive("png_pixels"), decoding(plain_pngs) as decoded:
-        pixels = decoded.withColumn("data_sha256", F.sha2("data", 256))
+    pixels = decode_images(plain_pngs).withColumn("data_sha256", F.sha2("data", 256))
+    with database.exclusive("png_pixels"):
         return database.materialize("png_pixels", pixels, "The raw pixels of the stored PNG images")
 
 
+def store_thumbnails(files: DataFrame, database: Database, *keep: str, size: int = THUMBNAIL_SIZE) -> DataFrame:
+    """Replace the table of previews, of at most ``size`` pixels a side, of all ``files`` that decode.
+
+    ``pixels`` has blue, green and red, row by row. The full pixels never leave the task that decodes them.
+    """
+    if size < 1:
+        raise ValueError(f"a thumbnail needs at least one pixel a side, not {size}")
+    sides = {
+        f"thumb_{side}": F.expr(f"int(greatest(bigint({side}) * {size} DIV greatest(height, width, {size}), 1))")
+        for side in ("height", "width")
+    }
+    pixels = shrunk("data", "width", "n_channels", *sides).alias("pixels")
+    previews = decode_images(files, *keep).withColumns(sides).select("origin", *keep, "height", "width", *sides, pixels)
+    with database.exclusive(THUMBNAILS):
+        return database.materialize(THUMBNAILS, previews, f"Previews of at most {size} by {size} pixels")
+
+
 def profile_folders(images: DataFrame) -> DataFrame:
     """The number, sizes and mean colour of the decoded ``images`` directly in each folder."""
     measured = images.withColumn("sums", colour_sums("data", "width", "n_channels"))
@@ -112,24 +149,14 @@ def classify_folders(images: DataFrame, database: Database, seed: int = SEED, ma
     flat = described.withColumns({name: F.get("colours", i) for i, name in enumerate(COLOUR_FEATURES)}).drop("colours")
     with Experiment(database, "image_folders").start_run("colour tree") as run, staging(flat) as rows:
         training = rows.where("split = 'train'")
-        folders = _folder_names(training)
-        names = F.lit(folders).cast("array<string>")
-        labelled = training.withColumn(LABEL, F.array_position(names, F.col("folder")) - 1)
-        model = train_tree(labelled, Features(numeric=COLOUR_FEATURES), max_depth, seed, max(len(folders), 2))
-        predicted = model.score(rows).select(
-            "origin",
-            F.col("folder").alias(LABEL),
-            "split",
-            F.get(names, F.col("prediction").cast("int")).alias("prediction"),
-        )
+        index = CategoryIndex(learn_category_index(training, ["folder"]))
+        classes = index.sizes().get("folder", 0)
+        labelled = index.apply(training, ["folder"]).withColumnRenamed("folder_index", LABEL)
+        model = train_tree(labelled, Features(numeric=COLOUR_FEATURES), max_depth, seed, max(classes, 2))
+        scored = model.score(rows).withColumn("category_index", F.col("prediction").cast("int"))
+        named = scored.join(index.of("folder"), "category_index", "left")
+        predicted = named.selectExpr("origin", f"folder AS {LABEL}", "split", "category AS prediction")
         stored = database.materialize("image_folder_predictions", predicted, "The folder predicted for each image")
-        run.log_params({"seed": seed, "max_depth": max_depth, "labels": folders})
+        run.log_params({"seed": seed, "max_depth": max_depth, "label_count": classes})
         run.log_metrics(accuracy(stored.where("split = 'test'")).first().asDict())
     return stored
-
-
-def _folder_names(rows: DataFrame) -> list[str]:
-    found = rows.select("folder").distinct().take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"one tree cannot tell more than {MAX_CATEGORIES} folders apart")
-    return sorted(row.folder for row in found)

@@ -26,7 +26,7 @@ def folder_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all files out as a folder tree, and list that tree with the checksum of every file."""
+    """Write all files out as a folder tree, and list what arrived, with its checksum, and what was set aside."""
     return file_store.export_files(read_table(spark, data_dir, "stored_files"), scratch_folder(spark, "export").uri)
 
 

@@ -24,4 +24,16 @@ SELECT array_to_string(parts[:level], '/') AS folder, count(*) FILTER (level = l
        count(*) AS total_files, sum(octet_length(content))::bigint AS total_bytes, max(modified_at) AS last_modified
 FROM levels WHERE folder <> '' GROUP BY folder"""
 
-MANIFEST = "SELECT file_path, octet_length(content) AS file_size, sha256(content) AS sha256 FROM stored_files"
+MANIFEST = r"""
+WITH judged AS (
+    SELECT *, strlen(file_path) <= 1024 AND NOT regexp_matches(file_path, '[\x00-\x1f]|(^|/)\.{0,2}(/|$)')
+              AND list_max([strlen(name) FOR name IN string_split(file_path, '/')]) <= 255 AS is_safe
+    FROM stored_files),
+outcomes AS (
+    SELECT *, CASE WHEN NOT is_safe THEN 'unsafe_path'
+                   WHEN EXISTS (FROM judged WHERE is_safe AND starts_with(file_path, own.file_path || '/'))
+                   THEN 'names_a_folder' ELSE 'written' END AS status
+    FROM judged own)
+SELECT file_path, status, CASE status WHEN 'written' THEN octet_length(content) END AS file_size,
+       CASE status WHEN 'written' THEN sha256(content) END AS sha256
+FROM outcomes"""

@@ -1,4 +1,4 @@
-"""Queries on the images in ``stored_files``, a file table."""
+"""Queries on the images in the file tables ``stored_files`` and ``file_uploads``."""
 
 from __future__ import annotations
 
@@ -7,8 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panewright.functions.paths import is_below
-from panewright.functions.text import matches
+from panewright.functions.paths import matches_pattern
 from panewright.plans import images
 from panewright.sources.files import FILE_SCHEMA
 from panewright.sources.images import decode_images
@@ -17,15 +16,12 @@ from panewright.storage.database import Database
 from panewright.streaming.images import start_image_table
 from panewright.streaming.replay import by_key, replay_rows
 
-# The photo collection, as a path pattern and as the same regular expression.
-PHOTO_PATTERN = "photos/*/*.jpg"
-PHOTO_REGEX = r"photos/[^/]+/[^/]*\.jpg"
+PHOTO_PATTERN = "photos/?*/*.jpg"
 
 
 def tree_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the photo collection from a folder tree by its path pattern."""
-    tree = _files(spark, data_dir).where(is_below("file_path", "photos"))
-    return images.ingest_tree(tree, PHOTO_PATTERN).select(
+    return images.ingest_tree(_files(spark, data_dir), PHOTO_PATTERN).select(
         "image.origin",
         "image.height",
         "image.width",
@@ -52,6 +48,12 @@ def png_pixel_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("origin", "height", "width", "n_channels", "mode", "data_sha256")
 
 
+def thumbnail_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a small preview of every stored and every uploaded image."""
+    files = _files(spark, data_dir).unionByName(read_table(spark, data_dir, "file_uploads"), allowMissingColumns=True)
+    return images.store_thumbnails(files, _database(spark), "upload_id")
+
+
 def folder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, sizes and mean colour of the images in each folder."""
     return images.profile_folders(decode_images(_files(spark, data_dir)))
@@ -75,7 +77,7 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _photos(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _files(spark, data_dir).where(matches("file_path", PHOTO_REGEX))
+    return _files(spark, data_dir).where(matches_pattern("file_path", PHOTO_PATTERN))
 
 
 def _database(spark: SparkSession) -> Database:

@@ -5,9 +5,11 @@ The module travels with the tasks, so executors do not need the library installe
 
 from __future__ import annotations
 
+import errno
 import posixpath
 import sys
 from collections.abc import Iterator
+from functools import lru_cache
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,23 +21,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterator[pa.RecordBatch]
 
 _CONTENT_BATCH_BYTES = 32 * 2**20
+_ENTRIES_PER_BATCH = 10_000
+# The errors that are the fault of the path, so that trying again would not help.
+_BAD_PATH_ERRORS = (errno.EEXIST, errno.EINVAL, errno.EISDIR, errno.ENAMETOOLONG, errno.ENOTDIR)
 
 
 def list_folders(root_uri: str, batches: Batches) -> Batches:
-    """For each ``file_path`` naming a folder below the root, its direct entries."""
+    """For each ``file_path`` naming a folder below the root, its direct entries, in batches of limited size."""
     filesystem, root = _open(root_uri)
     for batch in batches:
         for folder in batch["file_path"].to_pylist():
             entries = filesystem.get_file_info(fs.FileSelector(posixpath.join(root, folder)))
-            micros = [None if entry.mtime_ns is None else entry.mtime_ns // 1000 for entry in entries]
-            yield pa.record_batch(
-                {
-                    "file_path": pa.array([posixpath.join(folder, entry.base_name) for entry in entries], pa.string()),
-                    "is_dir": pa.array([entry.type == fs.FileType.Directory for entry in entries], pa.bool_()),
-                    "file_size": pa.array([entry.size for entry in entries], pa.int64()),
-                    "modified_at": pa.array(micros, pa.timestamp("us")),
-                }
-            )
+            for first in range(0, len(entries), _ENTRIES_PER_BATCH):
+                yield _entry_batch(folder, entries[first : first + _ENTRIES_PER_BATCH])
+
+
+def describe_file(root_uri: str, name: str, _: Batches) -> Batches:
+    """The entry of one file directly in the root, without listing the others."""
+    filesystem, root = _open(root_uri)
+    yield _entry_batch("", [filesystem.get_file_info(posixpath.join(root, name))])
 
 
 def read_contents(root_uri: str, batches: Batches) -> Batches:
@@ -53,17 +57,36 @@ def read_contents(root_uri: str, batches: Batches) -> Batches:
 
 
 def write_contents(root_uri: str, batches: Batches) -> Batches:
-    """Write each ``content`` to its ``file_path`` and count the bytes. A retried task writes the same files again."""
+    """Write each ``content`` to its ``file_path``, and say whether it ``is_written``. A retry writes the same again."""
     filesystem, root = _open(root_uri)
+    make_folder = lru_cache(_ENTRIES_PER_BATCH)(filesystem.create_dir)
+
+    def write(path: str, content: pa.BinaryScalar) -> bool:
+        try:
+            make_folder(posixpath.dirname(f"{root}/{path}"))
+            with filesystem.open_output_stream(f"{root}/{path}", compression=None) as sink:
+                sink.write(content.as_buffer())
+        except OSError as error:
+            if error.errno not in _BAD_PATH_ERRORS:
+                raise
+            return False
+        return True
+
     for batch in batches:
-        targets = [f"{root}/{path}" for path in batch["file_path"].to_pylist()]
-        for folder in {posixpath.dirname(target) for target in targets}:
-            filesystem.create_dir(folder)
-        written = 0
-        for target, content in zip(targets, batch["content"]):
-            with filesystem.open_output_stream(target, compression=None) as sink:
-                written += sink.write(content.as_buffer())
-        yield pa.record_batch({"bytes": pa.array([written], pa.int64())})
+        outcomes = list(map(write, batch["file_path"].to_pylist(), batch["content"]))
+        yield pa.record_batch({"file_path": batch["file_path"], "is_written": pa.array(outcomes, pa.bool_())})
+
+
+def _entry_batch(folder: str, entries: list[fs.FileInfo]) -> pa.RecordBatch:
+    micros = [None if entry.mtime_ns is None else entry.mtime_ns // 1000 for entry in entries]
+    return pa.record_batch(
+        {
+            "file_path": pa.array([posixpath.join(folder, entry.base_name) for entry in entries], pa.string()),
+            "is_dir": pa.array([entry.type == fs.FileType.Directory for entry in entries], pa.bool_()),
+            "file_size": pa.array([entry.size for entry in entries], pa.int64()),
+            "modified_at": pa.array(micros, pa.timestamp("us")),
+        }
+    )
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:

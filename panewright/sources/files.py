@@ -6,32 +6,73 @@ A *file table* has one row per file: ``file_path`` (relative, with slashes), ``m
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panewright.functions.clock import utc_clock
-from panewright.functions.columns import ColumnOrName
-from panewright.functions.paths import relative_to
+from panewright.functions.columns import ColumnOrName, first_match
+from panewright.functions.paths import WILDCARD, file_name, matches_pattern, parent_folder, relative_to
+from panewright.functions.text import matches
+from panewright.operators.joins import lookup_join
 from panewright.sources import file_tasks
+from panewright.sources.tables import from_records
 from panewright.storage.filesystem import SharedPath
 from panewright.storage.scratch import staged
 
 FILE_SCHEMA = "file_path string, modified_at timestamp_ntz, content binary"
 
 _ENTRY_SCHEMA = "file_path string, is_dir boolean, file_size bigint, modified_at timestamp_ntz"
+# In bytes: the longest name that local file systems take, and the longest key that object stores take.
+_LONGEST_NAME = 255
+_LONGEST_PATH = 1024
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The listing of the tree below ``root``, made level by level with the folders spread over the executors."""
-    list_folders = partial(file_tasks.list_folders, SharedPath(spark, root).uri)
-    level = staged(spark.sql("SELECT '' AS file_path").mapInArrow(list_folders, _ENTRY_SCHEMA))
-    entries = level
-    while not (folders := level.where("is_dir").select("file_path")).isEmpty():
-        level = staged(_spread(folders).mapInArrow(list_folders, _ENTRY_SCHEMA))
-        entries = entries.unionByName(level)
-    return entries.where("NOT is_dir").drop("is_dir")
+def list_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The files and subfolders directly in ``folder``, told apart by ``is_dir``. No subfolder is opened."""
+    return _entries(SharedPath(spark, folder).uri, _only_the_root(spark))
+
+
+def list_files(spark: SparkSession, root: str, levels: Sequence[str] = (), recursive: bool = True) -> DataFrame:
+    """The listing of the tree below ``root``, made level by level with the folders spread over the executors.
+
+    ``levels`` has a name pattern for each of the first levels, and folders that do not fit are never opened. Files
+    above the last of these levels are left out, and so are those below it unless the listing is ``recursive``.
+    """
+    uri, folders, found = SharedPath(spark, root).uri, _only_the_root(spark), []
+    for depth in count(1):
+        entries = _entries(uri, folders)
+        if depth <= len(levels):
+            entries = entries.where(matches_pattern(file_name("file_path"), levels[depth - 1]))
+        if depth >= len(levels):
+            entries = staged(entries)
+            found.append(entries.where("NOT is_dir").drop("is_dir"))
+            if not recursive or entries.where("is_dir").isEmpty():
+                return reduce(DataFrame.union, found)
+        folders = _spread(entries.where("is_dir").select("file_path"))
+
+
+def match_files(spark: SparkSession, path: str, recursive: bool = False) -> tuple[str, DataFrame]:
+    """The files that a file name, folder name or pattern stands for: a root folder, and their listing below it."""
+    location = SharedPath(spark, path)
+    parts = location.uri.split("/")
+    fixed = next((at for at, part in enumerate(parts) if WILDCARD.search(part)), None)
+    if fixed is None:
+        if location.is_folder():
+            return location.uri, list_files(spark, location.uri, recursive=recursive)
+        if not location.exists():
+            raise FileNotFoundError(location.uri)
+        root = "/".join(parts[:-1])
+        describe = partial(file_tasks.describe_file, root, location.name)
+        return root, _only_the_root(spark).mapInArrow(describe, _ENTRY_SCHEMA).drop("is_dir")
+    root = "/".join(parts[:fixed])
+    if not SharedPath(spark, root).is_folder():
+        return root, from_records(spark, [], _ENTRY_SCHEMA).drop("is_dir")
+    return root, list_files(spark, root, parts[fixed:], recursive)
 
 
 def list_data_files(spark: SparkSession, root: str) -> DataFrame:
@@ -42,12 +83,15 @@ def list_data_files(spark: SparkSession, root: str) -> DataFrame:
     return listing.toDF("file_path", "file_size", "modified_at")
 
 
-def read_files(spark: SparkSession, root: str, where: Column | None = None) -> DataFrame:
-    """The file table of the tree below ``root``. Only files whose listing row meets ``where`` are opened."""
-    listing = list_files(spark, root)
-    chosen = (listing if where is None else listing.where(where)).select("file_path", "modified_at")
-    read_contents = partial(file_tasks.read_contents, SharedPath(spark, root).uri)
-    return _spread(chosen).mapInArrow(read_contents, FILE_SCHEMA)
+def read_files(spark: SparkSession, root: str) -> DataFrame:
+    """The file table of the tree below ``root``."""
+    return read_listed(root, list_files(spark, root).drop("file_size"))
+
+
+def read_listed(root: str, listing: DataFrame) -> DataFrame:
+    """Add the ``content`` of each ``file_path`` below ``root``. The files are spread over the tasks by their path."""
+    read_contents = partial(file_tasks.read_contents, SharedPath(listing.sparkSession, root).uri)
+    return _spread(listing).mapInArrow(read_contents, StructType(list(listing.schema)).add("content", "binary"))
 
 
 def to_listing(files: DataFrame) -> DataFrame:
@@ -55,27 +99,46 @@ def to_listing(files: DataFrame) -> DataFrame:
     return files.select("file_path", F.length("content").cast("bigint").alias("file_size"), "modified_at")
 
 
-def unpack_files(files: DataFrame, folder: str) -> int:
-    """Write a file table out below ``folder``, under the names that :func:`visible_path` gives. Returns its bytes."""
+def unpack_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write a file table out below ``folder``, each file under exactly its own path and over any file that is there.
+
+    Returns each ``file_path`` with its ``status``: ``written``, ``no_content``, ``unsafe_path`` (see
+    :func:`is_safe_path`), ``names_a_folder`` of another file in the table, or ``unwritable`` if the storage refused it.
+    """
+    is_fit = is_safe_path("file_path") & F.isnotnull("content")
+    holders = files.where(is_safe_path("file_path")).select(parent_folder("file_path").alias("holder")).distinct()
+    ancestors = F.expr("transform(split(holder, '/'), (_, level) -> substring_index(holder, '/', level + 1))")
+    folders = holders.select(F.explode(ancestors).alias("file_path")).distinct()
+    clashing = folders.join(files.select("file_path"), "file_path", "left_semi").withColumn("is_folder", F.lit(True))
+    marked = lookup_join(files, clashing, ["file_path"])
+
+    tried = writing_files(marked.where(is_fit & F.isnull("is_folder")), folder)
+    fault = first_match(
+        unsafe_path=~is_safe_path("file_path"), no_content=F.isnull("content"), names_a_folder=F.col("is_folder")
+    )
+    set_aside = marked.select("file_path", fault.alias("status")).where("status IS NOT NULL")
+    return staged(set_aside.union(tried.selectExpr("file_path", "if(is_written, 'written', 'unwritable')")))
+
+
+def writing_files(files: DataFrame, folder: str) -> DataFrame:
+    """Each ``file_path`` and whether it ``is_written``. Computing this writes the files, whose paths must be safe."""
     write_contents = partial(file_tasks.write_contents, SharedPath(files.sparkSession, folder).uri)
-    renamed = files.select(visible_path("file_path").alias("file_path"), "content")
-    return renamed.mapInArrow(write_contents, "bytes bigint").agg(F.zeroifnull(F.sum("bytes"))).first()[0]
+    return files.select("file_path", "content").mapInArrow(write_contents, "file_path string, is_written boolean")
 
 
-def visible_path(path: ColumnOrName) -> Column:
-    """``path`` in a form that Spark's file sources neither hide nor reject, and that cannot leave its root.
+def is_safe_path(path: ColumnOrName) -> Column:
+    """True if ``path`` stays below its root, has no empty name or control character, and fits common file systems."""
+    names = F.split(path, "/")
+    fits = F.forall(names, lambda name: F.octet_length(name).between(1, _LONGEST_NAME) & ~name.isin(".", ".."))
+    return (fits & (F.octet_length(path) <= _LONGEST_PATH) & matches(path, r"[^\x00-\x1f]*")).eqNullSafe(True)
 
-    Ordinary names stay as they are. ``%`` and ``:`` are escaped, and ``%-`` goes before names that are empty or start
-    with ``_`` or ``.``, which includes ``..``.
-    """
-    escaped = F.replace(F.replace(path, F.lit("%"), F.lit("%25")), F.lit(":"), F.lit("%3A"))
-    return F.regexp_replace(escaped, r"(?<![^/])(?=[_./]|\z)", "%-")
+
+def _only_the_root(spark: SparkSession) -> DataFrame:
+    return spark.sql("SELECT '' AS file_path")
 
 
-def original_path(path: ColumnOrName) -> Column:
-    """The inverse of :func:`visible_path`."""
-    unmarked = F.replace(path, F.lit("%-"))
-    return F.replace(F.replace(unmarked, F.lit("%3A"), F.lit(":")), F.lit("%25"), F.lit("%"))
+def _entries(root_uri: str, folders: DataFrame) -> DataFrame:
+    return folders.mapInArrow(partial(file_tasks.list_folders, root_uri), _ENTRY_SCHEMA)
 
 
 def _spread(paths: DataFrame) -> DataFrame:

@@ -1,149 +1,62 @@
-"""Decoded images, by way of Spark's ``image`` source.
-
-Pixels run row by row from the top left, one byte per channel: grey alone, or blue, green, red and perhaps alpha.
-"""
+"""Decoded images, from folder trees and from file tables. A file is read once, and decoded where it is read."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.ml.image import ImageSchema
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panewright.functions import paths
-from panewright.functions.columns import ColumnOrName, as_column, first_match
-from panewright.functions.pixels import END_OF_JPEG, jpeg_is_cut_off
-from panewright.operators.joins import lookup_join
+from panewright.functions.decoding import decode_image, image_format
+from panewright.functions.paths import folder_prefix
 from panewright.operators.projections import computed_once
-from panewright.sources.files import unpack_files
-from panewright.storage.filesystem import SharedPath
-from panewright.storage.scratch import scratch_folder, temporary_folder
-
-# The bytes that files of each format begin with.
-SIGNATURES = {"jpeg": b"\xff\xd8\xff", "png": b"\x89PNG\r\n\x1a\n"}
-# What the fields of an image hold if its file cannot be decoded.
-UNDECODABLE = {"height": -1, "width": -1, "nChannels": -1, "mode": -1, "data": b""}
-DECODED_SCHEMA = (
-    "origin string, image_format string, file_size bigint, height int, width int, n_channels int, mode int, data binary"
-)
-FILES_PER_SCAN = 1_000_000
+from panewright.sources.files import match_files, read_listed
 
-_FILES_PER_TASK = 1000
-_BYTES_PER_TASK = 16 * 2**20
-_SPLITS_PER_CHECK = 16
-_LONGEST_NAME = 200
 
-
-def read_images(spark: SparkSession, path: str, recursive: bool = False, drop_invalid: bool = False) -> DataFrame:
-    """The non-empty files that ``path`` names, as rows of ``image: <origin, height, width, nChannels, mode, data>``.
+def read_images(
+    spark: SparkSession, path: str, recursive: bool = False, drop_invalid: bool = False, limit: int | None = None
+) -> DataFrame:
+    """The non-empty files that ``path`` names as :func:`image_rows`, with each file's unescaped URI as its origin.
 
     ``path`` is one file or a pattern such as ``photos/*/*.jpg``; with ``recursive`` it names folders, which are read to
-    any depth. ``origin`` is the file's unescaped URI. A file that does not decode to its last pixel has the values
-    ``UNDECODABLE``, or no row if ``drop_invalid`` is set. As everywhere in Spark, names starting with ``_`` or ``.``
-    are hidden; :func:`decode_images` has no such rule.
+    any depth. ``drop_invalid`` leaves out the files that do not decode. With a ``limit``, only so many are opened.
     """
-    location = SharedPath(spark, path)
-    folder, _, name = location.uri.rpartition("/")
-    # Spark lists each match of a pattern separately, so only the folders are matched and the names are filtered.
-    by_name = not recursive and re.search(r"[*?\[{]", name)
-    if by_name and not SharedPath(spark, folder).matches_anything():
-        return spark.createDataFrame([], ImageSchema.imageSchema)
-
-    def scan(file_format: str) -> DataFrame:
-        reader = spark.read.format(file_format).option("recursiveFileLookup", "true")
-        files = reader.option("pathGlobFilter", name).load(folder) if by_name else reader.load(location.uri)
-        if by_name:
-            files = files.where(paths.depth("_metadata.file_path") == location.uri.count("/"))
-        return files.withColumn("uri", F.col("_metadata.file_path"))
+    root, listing = match_files(spark, path, recursive)
+    filled = listing.where("file_size > 0")
+    files = read_listed(root, filled if limit is None else filled.limit(limit))
+    images = image_rows(files, F.concat(F.lit(folder_prefix(root)), "file_path"))
+    return computed_once(images).where("image.height >= 0") if drop_invalid else images
 
-    images = lookup_join(scan("image"), _cut_off_files(scan("binaryFile")), ["uri"])
-    is_valid = F.isnull("is_cut_off") & (F.col("image.height") >= 0)
-    fields = [F.when(is_valid, F.col("image")[n]).otherwise(F.lit(value)).alias(n) for n, value in UNDECODABLE.items()]
-    image = F.struct(paths.unescape("uri").alias("origin"), *fields)
-    return (images.where(is_valid) if drop_invalid else images).select(image.alias("image"))
 
+def image_rows(files: DataFrame, origin: Column) -> DataFrame:
+    """Each file's ``content`` as in Spark's image rows: ``image: <origin, height, width, nChannels, mode, data>``.
 
-def decode_images(files: DataFrame, files_per_scan: int = FILES_PER_SCAN) -> DataFrame:
-    """The files of a file table whose content is a JPEG or PNG that decodes to its last pixel, whatever their name.
-
-    The rows have the ``DECODED_SCHEMA``, in which ``origin`` is the ``file_path``. Spark decodes only files, so the
-    candidates are copied to the shared scratch folder, where they stay until the Spark application ends.
+    A file that does not decode to its last pixel has -1 in the four numbers, and no data.
     """
-    return _decode_in(scratch_folder(files.sparkSession, "images"), files, files_per_scan)
-
-
-@contextmanager
-def decoding(files: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`decode_images`, but the copies are removed when the block ends."""
-    with temporary_folder(files.sparkSession, "images") as folder:
-        yield _decode_in(folder, files, FILES_PER_SCAN)
-
+    decoded = files.withColumn("_image", decode_image(files.sparkSession, "content"))
+    image = F.col("_image")
+    numbers = {"height": image["height"], "width": image["width"], "nChannels": image["n_channels"], "mode": _mode()}
+    fields = [F.nvl(value, F.lit(-1)).alias(name) for name, value in numbers.items()]
+    data = F.nvl(image["data"], F.lit(b"")).alias("data")
+    return decoded.select(F.struct(origin.alias("origin"), *fields, data).alias("image"))
 
-def image_format(content: ColumnOrName) -> Column:
-    """``jpeg`` or ``png`` by the first bytes of ``content``; null for anything else."""
-    return first_match(**{name: F.startswith(content, F.lit(start)) for name, start in SIGNATURES.items()})
-
-
-def _decode_in(folder: SharedPath, files: DataFrame, files_per_scan: int) -> DataFrame:
-    """Spark holds the listing of a scan in one place, so a large collection is decoded in several bounded scans."""
-    spark = files.sparkSession
-    file_count = files.count()
-    scans = file_count // files_per_scan + 1
-    cores = spark.sparkContext.defaultParallelism
-    total_bytes = unpack_files(_named_copies(files, scans, cores), folder.uri)
-    # By default a task would get 32 small files at most, and leave as small a file in any table it writes.
-    tasks = max(cores, (file_count // _FILES_PER_TASK + total_bytes // _BYTES_PER_TASK) // scans)
-    if scans == 1:
-        return _read_copies(folder, 0).coalesce(tasks)
-    decoded = folder / "decoded"
-    for scan in range(scans):
-        _read_copies(folder, scan).coalesce(tasks).write.mode("append").parquet(decoded.uri)
-    return spark.read.schema(DECODED_SCHEMA).parquet(decoded.uri)
-
-
-def _named_copies(files: DataFrame, scans: int, subfolders: int) -> DataFrame:
-    """The files that may decode, under names that spell their origin and format, which spares a join of the pixels."""
-    candidates = files.withColumn("image_format", image_format("content")).where(F.isnotnull("image_format"))
-    draw = F.xxhash64("file_path")
-    spelled = F.regexp_replace(F.hex("file_path"), f"(.{{{_LONGEST_NAME}}})(?=.)", "$1/")
-    places = F.pmod(draw, F.lit(scans)), F.pmod(F.xxhash64(draw), F.lit(subfolders))
-    name = F.format_string("%s/%s/%s.%s", *places, spelled, "image_format")
-    return candidates.where(~_is_cut_off_jpeg("content")).select(name.alias("file_path"), "content")
 
+def decode_images(files: DataFrame, *keep: str) -> DataFrame:
+    """The files of a file table whose content is a JPEG or PNG that decodes to its last pixel, whatever their name.
 
-def _read_copies(folder: SharedPath, scan: int) -> DataFrame:
-    copies = folder / str(scan)
-    copies.make_folder()
-    decoded = folder.spark.read.format("image").options(recursiveFileLookup="true", dropInvalid="true").load(copies.uri)
-    uri = F.col("_metadata.file_path")
-    origin = F.unhex(F.replace(F.regexp_extract(uri, rf"/{folder.name}/{scan}/[0-9]+/([^.]*)", 1), F.lit("/")))
-    return decoded.select(
-        origin.cast("string").alias("origin"),
-        paths.extension(uri).alias("image_format"),
-        "_metadata.file_size",
-        "image.height",
-        "image.width",
-        F.col("image.nChannels").alias("n_channels"),
-        "image.mode",
-        "image.data",
+    The columns are ``origin`` (the ``file_path``), ``image_format``, ``file_size``, ``height``, ``width``,
+    ``n_channels``, ``mode`` and ``data``, and then those named in ``keep``.
+    """
+    decoded = files.select(
+        F.col("file_path").alias("origin"),
+        image_format("content").alias("image_format"),
+        F.length("content").cast("bigint").alias("file_size"),
+        decode_image(files.sparkSession, "content").alias("_image"),
+        *keep,
     )
+    picture = ["_image.height", "_image.width", "_image.n_channels", _mode().alias("mode"), "_image.data"]
+    valid = computed_once(decoded).where("_image IS NOT NULL")
+    return valid.select("origin", "image_format", "file_size", *picture, *keep)
 
 
-def _cut_off_files(files: DataFrame) -> DataFrame:
-    """The check is so cheap that calling Python for each of Spark's small splits would take most of its time."""
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SPLITS_PER_CHECK)
-    marked = files.coalesce(tasks).select("uri", _is_cut_off_jpeg("content").alias("is_cut_off"))
-    return computed_once(marked).where("is_cut_off")
-
-
-def _is_cut_off_jpeg(content: ColumnOrName) -> Column:
-    """The JVM's decoder fills the missing part of such a file with grey and reports success.
-
-    Only the few JPEGs that do not close with an end marker go to Python, which tells a cut from a harmless trailer.
-    """
-    content = as_column(content)
-    is_suspect = F.startswith(content, F.lit(SIGNATURES["jpeg"])) & ~F.endswith(content, F.lit(END_OF_JPEG))
-    return jpeg_is_cut_off(F.when(is_suspect, content))
+def _mode() -> Column:
+    """OpenCV's number for pixels of so many bytes."""
+    return 8 * (F.col("_image.n_channels") - 1)

@@ -14,7 +14,8 @@ from panewright.plans.images import (
     has_image_name,
     not_decoded,
 )
-from panewright.sources.images import DECODED_SCHEMA, decoding
+from panewright.sources.files import FILE_SCHEMA, to_listing
+from panewright.sources.images import decode_images
 from panewright.sources.tables import from_records
 from panewright.storage.database import BatchTable, Database
 from panewright.streaming.runner import start_batches
@@ -24,14 +25,15 @@ def start_image_table(
     files: DataFrame, database: Database, folder: str = "", every: str | None = None
 ) -> StreamingQuery:
     """Append the images that a stream of file rows has below ``folder`` to a table, and set the broken ones aside."""
-    no_images = from_records(database.spark, [], DECODED_SCHEMA)
+    no_files = from_records(files.sparkSession, [], FILE_SCHEMA)
+    no_images = decode_images(no_files)
+    no_rejects = not_decoded(to_listing(no_files), no_images)
     images = BatchTable(database, VALID_IMAGES, no_images.schema, VALID_COMMENT)
-    quarantine = BatchTable(database, QUARANTINE, not_decoded(files, no_images).schema, QUARANTINE_COMMENT)
+    quarantine = BatchTable(database, QUARANTINE, no_rejects.schema, QUARANTINE_COMMENT)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        with decoding(batch) as decoded:
-            stored = images.write(decoded, batch_id)
-        quarantine.write(not_decoded(batch, stored), batch_id)
+        stored = images.write(decode_images(batch), batch_id)
+        quarantine.write(not_decoded(to_listing(batch), stored), batch_id)
 
     candidates = files.where(is_below("file_path", folder) & has_image_name())
     return start_batches(candidates, database, VALID_IMAGES, add_batch, every)

@@ -19,6 +19,7 @@ from panewright.sources.files import FILE_SCHEMA
 from tests.pictures import grey_jpeg, noise, png
 
 LINE_SCHEMA = "file_name string, line_no bigint, raw_line string"
+LONG_NAME = "выгрузка за первый квартал " * 6
 
 
 def at(text: str | None) -> datetime | None:
@@ -107,7 +108,7 @@ def bike_csv_lines() -> list[tuple]:
     ]
     late = [rental(cnt="5"), rental(dteday="2022-11-01"), rental(dteday="", cnt="4"), rental(dteday="2023-01-01")]
     return [
-        *((*line, at("2022-04-01")) for line in as_lines("_a b+c%20=é.csv", early)),
+        *((*line, at("2022-04-01")) for line in as_lines(f"_a b+c%20=é {LONG_NAME}.csv", early)),
         *((*line, at("2022-10-15")) for line in as_lines("no/header.csv", late, first=2)),
         ("only header.csv", 1, header, at("2022-12-01")),
     ]
@@ -117,7 +118,8 @@ def people_csv_lines() -> list[tuple]:
     lines = ["Name,Age,Location", '"A, ""B""",007,NULL', ' c ,"", d ,e', ",,", 'f,"unclosed, to the end', "#g", "  "]
     lines += ['h"i,\\N,"j\\"', "Name,Age,Location", "é,é," + "x" * 20_000]
     typed = ["Name,Age,Location", "TRUE,2147483648,1e5", "false,-1,99999999999999999999"]
-    return as_lines("people.csv", lines) + as_lines("007", typed)
+    short_header = ["Name,Age", "k,1," + "y" * 30_000]
+    return as_lines("people.csv", lines) + as_lines("007", typed) + as_lines(LONG_NAME, short_header)
 
 
 def call(number: int, **fields) -> dict:
@@ -173,7 +175,8 @@ def fire_csv_lines() -> list[tuple]:
         "6,short",
         "",
     ]
-    return as_lines("a.csv", [header, *map(export_line, calls())]) + as_lines("é (2)+%.csv", [" ", *restated])
+    later_file = as_lines(f"é (2)+% {LONG_NAME}.csv", [" ", *restated])
+    return as_lines("a.csv", [header, *map(export_line, calls())]) + later_file
 
 
 def run(
@@ -216,6 +219,13 @@ def stored_files() -> list[tuple]:
         "photos/Red/upper.JPG": grey_jpeg(8, 8),
         "photos/Red/deeper/down.jpg": grey_jpeg(8, 8),
         "photos/Red/cut.png": png(noise(30, 30, 3))[:900],
+        "photos/Red/closed early.jpg": grey_jpeg(200, 200)[:-300] + b"\xff\xd9",
+        "photos/Red/no end marker.jpg": grey_jpeg(24, 16)[:-2],
+        "photos/Red/see-through colour.jpg": png(noise(2, 3, 3), b"tRNS" + bytes(6)),
+        "photos/Red/" + "n" * 300 + ".jpg": grey_jpeg(8, 8),
+        "photos/Red/" + "n" * 300 + ".txt": b"text",
+        "photos/../up.jpg": grey_jpeg(8, 8),
+        "photos/red": b"a file beside the folder of that name",
         "photos/direct.jpg": grey_jpeg(8, 8),
         "photos/" + "long" * 55 + "/" + "name" * 55 + ".PNG": png(noise(3, 2, 1)),
         "store/jpeg.png": grey_jpeg(8, 16),
@@ -229,6 +239,11 @@ def stored_files() -> list[tuple]:
     return [(path, datetime(2000 + n, 3, 12, 2, 30), content) for n, (path, content) in enumerate(contents.items())]
 
 
+def file_uploads() -> list[tuple]:
+    uploads = [(None, png(noise(40, 3, 4))), ("top.png", png(noise(17, 50, 3))), ("top.png", None), ("", b"text")]
+    return [(number, path, at("2024-01-01"), None, content) for number, (path, content) in enumerate(uploads)]
+
+
 def sheets() -> list[tuple]:
     ranges = [None, "b2:aB4", "A1:AD", "A2:B", "D1:B", "A3:C2", "A1:Z ", "AAAA1:AAAB"]
     ranges += ["A1:C99999999999999999999", "H1:K"]
@@ -263,6 +278,10 @@ def write(folder: Path, empty: bool = False) -> str:
         ),
         "experiment_runs": (RUN_SCHEMA, experiment_runs()),
         "stored_files": (FILE_SCHEMA, stored_files()),
+        "file_uploads": (
+            "upload_id bigint, file_path string, uploaded_at timestamp_ntz, overwrite boolean, content binary",
+            file_uploads(),
+        ),
         "sheets": ("sheet_id bigint, title string, read_range string", sheets()),
         "sheet_rows": ("sheet_id bigint, row_no bigint, cells array<string>", sheet_rows()),
     }

@@ -1,7 +1,8 @@
-"""Tiny image files for the tests, and a slow but plain PNG decoder to check Spark's against."""
+"""Tiny image files for the tests, and slow but plain readers to check the library's decoder against."""
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
 
@@ -22,12 +23,13 @@ def stored_order(pixels: np.ndarray) -> bytes:
     return pixels[..., [0] if channels == 1 else [2, 1, 0, 3][:channels]].tobytes()
 
 
-def png(pixels: np.ndarray) -> bytes:
-    """An 8-bit PNG that declares a gamma, which a decoder must not apply."""
+def png(pixels: np.ndarray, *extra: bytes, colour_type: int | None = None) -> bytes:
+    """An 8-bit PNG with ``extra`` chunks. It declares a gamma, which a decoder must not apply."""
     height, width, channels = pixels.shape
     chunks = [
-        b"IHDR" + struct.pack(">IIBBBBB", width, height, 8, _COLOUR_TYPES[channels], 0, 0, 0),
+        b"IHDR" + struct.pack(">IIBBBBB", width, height, 8, colour_type or _COLOUR_TYPES[channels], 0, 0, 0),
         b"gAMA" + struct.pack(">I", 100_000),
+        *extra,
         b"IDAT" + zlib.compress(b"".join(b"\0" + row.tobytes() for row in pixels)),
         b"IEND",
     ]
@@ -38,12 +40,13 @@ def png(pixels: np.ndarray) -> bytes:
 def grey_jpeg(height: int, width: int, channels: int = 3, comment: bytes = b"") -> bytes:
     """A baseline JPEG in which every value is 128: each block is two one-bit codes, "no change" and "end of block"."""
     components = range(1, channels + 1)
-    one_code = bytes([1] + [0] * 16)
+    # Each table also has a longer code, so that other bits would give another picture, as they do in a real file.
+    codes = bytes([1, 1] + [0] * 14 + [0, 7])
     segments = [
         (0xFE, comment),
         (0xDB, bytes([0] + [1] * 64)),
         (0xC0, struct.pack(">BHHB", 8, height, width, channels) + b"".join(bytes([n, 0x11, 0]) for n in components)),
-        (0xC4, b"\x00" + one_code + b"\x10" + one_code),
+        (0xC4, b"\x00" + codes + b"\x10" + codes),
         (0xDA, bytes([channels]) + b"".join(bytes([n, 0]) for n in components) + b"\x00\x3f\x00"),
     ]
     headers = b"".join(struct.pack(">BBH", 0xFF, marker, len(body) + 2) + body for marker, body in segments)
@@ -56,12 +59,14 @@ def decode_png(content: bytes) -> np.ndarray | None:
     if not content.startswith(PNG_SIGNATURE) or len(content) < 33:
         return None
     width, height, _, colour_type = struct.unpack(">IIBB", content[16:26])
-    channels = {kind: count for count, kind in _COLOUR_TYPES.items()}[colour_type]
-    packed, position = b"", 8
+    channels = {kind: count for count, kind in _COLOUR_TYPES.items()}.get(colour_type, 1)
+    packed, palette, position = b"", b"", 8
     while position + 8 <= len(content):
         length, kind = struct.unpack(">I4s", content[position : position + 8])
         if kind == b"IDAT":
             packed += content[position + 8 : position + 8 + length]
+        elif kind == b"PLTE":
+            palette = content[position + 8 : position + 8 + length]
         position += length + 12
     filtered, stride = zlib.decompressobj().decompress(packed), width * channels + 1
     if len(filtered) < stride * height:
@@ -74,14 +79,50 @@ def decode_png(content: bytes) -> np.ndarray | None:
             nearest = min((left, up, corner), key=lambda value: abs(left + up - corner - value))
             row.append((byte + (0, left, up, (left + up) // 2, nearest)[filtered[start]]) % 256)
         rows.append(row)
-    return np.array(rows, np.uint8)[1:, channels:].reshape(height, width, channels)
+    pixels = np.array(rows, np.uint8)[1:, channels:].reshape(height, width, channels)
+    return np.frombuffer(palette, np.uint8).reshape(-1, 3)[pixels[..., 0]] if colour_type == 3 else pixels
 
 
 def shape_of(content: bytes) -> tuple[int, int, int] | None:
     """Height, width and channels of a whole PNG or baseline JPEG; ``None`` for anything else."""
     if content.startswith(b"\xff\xd8"):
-        if not 0 < content.rfind(b"\xff\xda") < content.rfind(b"\xff\xd9"):
+        try:
+            return _walk_jpeg(content)
+        except (struct.error, LookupError, StopIteration):
             return None
-        return struct.unpack_from(">HHB", content, content.rindex(b"\xff\xc0") + 5)
     pixels = decode_png(content)
     return None if pixels is None else pixels.shape
+
+
+def _walk_jpeg(content: bytes) -> tuple[int, int, int] | None:
+    """Follow the Huffman codes of a baseline JPEG through every block, without regard to any end marker."""
+    position, marker, tables = 2, 0, {}
+    while marker != 0xDA:
+        _, marker, length = struct.unpack_from(">BBH", content, position)
+        body, position = content[position + 4 : position + 2 + length], position + 2 + length
+        if marker == 0xC0:
+            height, width, channels = struct.unpack_from(">HHB", body, 1)
+            sampling = [divmod(body[7 + 3 * channel], 16) for channel in range(channels)]
+        while marker == 0xC4 and body:
+            symbols, code, table = iter(body[17:]), 0, tables.setdefault(body[0], {})
+            for size, count in enumerate(body[1:17], start=1):
+                table.update({f"{code + step:0{size}b}": next(symbols) for step in range(count)})
+                code = 2 * (code + count)
+            body = bytes(symbols)
+    scan = re.split(rb"\xff(?!\x00)", content[position:])[0].replace(b"\xff\x00", b"\xff")
+    bits, used = "".join(f"{byte:08b}" for byte in scan), 0
+
+    def read(table: dict[str, int]) -> int:
+        nonlocal used
+        code = next(bits[used : used + size] for size in range(1, 17) if bits[used : used + size] in table)
+        used += len(code) + table[code] % 16
+        return table[code]
+
+    across, down = (8 * max(factors) for factors in zip(*sampling))
+    for _ in range(-(-width // across) * -(-height // down)):
+        for channel in (channel for channel, (h, v) in enumerate(sampling) for _ in range(h * v)):
+            read(tables[body[2 + 2 * channel] // 16])
+            place = 1
+            while place < 64 and (symbol := read(tables[16 + body[2 + 2 * channel] % 16])):
+                place += symbol // 16 + 1
+    return (height, width, channels) if used <= len(bits) else None

@@ -10,7 +10,7 @@ from panewright.functions import clock
 from panewright.functions.cells import parse_range, used_cells
 from panewright.functions.text import parse_as, safe_int
 from panewright.plans.fire.layout import DATE, TIME
-from panewright.sources.files import original_path, visible_path
+from panewright.sources.files import is_safe_path
 from panewright.sources.tables import from_records
 
 EPOCH = datetime(1970, 1, 1)
@@ -104,12 +104,10 @@ def test_used_cells(evaluate):
     assert evaluate(lambda cells: used_cells(cells, 2, 4), "array<string>", rows) == [["", "c"], [], []]
 
 
-def test_visible_paths_stay_in_their_root_and_can_be_undone(evaluate):
-    names = ["a/b c+é.jpg", "../../up", "/absolute", "_a/.b", "a//b/", "%-%3A:%25"]
-    visible = evaluate(visible_path, "string", names)
-    assert visible[0] == names[0]
-    assert all(part and part[0] not in "._" and ":" not in part for path in visible for part in path.split("/"))
-    assert evaluate(original_path, "string", visible) == names
+def test_only_paths_that_stay_in_their_root_and_fit_are_safe(evaluate):
+    safe = ["a/b.jpg", "_DONE", ".a/..b/100%: é", "é" * 127]
+    unsafe = [None, "", "/a", "a/", "a//b", "../a", "a/./b", "a\tb", "é" * 128, "a/" * 512 + "b"]
+    assert evaluate(is_safe_path, "string", safe + unsafe) == [True] * len(safe) + [False] * len(unsafe)
 
 
 def test_moments_and_durations():

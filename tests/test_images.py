@@ -2,20 +2,25 @@
 
 import hashlib
 import re
+import uuid
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from panewright.plans.images import profile_folders
+from panewright import cli
+from panewright.plans.images import classify_folders, profile_folders, store_thumbnails, validate_folder
 from panewright.queries import images
+from panewright.sources import file_tasks
 from panewright.sources.files import FILE_SCHEMA
 from panewright.sources.images import decode_images, read_images
 from panewright.sources.tables import read_table
+from panewright.storage.scratch import scratch_root
 from tests.pictures import PNG_SIGNATURE, decode_png, grey_jpeg, noise, png, shape_of, stored_order
-from tests.support import assert_same_rows, frame, run_sql
+from tests.support import assert_same_rows, frame, plan_of, run_sql
 
 MODES = {1: 0, 3: 16, 4: 24}
+PHOTOS = r"photos/[^/]+/[^/]*\.jpg"
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
@@ -30,7 +35,7 @@ def contents(data_dir, pattern=".*") -> dict[str, bytes]:
 
 def test_tree_ingest(spark, data_dir):
     expected = []
-    for path, content in contents(data_dir, images.PHOTO_REGEX).items():
+    for path, content in contents(data_dir, PHOTOS).items():
         if shape := shape_of(content):
             expected.append((path, *shape, MODES[shape[2]], int(np.prod(shape))))
         elif content:
@@ -87,15 +92,103 @@ def test_mean_colours_weigh_every_pixel_alike(spark):
     assert profile_folders(decode_images(rows)).first()[-3:] == pytest.approx(tuple(expected))
 
 
-def test_a_large_collection_is_decoded_in_several_scans(spark, odd_dir):
+def decoded(spark, files: list[bytes]) -> list[tuple | None]:
+    rows = decode_images(frame(spark, FILE_SCHEMA, [(str(n), None, file) for n, file in enumerate(files)])).collect()
+    found = {row.origin: (row.height, row.width, row.n_channels, row.mode, row.data) for row in rows}
+    return [found.get(str(number)) for number in range(len(files))]
+
+
+def test_a_jpeg_is_judged_by_its_pixels_not_by_its_end_marker(spark):
+    whole = grey_jpeg(160, 200)
+    with_stray_bytes = whole.replace(b"\xff\xdb", b"??\xff\xdb")
+    complete = [whole, whole[:-1], whole[:-2], with_stray_bytes]
+    cut_off = [whole[:-3], whole[:-280] + b"\xff\xd9", with_stray_bytes[:-280] + b"\xff\xd9", whole[:150]]
+    assert decoded(spark, complete + cut_off) == [(160, 200, 3, 16, b"\x80" * 96_000)] * 4 + [None] * 4
+
+
+def test_a_progressive_jpeg_needs_all_its_scans(spark, large_sample_dir):
+    uploads = run_sql(large_sample_dir, "SELECT content FROM file_uploads WHERE content IS NOT NULL ORDER BY upload_id")
+    whole = next(file for (file,) in uploads[1] if b"\xff\xc2\x00\x11" in file and file.endswith(b"\xff\xd9"))
+    full, unmarked, *cut_off = decoded(spark, [whole, whole[:-2], whole[: whole.rindex(b"\xff\xda")], whole[:-4]])
+    assert full and unmarked == full and cut_off == [None, None]
+
+
+def test_png_channels_follow_the_header(spark):
+    def row(*pixels):
+        return np.array([pixels], np.uint8)
+
+    files = [
+        png(row([1, 2, 3], [0, 0, 0]), b"tRNS" + bytes(6)),
+        png(row([7], [0]), b"tRNS" + bytes(2)),
+        png(row([7, 99], [8, 0]), colour_type=4),
+        png(row([1], [0]), b"PLTE" + bytes([1, 2, 3, 4, 5, 6]), b"tRNS" + bytes(1), colour_type=3),
+    ]
+    assert decoded(spark, files) == [
+        (1, 2, 3, 16, bytes([3, 2, 1, 0, 0, 0])),
+        (1, 2, 1, 0, bytes([7, 0])),
+        (1, 2, 1, 0, bytes([7, 8])),
+        (1, 2, 3, 16, bytes([6, 5, 4, 3, 2, 1])),
+    ]
+
+
+def test_a_table_is_decoded_once_in_its_own_tasks_without_copies(spark, odd_dir):
     files = read_table(spark, odd_dir, "stored_files")
-    in_one, in_several = decode_images(files), decode_images(files, files_per_scan=6)
-    assert in_several.dtypes == in_one.dtypes
-    assert_same_rows(in_several, in_one)
+    plan = plan_of(decode_images(files).where("height > 2"))
+    assert plan.count("panewright_decode_image(") == 1 and "Exchange" not in plan and "Python" not in plan
+    before = scratch_root(spark).children()
+    assert decode_images(files).collect() and scratch_root(spark).children() == before
+
+
+def test_a_preview_opens_five_files_and_a_load_opens_each_once(database, tmp_path, monkeypatch):
+    photos, log, read_contents = tmp_path / "photos", tmp_path / "opened", file_tasks.read_contents
+    for folder in (photos, log):
+        folder.mkdir()
+    for number in range(40):
+        (photos / f"{number}.jpg").write_bytes(grey_jpeg(8, 8) if number % 4 else b"text")
+
+    def logging_reader(root, batches):
+        for batch in read_contents(root, batches):
+            for _ in range(len(batch)):
+                (log / uuid.uuid4().hex).touch()
+            yield batch
+
+    monkeypatch.setattr(file_tasks, "read_contents", logging_reader)
+    cli.main(["preview-images", "--pattern", f"{tmp_path}/ph*/*.jpg"])
+    assert len(list(log.iterdir())) == 5
+    assert validate_folder(str(photos), database).where("status = 'valid'").count() == 30
+    assert len(list(log.iterdir())) == 5 + 40
+
+
+def thumbnail(pixels: np.ndarray, size: int) -> tuple[int, int, list[float]]:
+    height, width, _ = pixels.shape
+    rows, columns = (max(side * size // max(height, width, size), 1) for side in (height, width))
+    covered = defaultdict(list)
+    for y, x in np.ndindex(height, width):
+        covered[y * rows // height, x * columns // width].append(np.resize(pixels[y, x], 3)[::-1])
+    return rows, columns, [value for place in sorted(covered) for value in np.mean(covered[place], axis=0)]
+
+
+def test_thumbnails(spark, data_dir):
+    both = "SELECT file_path, upload_id, content FROM (FROM stored_files UNION ALL BY NAME FROM file_uploads)"
+    files = {(path, upload): content for path, upload, content in run_sql(data_dir, both)[1] if content}
+    rows = images.thumbnail_table(spark, data_dir).collect()
+    shapes = [(*key, *shape[:2]) for key, content in files.items() if (shape := shape_of(content))]
+    is_progressive = {key: b"\xff\xc2\x00" in content and content[:1] == b"\xff" for key, content in files.items()}
+    assert_same_rows([row[:4] for row in rows if not is_progressive[row[:2]]], shapes)
+    for row in rows:
+        assert len(row.pixels) == 3 * row.thumb_height * row.thumb_width
+        if row.height * row.width < 10**5 and (pixels := decode_png(files[row[:2]])) is not None:
+            height, width, means = thumbnail(pixels, 16)
+            assert row[4:] == (height, width, pytest.approx(means, abs=0.5))
+
+
+def test_the_thumbnail_size_is_a_parameter(spark, database):
+    files = frame(spark, FILE_SCHEMA, [("wide", None, grey_jpeg(9, 100, channels=1))])
+    assert store_thumbnails(files, database, size=4).collect() == [("wide", 9, 100, 1, 4, [128] * 12)]
 
 
 def test_preview(spark, data_dir, capsys):
-    photos = {path for path, content in contents(data_dir, images.PHOTO_REGEX).items() if content}
+    photos = {path for path, content in contents(data_dir, PHOTOS).items() if content}
     origins = [row.origin for row in images.origin_preview(spark, data_dir).collect()]
     assert len(origins) == len(set(origins)) == min(5, len(photos)) and set(origins) <= photos
     assert "|    |-- nChannels: integer" in capsys.readouterr().out
@@ -116,11 +209,12 @@ def test_reading_one_file_a_pattern_and_a_tree(spark, tmp_path):
     assert heights("*.png") == {"top +é.png": 3}
     assert heights("*/*.png") == {"a/one.png": 3, "a/bad.png": -1}
     assert heights("a", recursive=True, drop_invalid=True) == {"a/one.png": 3, "a/b/two.png": 3}
+    assert heights("[a-c]/{one,b?d}.[!j]*") == heights("a") == {"a/one.png": 3, "a/bad.png": -1}
     assert heights("nowhere/*.png") == {}
 
 
 def test_classifier_keeps_copies_together(spark, data_dir):
-    photos = {path: content for path, content in contents(data_dir, images.PHOTO_REGEX).items() if shape_of(content)}
+    photos = {path: content for path, content in contents(data_dir, PHOTOS).items() if shape_of(content)}
     rows = images.folder_classifier(spark, data_dir).collect()
     assert sorted((row.origin, row.label) for row in rows) == [(path, path.split("/")[1]) for path in sorted(photos)]
     assert {row.prediction for row in rows} <= {row.label for row in rows if row.split == "train"}
@@ -132,3 +226,10 @@ def test_classifier_beats_the_commonest_label_on_held_out_photos(spark, large_sa
     commonest = max(Counter(row.label for row in tested).values())
     assert len(tested) >= 100
     assert sum(row.prediction == row.label for row in tested) >= commonest + 0.3 * len(tested)
+
+
+def test_classifier_takes_any_number_of_folders(spark, database):
+    files = frame(spark, FILE_SCHEMA, [(f"{n}/a.png", None, png(noise(2, 2, 3, n))) for n in range(900)])
+    rows = classify_folders(decode_images(files), database).collect()
+    learned = {row.label for row in rows if row.split == "train"}
+    assert len(rows) == 900 and len(learned) >= 700 and {row.prediction for row in rows} <= learned

@@ -1,5 +1,6 @@
 """CSV files, folder trees and spreadsheet rows."""
 
+import hashlib
 import logging
 from datetime import date, datetime, timezone
 
@@ -7,13 +8,15 @@ import pytest
 from pyspark.errors import PySparkException
 
 from panewright.plans import bike
+from panewright.plans.file_store import export_files
+from panewright.plans.fire import layout
 from panewright.sources.csv import read_csv
-from panewright.sources.files import list_data_files, list_files, original_path, read_files, unpack_files
+from panewright.sources.files import list_data_files, list_entries, list_files, read_files
 from panewright.sources.lines import read_lines, unpack_lines
 from panewright.sources.sheets import EmptySheet, read_sheet, tabulate_rows, write_cells
 from panewright.sources.tables import read_path, read_table
 from tests.odd_tables import LINE_SCHEMA, as_lines, rental
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, rows_moved
 
 
 @pytest.fixture
@@ -67,17 +70,64 @@ def test_rentals_keep_promised_types_and_infer_added_columns(spark, tmp_path, ca
     assert "{'cnt': 'string'}" in caplog.text
 
 
+def test_a_rental_line_by_position(spark, tmp_path):
+    (tmp_path / "hours.csv").write_text("header\n901,12,2022-07-04,3,11,7,17,1,5,0,2,0.61,0.62,0.63,0.64,30,40,70\n")
+    assert bike.to_hourly(bike.read_rentals(spark, str(tmp_path))).first().asDict() == {
+        **{"instant": 901, "area": 12, "dteday": date(2022, 7, 4), "season": 3, "yr": 11, "mnth": 7, "hr": 17},
+        **{"holiday": 1, "weekday": 5, "workingday": 0, "weathersit": 2, "temp": 0.61, "atemp": 0.62, "hum": 0.63},
+        **{"windspeed": 0.64, "casual": 30, "registered": 40, "cnt": 70, "atempx2": 1.24},
+    }
+
+
+def test_an_export_line_by_position(spark, tmp_path):
+    # The call is made up for the test.
+    (tmp_path / "calls.csv").write_text(
+        "header\n101,M5,202,Aid,1/2/2023,01/01/2023,1/2/2023 12:00:01 AM,1/2/2023 1:00:02 AM,1/2/2023 2:00:03 am,"
+        "01/02/2023 03:00:04 AM,1/2/2023 12:00:05 PM,1/2/2023 1:00:06 PM,1/2/2023 2:00:07 PM,Moved,"
+        '1/2/2023 11:00:08 PM,1 Elm St,Town,30303,B04,05,0606,A,E,3,TRUE,Urgent,2,MEDIC,4,7,8,North,'
+        '"(1.5, -2.5)",101-M5\n'
+    )
+    stages = {"received": 0, "entry": 1, "dispatch": 2, "response": 3, "on_scene": 12, "transport": 13, "hospital": 14}
+    times = {f"{stage}_dt_tm": datetime(2023, 1, 2, hour, 0, n) for n, (stage, hour) in enumerate(stages.items(), 1)}
+    assert read_csv(spark, str(tmp_path), layout.LAYOUT).first().asDict() == {
+        **{"call_number": 101, "unit_id": "M5", "incident_number": 202, "call_type": "Aid", **times},
+        **{"call_date": datetime(2023, 1, 2), "watch_date": datetime(2023, 1, 1), "call_final_disposition": "Moved"},
+        **{"available_dt_tm": datetime(2023, 1, 2, 23, 0, 8), "address": "1 Elm St", "city": "Town"},
+        **{"zipcode_of_incident": 30303, "battalion": "B04", "station_area": "05", "box": "0606"},
+        **{"original_priority": "A", "priority": "E", "final_priority": 3, "als_unit": True},
+        **{"call_type_group": "Urgent", "number_of_alarms": 2, "unit_type": "MEDIC"},
+        **{"unit_sequence_in_call_dispatch": 4, "fire_prevention_district": "7", "supervisor_district": "8"},
+        **{"neighborhood_district": "North", "location": "(1.5, -2.5)", "row_id": "101-M5"},
+    }
+
+
 def test_zoned_times_are_read_as_utc(spark, tmp_path):
     frame(spark, "time timestamp", [(datetime(2016, 3, 13, 2, 30, 0, 7, timezone.utc),)]).write.orc(f"{tmp_path}/t")
     assert read_path(spark, f"{tmp_path}/t", "orc").first().time == datetime(2016, 3, 13, 2, 30, 0, 7)
 
 
-def test_a_file_table_survives_being_unpacked_and_read_again(spark, odd_dir, tmp_path):
+def test_an_export_writes_true_names_and_sets_the_rest_aside(spark, odd_dir, tmp_path):
     files = read_table(spark, odd_dir, "stored_files")
     root = tmp_path / "a root with 100% odd name"
-    unpack_files(files, str(root))
-    read_back = read_files(spark, str(root)).select(original_path("file_path"), "content")
-    assert_same_rows(read_back, files.drop("modified_at"))
+    (root / "top.png").mkdir(parents=True)
+    manifest = export_files(files, str(root)).collect()
+    on_disk = {str(path.relative_to(root)): path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
+    arrived = [(path, "written", len(file), hashlib.sha256(file).hexdigest()) for path, file in on_disk.items()]
+    assert_same_rows([row for row in manifest if row.status == "written"], arrived)
+    statuses = {row.file_path: row.status for row in manifest}
+    assert len(statuses) == files.count() and "store/exports/1/_DONE" in on_disk
+    assert statuses["photos/../up.jpg"] == "unsafe_path"
+    assert (statuses["photos/red"], statuses["top.png"]) == ("names_a_folder", "unwritable")
+    assert_same_rows(read_files(spark, str(root)).drop("modified_at"), on_disk.items())
+
+
+def test_one_folder_is_listed_without_descending(spark, tmp_path):
+    for number in range(50):
+        (tmp_path / "deep" / str(number)).mkdir(parents=True)
+    (tmp_path / "_top").write_text("abc")
+    entries = list_entries(spark, str(tmp_path))
+    assert_same_rows(entries.drop("modified_at"), [("_top", False, 3), ("deep", True, None)])
+    assert rows_moved(spark, lambda: list_files(spark, str(tmp_path), recursive=False).collect())[0] < 10
 
 
 def test_listing_shows_empty_and_hidden_files(spark, tmp_path):
