@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panewright.functions.cells import cell_at, padded
+from panewright.functions.cells import cell_at, padded, parse_cell
 from panewright.functions.columns import first_match
 from panewright.functions.text import ascii_lower, safe_int
 from panewright.operators.projections import in_few_files
@@ -18,15 +18,22 @@ from panewright.sources.sheets import (
     in_default_range,
     in_requested_range,
     tabulate_sheets,
+    under_headers,
     with_bounds,
     write_cells,
 )
 from panewright.storage.database import Database
+from panewright.storage.scratch import staged
 
 CELLS = "sheet_cells"
 RANGE_ROWS = "sheet_range_rows"
 MALFORMED_RANGES = "sheet_malformed_ranges"
 PEOPLE = "sheet_people"
+STATUS_NOTES = "sheet_status_notes"
+NOTED_ROWS = "sheet_rows_with_status"
+
+_NOTE = "Load status: "
+_IS_LOADED = "row_no <= last_used_row AND size(header) > 0"
 
 
 def load_cells(sheet_rows: DataFrame, database: Database) -> DataFrame:
@@ -46,7 +53,7 @@ def load_cells(sheet_rows: DataFrame, database: Database) -> DataFrame:
 def load_ranges(sheets: DataFrame, sheet_rows: DataFrame, database: Database) -> DataFrame:
     """Replace the table of the padded rows in each sheet's own ``read_range``, and that of the malformed ranges."""
     tables = tabulate_sheets(in_requested_range(sheet_rows, sheets))
-    rows = tables.rows.where("row_no <= last_used_row AND size(header) > 0").select(
+    rows = tables.rows.where(_IS_LOADED).select(
         "sheet_id", "row_no", "header", padded("cells", F.size("header")).alias("cells")
     )
     malformed = with_bounds(sheets).where(F.isnull("bounds")).drop("bounds")
@@ -104,11 +111,55 @@ def load_report(sheets: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     return report.fillna(0)
 
 
-def write_back_status(sheets: DataFrame, sheet_rows: DataFrame, cell: str) -> DataFrame:
-    """The rows of all sheets after telling the owner of each requested one, in ``cell``, how its load went."""
-    message = F.format_string("%s: %s rows, %s too long", "status", "data_rows", "long_rows")
-    updates = load_report(sheets, sheet_rows).select("sheet_id", F.lit(cell).alias("cell"), message.alias("value"))
-    return write_cells(sheet_rows, updates)
+def write_back_status(sheets: DataFrame, sheet_rows: DataFrame, database: Database, cell: str) -> DataFrame:
+    """Store all sheets with a note in ``cell`` of each requested one on how loading its own range went.
+
+    Returns each such sheet's ``message``, the ``outcome`` and the ``cell_value`` that is now stored. Only an empty cell
+    or an earlier note is ``written``. A cell with other content is ``occupied``, and one that the next load would take
+    for data, or whose new row it would take for the header, is ``in_read_range``. A rerun thus changes nothing.
+    """
+    place = sheets.sparkSession.range(1).select(parse_cell(F.lit(cell))).first()[0]
+    if place is None:
+        raise ValueError(f"not a cell address: {cell!r}")
+
+    def cell_values(rows: DataFrame) -> DataFrame:
+        value = cell_at("cells", place.column_no - 1).alias("cell_value")
+        return rows.where(F.col("row_no") == place.row_no).select("sheet_id", value)
+
+    row_no, column_no = F.lit(place.row_no), F.lit(place.column_no)
+    in_rows = row_no.between(F.col("bounds.first_row"), F.col("bounds.last_row"))
+    in_columns = column_no.between(F.col("bounds.first_column"), F.col("bounds.last_column"))
+    outcome = first_match(
+        occupied=(F.col("cell_value") != "") & ~F.col("cell_value").startswith(_NOTE),
+        in_read_range=in_rows & (in_columns | (row_no < F.col("header_row"))),
+        written=F.lit(True),
+    )
+    judged = _load_messages(sheets, sheet_rows).join(cell_values(sheet_rows), "sheet_id", "left")
+    notes = judged.select("sheet_id", "message", outcome.alias("outcome"))
+
+    def with_notes(stored: DataFrame) -> DataFrame:
+        updates = stored.where("outcome = 'written'").withColumns({"cell": F.lit(cell), "value": F.col("message")})
+        return write_cells(sheet_rows, updates)
+
+    datasets = [
+        Dataset(STATUS_NOTES, f"Each sheet's load status and whether it went into {cell}", lambda: notes),
+        Dataset(NOTED_ROWS, "All spreadsheet rows, with the load status written in", with_notes, (STATUS_NOTES,)),
+    ]
+    tables = refresh(database, STATUS_NOTES, datasets)
+    return tables[STATUS_NOTES].join(cell_values(tables[NOTED_ROWS]), "sheet_id", "left").fillna("")
+
+
+def _load_messages(sheets: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Per requested sheet its ``bounds`` and ``header_row``, and a ``message`` on what :func:`load_ranges` gives."""
+    rows = in_requested_range(sheet_rows, sheets)
+    headers = staged(find_headers(rows))
+    is_long = F.size("cells") > F.size("header")
+    counts = under_headers(rows, headers).groupBy("sheet_id")
+    counts = counts.agg(F.count_if(~is_long & F.expr(_IS_LOADED)).alias("loaded"), F.count_if(is_long).alias("long"))
+    figures = F.format_string("%s rows, %s too long", F.zeroifnull("loaded"), F.zeroifnull("long"))
+    message = F.concat(F.lit(_NOTE), F.when(F.isnull("bounds"), "malformed range").otherwise(figures))
+    facts = with_bounds(sheets).join(headers, "sheet_id", "left").join(counts, "sheet_id", "left")
+    return facts.select("sheet_id", "bounds", "header_row", message.alias("message"))
 
 
 def _long_rows(table: str, tables: Tabulated) -> Dataset:

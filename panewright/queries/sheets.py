@@ -30,8 +30,9 @@ def people_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sheets with their load status written into the cell AA1, just beside the range that is read."""
-    return sheets.write_back_status(read_table(spark, data_dir, "sheets"), _rows(spark, data_dir), "AA1")
+    """Store the sheets with their load status in the cell AA1, beside the usual range, and say where that was free."""
+    requested = read_table(spark, data_dir, "sheets")
+    return sheets.write_back_status(requested, _rows(spark, data_dir), _database(spark), "AA1")
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,15 +29,16 @@ def _named_cell(name: str) -> str:
 
 
 _ROWS = _with_headers("SELECT * REPLACE (cells[:26] AS cells) FROM sheet_rows")
-_REQUESTED_ROWS = f"""
-SELECT sheet_id, row_no, cells[first_column:last_column] AS cells
-FROM sheet_rows JOIN (
+_RANGES = f"""
+SELECT *, first_column <= last_column AND first_row <= last_row AS is_range FROM (
     SELECT sheet_id, {_column_number("r.c1")} AS first_column, {_column_number("r.c2")} AS last_column,
            try_cast(r.r1 AS double) AS first_row, coalesce(try_cast(r.r2 AS double), 'inf'::double) AS last_row
     FROM (SELECT *, regexp_extract(coalesce(read_range, 'A1:Z'),
                                    '^([A-Za-z]{{1,3}})([0-9]+):([A-Za-z]{{1,3}})([0-9]*)$',
-                                   ['c1', 'r1', 'c2', 'r2']) AS r FROM sheets)) USING (sheet_id)
-WHERE first_column <= last_column AND row_no BETWEEN first_row AND last_row"""
+                                   ['c1', 'r1', 'c2', 'r2']) AS r FROM sheets))"""
+_REQUESTED_ROWS = f"""
+SELECT sheet_id, row_no, cells[first_column:last_column] AS cells FROM sheet_rows JOIN ({_RANGES}) USING (sheet_id)
+WHERE is_range AND row_no BETWEEN first_row AND last_row"""
 
 CELLS = f"""
 SELECT sheet_id, row_no, column_no, header[column_no] AS column_name, coalesce(cells[column_no], '') AS cell_value
@@ -66,11 +67,20 @@ FROM (SELECT *, list_transform(header, lambda n: translate(trim(n, ' '), '{strin
                                                            '{string.ascii_lowercase}')) AS names FROM ({_ROWS}))
 WHERE is_data AND list_has_all(names, ['name', 'age', 'location']) AND len(cells) BETWEEN 1 AND len(header)"""
 
-ROWS_WITH_STATUS = f"""
-SELECT sheet_id, row_no,
-       CASE WHEN message IS NULL THEN cells
-            ELSE list_resize(coalesce(cells, []), 26, '') || [message] || coalesce(cells, [])[28:] END AS cells
-FROM sheet_rows FULL JOIN (
-    SELECT sheet_id, 1::bigint AS row_no,
-           status || ': ' || data_rows || ' rows, ' || long_rows || ' too long' AS message
-    FROM ({LOAD_REPORT})) USING (sheet_id, row_no)"""
+STATUS_NOTES = f"""
+WITH shapes AS (
+    SELECT sheet_id, min(row_no) AS header_row, count(*) FILTER (len(cells) > len(header)) AS too_long
+    FROM ({_with_headers(_REQUESTED_ROWS)}) GROUP BY sheet_id),
+loads AS (SELECT sheet_id, count(*) AS loaded FROM ({RANGE_ROWS}) GROUP BY sheet_id),
+targets AS (SELECT sheet_id, cells[27] AS held FROM sheet_rows WHERE row_no = 1)
+SELECT sheet_id,
+       'Load status: ' || CASE WHEN is_range
+                               THEN coalesce(loaded, 0) || ' rows, ' || coalesce(too_long, 0) || ' too long'
+                               ELSE 'malformed range' END AS message,
+       CASE WHEN held <> '' AND NOT starts_with(held, 'Load status: ') THEN 'occupied'
+            WHEN is_range AND 1 BETWEEN first_row AND last_row
+                 AND (27 BETWEEN first_column AND last_column OR header_row > 1) THEN 'in_read_range'
+            ELSE 'written' END AS outcome,
+       CASE outcome WHEN 'written' THEN message ELSE coalesce(held, '') END AS cell_value
+FROM ({_RANGES})
+LEFT JOIN shapes USING (sheet_id) LEFT JOIN loads USING (sheet_id) LEFT JOIN targets USING (sheet_id)"""

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from panewright.plans import bike, sheets
-from panewright.plans.chain import Dataset, refresh
+from panewright.plans.chain import Dataset, history_table, refresh
 from panewright.plans.fire import loading
 from panewright.plans.fire.layout import LAYOUT
 from panewright.plans.taxi import store
@@ -16,7 +16,7 @@ from panewright.queries import experiments
 from panewright.sources.lines import data_lines
 from panewright.sources.tables import read_table
 from panewright.storage.keyed_table import KeyedTable
-from tests.support import assert_same_rows, data_files
+from tests.support import assert_same_rows, data_files, frame, reopened
 
 
 def test_a_chain_is_built_in_dependency_order(spark, database):
@@ -30,6 +30,39 @@ def test_a_chain_is_built_in_dependency_order(spark, database):
         refresh(database, "loop", [Dataset("a", "", lambda rows: rows, ("a",))])
 
 
+def test_a_failing_dataset_is_recorded_and_only_its_dependants_are_skipped(spark, database):
+    def run(size: int, first_values: str) -> None:
+        datasets = [
+            Dataset("first", "", lambda: spark.range(size).selectExpr(f"{first_values} AS id")),
+            Dataset("second", "", lambda first: first, ("first",)),
+            Dataset("unrelated", "", lambda: spark.range(size)),
+        ]
+        refresh(database, "sizes", datasets, keep_history=True)
+
+    run(3, "id")
+    with pytest.raises(PySparkException, match="made to fail"):
+        run(5, "if(id < 4, id, raise_error('made to fail'))")
+    assert [database.read(name).count() for name in ("first", "second", "unrelated")] == [3, 3, 5]
+    history = database.read(history_table("sizes")).where("refresh_no = 2")
+    outcomes = [("first", "failed", True), ("second", "skipped", None), ("unrelated", "completed", None)]
+    assert_same_rows(history.select("table_name", "status", F.col("error").contains("made to fail")), outcomes)
+
+
+def test_the_load_status_is_stored_replaces_no_cell_and_changes_no_load(spark, database):
+    ranges = [(1, "A2:B"), (2, "A1:Z"), (3, "A1:AB"), (4, "A1:Z"), (5, "junk"), (6, None)]
+    requested = frame(spark, "sheet_id bigint, read_range string", ranges)
+    titled = [(1, 1, ["title"]), (1, 2, ["a"]), (1, 3, ["x"]), (1, 4, ["x", "y"])]
+    others = [(2, 1, [*"x" * 26, "Week 26"]), (3, 1, ["a"]), (4, 2, ["a"]), (4, 3, ["x"]), (9, 1, ["unlisted"])]
+    rows = frame(spark, "sheet_id bigint, row_no bigint, cells array<string>", titled + others)
+    notes = [(1, "title", "1 rows, 1 too long"), (5, "", "malformed range"), (6, "", "0 rows, 0 too long")]
+    noted = [(sheet, 1, [first, *[""] * 25, f"Load status: {note}"]) for sheet, first, note in notes]
+    for _ in range(2):
+        refused = sheets.write_back_status(requested, rows, database, "AA1").where("outcome != 'written'").collect()
+        assert sorted(row[:3:2] for row in refused) == [(2, "occupied"), (3, "in_read_range"), (4, "in_read_range")]
+        rows = reopened(database).read(sheets.NOTED_ROWS)
+        assert_same_rows(rows, noted + titled[1:] + others)
+
+
 def test_bike_quarantine_gives_a_reason_for_every_line_that_is_not_kept(spark, odd_dir, database):
     lines = read_table(spark, odd_dir, "bike_csv_lines")
     tables = bike.refresh_validated(lines, database)
