@@ -1,4 +1,4 @@
-"""Checks on the content of a table: nulls, distinct values, types and keys."""
+"""Checks on the content of a table: nulls, distinct values, drift, types and keys."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panewright.functions.columns import ColumnOrName, all_present, as_column, first_match, quoted
 from panewright.functions.text import VALUE_SHAPES, matches, parse_as
 from panewright.operators.rollups import distinct_sketch
+from panewright.storage.scratch import staged
 
 # A set of types is a bit mask, so the types that fit a whole column are the bitwise AND over its values.
 _TYPE_BITS = {data_type: 1 << position for position, data_type in enumerate(VALUE_SHAPES)}
@@ -29,6 +30,35 @@ def column_profile(df: DataFrame) -> DataFrame:
     return df.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
+def distribution_drift(recent: DataFrame, baseline: DataFrame, period: str) -> DataFrame:
+    """Per ``period`` of ``recent`` and column of ``baseline`` (the ``feature``), how far its values have moved.
+
+    Every value is a bin of its own, null too. ``drift`` is the share of the period's rows that would have to change
+    bins to match the baseline, or null without one. ``unseen_rows`` have a value that the baseline lacks. Both sides
+    are counted per bin before they meet.
+    """
+    features = baseline.columns
+    bins = F.array(*(F.struct(F.lit(name), F.col(quoted(name)).cast("string").alias("bin")) for name in features))
+    placed = F.inline(bins).alias("feature", "bin")
+    known = staged(baseline.select(placed).groupBy("feature", "bin").count()).alias("known")
+    found = staged(recent.select(period, placed).groupBy(period, "feature", "bin").count()).alias("found")
+    baseline_rows = known.where(F.col("feature") == features[0]).agg(F.sum("count")).first()[0]
+    sizes = found.where(F.col("feature") == features[0]).groupBy(period).sum("count").toDF("_period", "_rows")
+    compared = found.join(known, F.expr("found.feature = known.feature AND found.bin <=> known.bin"), "left")
+    rows, expected = F.col("found.count"), F.zeroifnull("known.count") / F.lit(baseline_rows)
+    excess = rows / F.col("_rows") - expected
+    return (
+        compared.join(sizes, F.col(period).eqNullSafe(F.col("_period")))
+        .groupBy(period, "found.feature")
+        .agg(
+            F.sum(rows).alias("row_count"),
+            F.sum(F.when(F.isnull("found.bin"), rows).otherwise(0)).alias("null_rows"),
+            F.sum(F.when(F.isnotnull("found.bin") & F.isnull("known.count"), rows).otherwise(0)).alias("unseen_rows"),
+            F.round(F.sum(F.when(excess < 0, 0.0).otherwise(excess)), 12).alias("drift"),
+        )
+    )
+
+
 def inferred_type(text: ColumnOrName) -> Column:
     """An aggregate: the narrowest type that every non-null ``text`` fits; ``string`` if none does or there is none."""
     shared = F.bit_and(_fitting_types(as_column(text)))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panewright.functions.clock import Moment, clock_literal
+from panewright.functions.clock import Moment, clock_literal, month_key
 from panewright.functions.columns import all_present, first_match
 from panewright.functions.text import safe_int
 from panewright.ml.model import LABEL, Features
-from panewright.operators.categories import index_categories, learn_category_index
+from panewright.operators.categories import CategoryIndex, learn_category_index
+from panewright.operators.profiling import distribution_drift
 from panewright.operators.projections import computed_once
 from panewright.plans.fire.layout import DISPATCHED, RECEIVED, response_seconds, with_times
 from panewright.storage.scratch import staged
@@ -44,7 +45,7 @@ def feature_vectors(calls: DataFrame, train_until: Moment) -> DataFrame:
     index = learn_category_index(rows.where("split = 'train'"), FEATURES.categorical)
     encoded = [FEATURES.encoded(name) for name in FEATURES.names]
     vector = F.array(*encoded).cast("array<double>")
-    indexed = index_categories(rows, index, FEATURES.categorical)
+    indexed = CategoryIndex(index).apply(rows, FEATURES.categorical)
     return indexed.where(all_present(*encoded)).select("record_id", "split", vector.alias("features"), LABEL)
 
 
@@ -76,5 +77,16 @@ def skipped_rows(calls: DataFrame, train_until: Moment) -> DataFrame:
     )
 
 
+def feature_drift(new_calls: DataFrame, baseline_calls: DataFrame) -> DataFrame:
+    """Per month of the new calls, how far each feature and the label have moved. Delays count by whole minutes."""
+
+    def binned(calls: DataFrame) -> DataFrame:
+        rows = training_frame(calls, RECEIVED, "als_unit")
+        in_minutes = rows.withColumn("response_seconds", F.floor(F.col("response_seconds") / 60))
+        return in_minutes.select(month_key(RECEIVED).alias("yyyy_mm"), *FEATURES.names, "als_unit")
+
+    return distribution_drift(binned(new_calls), binned(baseline_calls).drop("yyyy_mm"), "yyyy_mm")
+
+
 def _period(train_until: Moment) -> Column:
     return first_match(undated=F.isnull(RECEIVED), train=is_training(train_until), test=F.lit(True))

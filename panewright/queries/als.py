@@ -11,8 +11,8 @@ from panewright.operators.categories import learn_category_index
 from panewright.operators.splits import report_split, split
 from panewright.plans.fire import als_data, als_jobs, als_studies
 from panewright.plans.fire.layout import CALL_TABLE_SCHEMA, DISPATCHED, LAYOUT
-from panewright.sources.lines import as_files
-from panewright.sources.tables import read_table
+from panewright.sources.lines import as_files, parse_lines
+from panewright.sources.tables import read_table, spread_out
 from panewright.storage.database import Database
 from panewright.streaming.fire import STREAMED_PREDICTIONS, start_scoring
 from panewright.streaming.replay import by_key, replay_rows
@@ -62,6 +62,12 @@ def skipped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return als_data.skipped_rows(_calls(spark, data_dir), TRAIN_UNTIL)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how far the features and the label in the new export have moved from the stored calls."""
+    new_calls = parse_lines(spread_out(read_table(spark, data_dir, "fire_csv_lines")), LAYOUT)
+    return als_data.feature_drift(new_calls, _calls(spark, data_dir))
+
+
 def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job, from the export files to a saved tree, its predictions and a recorded run."""
     folder = as_files(read_table(spark, data_dir, "fire_csv_lines"), LAYOUT.names)

@@ -1,6 +1,6 @@
 """What those advanced life support queries return that involve no trained model, in DuckDB SQL."""
 
-from panewright.queries.fire_sql import RESPONSE_SECONDS, TIMED_CALLS
+from panewright.queries.fire_sql import EXPORT_LINES, RESPONSE_SECONDS, TIMED_CALLS
 from panewright.queries.formats_sql import trimmed_int
 
 MODEL_ROWS = f"""
@@ -27,6 +27,16 @@ def _baseline(name: str, category: str) -> str:
     USING (category)"""
 
 
+def _bins(calls: str) -> str:
+    return f"""
+    SELECT strftime(received_dt_tm, '%Y-%m') AS yyyy_mm,
+           unnest(['call_type', 'unit_type', 'station_area', 'final_priority', 'als_unit', 'response_seconds'])
+               AS feature,
+           unnest([call_type, unit_type, ({trimmed_int("station_area")})::text, final_priority::text, als_unit::text,
+                   floor({RESPONSE_SECONDS} / 60)::bigint::text]) AS bin
+    FROM ({calls})"""
+
+
 TRAINING_FRAME = f"""
 SELECT record_id, call_type, station_area, final_priority, number_of_alarms, unit_type, dispatch_dt_tm,
        response_seconds, label
@@ -56,6 +66,22 @@ SELECT split,
        count(*) AS row_count, count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
 FROM calls GROUP BY 1, 2"""
 
+FEATURE_DRIFT = f"""
+WITH recent AS MATERIALIZED ({_bins(EXPORT_LINES)}),
+counted AS (
+    SELECT yyyy_mm, feature, bin, count(*) FILTER (is_new) AS new_rows, count(*) FILTER (NOT is_new) AS old_rows
+    FROM (SELECT *, true AS is_new FROM recent
+          UNION ALL
+          SELECT months.yyyy_mm, feature, bin, false
+          FROM ({_bins(TIMED_CALLS)}), (SELECT DISTINCT yyyy_mm FROM recent) months)
+    GROUP BY ALL),
+compared AS (
+    SELECT *, new_rows / sum(new_rows) OVER own - old_rows / nullif(sum(old_rows) OVER own, 0) AS difference
+    FROM counted WINDOW own AS (PARTITION BY yyyy_mm, feature))
+SELECT yyyy_mm, feature, sum(new_rows)::bigint AS row_count, sum(if(bin IS NULL, new_rows, 0))::bigint AS null_rows,
+       sum(if(bin IS NOT NULL AND old_rows = 0, new_rows, 0))::bigint AS unseen_rows, sum(abs(difference)) / 2 AS drift
+FROM compared GROUP BY ALL"""
+
 BASELINE_METRICS = f"""
 WITH labelled AS (SELECT * FROM ({MODEL_ROWS}) WHERE label IS NOT NULL)
 {_baseline("overall", "'all'")}

@@ -39,6 +39,18 @@ SELECT row_id, file_name, call_type, call_final_disposition, final_priority, als
 FROM ({EXPORT_LINES}) WHERE row_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY file_name DESC, line_no DESC) = 1"""
 
+CALL_SUMMARY = f"""
+WITH numbered AS (
+    SELECT *, row_number() OVER (ORDER BY record_id NULLS LAST, file_name, line_no) AS place
+    FROM ({TIMED_CALLS} UNION ALL BY NAME {EXPORT_LINES})),
+kept AS (SELECT * FROM numbered QUALIFY row_id IS NULL OR place = max(place) OVER (PARTITION BY row_id))
+SELECT call_number, first(call_type ORDER BY place) FILTER (call_type IS NOT NULL) AS call_type, count(*) AS unit_count,
+       count(*) FILTER (als_unit) AS als_count, min(received_dt_tm) AS received_at, max(available_dt_tm) AS cleared_at,
+       date_diff('second', received_at, min(on_scene_dt_tm)) AS arrival_seconds,
+       first(unit_type ORDER BY on_scene_dt_tm, place) FILTER (on_scene_dt_tm IS NOT NULL) AS first_unit_type,
+       date_diff('second', received_at, min(on_scene_dt_tm) FILTER (als_unit)) AS als_arrival_seconds
+FROM kept WHERE call_number IS NOT NULL GROUP BY call_number"""
+
 CALLS_BY_MONTH = f"""
 SELECT file_name, row_id, call_type, als_unit, received_dt_tm, {RESPONSE_SECONDS} AS response_seconds,
        strftime(received_dt_tm, '%Y-%m') AS yyyy_mm

@@ -13,7 +13,7 @@ from panewright.session import get_session
 from panewright.storage.database import Database
 from tests import odd_tables
 
-pytest.register_assert_rewrite("tests.support")
+pytest.register_assert_rewrite("tests.support", "tests.results")
 
 
 @pytest.fixture(scope="session")
@@ -61,13 +61,13 @@ def database(spark, tmp_path) -> Database:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """Enough rows for held-out accuracy to mean something."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -78,3 +78,9 @@ def odd_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("empty"), empty=True)
+
+
+def _sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
