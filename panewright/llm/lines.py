@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from panewright.llm.execution import Workspace, keep
 from panewright.llm.expressions import let, trimmed
 from panewright.llm.records import IDENTITY, attach, column, identity, wide_hash
+from panewright.operators.projections import computed_once
 
 MIN_SITES = 8
 SKETCH_BITS = 12
@@ -67,7 +68,8 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int, work: W
     estimates = sited.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("n_sites"))
     estimates = work.store(estimates.where(F.col("n_sites") >= min_sites - margin))
     is_sure = F.col("n_sites") > min_sites + margin
-    doubtful = sited.join(estimates.where(~is_sure), "line", "left_semi")
+    # Spark would not split a hot line in this join if the count could rely on its partitioning.
+    doubtful = computed_once(sited.join(estimates.where(~is_sure), "line", "left_semi"))
     counted = doubtful.groupBy("line").agg(F.count_distinct("site").alias("n_sites"), F.lit(True).alias("is_exact"))
     sure = estimates.where(is_sure).withColumn("is_exact", F.lit(False))
     return sure.unionByName(counted.where(F.col("n_sites") >= min_sites))

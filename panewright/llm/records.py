@@ -38,11 +38,14 @@ def unused_name(df: DataFrame, stem: str) -> str:
 
 
 def attach(docs: DataFrame, findings: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, str]:
-    """Give each document its row of ``findings``, or null, as one struct column. Also returns that column's name."""
+    """Give each document its row of ``findings``, or null, as one struct column. Also returns that column's name.
+
+    Findings grow with the corpus and compress so well that their file size proves nothing, so they are never broadcast.
+    """
     name = unused_name(docs, "findings")
     found = F.col(name)
     doc_id, version = identity(id_column, text_column)
-    packed = findings.select(F.struct("*").alias(name))
+    packed = findings.select(F.struct("*").alias(name)).hint("merge")
     return docs.join(packed, (doc_id == found["id"]) & (version == found["version"]), "left"), name
 
 
