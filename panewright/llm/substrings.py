@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from panewright.llm.arrays import (
     binary_array,
+    binary_parts,
     list_array,
     list_offsets,
     list_parts,
@@ -51,7 +52,8 @@ _BYTES_PER_WORD = 6
 _COMMON = 16
 
 _RUN = "id long, version int, anchor long, first int, length int, is_common boolean"
-_SKETCH_OR_RUN = f"shard int, cells array<int>, counts array<tinyint>, {_RUN}"
+# The sketches are packed as binary because Spark is very slow to hand long stretches of null arrays to Python.
+_SKETCH_OR_RUN = f"shard int, cells binary, counts binary, {_RUN}"
 _DIGESTS = "route long, id long, version int, first int, digests array<long>"
 _CUT = "n_words long, n_removed long, kept_text string"
 
@@ -147,8 +149,8 @@ def _sketch(window: int, shards: int, batches: Batches) -> Iterator[Columns]:
         offsets = run_offsets(shard)
         yield {
             "shard": shard[offsets[:-1]],
-            "cells": list_array(cells, offsets),
-            "counts": list_array(np.minimum(counts, _COMMON), offsets),
+            "cells": binary_array(cells.astype("<u4"), offsets),
+            "counts": binary_array(np.minimum(counts, _COMMON).astype(np.uint8), offsets),
         }
 
         _, distinct, copies = np.unique(anchors, return_inverse=True, return_counts=True)
@@ -172,7 +174,8 @@ def _merge_and_estimate(batches: Batches) -> Iterator[Columns]:
                 runs = {name: rows[name].take(suspects) for name in (*IDENTITY, "anchor", "first", "length")}
                 yield {**runs, "is_common": estimates[suspects] >= _COMMON}
             else:
-                np.add.at(counters, list_parts(rows["cells"])[0], list_parts(rows["counts"])[0].astype(np.int64))
+                cells, counts = binary_parts(rows["cells"])[0], binary_parts(rows["counts"])[0]
+                np.add.at(counters, cells.view("<u4"), counts.astype(np.int64))
 
 
 def _digest(window: int, batches: Batches) -> Iterator[Columns]:
