@@ -32,13 +32,19 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in eight shards of nearly equal bytes. A document takes its text and a separator."""
+    """Each document's place in eight shards of nearly equal bytes, counting its text and a separator.
+
+    Equal texts share a shard, unless together they are larger than one.
+    """
     text = F.nvl("text", F.lit("")).cast("binary")
     sizes = [(F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")]
-    records = keep(read_table(spark, data_dir, "documents").select("doc_id", *sizes))
-    shard_map = sharding.balance(records, sharding.ShardMaps(spark, scratch_folder(spark, "shard_maps").uri), SHARDS)
-    return sharding.assign(records, shard_map).select(
-        *records.columns,
+    records = keep(read_table(spark, data_dir, "documents").select("doc_id", *sizes, F.xxhash64(text).alias("copies")))
+    columns = sharding.RecordColumns(group="copies")
+    maps = sharding.ShardMaps(spark, scratch_folder(spark, "shard_maps").uri)
+    return sharding.assign(records, sharding.balance(records, maps, SHARDS, columns), columns).select(
+        "doc_id",
+        "size",
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         F.col("position").alias("slot"),

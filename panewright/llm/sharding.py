@@ -1,8 +1,8 @@
 """Shards of nearly equal size that can be rebalanced without dealing everything anew.
 
-A record's key is hashed into one of a few thousand *virtual slots*, which never changes. A small, versioned map says
-which shard owns each slot, and rebalancing edits that map. Records are only touched by built-in DataFrame functions;
-the map is planned from one total per slot.
+A record is hashed into one of a few thousand *virtual slots*. A small, versioned map says which shard owns each slot,
+and rebalancing edits that map. Records are only touched by built-in DataFrame functions; the map is planned from one
+total per slot.
 """
 
 from __future__ import annotations
@@ -10,28 +10,56 @@ from __future__ import annotations
 import heapq
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewright.llm.execution import publish
 from panewright.llm.expressions import number_by_parts
-from panewright.llm.records import column
+from panewright.llm.records import column, unused_name
 from panewright.storage.filesystem import SharedPath
 
 VIRTUAL_SLOTS = 4096
 
 _VERSION = "version="
+_PARTS = 2**16
+
+
+@dataclass(frozen=True)
+class RecordColumns:
+    """The columns with a record's ``id`` and its ``size``. Records that agree in ``group``, if named, stay together."""
+
+    id: str = "doc_id"
+    size: str = "size"
+    group: str | None = None
+
+    def group_hash(self) -> Column:
+        """What a record's slot follows from. Null is a group like any other."""
+        return F.xxhash64(column(self.group or self.id))
+
+    def own_hash(self) -> Column:
+        """What tells the records of one group apart."""
+        return F.xxhash64(column(self.size), column(self.id))
 
 
 @dataclass(frozen=True)
 class ShardMap:
-    """One ``version`` of the map: ``owners[slot]`` is that virtual slot's shard, from 0 to ``shards - 1``."""
+    """One ``version`` of the map: ``owners[slot]`` is that virtual slot's shard, from 0 to ``shards - 1``.
+
+    ``spread`` has the hashes of the groups that are too large for a shard. Their records are hashed one by one.
+    """
 
     version: int
     shards: int
     owners: tuple[int, ...]
+    spread: tuple[int, ...] = ()
+
+    def slot(self, columns: RecordColumns) -> Column:
+        """The virtual slot of a record."""
+        group = columns.group_hash()
+        draw = F.when(group.isin(list(self.spread)), columns.own_hash()).otherwise(group)
+        return F.pmod(draw, F.lit(len(self.owners))).cast("int")
 
     def owner(self, slot: Column) -> Column:
         """The shard of the virtual ``slot``."""
@@ -39,7 +67,7 @@ class ShardMap:
 
 
 class ShardMaps:
-    """All versions of a map, as a Parquet table of ``virtual_slot``, ``shard`` and ``shards`` by ``version``."""
+    """All versions of a map, as a Parquet table of ``virtual_slot`` and ``shard``, partitioned by ``version``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -55,22 +83,22 @@ class ShardMaps:
         if not stored:
             raise LookupError(f"{self._folder} has no such shard map")
         rows = sorted(self._spark.read.parquet((self._folder / f"{_VERSION}{stored[-1]}").uri).collect())
-        return ShardMap(stored[-1], rows[0].shards, tuple(row.shard for row in rows))
+        return ShardMap(stored[-1], rows[0].shards, tuple(row.shard for row in rows), tuple(rows[0].spread))
 
     def save(self, shard_map: ShardMap) -> None:
         """Add a version. It appears whole or not at all, and a stored one is never replaced."""
         slot = F.col("id").cast("int")
         slots = self._spark.range(0, len(shard_map.owners), numPartitions=1)
-        table = slots.select(slot, shard_map.owner(slot), F.lit(shard_map.shards))
-        publish(table.toDF("virtual_slot", "shard", "shards"), self._folder, f"{_VERSION}{shard_map.version}")
+        table = slots.select(slot.alias("virtual_slot"), shard_map.owner(slot).alias("shard"))
+        constants = {"shards": F.lit(shard_map.shards), "spread": F.lit(list(shard_map.spread)).cast("array<long>")}
+        publish(table.withColumns(constants), self._folder, f"{_VERSION}{shard_map.version}")
 
 
 def balance(
     records: DataFrame,
     maps: ShardMaps,
     shards: int,
-    key_column: str = "doc_id",
-    size_column: str = "size",
+    columns: RecordColumns = RecordColumns(),
     virtual_slots: int = VIRTUAL_SLOTS,
     tolerance: float = 0.01,
 ) -> ShardMap:
@@ -80,8 +108,12 @@ def balance(
     are edits of the newest one; see :func:`rebalanced`. A null size counts as 0, and an empty table gets an even map.
     """
     current = maps.load() if maps.versions() else ShardMap(0, 0, (-1,) * virtual_slots)
-    slot = _virtual_slot(key_column, size_column, len(current.owners))
-    totals = dict(records.groupBy(slot).agg(F.zeroifnull(F.sum(column(size_column)))).collect())
+    size = F.zeroifnull(F.sum(column(columns.size)))
+    share = records.agg(size).first()[0] / max(shards, 1)
+    groups = records.groupBy(columns.group_hash()).agg(size).toDF("group", "size")
+    oversized = groups.where(F.col("size") > max(share, 0)).take(shards)
+    current = replace(current, spread=tuple(sorted({*current.spread, *(row.group for row in oversized)})))
+    totals = dict(records.groupBy(current.slot(columns)).agg(size).collect())
     edited = rebalanced(current, [totals.get(slot, 0) for slot in range(len(current.owners))], shards, tolerance)
     maps.save(edited)
     return edited
@@ -125,27 +157,23 @@ def rebalanced(current: ShardMap, sizes: Sequence[int], shards: int, tolerance:
             open_shards.remove(heavy)
 
     owners = {slot: shard for shard, slots in enumerate(members) for slot in slots}
-    return ShardMap(current.version + 1, shards, tuple(owners[slot] for slot in range(len(sizes))))
+    return ShardMap(current.version + 1, shards, tuple(owners[slot] for slot in range(len(sizes))), current.spread)
 
 
-def assign(records: DataFrame, shard_map: ShardMap, key_column: str = "doc_id", size_column: str = "size") -> DataFrame:
+def assign(records: DataFrame, shard_map: ShardMap, columns: RecordColumns = RecordColumns()) -> DataFrame:
     """Add ``virtual_slot``, ``shard``, ``map_version`` and ``position``, which is gapless from 0 within each shard.
 
-    A shard is ordered by virtual slot, key and size. Every row is kept: rows with the same key share a slot and get
-    neighbouring positions, and rows with a null key are spread by their size. A record of any size stays whole.
+    A shard is ordered by a hash of each record, so that neither a task nor a reader meets a large group all at once.
+    Every row is kept, whole and whatever its size. Ids may be null, and repeated rows get neighbouring positions.
     """
-    slot = _virtual_slot(key_column, size_column, len(shard_map.owners))
+    slot, part = shard_map.slot(columns), unused_name(records, "part")
     placed = {"virtual_slot": slot, "shard": shard_map.owner(slot), "map_version": F.lit(shard_map.version)}
-    order = [column(key_column), column(size_column)]
-    return number_by_parts(records.withColumns(placed), "shard", "virtual_slot", order, "position")
+    placed[part] = F.pmod(F.shiftright(columns.own_hash(), 32), F.lit(_PARTS // shard_map.shards + 1))
+    order = [columns.own_hash(), column(columns.id)]
+    return number_by_parts(records.withColumns(placed), "shard", part, order, "position").drop(part)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
     """Write the rows of :func:`assign` into a new folder, one subfolder per shard. Many tasks share a large shard."""
     ordered = assigned.repartitionByRange("shard", "position").sortWithinPartitions("shard", "position")
     ordered.write.partitionBy("shard").parquet(path)
-
-
-def _virtual_slot(key_column: str, size_column: str, slots: int) -> Column:
-    key = column(key_column)
-    return F.pmod(F.xxhash64(key, F.when(key.isNull(), column(size_column))), F.lit(slots)).cast("int")

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from panewright.llm import queries
-from panewright.llm.sharding import ShardMap, ShardMaps, assign, balance, rebalanced, write_shards
+from panewright.llm.sharding import RecordColumns, ShardMap, ShardMaps, assign, balance, rebalanced, write_shards
 from tests.llm.corpora import assert_clashing_columns_survive, with_clashing_columns
 from tests.support import assert_same_rows, frame, plan_of, run_sql
 
@@ -69,6 +69,17 @@ def test_versions_and_files_with_odd_rows(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "shards")).select(placed), assigned.select(placed))
 
 
+def test_groups_stay_together_unless_they_are_larger_than_a_shard(spark, tmp_path):
+    records = spark.range(30_000).selectExpr("id AS doc_id", "10 AS size", "if(id % 3 = 0, NULL, id % 1000) AS site")
+    maps, columns = ShardMaps(spark, str(tmp_path)), RecordColumns(group="site")
+    balance(records, maps, 8, columns)
+    rows = assign(records, maps.load(), columns).collect()
+    shards_per_site = Counter(site for site, _ in {(row.site, row.shard) for row in rows})
+    assert shards_per_site.pop(None) == 8 and set(shards_per_site.values()) == {1}
+    assert list(Counter(row.shard for row in rows).values()) == pytest.approx([3750] * 8, abs=5)
+    assert_gapless([(row.shard, row.position) for row in rows])
+
+
 def test_empty_table(spark, tmp_path):
     records = frame(spark, "doc_id long, size long", [])
     shard_map = balance(records, ShardMaps(spark, str(tmp_path)), 8)
@@ -81,6 +92,7 @@ def test_query(spark, sample_dir):
     texts = run_sql(sample_dir, "SELECT doc_id, encode(text) FROM documents ORDER BY 1")[1]
     assert [row[:4] for row in rows] == [(key, len(text) + 1, zlib.crc32(text), "bytes") for key, text in texts]
     assert_gapless([(row.shard, row.slot) for row in rows])
+    assert len({(row.text_crc32, row.shard) for row in rows}) == len({row.text_crc32 for row in rows})
     loads = [sum(row.size for row in rows if row.shard == shard) for shard in range(8)]
     assert max(loads) < 1.001 * min(loads)
     assert not [step for step in ("Python", "Arrow", "RDD") if step in plan_of(result)]
