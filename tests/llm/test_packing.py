@@ -2,8 +2,10 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from panewright.llm import queries
-from panewright.llm.packing import optimal_boundaries, pack
+from panewright.llm.packing import fill_batches, optimal_boundaries, pack
 from tests.llm.corpora import library_encoding, with_clashing_columns
 from tests.support import assert_same_rows, frame, run_sql
 
@@ -53,6 +55,15 @@ def test_odd_rows_in_any_layout(spark):
     assert_same_rows(pack(docs.repartition(5), "n_tokens", 64, 4, 200), rows)
 
 
+def test_batches_are_filled_with_padded_tokens(spark):
+    docs = frame(spark, "doc_id long, token_ids array<int>", [(1, [1, 2, 3, 4, 5]), (None, [6, 7]), (3, None)])
+    batches = fill_batches(pack(docs, F.zeroifnull(F.array_size("token_ids")) + 1, 4, 2, 8), docs, pad_id=0).collect()
+    assert {row.batch_id: sorted(zip(row.lengths, row.token_ids)) for row in batches} == {
+        0: [(1, [0, 0]), (2, [5, 0])],
+        1: [(3, [6, 7, 0, 0]), (4, [1, 2, 3, 4])],
+    }
+
+
 def test_empty_table(spark):
     assert pack(frame(spark, "doc_id long, n int", []), "n").collect() == []
 
