@@ -16,7 +16,7 @@ from panewright.llm.bpe import Tokenizer, token_count
 from panewright.llm.execution import Workspace, keep
 from panewright.llm.records import column
 
-_LENGTHS_PER_BLOCK = 4096
+_LENGTHS_PER_BLOCK = 128
 
 
 def length_histogram(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text") -> DataFrame:
@@ -75,7 +75,7 @@ def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame
 
 
 def _with_suffix_sums(counts: DataFrame) -> DataFrame:
-    """Sum within blocks of lengths, then over the blocks. As no text reaches 2 GB, there are at most 2^19 of those."""
+    """Sum within blocks of lengths, then over the blocks. Even 10^13 tokens cannot fill 400,000 of those."""
     amounts = {"docs_at_least": F.col("n_docs"), "tokens_at_least": F.col("n_docs") * F.col("n_tokens")}
     blocked = counts.withColumn("block", F.floor(F.col("n_tokens") / _LENGTHS_PER_BLOCK))
     later_blocks = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
