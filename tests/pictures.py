@@ -100,6 +100,8 @@ def _walk_jpeg(content: bytes) -> tuple[int, int, int] | None:
     while marker != 0xDA:
         _, marker, length = struct.unpack_from(">BBH", content, position)
         body, position = content[position + 4 : position + 2 + length], position + 2 + length
+        if marker == 0xC2:
+            return None
         if marker == 0xC0:
             height, width, channels = struct.unpack_from(">HHB", body, 1)
             sampling = [divmod(body[7 + 3 * channel], 16) for channel in range(channels)]

@@ -81,7 +81,8 @@ def rows_moved(spark: SparkSession, job: Callable[[], object]) -> tuple[int, int
     job()
     context.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
-    stages = [context.statusStore().lastStageAttempt(stage) for stage in {n for each in jobs for n in each.stageIds}]
+    known = filter(tracker.getStageInfo, {stage for each in jobs for stage in each.stageIds})
+    stages = [context.statusStore().lastStageAttempt(stage) for stage in known]
     return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
 
 

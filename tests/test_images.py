@@ -15,9 +15,8 @@ from panewright.sources import file_tasks
 from panewright.sources.files import FILE_SCHEMA
 from panewright.sources.images import decode_images, read_images
 from panewright.sources.tables import read_table
-from panewright.storage.scratch import scratch_root
 from tests.pictures import PNG_SIGNATURE, decode_png, grey_jpeg, noise, png, shape_of, stored_order
-from tests.support import assert_same_rows, frame, plan_of, run_sql
+from tests.support import assert_same_rows, frame, plan_of, rows_moved, run_sql
 
 MODES = {1: 0, 3: 16, 4: 24}
 PHOTOS = r"photos/[^/]+/[^/]*\.jpg"
@@ -135,8 +134,7 @@ def test_a_table_is_decoded_once_in_its_own_tasks_without_copies(spark, odd_dir)
     files = read_table(spark, odd_dir, "stored_files")
     plan = plan_of(decode_images(files).where("height > 2"))
     assert plan.count("panewright_decode_image(") == 1 and "Exchange" not in plan and "Python" not in plan
-    before = scratch_root(spark).children()
-    assert decode_images(files).collect() and scratch_root(spark).children() == before
+    assert rows_moved(spark, lambda: decode_images(files).collect()) == (files.count(), 0)
 
 
 def test_a_preview_opens_five_files_and_a_load_opens_each_once(database, tmp_path, monkeypatch):
