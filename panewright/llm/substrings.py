@@ -76,7 +76,7 @@ def remove_repeated_passages(
         raise ValueError(f"a window needs at least one word, not {window}")
     texts = docs.select(*identity(id_column, text_column), column(text_column).alias("text"))
     with Workspace() as work:
-        suspects = work.store(suspect_runs(texts, window, work))
+        suspects = suspect_runs(texts, window, work)
         cleared = _unique_windows(texts.join(suspects, IDENTITY), window)
         repeats = keep(suspects.select(*IDENTITY, "runs.first", "runs.length").join(cleared, IDENTITY, "left"))
     joined, found = attach(docs, repeats, id_column, text_column)
@@ -90,13 +90,14 @@ def suspect_runs(texts: DataFrame, window: int, work: Workspace) -> DataFrame:
     size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     expected_runs = 2 * size // (_BYTES_PER_WORD * (window - _anchor_words(window) + 2))
     shards = expected_runs // _RUNS_PER_SHARD + 1
-    counted = work.store(map_batches(texts, partial(_sketch, window, shards), _SKETCH_OR_RUN))
-
-    # A run whose anchor is common within its own batch needs no estimate, so a hot passage does not flood its shard.
-    asking = counted.where("is_common IS NOT TRUE").repartition("shard")
-    estimated = map_batches(asking.sortWithinPartitions("shard", F.isnull("cells")), _merge_and_estimate, _RUN)
-    runs = estimated.unionByName(counted.where("is_common").select(*estimated.columns))
-    return runs.groupBy(*IDENTITY).agg(F.collect_set(F.struct("anchor", "first", "length", "is_common")).alias("runs"))
+    run = F.struct("anchor", "first", "length", "is_common")
+    with Workspace() as first_pass:
+        counted = first_pass.store(map_batches(texts, partial(_sketch, window, shards), _SKETCH_OR_RUN))
+        # A run whose anchor is common within its own batch needs no estimate, so a hot passage floods no shard.
+        asking = counted.where("is_common IS NOT TRUE").repartition("shard")
+        estimated = map_batches(asking.sortWithinPartitions("shard", F.isnull("cells")), _merge_and_estimate, _RUN)
+        runs = estimated.unionByName(counted.where("is_common").select(*estimated.columns))
+        return work.store(runs.groupBy(*IDENTITY).agg(F.collect_set(run).alias("runs")))
 
 
 def _unique_windows(suspects: DataFrame, window: int) -> DataFrame:
