@@ -4,7 +4,7 @@ A text is cut into windows, and zstandard compresses every window twice. The *sa
 with the toxic dictionary than with the ordinary one. How many windows reach each of a few thresholds is then turned
 into a probability, by a logistic curve that is calibrated on the training sample.
 
-Two things make one insult among thirty plain words show in the lengths. Every word is first spelt as a code of eight
+Two things make one insult among thirty plain words show in the lengths. Every word is first spelt as a code of 16
 bytes, so a match is always a whole word and always saves about the same. And a dictionary is trained on what sets its
 class apart, not on what is merely frequent in it: the frequent words are the same in both classes.
 """
@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panewright.llm.arrays import list_array, matrix_parts, offsets_of, owners_of, ranges, sums_of
+from panewright.llm.arrays import list_array, matrix_parts, mix, offsets_of, owners_of, ranges, sums_of
 from panewright.llm.execution import Workspace, arrow_function
 from panewright.llm.minhash import MinHash
 from panewright.llm.records import column
@@ -32,8 +32,8 @@ from panewright.llm.words import Words
 MAX_EXAMPLES = 30_000
 WINDOW_WORDS = 32
 
-# A word from the dictionary saves five or six bytes, so these savings stand for one, two and three words.
-_SAVING_THRESHOLDS = (3, 8, 13)
+# A word from a dictionary saves 9 to 15 bytes. These stand for one ordinary word, and for one to three toxic ones.
+_SAVING_THRESHOLDS = (-6, 6, 18, 30)
 _DICTIONARY_WORDS = 8192
 # A word enters a dictionary only if it is this many times as frequent in that class as in the other.
 _MIN_RATIO = 20
@@ -43,7 +43,7 @@ _BANDS = 16
 _BAND_SYMBOLS = 4
 _RIDGE = 0.03
 
-_CODE_BYTES = 8
+_CODE_BYTES = 16
 _SEPARATORS = bytes(value for value in range(128) if not chr(value).isalnum())
 # The Latin-1, general and CJK punctuation.
 _WIDE_SEPARATORS = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
@@ -61,7 +61,7 @@ class ToxicityModel:
     weights: tuple[float, ...]
 
     def to_json(self) -> str:
-        """The model as text, of at most 300 KB."""
+        """The model as text, of at most 600 KB."""
         return json.dumps({"toxic": self.toxic.hex(), "ordinary": self.ordinary.hex(), "weights": self.weights})
 
     @classmethod
@@ -135,7 +135,7 @@ def _dictionary(counts: DataFrame, own: str, other: str) -> bytes:
     is_typical = F.col(own) / own_total >= _MIN_RATIO * F.col(other) / other_total
     telling = rated.where(is_typical & (F.col("evidence") >= math.log(max(words / _CHANCE_WORDS, _MIN_RATIO))))
     best = telling.orderBy(F.desc("evidence"), "code").limit(_DICTIONARY_WORDS).collect()
-    return np.array([row.code for row in reversed(best)], "<i8").tobytes()
+    return _spelt(np.array([row.code for row in reversed(best)], np.int64).view(np.uint64))
 
 
 def _calibrate(examples: list[tuple[list[float], float]]) -> tuple[float, ...]:
@@ -166,6 +166,10 @@ def _words(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(pc.replace_substring_regex(texts, _WIDE_SEPARATORS, " ")), _SEPARATORS)
 
 
+def _spelt(word_hashes: np.ndarray) -> bytes:
+    return np.stack([word_hashes, mix(word_hashes)], axis=1).astype("<u8").tobytes()
+
+
 def _code_lists(texts: pa.Array) -> pa.Array:
     words = _words(texts)
     return list_array(words.hashes(), words.offsets)
@@ -173,7 +177,7 @@ def _code_lists(texts: pa.Array) -> pa.Array:
 
 def _compressed_lengths(windows: list[bytes], content: bytes) -> np.ndarray:
     settings = zstandard.ZstdCompressionParameters(
-        window_log=17, hash_log=16, chain_log=16, search_log=3, min_match=6, strategy=zstandard.STRATEGY_GREEDY
+        window_log=18, hash_log=18, chain_log=18, min_match=6, strategy=zstandard.STRATEGY_DFAST
     )
     framed = _DICTIONARY_MARGIN + content + _DICTIONARY_MARGIN
     dictionary = zstandard.ZstdCompressionDict(framed, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -185,7 +189,7 @@ def _compressed_lengths(windows: list[bytes], content: bytes) -> np.ndarray:
 def _measures(toxic: bytes, ordinary: bytes, texts: pa.Array) -> np.ndarray:
     """Per text: a constant, its length, and the number and the share of its windows that reach each threshold."""
     words = _words(texts)
-    coded = words.hashes().astype("<u8").tobytes()
+    coded = _spelt(words.hashes())
     counts = -(-words.counts // WINDOW_WORDS)
     offsets = offsets_of(counts)
     rows = owners_of(offsets)
@@ -197,7 +201,7 @@ def _measures(toxic: bytes, ordinary: bytes, texts: pa.Array) -> np.ndarray:
 
     measures = [np.ones(len(texts)), np.log1p(words.counts)]
     for threshold in _SAVING_THRESHOLDS:
-        reaching = sums_of(savings >= threshold, offsets)
+        reaching = sums_of(savings / threshold >= 1, offsets)
         measures += [np.log1p(reaching), np.sqrt(reaching / (words.counts / WINDOW_WORDS + 1))]
     return np.stack(measures, axis=1)
 

@@ -26,7 +26,8 @@ def insulting(seed: int, words: int = 25) -> str:
 def model(spark) -> toxicity.ToxicityModel:
     """A third of the rows are near copies of one toxic text, whose plain words must not count against others."""
     copies = [edited(f"{prose('copied', 300)} snorg blargh", seed, 1) for seed in range(200)]
-    texts = [*map(insulting, range(60)), *copies, *(prose(seed, 10 + seed, 2000) for seed in range(340))]
+    ordinary = [prose(seed, 10 + seed, 2000) + " kindly" * (seed % 2) for seed in range(340)]
+    texts = [*map(insulting, range(60)), *copies, *ordinary]
     odd_labels = [(None, 1), (700, None), (701, 1), (702, 7), (0, 1), (0, 0), (999, 1)]
     labels = frame(spark, _LABELS, [*((at, int(at < 260)) for at in range(600)), *odd_labels])
     docs = documents(spark, texts, [(700, "a"), (701, None), (702, "b"), (None, "c"), (0, texts[0])])
@@ -47,6 +48,12 @@ def test_unseen_and_odd_texts(spark, model):
     assert_clashing_columns_survive(rows)
 
 
+def test_both_dictionaries_have_a_say(spark, model):
+    rows = toxicity.score(documents(spark, ["kindly w1", "w1 w2", "snorg w1", "snorg kindly"]), model).collect()
+    polite, plain, rude, mixed = (row.score for row in rows)
+    assert polite < plain < rude and mixed < rude
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     docs = documents(spark, ["a b", insulting(1), None, prose("long", 5000)])
