@@ -26,6 +26,10 @@ class Forest:
         """The smallest id in the set of each of ``rows``."""
         return self._ids[self._roots[self._nodes[rows]]]
 
+    def roots_of_ids(self, ids: np.ndarray) -> np.ndarray:
+        """The smallest id in the set of each of ``ids``, which must occur among the rows."""
+        return self._ids[self._roots[np.searchsorted(self._ids, ids)]]
+
     def unite(self, left: np.ndarray, right: np.ndarray) -> None:
         """Join the set of each row in ``left`` with that of the row beside it in ``right``."""
         left, right = self._nodes[left], self._nodes[right]

@@ -71,14 +71,14 @@ def hamming_links(signatures: DataFrame, index: HammingIndex, block_rows: int, w
     """Links (``id``, ``root``) that connect any two ``signatures`` within the radius, and nothing else.
 
     ``signatures`` is a stored table with a unique ``id`` and a binary ``signature``. Only the keys are shuffled in
-    full. All buckets that have the same smallest id then become one group, so a signature travels a few times however
-    many keys it shares with its copies.
+    full. Each bucket then picks one member by hash, and those that pick the same become one group. A signature thus
+    travels only a few times, however many keys it shares with its copies.
     """
     # A task's keys must fit its hash table, and they take many times the bytes by which Spark would size the task.
     tasks = signatures.count() * len(index.kept_places()) // _KEYS_PER_TASK + 1
     spread = signatures.select("id", "signature").repartition(tasks)
     keys = spread.select("id", F.explode(arrow_function(index.keys, "array<long>")("signature")).alias("key"))
-    counted = keys.groupBy("key").agg(F.count("*").alias("size"), F.min("id").alias("group"))
+    counted = keys.groupBy("key").agg(F.count("*").alias("size"), F.min(F.xxhash64("id")).alias("group"))
     buckets = work.store(counted.where("size > 1").drop("size"))
     members = work.store(keys.join(buckets.hint("merge"), "key").select("group", "id").distinct())
     payload = signatures.select("id", "signature")

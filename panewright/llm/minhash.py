@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panewright.llm.arrays import binary_array, matrix_parts, mix, offsets_of, ranges, run_offsets, sums_of
+from panewright.llm.arrays import binary_array, matrix_parts, mix, offsets_of, ranges, run_offsets, sums_of, to_numpy
 from panewright.llm.components import connected_components
 from panewright.llm.execution import Columns, Workspace, arrow_function, keep
 from panewright.llm.hamming import HammingIndex, hamming_links
@@ -96,19 +96,30 @@ class MinHash:
         }
 
     def similar_enough(self, rows: pa.RecordBatch) -> PairTest:
-        """The exact test on the full sets of the ``text`` of two of ``rows``."""
+        """The exact test on the full sets of the ``text`` of two of ``rows``.
+
+        A shingle that no other row has cannot be shared. That bound spares intersecting texts that only have a template
+        in common.
+        """
         shingles, offsets = self.shingle_sets(rows["text"])
         sizes = np.diff(offsets)
+        codes = to_numpy(pa.array(shingles).dictionary_encode().indices)
+        shareable = sums_of(np.bincount(codes)[codes] > 1, offsets)
         least = Fraction(self.similarity).limit_denominator()
 
+        def is_enough(shared: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            return shared * least.denominator >= (sizes[left] + sizes[right] - shared) * least.numerator
+
         def test(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            shared = np.zeros(len(left), np.int64)
-            for start, end in pairwise(run_offsets(left)):
-                own, partners = shingles[offsets[left[start]] : offsets[left[start] + 1]], right[start:end]
+            shared = np.minimum(shareable[left], shareable[right])
+            open_pairs = np.flatnonzero(is_enough(shared, left, right))
+            for start, end in pairwise(run_offsets(left[open_pairs])):
+                row, partners = left[open_pairs[start]], right[open_pairs[start:end]]
+                own = shingles[offsets[row] : offsets[row + 1]]
                 theirs = shingles[ranges(offsets[partners], sizes[partners])]
                 is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-                shared[start:end] = sums_of(is_shared, offsets_of(sizes[partners]))
-            return shared * least.denominator >= (sizes[left] + sizes[right] - shared) * least.numerator
+                shared[open_pairs[start:end]] = sums_of(is_shared, offsets_of(sizes[partners]))
+            return is_enough(shared, left, right)
 
         return test
 

@@ -23,7 +23,8 @@ TILE = ["group", "low_block", "high_block"]
 
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-_LINK_OR_LOOSE = "id long, root long, group long"
+_PIVOTS = ("smallest", "random")
+_LINK_OR_LOOSE = "id long, root long, group long, pivot string"
 
 
 @dataclass(frozen=True)
@@ -63,35 +64,51 @@ def link_within_groups(
 ) -> DataFrame:
     """Links (``id``, ``root``) that connect just what testing all pairs within each group would connect.
 
-    ``members`` is a stored table of ``id`` and ``group``, which is the group's smallest id, its *pivot*. ``capacity``
-    is an aggregate that says how many of a group's members make a block. ``payload`` has one row per ``id``.
-    ``prepare`` gets rows with their payload and returns the test, which takes two arrays of row numbers.
+    ``members`` is a stored table of ``group`` and ``id``. ``capacity`` is an aggregate that says how many of a group's
+    members make a block. ``payload`` has one row per ``id``. ``prepare`` gets rows with their payload and returns the
+    test, which takes two arrays of row numbers.
 
-    First each block is connected on its own, with the pivot as a guest. Members that reach the pivot need not meet
-    again, so a large group of copies costs linear work. Only the *loose* members are then tested against all others.
+    First each block is connected on its own, with two *pivots* as guests: the group's smallest id, which is often the
+    original, and a random member, which is probably typical. Members that reach the same pivot need not meet again, so
+    a large group of copies costs linear work. Only those that are *loose* from the better pivot are then tested against
+    all others.
     """
     kernel = partial(_link, prepare)
-    sizes = work.store(members.groupBy("group").agg(F.count("*").alias("size"), capacity.alias("capacity")))
+    facts = [F.count("*"), capacity, F.min("id"), F.min_by("id", F.xxhash64("id"))]
+    sizes = work.store(members.groupBy("group").agg(*facts).toDF("group", "size", "capacity", *_PIVOTS))
     members = members.select("group", "id")
-    blocks = F.ceil(F.col("size") / F.col("capacity"))
-    homes = F.when(F.col("id") == F.col("group"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(block_of(blocks)))
-    alone = members.join(sizes, "group").join(payload, "id").withColumn("block", F.explode(homes))
-    alone = alone.withColumns({"low_block": F.col("block"), "high_block": F.col("block"), "may_be_loose": blocks > 1})
-    found = work.store(map_tiles(alone.drop("size", "capacity"), kernel, _LINK_OR_LOOSE))
-    links = found.where("root IS NOT NULL").select("id", "root")
-    loose = found.where("root IS NULL").select("group", "id", F.lit(True).alias("is_loose"))
+    found = work.store(map_tiles(_blocks_with_guests(members.join(sizes, "group"), payload), kernel, _LINK_OR_LOOSE))
+    links, loose = found.where("root IS NOT NULL").select("id", "root"), found.where("root IS NULL").drop("root")
     if loose.isEmpty():
         return links
 
-    counts = work.store(loose.groupBy("group").agg(F.count("*").alias("loose")).join(sizes, "group"))
-    unsettled = members.join(counts, "group").join(loose, ["group", "id"], "left").join(payload, "id")
+    choices = [F.expr(f"struct(count_if(pivot = '{name}') AS loose, '{name}' AS pivot)") for name in _PIVOTS]
+    better = loose.groupBy("group").agg(F.least(*choices).alias("choice")).select("group", "choice.*")
+    unsettled = work.store(better.where("loose > 0").join(sizes, "group"))
+    if unsettled.isEmpty():
+        return links
+    marks = loose.withColumn("is_loose", F.lit(True))
+    marked = members.join(unsettled, "group").join(marks, ["group", "pivot", "id"], "left")
+    return links.union(map_tiles(_tiles_with_loose(marked, payload), kernel, _LINK_OR_LOOSE).select("id", "root"))
+
+
+def _blocks_with_guests(members: DataFrame, payload: DataFrame) -> DataFrame:
+    """A member is told the pivots only in its own block, and not at all if that block is its whole group."""
+    blocks, block = F.ceil(F.col("size") / F.col("capacity")), F.col("block")
+    is_guest = F.col("id").isin(*map(F.col, _PIVOTS))
+    homes = F.when(is_guest, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(block_of(blocks)))
+    pivots = [F.when((blocks > 1) & (block == block_of(blocks)), F.col(name)).alias(name) for name in _PIVOTS]
+    dealt = members.join(payload, "id").withColumn("block", F.explode(homes))
+    return dealt.withColumns({"low_block": block, "high_block": block}).select(*TILE, block, *pivots, *payload.columns)
+
+
+def _tiles_with_loose(members: DataFrame, payload: DataFrame) -> DataFrame:
+    """The loose members fill the first blocks, and every block is paired with those."""
     loose_blocks = F.ceil(F.col("loose") / F.col("capacity"))
     other_blocks = F.ceil((F.col("size") - F.col("loose")) / F.col("capacity"))
     block = F.when(F.col("is_loose"), block_of(loose_blocks)).otherwise(loose_blocks + block_of(other_blocks))
     partners = F.when(F.col("is_loose"), loose_blocks + other_blocks).otherwise(loose_blocks)
-    dealt = deal_tiles(unsettled, block, partners).select(*TILE, "block", *payload.columns)
-    across = map_tiles(dealt.withColumn("may_be_loose", F.lit(False)), kernel, _LINK_OR_LOOSE)
-    return links.union(across.select("id", "root"))
+    return deal_tiles(members.join(payload, "id"), block, partners).select(*TILE, "block", *payload.columns)
 
 
 def _link(prepare: Callable[[pa.RecordBatch], PairTest], batches: Iterator[Tiles]) -> Iterator[Columns]:
@@ -110,10 +127,11 @@ def _link(prepare: Callable[[pa.RecordBatch], PairTest], batches: Iterator[Tiles
             current, splits, ends = current[has_next] + 1, splits[has_next], ends[has_next]
         yield forest.links()
 
-        sizes = tiles.ends - tiles.starts
-        rows, pivots = ranges(tiles.starts, sizes), np.repeat(tiles.starts, sizes)
-        loose = rows[to_numpy(tiles.rows["may_be_loose"])[rows] & (forest.roots(rows) != forest.roots(pivots))]
-        yield {name: tiles.rows[name].take(loose) for name in ("group", "id")}
+        for name in set(_PIVOTS).intersection(tiles.rows.column_names):
+            rows = np.flatnonzero(to_numpy(tiles.rows[name].is_valid()))
+            loose = rows[forest.roots(rows) != forest.roots_of_ids(to_numpy(tiles.rows[name].drop_null()))]
+            places = {column: tiles.rows[column].take(loose) for column in ("group", "id")}
+            yield {**places, "pivot": pa.repeat(name, len(loose))}
 
 
 def _whole_tiles(batches: Batches) -> Iterator[Tiles]:

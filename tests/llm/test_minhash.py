@@ -21,7 +21,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import assert_matches_sql, frame
+from tests.support import assert_matches_sql, frame, rows_moved
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -66,6 +66,15 @@ def test_groups_larger_than_a_block(spark, scattered):
     assert 6 < len({root for _, root in found.values()}) < 40
 
 
+@pytest.mark.parametrize("first", [prose("base", 150), prose("base", 115)], ids=["original", "outsider"])
+def test_the_work_on_a_group_of_copies_grows_in_proportion(spark, first):
+    def shuffled_rows(copies: int) -> int:
+        docs = documents(spark, [first, *(edited(prose("base", 150), seed, 1) for seed in range(copies))])
+        return rows_moved(spark, lambda: near_duplicate_groups(docs, MinHash(block_rows=8)))[1]
+
+    assert shuffled_rows(1600) < 4.4 * shuffled_rows(400)
+
+
 def test_dropping_with_repeated_rows_and_null_ids(spark):
     text, other = prose(1, 200), prose(2, 200)
     more = [(0, text), (1, edited(text, 1, 1)), (None, text), (None, None), (7, other), (7, other), (7, prose(3, 9))]
