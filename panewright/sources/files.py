@@ -60,15 +60,15 @@ def match_files(spark: SparkSession, path: str, recursive: bool = False) -> tupl
     """The files that a file name, folder name or pattern stands for: a root folder, and their listing below it."""
     location = SharedPath(spark, path)
     parts = location.uri.split("/")
-    fixed = next((at for at, part in enumerate(parts) if WILDCARD.search(part)), None)
-    if fixed is None:
-        if location.is_folder():
-            return location.uri, list_files(spark, location.uri, recursive=recursive)
-        if not location.exists():
-            raise FileNotFoundError(location.uri)
+    if location.is_folder():
+        return location.uri, list_files(spark, location.uri, recursive=recursive)
+    if location.exists():
         root = "/".join(parts[:-1])
         describe = partial(file_tasks.describe_file, root, location.name)
         return root, _only_the_root(spark).mapInArrow(describe, _ENTRY_SCHEMA).drop("is_dir")
+    fixed = next((at for at, part in enumerate(parts) if WILDCARD.search(part)), None)
+    if fixed is None:
+        raise FileNotFoundError(location.uri)
     root = "/".join(parts[:fixed])
     if not SharedPath(spark, root).is_folder():
         return root, from_records(spark, [], _ENTRY_SCHEMA).drop("is_dir")

@@ -75,13 +75,15 @@ class Database:
 
     def exists(self, table: str) -> bool:
         """Whether ``table`` exists; if so, the session's catalog has its latest definition afterwards."""
-        is_registered = self.spark.catalog.tableExists(self.qualified(table))
-        if is_registered and not self._definition_file(table, revision=1).exists():
-            return True
-        definition = self._stored_definition(table)
-        if definition and not (is_registered and self._registered_revision(table) == definition.revision):
-            self._register(table, definition)
-        return is_registered or definition is not None
+        if not self.spark.catalog.tableExists(self.qualified(table)):
+            if definition := self._stored_definition(table):
+                self._register(table, definition)
+            return definition is not None
+        if self._definition_file(table, revision=1).exists():
+            definition = self._stored_definition(table)
+            if self._registered_revision(table) not in (None, definition.revision):
+                self._register(table, definition)
+        return True
 
     def read(self, table: str) -> DataFrame:
         """The rows of ``table`` as they are now, also after writes by other sessions."""
@@ -126,7 +128,7 @@ class Database:
         if self.ensure(table, rows.schema, comment, properties=properties):
             rows.write.insertInto(self.qualified(table), overwrite=True)
             return self.read(table)
-        stored = self._stored_definition(table)
+        stored = self._own_definition(table)
         if stored is None or stored.partition_by:
             raise ValueError(f"{self.qualified(table)} exists and is not a table that is rebuilt whole")
         rebuilt = _Definition(_as_json(rows.schema), comment, [], dict(properties or {}))
@@ -139,7 +141,7 @@ class Database:
         """Extend ``table`` by those ``columns`` that it lacks. No file is rewritten: stored rows read them as null."""
         present = self.read(table).columns
         added = [column for column in columns if column.name not in present]
-        stored = self._stored_definition(table)
+        stored = self._own_definition(table)
         if stored is None:
             raise ValueError(f"{self.qualified(table)} was made by someone else")
         if added:
@@ -226,8 +228,13 @@ class Database:
     def _catalog_entry(self, table: str) -> dict[str, Any]:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON").collect()[0][0])
 
-    def _registered_revision(self, table: str) -> int:
-        return int(self._catalog_entry(table).get("table_properties", {}).get("revision", 0))
+    def _registered_revision(self, table: str) -> int | None:
+        """A table that someone else has registered has none."""
+        revision = self._catalog_entry(table).get("table_properties", {}).get("revision")
+        return None if revision is None else int(revision)
+
+    def _own_definition(self, table: str) -> _Definition | None:
+        return None if self._registered_revision(table) is None else self._stored_definition(table)
 
     def _definition_file(self, table: str, revision: int) -> SharedPath:
         return self.folder / f"_definitions/{table}{_SECOND if revision % 2 else ''}.json"

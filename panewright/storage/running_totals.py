@@ -74,7 +74,8 @@ class RunningTotals:
             return new.withColumns({PREVIOUS_ROW_COUNT: F.lit(None).cast("bigint"), **self._derived})
         old, new = old.alias("old"), new.alias("new")
         same_key = all_of(F.expr(f"old.{name} <=> new.{name}") for name in self._table.spec.primary_keys)
-        is_due = f"new.{LAST_RUN} > coalesce(old.{LAST_RUN}, -1)"
+        went_back = "raise_error('this run has a lower number than one before it; was a checkpoint lost?')"
+        is_due = f"if(new.{LAST_RUN} < old.{LAST_RUN}, {went_back}, new.{LAST_RUN} IS DISTINCT FROM old.{LAST_RUN})"
         after = {name: f"coalesce(old.{name} + new.{name}, old.{name}, new.{name})" for name in self._totals}
         after |= {PREVIOUS_ROW_COUNT: f"old.{ROW_COUNT}", LAST_RUN: f"new.{LAST_RUN}"}
         summed = new.join(old.join(new, same_key, "left_semi"), same_key, "left").selectExpr(

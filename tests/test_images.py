@@ -194,7 +194,7 @@ def test_preview(spark, data_dir, capsys):
 
 def test_reading_one_file_a_pattern_and_a_tree(spark, tmp_path):
     pixels = noise(3, 2, 3)
-    files = {"top +é.png": png(pixels), "a/one.png": png(pixels), "a/bad.png": b"text", "a/b/two.png": png(pixels)}
+    files = {"top [+é].png": png(pixels), "a/one.png": png(pixels), "a/bad.png": b"text", "a/b/two.png": png(pixels)}
     for name, content in files.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content)
@@ -204,7 +204,7 @@ def test_reading_one_file_a_pattern_and_a_tree(spark, tmp_path):
         return {row.image.origin.removeprefix(f"file:{tmp_path}/"): row.image.height for row in rows}
 
     assert read_images(spark, f"{tmp_path}/a/one.png").first().image[1:] == (3, 2, 3, 16, stored_order(pixels))
-    assert heights("*.png") == {"top +é.png": 3}
+    assert heights("*.png") == heights("top [+é].png") == {"top [+é].png": 3}
     assert heights("*/*.png") == {"a/one.png": 3, "a/bad.png": -1}
     assert heights("a", recursive=True, drop_invalid=True) == {"a/one.png": 3, "a/b/two.png": 3}
     assert heights("[a-c]/{one,b?d}.[!j]*") == heights("a") == {"a/one.png": 3, "a/bad.png": -1}

@@ -166,6 +166,8 @@ def test_running_totals_count_each_run_once(spark, database):
     second = [(1, "01", 2, 5.0), (3, "02", 1, None), (None, None, 3, 1.0)]
     table.add(increments(second[0]), run=1)
     table.add(increments(*second), run=1)
+    with pytest.raises(PySparkException, match="lower number"):
+        table.add(increments(*second), run=0)
     assert_same_rows(
         table.changes(1).select("id", "row_count", "twice", "previous_row_count", "change_type"),
         [
@@ -234,6 +236,16 @@ def test_foreign_files_and_tables_are_never_overwritten(spark, database, rows):
     assert database.read("foreign").count() == len(STORED)
 
 
+def test_a_foreign_table_is_left_alone_even_under_a_name_that_was_ours(spark, database):
+    for _ in range(2):
+        database.materialize("data", spark.range(3), "")
+    foreign = spark.range(5).write.option("path", (database.folder / "elsewhere").uri)
+    foreign.saveAsTable(reopened(database).qualified("data"))
+    with pytest.raises(ValueError, match="rebuilt whole"):
+        database.materialize("data", spark.range(1), "")
+    assert database.read("data").count() == 5
+
+
 def test_a_table_that_grows_by_merges_is_never_rebuilt_by_accident(database, filled, rows):
     table = filled(FIXED)
     with pytest.raises(ValueError, match="rebuilt whole"):
