@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 
@@ -24,7 +26,7 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A batch of text takes up to thirty times its size while it is worked on.
-_BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES = 2 * 2**20
 
 
 def arrow_function(kernel: Callable[..., Values | Columns], ddl: str) -> Callable[..., Column]:
@@ -33,11 +35,14 @@ def arrow_function(kernel: Callable[..., Values | Columns], ddl: str) -> Callabl
     spark_type = DataType.fromDDL(ddl)
     arrow_type = to_arrow_type(spark_type)
 
-    def run_kernel(*arrays):
-        result = kernel(*arrays)
-        if pa.types.is_struct(arrow_type):
-            return _record_batch(result, pa.schema(arrow_type)).to_struct_array()
-        return to_arrow(result).cast(arrow_type)
+    def run_kernel(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for arrays in batches:
+            result = kernel(*arrays) if isinstance(arrays, tuple) else kernel(arrays)
+            if pa.types.is_struct(arrow_type):
+                yield _record_batch(result, pa.schema(arrow_type)).to_struct_array()
+            else:
+                yield to_arrow(result).cast(arrow_type)
+        _return_memory()
 
     # Otherwise Catalyst copies the call into every filter and expression that uses its result.
     return F.arrow_udf(run_kernel, spark_type).asNondeterministic()
@@ -47,22 +52,28 @@ def map_batches(df: DataFrame, kernel: Callable[[Batches], Iterator[Columns]], d
     """The rows that ``kernel`` makes of each partition. Columns of ``ddl`` that it leaves out are null."""
     _limit_batches(df.sparkSession)
     schema = to_arrow_schema(DataType.fromDDL(ddl))
-    return df.mapInArrow(lambda batches: (_record_batch(columns, schema) for columns in kernel(batches)), ddl)
+
+    def run_kernel(batches: Batches) -> Batches:
+        for columns in kernel(batches):
+            yield _record_batch(columns, schema)
+        _return_memory()
+
+    return df.mapInArrow(run_kernel, ddl)
 
 
 class Workspace(ExitStack):
     """The stored steps of one operator, which are removed when its ``with`` block ends."""
 
-    def store(self, df: DataFrame) -> DataFrame:
-        """Compute ``df`` once and return the stored copy."""
+    def store(self, df: DataFrame, is_bulky: bool = False) -> DataFrame:
+        """Compute ``df`` once and return the stored copy. If it ``is_bulky``, it is never shuffled to save files."""
         with _releasing_shuffles(df.sparkSession):
-            return self.enter_context(staging(df))
+            return self.enter_context(staging(df if is_bulky else _in_few_files(df)))
 
 
-def keep(df: DataFrame) -> DataFrame:
+def keep(df: DataFrame, is_bulky: bool = False) -> DataFrame:
     """Like :meth:`Workspace.store`, for a result: the copy lasts until the Spark application ends."""
     with _releasing_shuffles(df.sparkSession):
-        return staged(df)
+        return staged(df if is_bulky else _in_few_files(df))
 
 
 def publish(df: DataFrame, folder: SharedPath, name: str) -> None:
@@ -89,6 +100,20 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
+def _in_few_files(df: DataFrame) -> DataFrame:
+    """In a session that does not merge small shuffle partitions, each would leave a tiny file at every step."""
+    spark = df.sparkSession
+    merges_partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+    return df if merges_partitions else df.repartition(spark.sparkContext.defaultParallelism)
+
+
+def _return_memory() -> None:
+    """Workers outlive their task. Left alone, the allocators of every idle one would hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def _limit_batches(spark: SparkSession) -> None:
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))

@@ -43,8 +43,9 @@ def remove_boilerplate(
     site_hash = F.when(site.isNotNull(), F.xxhash64(site)).alias("site")
     sited = docs.select(*identity(id_column, text_column), site_hash, text.alias("text"))
     split = sited.select(*IDENTITY, "site", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    hashed = split.where(trimmed("line") != "").withColumn("line", wide_hash(trimmed("line")))
     with Workspace() as work:
-        lines = work.store(split.where(trimmed("line") != "").withColumn("line", wide_hash(trimmed("line"))))
+        lines = work.store(hashed, is_bulky=True)
         boilerplate = work.store(widespread_lines(lines, min_sites, sketch_bits, work))
         hits = lines.join(boilerplate, "line", "left_semi")
         removals = keep(hits.groupBy(*IDENTITY).agg(F.collect_set("number").alias("numbers")))

@@ -84,8 +84,8 @@ def fill_batches(sequences: DataFrame, encoded: DataFrame, pad_id: int, id_colum
     ``encoded`` has the ``token_ids`` of each document; of rows that share an id, the smallest list counts. A sequence
     that has more tokens than its document, such as a separator at the end, gets ``pad_id`` there too.
     """
-    lists = keep(encoded.groupBy(column(id_column).alias("_id")).agg(F.min("token_ids").alias("token_ids")))
-    joined = sequences.join(lists, column(id_column).eqNullSafe(F.col("_id")), "left")
+    lists = encoded.groupBy(column(id_column).alias("_id")).agg(F.min("token_ids").alias("token_ids"))
+    joined = sequences.join(keep(lists, is_bulky=True), column(id_column).eqNullSafe(F.col("_id")), "left")
     own = F.slice(F.nvl("token_ids", F.array()), F.col("token_start") + 1, "n_tokens")
     padded = F.concat(own, F.array_repeat(F.lit(pad_id), (F.col("padded_length") - F.size(own)).cast("int")))
     rows = F.sort_array(F.collect_list(F.struct("batch_row", "n_tokens", padded.alias("ids")))).alias("rows")

@@ -92,7 +92,7 @@ def suspect_runs(texts: DataFrame, window: int, work: Workspace) -> DataFrame:
     shards = expected_runs // _RUNS_PER_SHARD + 1
     run = F.struct("anchor", "first", "length", "is_common")
     with Workspace() as first_pass:
-        counted = first_pass.store(map_batches(texts, partial(_sketch, window, shards), _SKETCH_OR_RUN))
+        counted = first_pass.store(map_batches(texts, partial(_sketch, window, shards), _SKETCH_OR_RUN), is_bulky=True)
         # A run whose anchor is common within its own batch needs no estimate, so a hot passage floods no shard.
         asking = counted.where("is_common IS NOT TRUE").repartition("shard")
         estimated = map_batches(asking.sortWithinPartitions("shard", F.isnull("cells")), _merge_and_estimate, _RUN)
