@@ -66,7 +66,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     with Workspace() as work:
         for _, stage in cleaning:
-            docs = work.store(stage(spark, docs, sf_dir))
+            docs = work.store(stage(spark, docs, sf_dir), is_bulky=True)
         return keep(last(spark, docs, sf_dir))
 
 
