@@ -39,6 +39,17 @@ from panewright.llm.records import column
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
+# The letters and digits that are newer than Unicode 16. To tiktoken they are neither, and they split like punctuation.
+_NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = "[" + regex.sub(r"\s*(\w+)\s*", lambda found: chr(int(found[1], 16)), _NEWER_CODE_POINTS) + "]"
+_PATTERN_WITHOUT_NEWER = "(?V1)" + regex.sub(r"\\p\{[LN]\}", lambda found: f"[{found[0]}--{_NEWER}]", SPLIT_PATTERN)
+
 _SPACE = 0x20
 # The bytes that the UTF-8 of white space beyond ASCII can start with.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -99,9 +110,7 @@ class Tokenizer:
         is_separable = np.isin(offsets, _word_starts(data), kind="table")
         is_separable[:-1] &= np.diff(offsets) > 1
         is_separable[0] = False
-        stretches = to_numpy(binary_array(data, offsets[~is_separable]).view(pa.large_string()))
-        pieces = chain.from_iterable(map(regex.compile(SPLIT_PATTERN).findall, stretches))
-        pieces = pa.array(list(pieces), pa.large_string()).view(pa.large_binary())
+        pieces = _pre_tokens(binary_array(data, offsets[~is_separable]).view(pa.large_string()))
         coded = pieces.dictionary_encode()
         first_pieces = np.searchsorted(binary_parts(pieces)[1], offsets)
         return _joined(self._encode_pieces(coded.dictionary).take(coded.indices), first_pieces)
@@ -138,6 +147,14 @@ def token_count(text: ColumnOrName, tokenizer: Tokenizer) -> Column:
     return arrow_function(tokenizer.count, "long")(F.make_valid_utf8(text))
 
 
+def _pre_tokens(texts: pa.Array) -> pa.Array:
+    """The two patterns agree on texts without newer characters, where the plain one is faster."""
+    has_newer = pc.any(pc.match_substring_regex(texts, _NEWER)).as_py()
+    pattern = regex.compile(_PATTERN_WITHOUT_NEWER if has_newer else SPLIT_PATTERN)
+    pieces = chain.from_iterable(map(pattern.findall, to_numpy(texts)))
+    return pa.array(list(pieces), pa.large_string()).view(pa.large_binary())
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """The spaces before something other than white space. Whatever precedes them, a pre-token starts there."""
     spaces = np.flatnonzero((data[:-1] == _SPACE) & (data[1:] > _SPACE))

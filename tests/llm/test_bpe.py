@@ -5,6 +5,7 @@ import string
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
 from panewright.llm import bpe, queries
 from panewright.llm.perfect_hash import PerfectHash
@@ -19,6 +20,8 @@ from tests.llm.corpora import (
 from tests.support import frame, plan_of, run_sql
 
 _PARTS = [*" " * 12, *"\n\t\r\x1c\x85\xa0 　'.,-09aAbsté東🙂«—", "'ll", "'s", "the", "ing", "<|endoftext|>"]
+# A letter and a digit that are newer than Unicode 16.
+_PARTS += ["\ua7ce", "\U00011de0"]
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 1000, 70_000])
@@ -40,6 +43,14 @@ def test_awkward_texts_match_the_library(name):
         assert tokenizer.decode(ids).to_pylist() == [text.encode() for text in batch]
 
 
+def test_every_letter_and_digit_splits_as_in_the_library(tokenizer):
+    """An apostrophe after a letter or digit starts the token ``'s``. After any other character it joins that one."""
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    texts, expected = [f"{character}'s" for character in characters], library_encoding()
+    encoded = tokenizer.encode(pa.array(texts)).to_pylist()
+    assert not [text for text, ids in zip(texts, encoded) if ids != expected.encode_ordinary(text)]
+
+
 def test_a_whole_token_is_found_even_if_no_merge_leads_to_it():
     tokenizer = bpe.Tokenizer({**{bytes([value]): value for value in range(256)}, b"abc": 300})
     assert tokenizer.encode(pa.array(["abc", "abcd"])).to_pylist() == [[300], [97, 98, 99, 100]]
