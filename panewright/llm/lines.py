@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from panewright.llm.execution import Workspace, keep
 from panewright.llm.expressions import let, trimmed
-from panewright.llm.records import IDENTITY, attach, column, identity, wide_hash
+from panewright.llm.records import IDENTITY, attach, column, identity, wide_hash, with_fields
 from panewright.operators.projections import computed_once
 
 MIN_SITES = 8
 SKETCH_BITS = 12
+ARTICLE_CHARS = 500
 
+# Two texts that have this share of their content in common are near copies: their Jaccard similarity exceeds 0.8.
+_COPIED_SHARE = 0.9
 # A sketch of m registers has a relative standard error of 1.04 / sqrt(m). Estimates are trusted beyond six of those.
 _DOUBT = 6 * 1.04
 
@@ -28,6 +31,7 @@ def remove_boilerplate(
     id_column: str = "doc_id",
     text_column: str = "text",
     site_column: str = "source",
+    article_chars: int | None = None,
 ) -> DataFrame:
     """Add ``n_lines``, ``n_removed`` and ``kept_text``: the text without the lines of ``min_sites`` or more sites.
 
@@ -35,6 +39,9 @@ def remove_boilerplate(
     removed. A line that one site repeats, however often, stays. A sketch has ``2 ** sketch_bits`` registers; fewer
     only mean that more lines are counted exactly.
 
+    An article that many sites reprint would vanish from all of them. If near copies are yet to be removed, set
+    ``article_chars``: a text that would lose at least so many characters, and nine tenths of itself, is left whole.
+
     Every row is kept, so an empty table gives an empty one. A null text has no lines and stays null. A null site adds
     nothing to a line's count, but its documents are cleaned too. Ids may be null or shared, and repeating a row changes
     no count. Texts of any length are processed whole.
@@ -52,12 +59,16 @@ def remove_boilerplate(
     joined, found = attach(docs, removals, id_column, text_column)
     numbers = F.col(found)["numbers"]
     filled = F.filter(F.split(text, "\n"), lambda line: trimmed(line) != "")
-    results = {
-        "n_lines": F.zeroifnull(F.array_size(filled)).cast("long"),
-        "n_removed": F.zeroifnull(F.array_size(numbers)).cast("long"),
-        "kept_text": F.when(numbers.isNull(), text).otherwise(_without_lines(text, numbers)),
-    }
-    return joined.withColumns(results).drop(found)
+
+    def results(rest: Column) -> Column:
+        is_spared = numbers.isNull() | _is_reprint(text, rest, article_chars)
+        return F.struct(
+            F.zeroifnull(F.array_size(filled)).cast("long").alias("n_lines"),
+            F.when(is_spared, 0).otherwise(F.array_size(numbers)).cast("long").alias("n_removed"),
+            F.when(is_spared, text).otherwise(rest).alias("kept_text"),
+        )
+
+    return with_fields(joined, let(F.when(numbers.isNotNull(), _without_lines(text, numbers)), results)).drop(found)
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int, work: Workspace) -> DataFrame:
@@ -76,6 +87,12 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int, work: W
     return sure.unionByName(counted.where(F.col("n_sites") >= min_sites))
 
 
+def _is_reprint(text: Column, rest: Column, article_chars: int | None) -> Column:
+    if article_chars is None:
+        return F.lit(False)
+    return F.length(text) - F.length(rest) >= F.greatest(F.lit(article_chars), _COPIED_SHARE * F.length(text))
+
+
 def _without_lines(text: Column, numbers: Column) -> Column:
     def join_others(lines: Column) -> Column:
         others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)

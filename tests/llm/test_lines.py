@@ -27,6 +27,20 @@ def test_odd_rows_and_the_threshold_itself(spark, scattered):
     assert_clashing_columns_survive(rows)
 
 
+def test_a_reprinted_article_is_left_whole_on_request(spark):
+    article = f"{'a' * 44}\n{'b' * 44}"
+    cases = [
+        ((1, "a", article), (0, article)),
+        ((2, "b", article), (0, article)),
+        ((3, "c", f"{article}\n{'c' * 10}"), (0, f"{article}\n{'c' * 10}")),
+        ((4, "d", f"{article}\n{'d' * 11}"), (2, "d" * 11)),
+        ((5, "e", "a" * 44), (1, "")),
+        ((6, "f", None), (0, None)),
+    ]
+    rows = remove_boilerplate(frame(spark, _DOCUMENT, [given for given, _ in cases]), 3, article_chars=89).collect()
+    assert_same_rows([(row[:3], (row.n_removed, row.kept_text)) for row in rows], cases)
+
+
 def test_coarse_sketches_leave_only_the_near_threshold_lines_to_count(spark):
     lines = spark.range(1, 600).selectExpr("id AS line", "explode(sequence(1000 * id, 1001 * id - 1)) AS site")
     with Workspace() as work:
