@@ -19,9 +19,12 @@ def column(name: str) -> Column:
 
 
 def identity(id_column: str, text_column: str) -> list[Column]:
-    """The ``id`` and ``version`` of a document. Neither is null, and the version parts rows that only share an id."""
-    doc_id = column(id_column).cast("long")
-    return [F.coalesce(doc_id, F.lit(0)).alias("id"), F.hash(doc_id.isNull(), column(text_column)).alias("version")]
+    """The ``id`` and ``version`` of a document. Neither is null, and the version parts rows that only share an id.
+
+    The version is 64 bits of hash of the text. A whole corpus may lack ids, so a missing one is replaced by 32 more.
+    """
+    doc_id, text = column(id_column).cast("long"), column(text_column)
+    return [F.coalesce(doc_id, F.hash(text)).alias("id"), F.xxhash64(doc_id.isNull(), text).alias("version")]
 
 
 def wide_hash(value: ColumnOrName) -> Column:

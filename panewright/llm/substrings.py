@@ -51,10 +51,10 @@ _BYTES_PER_WORD = 6
 # From this estimate on an anchor is common, and its windows are not gathered in one place.
 _COMMON = 16
 
-_RUN = "id long, version int, anchor long, first int, length int, is_common boolean"
+_RUN = "id long, version long, anchor long, first int, length int, is_common boolean"
 # The sketches are packed as binary because Spark is very slow to hand long stretches of null arrays to Python.
 _SKETCH_OR_RUN = f"shard int, cells binary, counts binary, {_RUN}"
-_DIGESTS = "route long, id long, version int, first int, digests array<long>"
+_DIGESTS = "route long, id long, version long, first int, digests array<long>"
 _CUT = "n_words long, n_removed long, kept_text string"
 
 

@@ -1,3 +1,6 @@
+import pytest
+from pyspark.sql import functions as F
+
 from panewright.llm import queries, queries_sql
 from panewright.llm.execution import Workspace
 from panewright.llm.lines import remove_boilerplate, widespread_lines
@@ -41,6 +44,15 @@ def test_a_reprinted_article_is_left_whole_on_request(spark):
     assert_same_rows([(row[:3], (row.n_removed, row.kept_text)) for row in rows], cases)
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_many_rows_with_one_id_keep_their_own_lines(spark, doc_id):
+    """Among so many texts, some agree in any 32 bits of hash."""
+    own = spark.range(200_000).selectExpr("id", "md5(string(id)) AS own", "string(id % 20) AS source")
+    text = F.expr(r"if(id % 2 = 0, concat('notice\n', own), concat(own, '\nnotice'))")
+    cleaned = remove_boilerplate(own.withColumns({"doc_id": F.lit(doc_id).cast("long"), "text": text}))
+    assert cleaned.where("kept_text = own").count() == 200_000
+
+
 def test_coarse_sketches_leave_only_the_near_threshold_lines_to_count(spark):
     lines = spark.range(1, 600).selectExpr("id AS line", "explode(sequence(1000 * id, 1001 * id - 1)) AS site")
     with Workspace() as work:
