@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panewright.llm import toxicity
 from panewright.llm.execution import Workspace, keep, publish
-from panewright.llm.lines import remove_boilerplate
+from panewright.llm.lines import ARTICLE_CHARS, remove_boilerplate
 from panewright.llm.minhash import drop_near_duplicates
 from panewright.llm.queries import toxicity_model, training_batches
 from panewright.llm.substrings import remove_repeated_passages
@@ -30,8 +30,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that eight or more sources share, and drop the documents that had no others."""
-    cleaned = remove_boilerplate(_set_aside(docs, "source"))
+    """Remove the lines that eight or more sources share, and drop the documents that had no others.
+
+    A whole article that as many sources reprint is not boilerplate. It passes, so that the next stage keeps one copy.
+    """
+    cleaned = remove_boilerplate(_set_aside(docs, "source"), article_chars=ARTICLE_CHARS)
     return _with_kept_text(cleaned, F.col("n_lines"))
 
 
