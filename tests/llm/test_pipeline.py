@@ -29,7 +29,8 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, mon
     framed = {key: f"All rights reserved.\n{prose(key, 40)}" for key in range(400, 410)} | {410: "All rights reserved."}
     copies = {500: prose("copy", 300), 501: edited(prose("copy", 300), 1, 2), 502: prose("copy", 300)}
     quoting = {key: f"{prose(key, 100)} {prose('quote', 51)}" for key in (600, 601)} | {602: prose("quote", 51)}
-    texts = toxic | clean | odd | framed | copies | quoting
+    reprints = dict.fromkeys(range(700, 710), f"{prose('lead', 60)}\n{prose('story', 200)}")
+    texts = toxic | clean | odd | framed | copies | quoting | reprints
     labels = [(key, int(key in toxic)) for key in toxic | clean if key != 1]
     tables = write_tables(spark, tmp_path, [*texts.items(), (100, clean[100])], labels)
 
@@ -53,7 +54,7 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, mon
 
     assert_stage("toxicity", toxic, {}, [(100, clean[100])])
     assert_stage("line_dedup", [410], {key: prose(key, 40) for key in range(400, 410)}, [(100, clean[100])])
-    assert_stage("minhash_dedup", [501, 502], {}, [])
+    assert_stage("minhash_dedup", [501, 502, *range(701, 710)], {}, [])
     assert_stage("substring_dedup", [602], {key: f"{prose(key, 100)} " for key in (600, 601)}, [])
     encoding = library_encoding()
     tokens = [(key, len(encoding.encode_ordinary(text or "")) + 1) for key, text in texts.items()]
