@@ -21,8 +21,8 @@ from panewright.operators.projections import computed_once, filter_time_range, i
 from panewright.operators.rollups import daily_rollup, mean_from_totals, totals
 from panewright.operators.splits import SEED
 from panewright.plans.chain import Dataset, refresh
-from panewright.sources.csv import CsvLayout, read_csv_text, read_header
-from panewright.sources.lines import parse_lines
+from panewright.sources.csv import CsvLayout
+from panewright.sources.lines import parse_lines, read_with_added_fields
 from panewright.storage.database import BatchTable, Database
 from panewright.storage.keyed_table import TableSpec
 from panewright.storage.ledger import IncrementalJob
@@ -71,11 +71,10 @@ log = logging.getLogger(__name__)
 def read_rentals(spark: SparkSession, path: str) -> DataFrame:
     """Read rental files, inferring the type of each column from its values.
 
-    Columns that the sender has added after the known ones take their inferred type. A known column keeps the type that
+    Columns that any file has added after the known ones take their inferred type. A known column keeps the type that
     the tables promise even if its values have drifted; the drift is logged and the misfits become null.
     """
-    added = [name for name in read_header(spark, path)[len(LAYOUT.names) :] if name.lower() not in LAYOUT.types]
-    text_rows = read_csv_text(spark, path, LAYOUT.names + added)
+    text_rows = read_with_added_fields(spark, path, LAYOUT.names)
     inferred = infer_types(text_rows)
     if drift := {name: inferred[name] for name, promised in LAYOUT.types.items() if inferred[name] != promised}:
         log.warning("the values in %s suggest other types than the tables promise: %s", path, drift)

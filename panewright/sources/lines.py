@@ -18,7 +18,7 @@ from panewright.functions.text import matches
 from panewright.operators.joins import lookup_join
 from panewright.operators.profiling import inferred_type
 from panewright.operators.projections import computed_once
-from panewright.sources.csv import DIALECT, CsvLayout, stream_csv, text_schema
+from panewright.sources.csv import DIALECT, CsvLayout, read_csv_text, stream_csv, text_schema
 from panewright.storage.filesystem import SharedPath
 from panewright.storage.scratch import scratch_folder, staged
 
@@ -101,6 +101,24 @@ def infer_file_schemas(lines: DataFrame, file_keys: Sequence[str] = ("file_name"
     )
 
 
+def read_with_added_fields(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """The files at ``path`` as text: ``names`` by position, then every further field that some file's header names.
+
+    Each file's own header says where it has an added field, so files may lack it or order such fields differently.
+    Names are matched whatever their case, and of a repeated one the first counts.
+    """
+    added = _added_fields(spark, path, names)
+    fields = sorted(added.groupBy("key").agg(F.min("name").alias("name"), F.max("position").alias("last")).collect())
+    if not fields:
+        return read_csv_text(spark, path, names)
+    further = [f"_c{len(names) + position}" for position in range(max(field.last for field in fields) + 1)]
+    rows = read_csv_text(spark, path, [*names, *further]).withColumn("_file", F.col("_metadata.file_path"))
+    positions = F.array(*(F.min(F.when(F.col("key") == field.key, F.col("position"))) for field in fields))
+    placed = lookup_join(rows, added.groupBy("_file").agg(positions.alias("_positions")), ["_file"])
+    values = [F.get(F.array(*further), F.col("_positions")[at]).alias(field.name) for at, field in enumerate(fields)]
+    return placed.select(*map(quoted, names), *values)
+
+
 def as_files(lines: DataFrame, names: Sequence[str]) -> str:
     """A new scratch folder with the line table's files (see :func:`unpack_lines`), or else one lone header."""
     folder = scratch_folder(lines.sparkSession, "csv")
@@ -155,6 +173,17 @@ def stream_unpacked(lines: DataFrame, folder: str, layout: CsvLayout) -> DataFra
     return lookup_join(rows, names, ["csv_file"]).select("file_name", *map(quoted, layout.names))
 
 
+def _added_fields(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """Per ``_file``, each new ``name`` in its header, in lower case as ``key``, and its ``position`` past ``names``."""
+    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    opening = text.where("_metadata.file_block_start = 0 AND trim(value) != ''")
+    numbered = opening.selectExpr("_metadata.file_path AS _file", "value", "monotonically_increasing_id() AS number")
+    headers = numbered.groupBy("_file").agg(raw_fields(F.min_by("value", "number")).alias("fields"))
+    further = F.posexplode(F.slice("fields", len(names) + 1, F.size("fields"))).alias("position", "raw")
+    named = headers.select("_file", further).withColumn("name", _unquote("raw")).withColumn("key", F.lower("name"))
+    return named.where((F.trim("key") != "") & ~F.col("key").isin([name.lower() for name in names]))
+
+
 def _name_digest() -> Column:
     return F.sha2("file_name", 256)
 

@@ -70,6 +70,23 @@ def test_rentals_keep_promised_types_and_infer_added_columns(spark, tmp_path, ca
     assert "{'cnt': 'string'}" in caplog.text
 
 
+def test_added_rental_columns_go_by_the_header_of_each_file(spark, database, tmp_path):
+    endings = {
+        "plain.csv": ["", *[",unnamed"] * 20],
+        "may [1].csv": [',docks,"rain, in.",,CNT', ",12,0.5,unnamed,9"],
+        "june.csv": [',"rain, in.",Docks,docks', ",2,7,99", ",3"],
+    }
+    (folder := tmp_path / "rentals").mkdir()
+    for name, (header, *ends) in endings.items():
+        lines = [",".join(bike.LAYOUT.names) + header, *(rental() + end for end in ends)]
+        (folder / name).write_text("\n".join(lines))
+    stored = bike.refresh_hourly(bike.read_rentals(spark, str(folder)), database)
+    added = stored.drop(*bike.HOURLY_COLUMNS)
+    assert added.dtypes == [("Docks", "int"), ("rain, in.", "double")]
+    assert_same_rows(added, [*[(None, None)] * 20, (12, 0.5), (7, 2.0), (None, 3.0)])
+    assert_same_rows(stored.select("cnt").distinct(), [(1,)])
+
+
 def test_a_rental_line_by_position(spark, tmp_path):
     (tmp_path / "hours.csv").write_text("header\n901,12,2022-07-04,3,11,7,17,1,5,0,2,0.61,0.62,0.63,0.64,30,40,70\n")
     assert bike.to_hourly(bike.read_rentals(spark, str(tmp_path))).first().asDict() == {
