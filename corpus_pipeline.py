@@ -64,12 +64,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result goes to ``spark.checkpoint.dir`` as Parquet and is read again."""
+    """Apply the stages to ``documents``. Each result goes to ``spark.checkpoint.dir`` as Parquet and is read again.
+
+    It is removed as soon as the next one is complete, so no more than two copies of the corpus are stored at a time.
+    """
     *cleaning, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     with Workspace() as work:
         for _, stage in cleaning:
-            docs = work.store(stage(spark, docs, sf_dir), is_bulky=True)
+            with work.pop_all():
+                docs = work.store(stage(spark, docs, sf_dir), is_bulky=True)
         return keep(last(spark, docs, sf_dir))
 
 
