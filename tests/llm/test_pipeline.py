@@ -1,6 +1,7 @@
 import pytest
 
 import corpus_pipeline
+from panewright.storage.filesystem import SharedPath
 from tests.llm.corpora import (
     assert_clashing_columns_survive,
     edited,
@@ -61,6 +62,19 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, mon
     assert_same_rows(batches.groupBy("doc_id").sum("n_tokens"), tokens)
 
 
+def test_a_result_is_released_once_the_next_is_stored(spark, tmp_path, monkeypatch):
+    inputs, still_stored = [], []
+
+    def watch(spark, docs, _):
+        inputs.append(SharedPath(spark, docs.inputFiles()[0]))
+        still_stored[:] = [path.exists() for path in inputs]
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("watch", watch)] * 4)
+    assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [(1, "text")], [])).count() == 1
+    assert still_stored == [True, False, False, True]
+
+
 @pytest.mark.parametrize("texts", [[], [(None, None)]])
 def test_tables_without_any_text(spark, tmp_path, texts):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, texts, [])).count() == len(texts)
