@@ -68,7 +68,9 @@ def remove_boilerplate(
             F.when(is_spared, text).otherwise(rest).alias("kept_text"),
         )
 
-    return with_fields(joined, let(F.when(numbers.isNotNull(), _without_lines(text, numbers)), results)).drop(found)
+    outcome = let(F.when(numbers.isNotNull(), _without_lines(text, numbers)), results)
+    # Filters stop at a generator. Otherwise each condition on the outcome would build the text again.
+    return with_fields(joined, F.explode(F.array(outcome))).drop(found)
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int, work: Workspace) -> DataFrame:

@@ -5,7 +5,7 @@ from panewright.llm import queries, queries_sql
 from panewright.llm.execution import Workspace
 from panewright.llm.lines import remove_boilerplate, widespread_lines
 from tests.llm.corpora import assert_clashing_columns_survive, with_clashing_columns
-from tests.support import assert_matches_sql, assert_same_rows, frame
+from tests.support import assert_matches_sql, assert_same_rows, frame, plan_of
 
 _DOCUMENT = "doc_id long, source string, text string"
 
@@ -62,6 +62,11 @@ def test_coarse_sketches_leave_only_the_near_threshold_lines_to_count(spark):
     assert not any(found[line].is_exact for line in range(400, 600))
 
 
+def test_a_filter_on_the_result_does_not_rebuild_the_texts(spark):
+    cleaned = remove_boilerplate(frame(spark, _DOCUMENT, [(1, "a", "text")]), article_chars=500)
+    assert plan_of(cleaned.where("n_removed < n_lines")).count("array_join(") == 1
+
+
 def test_empty_table(spark):
     assert remove_boilerplate(frame(spark, _DOCUMENT, [])).collect() == []
 
