corrected_pickup_features_stream: compare only resent trips with stored ones

Symptom: Every batch was scanned four times by the version merge, and whole stored months were shuffled to compare and remove about 1,300 resent trips.
Evidence: On 3 million trips the query read 47,007,808 rows and shuffled 508 MB in 58 exchanges; its largest task held 109 MB, and it took 82 CPU seconds.
Fix: merge_versions looks keys up in the shuffle that already picks their best version, and stores the resent rows apart, so Spark broadcasts them while they are few and merge-joins them otherwise; whether a month is empty is told from its file list.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1273 -> 836 s, shuffle 4.25 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 3.55 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 369 -> 403 MB; at 6 GB of input CPU 3570 -> 2541 s, shuffle 24.38 -> 14.36 GB, spill 1.43 -> 0.00 GB, read 24.73 -> 22.16 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 1376 -> 738 MB; with hot keys, at 1 GB of input CPU 1160 -> 893 s, shuffle 4.23 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 3.54 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 403 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -111,20 +112,30 @@ class KeyedTable:
 
         The outcome is the same however the versions are divided into batches, and in whatever order these arrive. A
         batch that brings nothing newer rewrites nothing. ``announce`` is told the partitions that are about to change.
+
+        The shuffle that picks each key's best version also serves to look the key up. Only the keys that are stored
+        already are then compared row by row.
         """
         self._check_columns(versions)
         self.recover()
-        column, rank = self.spec.partition_by, F.struct(*order_by)
-        # A key has two homes if a merge stopped after writing its new partition and before rewriting the old one.
-        homes = F.collect_list(F.struct(column))
-        rivals = self._stored_rows_of(versions)[1].groupBy(*self._keys).agg(F.max(rank), homes)
-        offered = greatest_per_key(versions, self._keys, order_by).withColumn("_rank", rank)
-        compared = offered.join(rivals.toDF(*self._keys, "_to_beat", "_homes"), self._keys, "left")
-        winners = compared.where("_to_beat IS NULL OR _rank > _to_beat OR (_rank = _to_beat AND size(_homes) > 1)")
-        with staging(winners.drop("_rank", "_to_beat")) as changes:
-            outgoing, incoming = changes.select(*self._keys, F.inline("_homes")), changes.drop("_homes")
-            moves = incoming.select(column, F.lit(True).alias("fills")).union(outgoing.select(column, F.lit(False)))
-            touched = dict(moves.groupBy(column).agg(F.bool_or("fills")).collect())
+        column, in_range = self.spec.partition_by, self._checked_range(versions)
+        marks = [F.lit(True).alias("_is_resent"), F.col(column).alias("_home")]
+        stored_keys = self.read().where(in_range).select(*self._keys, *marks)
+        located = greatest_per_key(versions, self._keys, order_by).join(stored_keys, self._keys, "left")
+        with staging(located) as offered, ExitStack() as scratch:
+            places = offered.select(column, "_is_resent", "_home").distinct().collect()
+            touched = {target: True for target, is_resent, _ in places if not is_resent}
+            incoming = offered.where(F.isnull("_is_resent")).drop("_is_resent", "_home")
+            outgoing = incoming.limit(0)
+            if homes := {home for _, is_resent, home in places if is_resent}:
+                # Stored apart, these rows have a size that Spark knows. While they are few, the joins broadcast them.
+                resent = scratch.enter_context(staging(offered.where("_is_resent").drop("_is_resent", "_home")))
+                rivals = self._stored_rows_of(resent, in_range, homes)[1]
+                winners = scratch.enter_context(staging(self._winners(resent, rivals, order_by)))
+                for target, home in winners.select(column, F.inline("_homes").alias("_home")).distinct().collect():
+                    touched.setdefault(home, False)
+                    touched[target] = True
+                outgoing, incoming = winners, incoming.unionByName(winners.drop("_homes"))
             if announce:
                 announce(set(touched))
             self._exchange(touched, outgoing, incoming)
@@ -159,25 +170,41 @@ class KeyedTable:
         """Make the table whole after a writer was killed. The next writer does this before it reads stored rows."""
         self.database.restore_partitions(self.spec.name)
 
-    def _stored_rows_of(self, rows: DataFrame) -> tuple[set[object], DataFrame]:
-        """The partitions that hold a key of ``rows``, and the stored rows with those keys.
-
-        Files are sorted by key, so the scan skips whatever lies outside the range of the keys. Within it, only keys and
-        partition values are read at first, and whole rows only where a key was found.
-        """
+    def _checked_range(self, rows: DataFrame) -> Column:
+        """Refuse null keys and return a filter for the range of the keys. Files are sorted, so scans skip the rest."""
         first = self._keys[0]
         low, high, incomplete = rows.agg(F.min(first), F.max(first), F.count_if(~all_present(*self._keys))).first()
         if incomplete:
             self._checked_partitions(rows.where(~all_present(*self._keys)))
-        keys = rows.select(*self._keys).distinct()
+        return F.col(first).between(low, high) if isinstance(low, int | str) else F.lit(True)
+
+    def _stored_rows_of(
+        self, rows: DataFrame, in_range: Column | None = None, partitions: set[object] | None = None
+    ) -> tuple[set[object], DataFrame]:
+        """The partitions that hold a key of ``rows``, and the stored rows with those keys.
+
+        Within the range of the keys, only keys and partition values are read at first, and whole rows only where a key
+        was found. A caller that knows the range or the partitions already spares the pass that finds them.
+        """
+        if in_range is None:
+            in_range = self._checked_range(rows)
 
         def matching(stored: DataFrame) -> DataFrame:
-            in_range = stored.where(F.col(first).between(low, high)) if isinstance(low, int | str) else stored
-            return in_range.join(keys, self._keys, "left_semi")
+            return stored.where(in_range).join(rows.select(*self._keys), self._keys, "left_semi")
 
-        partitions = self.partitions_of(matching(self.read()))
+        if partitions is None:
+            partitions = self.partitions_of(matching(self.read()))
         return partitions, matching(self.read(partitions))
 
+    def _winners(self, versions: DataFrame, stored: DataFrame, order_by: Sequence[str]) -> DataFrame:
+        """The ``versions`` that replace ``stored`` rows, with the partitions that those lie in as ``_homes``."""
+        rank = F.struct(*order_by)
+        # A key has two homes if a merge stopped after writing its new partition and before rewriting the old one.
+        homes = F.collect_list(F.struct(self.spec.partition_by))
+        rivals = stored.groupBy(*self._keys).agg(F.max(rank).alias("_to_beat"), homes.alias("_homes"))
+        compared = greatest_per_key(versions, self._keys, order_by).withColumn("_rank", rank).join(rivals, self._keys)
+        return compared.where("_rank > _to_beat OR (_rank = _to_beat AND size(_homes) > 1)").drop("_rank", "_to_beat")
+
     def _exchange(self, touched: Mapping[object, bool], outgoing: DataFrame, incoming: DataFrame) -> None:
         """Take the keys of ``outgoing`` out of the ``touched`` partitions and put ``incoming`` into the true ones."""
         column = self.spec.partition_by
@@ -185,7 +212,7 @@ class KeyedTable:
             return
         log.info("merging into %d partitions of %s", len(touched), self.database.qualified(self.spec.name))
         kept = self.read(touched)
-        if kept.isEmpty():
+        if not kept.inputFiles():
             self.overwrite(incoming)
             return
         kept = kept.join(outgoing, self._keys, "left_anti")

@@ -110,6 +110,34 @@ def test_a_large_partition_is_written_by_many_tasks(spark, configure, database):
     assert table.read().select("_metadata.file_path").distinct().count() >= 4
 
 
+def versioned_table(spark, database, size: int) -> KeyedTable:
+    """The keys below ``size``, in one month and at version 0."""
+    rows = as_versions(spark.range(size), 0)
+    table = KeyedTable(database, TableSpec("rows", ("id",), "month", ""), rows.schema)
+    table.merge_versions(rows, ["version"])
+    return table
+
+
+def as_versions(keys, version: int):
+    return keys.select("id", F.lit(version).alias("version"), F.lit("2016-01").alias("month"))
+
+
+def test_versions_are_read_once_for_their_key_range_and_once_whole(spark, database):
+    table = versioned_table(spark, database, 1000)
+    batch = as_versions(spark.range(100_000).where("id % 100 = 0"), 1)
+    read, _ = rows_moved(spark, lambda: table.merge_versions(batch, ["version"]))
+    assert read // 100_000 == 2
+
+
+def test_a_few_resent_keys_move_stored_rows_only_to_rewrite_them(spark, configure, database):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    table = versioned_table(spark, database, 200_000)
+    batch = as_versions(spark.range(199_990, 240_000), 1)
+    _, shuffled = rows_moved(spark, lambda: table.merge_versions(batch, ["version"]))
+    assert shuffled == pytest.approx(200_000 + 2 * 40_000, rel=0.01)
+    assert dict(table.read().groupBy("version").count().collect()) == {0: 199_990, 1: 40_010}
+
+
 def trips_between(spark, first: int, last: int, fare: float):
     """Trips that are numbered in order of time, 10,000 to a month."""
     time = "TIMESTAMP_NTZ '2016-01-01' + make_dt_interval(0, 0, 0, id * 260)"

@@ -94,6 +94,26 @@ def test_the_next_version_completes_a_half_done_move(filled, rows, version):
     assert_same_rows(table.read().where("id = 3"), [version])
 
 
+@pytest.mark.parametrize(
+    ("batch", "winners", "changed"),
+    [
+        ([], [], set()),
+        ([(1, None, "05"), (4, "d", "06")], [], set()),
+        ([(5, None, None)] * 2, [(5, None, None)], {None}),
+        ([(5, "a", "05"), (5, "b", "06"), (3, "a", "07")], [(5, "b", "06")], {"06"}),
+        ([(4, "e", "02")] * 2, [(4, "e", "02")], {None, "02"}),
+        ([(3, "d", None), (5, "a", "02")], [(3, "d", None), (5, "a", "02")], {None, "02"}),
+        ([(3, "d", None), (4, "e", "02")], [(3, "d", None), (4, "e", "02")], {None, "02"}),
+    ],
+    ids=["empty", "null and equal", "new with nulls", "new and older", "emptying", "refilling", "swapping"],
+)
+def test_odd_versions_change_exactly_the_announced_partitions(filled, rows, batch, winners, changed):
+    table, announced = filled(MOVING), []
+    table.merge_versions(rows(*batch), ["value"], announced.append)
+    assert announced == [changed]
+    assert_same_rows(table.read(), {row[0]: row for row in STORED + winners}.values())
+
+
 def test_random_merges_agree_with_a_dictionary(filled, rows):
     table, expected, draw = filled(MOVING), {row[0]: row for row in STORED}, random.Random(7)
     for step in range(8):
