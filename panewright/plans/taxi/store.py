trip_corrections_upsert: read the source once per batch

Symptom: The key range, the merge and the rows without an id each scanned the whole trip table again, because Spark skips no row groups by a timestamp_ntz filter.
Evidence: On 3 million trips, 9 scans of the source made 27 million of the 43,416,291 rows read (15 scans and 60,526,727 rows before the change to the version merge); 35 CPU seconds, 0.23 GB of disk.
Fix: upsert_trips stores its batch in the scratch folder once, and all three steps read that copy, so their cost follows the batch instead of the history.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 948 -> 710 s, shuffle 6.16 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 6.70 -> 5.79 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 3861 -> 2997 s, shuffle 37.53 -> 22.45 GB, spill 0.65 -> 0.85 GB, read 40.89 -> 36.68 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 1309 -> 671 MB; with hot keys, at 1 GB of input CPU 1069 -> 770 s, shuffle 6.13 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 5.78 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -17,6 +17,7 @@ from panewright.storage.database import BatchTable, Database
 from panewright.storage.keyed_table import KeyedTable, TableSpec, stored_spec, stored_writer
 from panewright.storage.ledger import IncrementalJob
 from panewright.storage.running_totals import CATCH_UP, STREAM, RunningTotals
+from panewright.storage.scratch import staging
 
 CURRENT_TRIPS = TableSpec("current_trips", ("trip_id",), "yyyy_mm", "The latest version of every trip")
 # Of two versions of a trip, the one that is greater by these columns stands.
@@ -164,15 +165,16 @@ def upsert_trips(batch: DataFrame, database: Database, batch_id: int) -> DataFra
     """Merge a batch of new, resent and corrected trips into ``current_trips`` and return that table.
 
     A corrected pickup time can move a trip to another month. Rows without an id go to ``trips_without_id``.
+    ``batch`` is computed only once, as cutting it from a long history by time can mean scanning all of that.
     """
-    keyed = batch.where(F.isnotnull("trip_id")).withColumn("yyyy_mm", month_key(PICKUP_TIME))
-    with database.exclusive(CURRENT_TRIPS.name):
+    with database.exclusive(CURRENT_TRIPS.name), staging(batch) as trips:
+        keyed = trips.where(F.isnotnull("trip_id")).withColumn("yyyy_mm", month_key(PICKUP_TIME))
         set_aside = BatchTable(database, "trips_without_id", batch.schema, "Trips that cannot be merged by id")
         table = KeyedTable(database, CURRENT_TRIPS, keyed.schema)
         side_by_side(
             database.spark,
             lambda: table.merge_versions(keyed, VERSION_ORDER),
-            lambda: set_aside.write(in_few_files(batch.where(F.isnull("trip_id"))), batch_id),
+            lambda: set_aside.write(in_few_files(trips.where(F.isnull("trip_id"))), batch_id),
         )
     return table.read()
 

@@ -1,6 +1,7 @@
 """The physical plans have the shapes that the jobs need on large and skewed data."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -146,6 +147,13 @@ def trips_between(spark, first: int, last: int, fare: float):
     return spark.range(first, last, 1, 2).selectExpr("id AS trip_id", *times, *others)
 
 
+def test_an_upsert_scans_the_history_behind_its_batch_once(spark, database):
+    batch = trips_between(spark, 0, 100_000, 5.0).where("loaded_at < TIMESTAMP_NTZ '2016-01-02'")
+    for batch_id in range(2):
+        read, _ = rows_moved(spark, partial(upsert_trips, batch, database, batch_id))
+        assert read // 100_000 == 1
+
+
 @pytest.mark.parametrize(
     "take_in",
     [upsert_trips, lambda batch, database, batch_id: CorrectedPickups(batch, database).apply(batch, batch_id)],

@@ -12,11 +12,11 @@ from panewright.plans.fire import loading
 from panewright.plans.fire.layout import LAYOUT
 from panewright.plans.taxi import store
 from panewright.plans.taxi.features import PICKUP
-from panewright.queries import experiments
+from panewright.queries import experiments, taxi_sql
 from panewright.sources.lines import data_lines
 from panewright.sources.tables import read_table
 from panewright.storage.keyed_table import KeyedTable
-from tests.support import assert_same_rows, data_files, frame, reopened
+from tests.support import assert_matches_sql, assert_same_rows, data_files, frame, reopened
 
 
 def test_a_chain_is_built_in_dependency_order(spark, database):
@@ -126,3 +126,14 @@ def test_runs_are_offered_to_sql(spark, odd_dir):
     newest = experiments.latest_run(spark, odd_dir).first()
     assert spark.sql("SELECT * FROM als_unit_runs ORDER BY start_time DESC, run_id LIMIT 1").first() == newest
     assert_same_rows(experiments.run_table(spark, odd_dir), spark.sql("SELECT * FROM flat_runs"))
+
+
+def test_empty_repeated_and_unkeyed_batches_leave_the_current_trips_alone(spark, odd_dir, database):
+    trips = read_table(spark, odd_dir, "taxi_trips")
+    unkeyed = trips.where("trip_id IS NULL")
+    store.upsert_trips(trips, database, 0)
+    written = data_files(database, store.CURRENT_TRIPS.name)
+    for batch_id, batch in enumerate([trips, trips.where("false"), unkeyed]):
+        assert_matches_sql(store.upsert_trips(batch, database, batch_id), odd_dir, taxi_sql.CURRENT_TRIPS)
+    assert data_files(database, store.CURRENT_TRIPS.name) == written
+    assert_same_rows(database.read("trips_without_id"), [(*row, n) for row in unkeyed.collect() for n in (0, 2)])
