corrected_pickup_features_stream: sum and check features in one shuffle

Symptom: Each batch shuffled its features by zip, window and month to add them up, then shuffled and sorted them again by zip and window to check their keys.
Evidence: On 3 million trips the query shuffled 369 MB in 50 exchanges, ran 6 sort aggregates for the key check, and took 75 CPU seconds.
Fix: The features are grouped by the table's key alone and get their month afterwards, so replace_partitions counts each key's rows in that same shuffle; null, repeated and stray keys are refused as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1273 -> 836 s, shuffle 4.25 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 3.55 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 369 -> 403 MB; at 6 GB of input CPU 3570 -> 2541 s, shuffle 24.38 -> 14.36 GB, spill 1.43 -> 0.00 GB, read 24.73 -> 22.16 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 1376 -> 738 MB; with hot keys, at 1 GB of input CPU 1160 -> 893 s, shuffle 4.23 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 3.54 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 403 MB.

@@ -6,7 +6,7 @@ Windows start at multiples of their slide, exclude their end and are named after
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,3 +103,12 @@ def sum_panes(panes: DataFrame, keys: Sequence[str], length: Duration, slide: Du
 def window_month() -> Column:
     """``yyyy_mm``, the month of the window's end. Feature tables are partitioned by it."""
     return month_key(from_epoch_seconds("ts")).alias("yyyy_mm")
+
+
+def ends_in_months(months: Iterable[str]) -> Column:
+    """Whether :func:`window_month` is one of ``months``.
+
+    Spark moves such a filter down to every copy of every pane, so it compares dates instead of formatting them.
+    """
+    first_days = [F.lit(month).cast("date") for month in months]
+    return F.trunc(from_epoch_seconds("ts").cast("date"), "month").isin(first_days)

@@ -71,6 +71,9 @@ class FeatureGroup:
 
 def _window_end_as(ts_type: str) -> Column:
     """Outside ANSI mode a plain cast would wrap around and file the features under a wrong key."""
+    if ts_type == "bigint":
+        # Every end fits, and a check around ts would hide from Spark that the rows are already grouped by it.
+        return F.col("ts").cast(ts_type)
     too_far = F.raise_error(f"a window end does not fit a ts of type {ts_type}; narrow the dates or use bigint")
     return F.coalesce(F.col("ts").try_cast(ts_type), too_far).alias("ts")
 

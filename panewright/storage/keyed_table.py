@@ -12,7 +12,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -140,13 +140,18 @@ class KeyedTable:
                 announce(set(touched))
             self._exchange(touched, outgoing, incoming)
 
-    def replace_partitions(self, partitions: Collection[object], rows: DataFrame) -> None:
-        """Make ``rows``, which may be none, the whole content of the given ``partitions``."""
+    def replace_partitions(self, partitions: Collection[object], rows: DataFrame, is_grouped: bool = False) -> None:
+        """Make ``rows``, which may be none, the whole content of the given ``partitions``.
+
+        Set ``is_grouped`` if the rows have just been shuffled by key. Checking their keys then takes no second shuffle.
+        """
         if not self.spec.partition_follows_key:
             raise ValueError("replacing a partition could repeat a key that is stored in another one")
         self._check_columns(rows)
+        if is_grouped:
+            rows = rows.withColumn("_rows", F.count("*").over(Window.partitionBy(*self._keys)))
         with staging(rows) as content:
-            filled = set(self._checked_partitions(content))
+            filled = set(self._checked_partitions(content, is_counted=is_grouped))
             if stray := filled.difference(partitions):
                 raise RejectedUpdate(f"rows for the partitions {partitions} fall in {stray}")
             self.recover()
@@ -229,11 +234,19 @@ class KeyedTable:
         if given != expected:
             raise RejectedUpdate(f"{self.spec.name} has the columns {expected}, the update has {given}")
 
-    def _checked_partitions(self, updates: DataFrame, stays: Column | None = None) -> dict[object, bool]:
-        """Refuse null and repeated keys. The same pass finds the partitions, and whether a row ``stays`` in each."""
+    def _checked_partitions(
+        self, updates: DataFrame, stays: Column | None = None, is_counted: bool = False
+    ) -> dict[object, bool]:
+        """Refuse null and repeated keys. The same pass finds the partitions, and whether a row ``stays`` in each.
+
+        Set ``is_counted`` if ``updates`` has the number of each key's rows as ``_rows``.
+        """
         stays = F.lit(True) if stays is None else stays
-        marks = [F.first(self.spec.partition_by).alias("_partition"), F.bool_or(stays).alias("_stays")]
-        counted = updates.groupBy(*self._keys).agg(F.count("*").alias("_rows"), *marks)
+        if is_counted:
+            counted = updates.withColumns({"_partition": F.col(self.spec.partition_by), "_stays": stays})
+        else:
+            marks = [F.first(self.spec.partition_by).alias("_partition"), F.bool_or(stays).alias("_stays")]
+            counted = updates.groupBy(*self._keys).agg(F.count("*").alias("_rows"), *marks)
         fault = F.when(~all_present(*self._keys) | (F.col("_rows") > 1), F.struct("_rows", *self._keys))
         found = counted.groupBy("_partition").agg(F.bool_or("_stays"), F.bool_or(fault.isNotNull())).collect()
         if any(is_faulty for _, _, is_faulty in found):

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from panewright.concurrency import side_by_side
 from panewright.functions.clock import month_key
 from panewright.functions.columns import is_among
+from panewright.operators.windows import ends_in_months, window_month
 from panewright.plans.taxi.features import FARE, PICKUP, PICKUP_TIME
 from panewright.sources.tables import from_records
 from panewright.storage.database import BATCH_ID, Database
@@ -74,15 +75,15 @@ class CorrectedPickups:
             lambda: months.update(self._unkeyed.add(PICKUP.totals(unkeyed), batch_id)),
         )
         if months:
-            self._features.replace_partitions(months, self._features_of(months))
+            self._features.replace_partitions(months, self._features_of(months), is_grouped=True)
 
     def _features_of(self, months: set[str]) -> DataFrame:
         first, last = (F.substring_index(VERSIONS.partition_by, "_", end) for end in (1, -1))
         keyed = PICKUP.totals(self._versions.read().where(first.isin(months) | last.isin(months)))
-        both = keyed.unionByName(self._unkeyed.read().select(*keyed.columns)).where(is_among("yyyy_mm", months))
-        window = ["zip", "ts", "yyyy_mm"]
-        sums = [F.sum(name).alias(name) for name in keyed.columns if name not in window]
-        return PICKUP.from_totals(both.groupBy(*window).agg(*sums))
+        both = keyed.unionByName(self._unkeyed.read().where(is_among("yyyy_mm", months)).select(*keyed.columns))
+        sums = [F.sum(name).alias(name) for name in keyed.columns if name not in ("zip", "ts", "yyyy_mm")]
+        totals = both.where(ends_in_months(months)).groupBy("zip", "ts").agg(*sums)
+        return PICKUP.from_totals(totals.select("*", window_month()))
 
 
 def _with_window_months(versions: DataFrame) -> DataFrame:

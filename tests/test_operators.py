@@ -13,7 +13,7 @@ from panewright.operators.profiling import infer_types
 from panewright.operators.projections import filter_time_range
 from panewright.operators.ranking import latest, number_rows
 from panewright.operators.splits import report_split, split
-from panewright.operators.windows import sliding_features, tumbling_features
+from panewright.operators.windows import ends_in_months, sliding_features, tumbling_features, window_month
 from tests.support import assert_same_rows, frame
 
 EPOCH = datetime(1970, 1, 1)
@@ -39,6 +39,16 @@ def test_sliding_features(spark, length, slide):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("year", [1, 1970, 2016, 9999])
+def test_the_month_filter_agrees_with_the_month_column(spark, year):
+    seconds = [(moment - EPOCH) // timedelta(seconds=1) for moment in (datetime(year, 1, 1), datetime(year, 12, 31))]
+    ends = [second + offset for second in seconds for offset in (-1, 0, 86_399, 86_400)]
+    windows = frame(spark, "ts bigint", zip([*ends, None])).select("ts", window_month())
+    rows = windows.collect()
+    for month in {row.yyyy_mm for row in rows} - {None}:
+        assert_same_rows(windows.where(ends_in_months([month])), [row for row in rows if row.yyyy_mm == month])
+
+
 def test_zoned_timestamps_are_filtered_and_windowed_as_instants(spark):
     instants = [datetime(2016, 1, 1, hour, tzinfo=timezone.utc) for hour in range(4)]
     df = frame(spark, "time timestamp", [(instant,) for instant in instants])

@@ -154,6 +154,14 @@ def test_an_upsert_scans_the_history_behind_its_batch_once(spark, database):
         assert read // 100_000 == 1
 
 
+def test_streamed_features_are_summed_and_checked_in_one_shuffle(spark, database):
+    batch = trips_between(spark, 0, 5000, 5.0).withColumn("pickup_zip", F.col("trip_id"))
+    _, shuffled = rows_moved(spark, partial(CorrectedPickups(batch, database).apply, batch, 0))
+    versions, panes, windows = 5000, 5000, 20_000
+    assert database.read(PICKUP.table.name).count() == windows
+    assert shuffled == pytest.approx(2 * (versions + panes + windows), rel=0.01)
+
+
 @pytest.mark.parametrize(
     "take_in",
     [upsert_trips, lambda batch, database, batch_id: CorrectedPickups(batch, database).apply(batch, batch_id)],

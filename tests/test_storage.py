@@ -166,6 +166,18 @@ def test_replace_partition(filled, rows):
     assert_same_rows(table.read(), [(2, "new", "01"), (4, "d", None)])
 
 
+@pytest.mark.parametrize("is_grouped", [False, True])
+def test_a_replacement_with_null_repeated_or_stray_keys_is_refused(filled, rows, is_grouped):
+    table = filled(FIXED)
+    for odd, message in [((None, "x", "01"), "'id': None"), ((1, "x", None), "in 2 rows"), ((7, "x", "07"), "fall in")]:
+        with pytest.raises(RejectedUpdate, match=message):
+            table.replace_partitions(["01", None], rows((1, "new", "01"), odd), is_grouped)
+    assert_same_rows(table.read(), STORED)
+    table.replace_partitions(["01", None], rows((5, None, None)), is_grouped)
+    table.replace_partitions(["02"], rows(), is_grouped)
+    assert_same_rows(table.read(), [(5, None, None)])
+
+
 def test_tables_outlive_the_catalog(database, filled, rows):
     assert filled(MOVING).created
     later = reopened(database)
